@@ -68,15 +68,5 @@ def numbered_timeline(timeline: DataFrame) -> DataFrame:
 
 def known_hosts(silver: DataFrame) -> DataFrame:
     """Every host that any silver table names, with how much it sent and when."""
-    return (
-        silver.where("hostname != ''")
-        .groupBy("hostname")
-        .agg(
-            *measures(
-                row_count="count(*)",
-                first_time="min(event_time)",
-                last_time="max(event_time)",
-                last_ingested_at="max(ingested_at)",
-            )
-        )
-    )
+    totals = measures(row_count="count(*)", first_time="min(event_time)", last_time="max(event_time)")
+    return silver.where("hostname != ''").groupBy("hostname").agg(*totals)

@@ -41,16 +41,25 @@ def compact(table: Table, time_column: str, cluster_by: Sequence[str] = ()) -> i
     return table.rewrite(clustered).rows if table.exists() else 0
 
 
-def change_feed(table: Table, keys: Sequence[str], from_version: int) -> DataFrame:
-    """The row-level changes of each version from ``from_version`` on, with ``commit_version``."""
+def change_feed(
+    table: Table, keys: Sequence[str], from_version: int, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """The row-level changes of each version from ``from_version`` on, with ``commit_version``.
+
+    Args:
+        columns: The columns to show and compare. Leave out bookkeeping that every write touches.
+    """
+
+    def state(version: int | None) -> DataFrame:
+        return table.read(version).selectExpr(*columns)
 
     def of_version(version: int) -> DataFrame:
-        made = changes(table.read(version - 1), table.read(version), keys)
+        made = changes(state(version - 1), state(version), keys)
         return made.selectExpr("*", f"{version}L AS commit_version")
 
     versions = range(max(from_version, 1), table.version() + 1)
     if not versions:
-        return table.read().limit(0).selectExpr("*", "'' AS change_type", "0L AS commit_version")
+        return state(None).limit(0).selectExpr("*", "'' AS change_type", "0L AS commit_version")
     return union_all(map(of_version, versions))
 
 

@@ -78,7 +78,8 @@ def alert_change_feed(
     landed, (catalog, _) = Landed(spark, data_dir), scratch_catalog(spark)
     for clock in (earlier, now):
         alert_jobs.store_network_alerts(catalog, landed.alerts(clock))
-    return change_feed(catalog["alerts"], ["alert_id"], from_version=2).select(
+    changed = change_feed(catalog["alerts"], ["alert_id"], from_version=2, columns=ALERT_COLUMNS)
+    return changed.select(
         *"alert_id change_type commit_version severity flow_count total_bytes".split(),
         *"first_seen_at last_seen_at".split(),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from watchfloor.functions.sql import between
 from watchfloor.intel.indicators import active
-from watchfloor.operators.networks import NETWORK_KEY, NetworkIndex
+from watchfloor.operators.networks import NETWORK_COLUMNS, NetworkIndex
 
 LOOKBACK_DAYS = 30
 
@@ -18,7 +18,7 @@ _INDICATOR_COLUMNS = """
 
 def indicator_index(indicators: DataFrame, now: datetime) -> NetworkIndex:
     """The indicators active at ``now``, ready to be matched."""
-    return NetworkIndex(active(indicators, now).selectExpr(*NETWORK_KEY, *_INDICATOR_COLUMNS))
+    return NetworkIndex(active(indicators, now).selectExpr(*NETWORK_COLUMNS, *_INDICATOR_COLUMNS))
 
 
 def recent_flows(flows: DataFrame, now: datetime, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

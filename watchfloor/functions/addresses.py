@@ -1,7 +1,7 @@
 """IPv4 and IPv6 arithmetic in native expressions.
 
-An address is its version and two 64-bit words, ``high`` and ``low``. An IPv4 address fills the top
-32 bits of ``high``, so a prefix is cut in the same way for both versions.
+An address is handled as its *digits*: 8 or 32 upper-case hexadecimal digits. Digits of one length
+compare as the addresses do, so a network is simply its first and its last digits.
 """
 
 from ipaddress import ip_network
@@ -24,58 +24,63 @@ PRIVATE_NETWORKS = (
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
 _GROUP = "[0-9A-Fa-f]{1,4}"
-_SOME_GROUPS = f"(?:{_GROUP}(?::{_GROUP}){{0,6}})?"
-_IPV6 = rf"\A(?:{_GROUP}(?::{_GROUP}){{7}}|{_SOME_GROUPS}::{_SOME_GROUPS})\z"
+_GROUPS = f"(?:{_GROUP}(?::{_GROUP}){{0,6}})?"
+_FEWER_THAN_EIGHT = "(?!(?::*+[^:]++){8})"
+_IPV6 = rf"\A(?:{_GROUP}(?::{_GROUP}){{7}}|{_FEWER_THAN_EIGHT}{_GROUPS}::{_GROUPS})\z"
 
 
-def ipv4_octets(text: str) -> str:
-    """The four numbers of a dotted address without leading zeros, else null."""
-    dot = literal(r"\.")
-    return f"if({matches(text, _IPV4)}, cast(split({text}, {dot}) AS array<bigint>), NULL)"
+def ipv4_digits(text: str) -> str:
+    """The digits of four dotted numbers without leading zeros, else null."""
+    octets = (f"substring_index(substring_index({text}, '.', {n}), '.', -1)" for n in (1, 2, 3, 4))
+    value = " | ".join(
+        f"shiftleft(bigint({octet}), {bits})" for octet, bits in zip(octets, (24, 16, 8, 0))
+    )
+    return f"if({matches(text, _IPV4)}, lpad(hex({value}), 8, '0'), NULL)"
 
 
 def ipv6_digits(text: str) -> str:
-    """The hexadecimal digits of a colon-separated address; exactly 32 if it is valid."""
-    zero_groups = f"repeat('0:', greatest(8 - regexp_count({text}, '[^:]+'), 1))"
+    """The digits of colon-separated hexadecimal groups in any case and compression, else null."""
+    zero_groups = f"repeat('0:', 8 - regexp_count({text}, '[^:]+'))"
     padded = substitute(f"replace({text}, '::', ':' || {zero_groups})", "[^:]+", "000$0")
-    return f"if({matches(text, _IPV6)}, {substitute(padded, ':|[^:](?=[^:]{4})', '')}, NULL)"
+    last_four_of_each = substitute(padded, ":|[^:](?=[^:]{4})", "")
+    return f"if({matches(text, _IPV6)}, hex(unhex({last_four_of_each})), NULL)"
 
 
-def leading_bits(word: str, count: str) -> str:
-    """``word`` with all but its first ``count`` bits cleared; ``count`` may exceed 0 to 64."""
-    return f"({word} & if({count} <= 0, 0L, shiftleft(-1L, 64 - least({count}, 64))))"
+def first_in_network(digits: str, prefix_length: str) -> str:
+    """``digits`` with all bits after the prefix cleared."""
+    return _with_host_bits(digits, prefix_length, "& ~", "0")
 
 
-def ipv4_text(high: str) -> str:
-    """The dotted form of an IPv4 address."""
-    octets = ", ".join(f"string(shiftright({high}, {bits}) & 255)" for bits in (56, 48, 40, 32))
-    return f"concat_ws('.', {octets})"
+def last_in_network(digits: str, prefix_length: str) -> str:
+    """``digits`` with all bits after the prefix set."""
+    return _with_host_bits(digits, prefix_length, "|", "F")
 
 
-def ipv6_text(high: str, low: str) -> str:
-    """The shortest form by RFC 5952: ``::`` stands for the first longest run of zero groups."""
-    groups = ", ".join(
-        f"shiftright({word}, {bits}) & 65535" for word in (high, low) for bits in (48, 32, 16, 0)
-    )
-    fenced = f"format_string(':{'%x:' * 8}', {groups})"
+def address_text(digits: str) -> str:
+    """The usual form: dotted, or by RFC 5952 with ``::`` for the first longest run of zeros."""
+    octets = ", ".join(f"conv(substr({digits}, {start}, 2), 16, 10)" for start in (1, 3, 5, 7))
+    groups = substitute(f"translate({digits}, 'ABCDEF', 'abcdef')", "....", ":$0")
+    fenced = f"{substitute(groups, ':0{1,3}', ':')} || ':'"
     longest_run = f"array_max(regexp_extract_all({fenced}, ':(?:0:){{2,}}', 0))"
     shortened = f"coalesce(array_join(split({fenced}, {longest_run}, 2), '::'), {fenced})"
-    return substitute(shortened, r"\A:(?!:)|(?<!:):\z", "")
-
+    unfenced = substitute(shortened, r"\A:(?!:)|(?<!:):\z", "")
+    return f"if(length({digits}) = 8, concat_ws('.', {octets}), {unfenced})"
 
-def overlaps_private_space(version: str, high: str, low: str, prefix_length: str = "128") -> str:
-    """Whether a network shares an address with one of ``PRIVATE_NETWORKS``.
 
-    Two networks overlap exactly if they agree on the shorter of their prefixes.
-    """
+def overlaps_private_space(first: str, last: str) -> str:
+    """Whether the addresses from ``first`` to ``last`` include one of ``PRIVATE_NETWORKS``."""
     overlaps = []
     for private in map(ip_network, PRIVATE_NETWORKS):
-        packed = private.network_address.packed.ljust(16, b"\0")
-        shared = f"least({prefix_length}, {private.prefixlen})"
-        tests = [f"{version} = {private.version}"]
-        for word, first_bit, octets in ((high, 0, packed[:8]), (low, 64, packed[8:])):
-            if private.prefixlen > first_bit:
-                differing = f"({word} ^ {int.from_bytes(octets, signed=True)}L)"
-                tests.append(f"{leading_bits(differing, f'{shared} - {first_bit}')} = 0")
-        overlaps.append(" AND ".join(tests))
+        low, high = (address.packed.hex().upper() for address in (private[0], private[-1]))
+        overlaps.append(
+            f"{first} <= {literal(high)} AND {last} >= {literal(low)}"
+            f" AND length({first}) = {len(low)}"
+        )
     return f"({' OR '.join(overlaps)})"
+
+
+def _with_host_bits(digits: str, prefix_length: str, operator: str, filler: str) -> str:
+    whole_digits, host_bits = f"{prefix_length} DIV 4", f"shiftright(15, {prefix_length} % 4)"
+    split_digit = f"instr('123456789ABCDEF', substr({digits}, {whole_digits} + 1, 1))"
+    prefix = f"left({digits}, {whole_digits}) || hex({split_digit} {operator} {host_bits})"
+    return f"rpad({prefix}, length({digits}), '{filler}')"

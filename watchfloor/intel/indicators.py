@@ -4,29 +4,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from watchfloor.functions.addresses import ipv4_text, ipv6_text, overlaps_private_space
+from watchfloor.functions import addresses
 from watchfloor.functions.sql import literal, named, recode, switch
 from watchfloor.functions.text import capture, digest
 from watchfloor.functions.values import time_bucket, whole_number
 from watchfloor.intel.feeds import FEEDS
-from watchfloor.operators.networks import with_address, with_network
-from watchfloor.operators.rows import computed_once, first_per_key
+from watchfloor.operators.networks import with_digits
+from watchfloor.operators.rows import computed_once, first_per_key, union_all
 
 _LIFE_CYCLE_SCHEMA = """
     ioc_id string, ioc_value string, feed_name string, threat_category string, confidence_score int,
     first_seen_at timestamp, last_seen_at timestamp, ttl_days int, expires_at timestamp"""
 NETWORK_INDICATOR_SCHEMA = f"""{_LIFE_CYCLE_SCHEMA},
     network_address string, is_network_range boolean, ip_version int, prefix_length int,
-    network_high bigint, network_low bigint, dest_port int, malware_family string"""
+    first_digits string, last_digits string, dest_port int, malware_family string"""
 DNS_INDICATOR_SCHEMA = _LIFE_CYCLE_SCHEMA
 HASH_INDICATOR_SCHEMA = f"{_LIFE_CYCLE_SCHEMA}, hash_type string"
 
-_KEY = ("ioc_value", "feed_name")
-# What the sighting that starts an indicator fixes for its whole life.
-_DESCRIPTION = """
-    threat_category confidence_score ttl_days network_address is_network_range ip_version
-    prefix_length network_high network_low dest_port malware_family
-""".split()
+_TTL_DAYS = recode("feed_name", {name: feed.ttl_days for name, feed in FEEDS.items()})
+_CATEGORY = recode("feed_name", {name: feed.threat_category for name, feed in FEEDS.items()})
+_CONFIDENCE = switch("feed_name", {name: feed.confidence for name, feed in FEEDS.items()})
+_LIFETIME_SECONDS = f"2 * 86400L * {_TTL_DAYS}"
 
 
 def validate_indicators(entries: DataFrame) -> DataFrame:
@@ -35,72 +33,103 @@ def validate_indicators(entries: DataFrame) -> DataFrame:
     Host bits are cleared and IPv6 is shortened, so that every spelling of a network is one
     ``ioc_value``. A range that touches private space would flag the estate's own traffic.
     """
-    width = "if(ip_version = 4, 32, 128)"
-    given_length = capture("raw_value", r"\A[^/]*/(\d+)\z")
     split = computed_once(
         entries,
         address="substring_index(raw_value, '/', 1)",
-        has_length="contains(raw_value, '/')",
-        given_length=f"try_cast({given_length} AS int)",
+        given_length="try_cast({} AS int)".format(capture("raw_value", r"\A[^/]*+/(\d+)\z")),
     )
-    measured = with_address(split, "address").selectExpr(
+    prefix_length = """CASE WHEN address = raw_value THEN 4 * length(digits)
+                            WHEN given_length <= 4 * length(digits) THEN given_length END"""
+    bounded = with_digits(split, "address", "digits").selectExpr(
         "*",
-        f"""CASE WHEN ip_version IS NULL THEN NULL
-                 WHEN NOT has_length THEN {width}
-                 WHEN given_length <= {width} THEN given_length END AS prefix_length""",
+        *named(
+            prefix_length=prefix_length,
+            first_digits=addresses.first_in_network("digits", "prefix_length"),
+            last_digits=addresses.last_in_network("digits", "prefix_length"),
+        ),
     )
-    words = ("network_high", "network_low")
-    is_private = overlaps_private_space("ip_version", *words, "prefix_length")
+    is_private = addresses.overlaps_private_space("first_digits", "last_digits")
     judged = computed_once(
-        with_network(measured),
-        verdict=f"""CASE WHEN prefix_length IS NULL THEN 'invalid'
+        bounded,
+        verdict=f"""CASE WHEN first_digits IS NULL THEN 'invalid'
                          WHEN {is_private} THEN 'private' ELSE 'public' END""",
-        first_address=f"""CASE WHEN prefix_length IS NULL THEN NULL
-                               WHEN ip_version = 4 THEN {ipv4_text("network_high")}
-                               ELSE {ipv6_text(*words)} END""",
+        first_address=addresses.address_text("first_digits"),
     )
     return judged.selectExpr(
-        *entries.columns,
-        "verdict",
-        "prefix_length",
-        *words,
+        "* EXCEPT (address, given_length, digits, first_address)",
         *named(
             network_address="first_address || '/' || prefix_length",
-            ioc_value="if(has_length, network_address, first_address)",
-            ip_version="if(prefix_length IS NULL, NULL, ip_version)",
-            is_network_range=f"prefix_length < {width}",
+            ioc_value="if(address = raw_value, first_address, network_address)",
+            ip_version=recode("length(first_digits)", {8: 4, 32: 6}),
+            is_network_range="first_digits < last_digits",
         ),
     )
 
 
-def merge_sightings(
-    validated: DataFrame, now: datetime, stored: DataFrame | None = None
-) -> DataFrame:
-    """The indicators after merging all fetches up to ``now``, including those expired by then.
+def listing_spells(entries: DataFrame, now: datetime) -> DataFrame:
+    """The entries up to ``now``, one per value and period as long as its lifetime, validated.
+
+    Every fetch repeats the whole list. Nothing can expire between two listings in one such period,
+    so they fold into the first of them, which leaves a handful of rows per value to parse and merge.
+    ``listings`` counts the entries behind a row.
+    """
+    in_periods = entries.where(f"fetched_at <= {literal(now)}").selectExpr(
+        *"feed_name raw_value fetched_at line_id port malware score".split(),
+        *named(period=time_bucket("fetched_at", _LIFETIME_SECONDS)),
+    )
+    folded = first_per_key(
+        in_periods,
+        ["raw_value", "feed_name", "period"],
+        ["fetched_at", "line_id"],
+        last_seen_at="max(fetched_at)",
+        listings="count(*)",
+    )
+    return validate_indicators(folded)
+
+
+def merge_spells(spells: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The indicators after merging public ``spells`` into ``stored``, expired ones included.
 
-    A sighting extends a live indicator and changes nothing else about it; one that comes after the
+    A listing extends a live indicator and changes nothing else about it; one that comes after the
     expiry starts the indicator anew. Any number of fetches is merged in one pass, with the result
     of merging them one by one, and merging a fetch again changes nothing.
     """
-    spells = _listing_spells(validated.where(f"verdict = 'public' AND fetched_at <= {literal(now)}"))
+    lives = spells.where("verdict = 'public'").selectExpr(
+        *"ioc_value feed_name network_address is_network_range ip_version prefix_length".split(),
+        *"first_digits last_digits last_seen_at line_id".split(),
+        *named(
+            threat_category=_CATEGORY,
+            confidence_score=_CONFIDENCE,
+            ttl_days=_TTL_DAYS,
+            dest_port=whole_number("port"),
+            malware_family="malware",
+            first_seen_at="fetched_at",
+            expires_at=f"timestamp_micros(unix_micros(last_seen_at) + 1000000 * {_LIFETIME_SECONDS})",
+        ),
+    )
     if stored is not None:
-        spells = spells.unionByName(stored.selectExpr("* EXCEPT (ioc_id)", "false AS is_new"))
+        lives = union_all([lives, stored.drop("ioc_id")])
 
-    indicator = f"PARTITION BY {', '.join(_KEY)}"
-    earlier = "ORDER BY is_new, first_seen_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    # A stored indicator, which has no line, comes before every new spell.
+    indicator = "PARTITION BY ioc_value, feed_name ORDER BY line_id IS NOT NULL, first_seen_at, line_id"
+    earlier = f"({indicator} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    whole = f"({indicator} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return (
-        spells.selectExpr(
+        lives.selectExpr(
             "* EXCEPT (last_seen_at, expires_at)",
             *named(
-                earlier_expiry=f"max(expires_at) OVER ({indicator} {earlier})",
-                last_seen_at=f"max(last_seen_at) OVER ({indicator})",
-                expires_at=f"max(expires_at) OVER ({indicator})",
+                continues=f"first_seen_at <= max(expires_at) OVER {earlier}",
+                last_seen_at=f"max(last_seen_at) OVER {whole}",
+                expires_at=f"max(expires_at) OVER {whole}",
             ),
         )
-        .where("earlier_expiry IS NULL OR first_seen_at > earlier_expiry")
-        .selectExpr("*", f"max(first_seen_at) OVER ({indicator}) AS last_start")
-        .where("first_seen_at = last_start")
-        .selectExpr(*named(ioc_id=digest(*_KEY)), "* EXCEPT (is_new, earlier_expiry, last_start)")
+        .where("continues IS NOT TRUE")
+        .selectExpr("*", f"lead(first_seen_at) OVER ({indicator}) AS next_start")
+        .where("next_start IS NULL")
+        .selectExpr(
+            *named(ioc_id=digest("ioc_value", "feed_name")),
+            "* EXCEPT (line_id, continues, next_start)",
+        )
     )
 
 
@@ -112,33 +141,3 @@ def unexpired(indicators: DataFrame, now: datetime) -> DataFrame:
 def active(indicators: DataFrame, now: datetime) -> DataFrame:
     """The indicators that detection uses at ``now``."""
     return indicators.where(f"expires_at > {literal(now)}")
-
-
-def _listing_spells(sightings: DataFrame) -> DataFrame:
-    """One row per indicator and period as long as its lifetime.
-
-    An indicator cannot expire between two sightings of one such period, so they fold into the first
-    of them. That leaves a handful of rows per indicator, however often it was listed.
-    """
-    described = sightings.selectExpr(
-        "*",
-        *named(
-            threat_category=recode("feed_name", {f.name: f.threat_category for f in FEEDS.values()}),
-            confidence_score=switch("feed_name", {f.name: f.confidence for f in FEEDS.values()}),
-            ttl_days=recode("feed_name", {f.name: f.ttl_days for f in FEEDS.values()}),
-            dest_port=whole_number("port"),
-            malware_family="malware",
-            period=time_bucket("fetched_at", "2 * ttl_days * 86400"),
-        ),
-    ).selectExpr(*_KEY, *_DESCRIPTION, "period", "fetched_at", "line_id")
-    folded = first_per_key(
-        described, [*_KEY, "period"], ["fetched_at", "line_id"], last_seen_at="max(fetched_at)"
-    )
-    return folded.selectExpr(
-        "* EXCEPT (period, fetched_at, line_id)",
-        *named(
-            first_seen_at="fetched_at",
-            expires_at="timestamp_micros(unix_micros(last_seen_at) + 2 * ttl_days * 86400000000)",
-            is_new="true",
-        ),
-    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from watchfloor.catalog import Catalog
 from watchfloor.functions.sql import literal, measures
 from watchfloor.intel.feeds import FEEDS
-from watchfloor.intel.indicators import merge_sightings, unexpired, validate_indicators
+from watchfloor.intel.indicators import listing_spells, merge_spells, unexpired
 from watchfloor.operators.lookup import salted_join
 from watchfloor.operators.rows import union_all
 from watchfloor.sources.feeds import read_feed
@@ -93,23 +93,23 @@ def refresh_indicators(catalog: Catalog, now: datetime) -> Refresh:
     """
     for name in ("indicators", "dns_indicators", "hash_indicators"):
         catalog[name].create()
-    validated, entries = materialize_and_measure(
-        validate_indicators(catalog["raw_indicators"].read().drop("source_file")),
-        total="count(*)",
-        invalid="count_if(verdict = 'invalid')",
-        private="count_if(verdict = 'private')",
-    )
-    if not entries["total"]:
+    entries = catalog["raw_indicators"].read()
+    if entries.isEmpty():
         raise NoIntelError("the raw indicator table is empty")
 
+    spells, dropped = materialize_and_measure(
+        listing_spells(entries, now),
+        invalid="coalesce(sum(if(verdict = 'invalid', listings, 0)), 0)",
+        private="coalesce(sum(if(verdict = 'private', listings, 0)), 0)",
+    )
     merged = Observation()
 
     def refreshed(stored: DataFrame) -> DataFrame:
         expired = measures(expired=f"count_if(expires_at < {literal(now)})")
-        return unexpired(merge_sightings(validated, now, stored).observe(merged, *expired), now)
+        return unexpired(merge_spells(spells, stored).observe(merged, *expired), now)
 
     written = catalog["indicators"].rewrite(refreshed)
-    return Refresh(written.rows, merged.get["expired"], entries["invalid"], entries["private"])
+    return Refresh(written.rows, merged.get["expired"], dropped["invalid"], dropped["private"])
 
 
 def trim_raw_indicators(

@@ -2,87 +2,84 @@
 
 from pyspark.sql import DataFrame
 
-from watchfloor.functions.addresses import ipv4_octets, ipv6_digits, leading_bits
-from watchfloor.functions.sql import array_of, named, switch
+from watchfloor.functions.addresses import ipv4_digits, ipv6_digits
+from watchfloor.functions.sql import array_of, named
 from watchfloor.functions.text import substitute
 from watchfloor.operators.lookup import Lookup
 from watchfloor.operators.rows import computed_once
 
-NETWORK_KEY = ("ip_version", "prefix_length", "network_high", "network_low")
+# The columns that describe a network: ``address/length``, that length, and its two ends as digits.
+NETWORK_COLUMNS = ("network_address", "prefix_length", "first_digits", "last_digits")
 
 
-def with_address(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``ip_version``, ``ip_high`` and ``ip_low``; all null unless ``text`` is an address."""
-    # An IPv6 address may end in a dotted quad, which stands for its last two groups.
-    without_quad = substitute(text, r"(?<=:)[\d.]++\z", "0:0")
-    parts = (
-        rows.selectExpr("*", *named(_octets=ipv4_octets(f"substring_index({text}, ':', -1)")))
-        .selectExpr(
-            "*",
-            *named(
-                _quad=" | ".join(f"shiftleft(_octets[{n}], {24 - 8 * n})" for n in range(4)),
-                _groups=f"""CASE WHEN NOT contains({text}, ':') THEN NULL
-                                 WHEN _octets IS NULL THEN {text} ELSE {without_quad} END""",
-            ),
-        )
-        .selectExpr("*", *named(_digits=ipv6_digits("_groups")))
-    )
-
-    def by_version(ipv4: str, ipv6: str) -> str:
-        return f"""CASE WHEN _groups IS NULL AND _quad IS NOT NULL THEN {ipv4}
-                        WHEN length(_digits) = 32 THEN {ipv6} END"""
-
-    return computed_once(
-        parts,
-        ip_version=by_version("4", "6"),
-        ip_high=by_version("shiftleft(_quad, 32)", "bigint(conv(substr(_digits, 1, 16), 16, -10))"),
-        ip_low=by_version("0L", "bigint(conv(substr(_digits, 17, 16), 16, -10)) | nvl(_quad, 0L)"),
-    ).drop("_octets", "_quad", "_groups", "_digits")
-
-
-def with_network(addresses: DataFrame) -> DataFrame:
-    """Replace a parsed address by its network of ``prefix_length`` bits."""
-    return addresses.selectExpr(
-        "* EXCEPT (ip_high, ip_low)",
-        *named(
-            network_high=leading_bits("ip_high", "prefix_length"),
-            network_low=leading_bits("ip_low", "prefix_length - 64"),
-        ),
-    )
+def with_digits(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add as ``name`` the digits of the address in column ``text``, or null if it is none."""
+    digits = f"if(contains({text}, ':'), _ipv6, {ipv4_digits(text)})"
+    return computed_once(_with_ipv6_digits(rows, text), **{name: digits}).drop("_ipv6")
 
 
 class NetworkIndex:
-    """Networks, with the columns of ``NETWORK_KEY``, prepared for containment joins.
+    """Networks, with the ``NETWORK_COLUMNS``, prepared for containment joins.
 
-    An address lies in a network exactly if cutting it to the network's prefix length gives that
-    network. Trying each prefix length in use, of which there are at most 33 and 129, turns
-    containment into an equality join.
+    Each network is filed under its *stem*, the whole bytes of its prefix: ``192.0.2.128/25`` under
+    ``192.0.2``. An address looks up its own stems of the lengths in use, which is an equality join,
+    and at most 255 different networks share a stem. A valid IPv4 address has only one spelling, so
+    its stems are cut from the text, and only the few addresses that find one are parsed.
     """
 
     def __init__(self, networks: DataFrame):
-        self._networks = Lookup.of(
-            networks, lengths="collect_set(struct(ip_version, prefix_length))"
+        filed = networks.selectExpr(
+            "*",
+            *named(
+                _address="substring_index(network_address, '/', 1)",
+                _ipv6="if(length(first_digits) = 32, first_digits, NULL)",
+                _bytes="int(prefix_length DIV 8)",
+            ),
+        ).selectExpr(
+            "* EXCEPT (network_address, prefix_length, _address, _ipv6)",
+            *named(_stem=_stem("_address")),
         )
+        self._networks = Lookup.of(filed, stems="collect_set(struct(length(first_digits), _bytes))")
 
     @property
     def is_empty(self) -> bool:
         return self._networks.is_empty
 
     def join(self, rows: DataFrame, address: str) -> DataFrame:
-        """One row per row and network that holds its ``address``, with the network's other columns."""
+        """One row per row and network that holds its ``address``, with the network's own columns."""
         if self._networks.fits_broadcast:
             return self._probe(rows, address)
-        # Shuffle each distinct address once per prefix length, rather than each row.
+        # Shuffle each distinct address once per stem length, rather than each row.
         listed = self._probe(rows.select(address).distinct(), address)
         return Lookup.of(listed).join(rows, [address])
 
     def _probe(self, rows: DataFrame, address: str) -> DataFrame:
-        in_use = sorted(self._networks.figures["lengths"])
-        lengths = {
-            version: array_of(str(length) for owner, length in in_use if owner == version)
-            for version in (4, 6)
-        }
-        candidates = with_address(rows, address).selectExpr(
-            "*", f"explode(cast({switch('ip_version', lengths)} AS array<int>)) AS prefix_length"
+        in_use = sorted(self._networks.figures["stems"])
+        ipv4, ipv6 = (array_of(str(n) for owner, n in in_use if owner == width) for width in (8, 32))
+        probes = (
+            _with_ipv6_digits(rows, address)
+            .selectExpr("*", f"explode(cast(nvl2(_ipv6, {ipv6}, {ipv4}) AS array<int>)) AS _bytes")
+            .selectExpr("* EXCEPT (_bytes)", f"{_stem(address)} AS _stem")
+        )
+        candidates = self._networks.join(probes, ["_stem"])
+        return (
+            computed_once(candidates, _digits=f"coalesce(_ipv6, {ipv4_digits(address)})")
+            .where("_digits >= first_digits AND _digits <= last_digits")
+            .drop("_stem", "_bytes", "_ipv6", "_digits", "first_digits", "last_digits")
         )
-        return self._networks.join(with_network(candidates), NETWORK_KEY).drop(*NETWORK_KEY)
+
+
+def _stem(address: str) -> str:
+    """The first ``_bytes`` bytes of an address. A colon keeps those of IPv6 apart."""
+    return f"nvl2(_ipv6, ':' || left(_ipv6, 2 * _bytes), substring_index({address}, '.', _bytes))"
+
+
+def _with_ipv6_digits(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``_ipv6``. The address may end in a dotted quad, which stands for its last two groups."""
+    is_ipv6 = f"contains({text}, ':')"
+    quad = ipv4_digits(f"substring_index({text}, ':', -1)")
+    before_quad = substitute(text, r"(?<=:)[^:]++\z", "")
+    in_groups = f"nvl2(_quad, concat({before_quad}, left(_quad, 4), ':', right(_quad, 4)), {text})"
+    grouped = rows.selectExpr("*", *named(_quad=f"if({is_ipv6}, {quad}, NULL)", _groups=in_groups))
+    digits = f"if({is_ipv6}, {ipv6_digits('_groups')}, NULL)"
+    return computed_once(grouped, _ipv6=digits).drop("_quad", "_groups")

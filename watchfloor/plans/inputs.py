@@ -10,7 +10,7 @@ from watchfloor.catalog import Catalog
 from watchfloor.detection.alerts import build_alerts
 from watchfloor.detection.matching import LOOKBACK_DAYS, indicator_index, match_flows, recent_flows
 from watchfloor.intel.feeds import parse_feeds
-from watchfloor.intel.indicators import merge_sightings, unexpired, validate_indicators
+from watchfloor.intel.indicators import listing_spells, merge_spells, unexpired
 from watchfloor.inventory.instances import current_instances, instance_inventory
 from watchfloor.normalize import hosts
 from watchfloor.normalize.cloud_logs import AWS_CONFIG, FLOW_LOGS, CloudLog
@@ -60,7 +60,7 @@ class Landed:
 
     def indicators(self, now: datetime) -> DataFrame:
         """The indicator table as daily refreshes up to ``now`` would have left it."""
-        return unexpired(merge_sightings(validate_indicators(self.feed_entries()), now), now)
+        return unexpired(merge_spells(listing_spells(self.feed_entries(), now)), now)
 
     def matches(self, now: datetime, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
         recent = recent_flows(self.flows(), now, lookback_days)

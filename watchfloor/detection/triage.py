@@ -13,6 +13,8 @@ from watchfloor.operators.rows import first_per_key
 from watchfloor.operators.running import numbered
 from watchfloor.storage.scratch import materialize
 
+CONTEXT_MARGIN = timedelta(hours=1)
+
 # Why an alert goes to incident response, and when one of the lowest confidence does not.
 ESCALATION_REASONS = {
     "critical_allowed": "severity = 'Critical' AND action = 'Allowed'",
@@ -129,7 +131,7 @@ def hourly_traffic(alerts: DataFrame, flows: DataFrame, hours: int = 48) -> Data
 
 
 def flow_context(
-    matches: DataFrame, flows: DataFrame, margin: timedelta = timedelta(hours=1)
+    matches: DataFrame, flows: DataFrame, margin: timedelta = CONTEXT_MARGIN
 ) -> DataFrame:
     """All flows of alerted instances from ``margin`` before to ``margin`` after an alert of theirs.
 

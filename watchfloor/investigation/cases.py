@@ -36,6 +36,8 @@ _ASSESSMENT = """
     investigation_id trigger_ip trigger_time trigger_user relevance_score identity_chain_id detail
 """.split()
 
+_EARLIEST = ("trigger_time", "trigger_event_id")
+
 FROM_TRIGGER = "event_category = 'authentication' AND source_ip = trigger_ip"
 _IS_MEMBER = "identity_chain_id IS NOT NULL"
 _IS_ROUTINE = matches("program", rf"(?i)\A(?:{'|'.join(ROUTINE_PROGRAMS)})\z")
@@ -90,7 +92,8 @@ class Investigations:
 
     def first_hosts_only(self) -> Investigations:
         """For each address, only the host on which it appeared first."""
-        return Investigations(self.triggers.narrowed("is_first", "*"), self.silver)
+        firsts = with_first_flag(self.triggers.rows).where("is_first")
+        return Investigations(Lookup.of(firsts), self.silver)
 
     @cached_property
     def chains(self) -> DataFrame:
@@ -122,24 +125,28 @@ def find_triggers(
         f"event_category = 'authentication' AND {one_of('source_ip', trigger_ips)}"
     ).selectExpr(
         "hostname",
-        "event_id",
+        "event_id AS trigger_event_id",
         *named(trigger_ip="source_ip", trigger_time="event_time", trigger_user="user_name"),
     )
     if host is not None:
         addresses = f"explode({array_of(map(literal, trigger_ips))})"
         requested = named(hostname=literal(host), trigger_ip=addresses)
         contacts = union_all([contacts, timeline.sparkSession.range(1).selectExpr(*requested)])
-    earliest = ["trigger_time", "event_id"]
     firsts = first_per_key(
-        contacts, ["trigger_ip", "hostname"], earliest, trigger_events="count(event_id)"
+        contacts, ["trigger_ip", "hostname"], _EARLIEST, trigger_events="count(trigger_event_id)"
+    )
+    return firsts.selectExpr(
+        *named(investigation_id=digest("trigger_ip", "hostname", utc_text("trigger_time"))), "*"
     )
-    one_row_per_address = first_per_key(firsts, ["trigger_ip"], earliest).selectExpr(
+
+
+def with_first_flag(triggers: DataFrame) -> DataFrame:
+    """Add ``is_first``, which marks for each address the host on which it appeared first."""
+    one_row_per_address = first_per_key(triggers, ["trigger_ip"], _EARLIEST).selectExpr(
         "trigger_ip", "hostname AS first_host"
     )
-    return firsts.join(F.broadcast(one_row_per_address), "trigger_ip").selectExpr(
-        *named(investigation_id=digest("trigger_ip", "hostname", utc_text("trigger_time"))),
-        *"trigger_ip hostname trigger_time trigger_user trigger_events".split(),
-        "hostname <=> first_host AS is_first",
+    return triggers.join(F.broadcast(one_row_per_address), "trigger_ip").selectExpr(
+        *triggers.columns, "hostname <=> first_host AS is_first"
     )
 
 

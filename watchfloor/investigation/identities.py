@@ -7,7 +7,7 @@ from watchfloor.functions.sql import literal, measures, named
 from watchfloor.normalize.silver import AUTHENTICATIONS, PROCESS_EXECUTIONS
 from watchfloor.operators.lookup import Lookup
 from watchfloor.operators.reach import reach
-from watchfloor.operators.substrings import substring_join
+from watchfloor.operators.substrings import NameIndex
 from watchfloor.storage.scratch import materialize
 
 MAX_HOPS = 10
@@ -61,7 +61,7 @@ def _identity_links(silver: DataFrame, starts: DataFrame) -> DataFrame:
         .union(escalations.select("hostname", "next_user"))
         .distinct()
     )
-    mentions = substring_join(
-        escalations, "message", reachable, "user_name", on=["hostname"], whole_words=True
+    mentions = NameIndex(reachable, "user_name").join(
+        escalations, "message", on=["hostname"], whole_words=True
     )
     return switches.unionByName(mentions.drop("message")).where("user_name != next_user").distinct()

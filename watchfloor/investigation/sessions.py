@@ -25,6 +25,7 @@ _COUNTS = {
     "escalations": "count_if(action = 'escalation')",
     "commands": "count_if(action = 'executed')",
 }
+SESSION_MEASURES = {"session_start": "min(event_time)", "session_end": "max(event_time)", **_COUNTS}
 
 
 def session_events(silver: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def session_pieces(events: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataF
         without_copies(events)
         .where("user_name IS NOT NULL")
         .groupBy("hostname", "user_name", "event_date", F.expr(f"{slot} AS slot"))
-        .agg(*measures(session_start="min(event_time)", session_end="max(event_time)", **_COUNTS))
+        .agg(*measures(**SESSION_MEASURES))
         .drop("slot")
     )
 

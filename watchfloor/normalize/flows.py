@@ -1,6 +1,7 @@
 """Network flow logs of three clouds as flat ``ocsf.NETWORK`` events."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -27,9 +28,10 @@ _AWS_UNMAPPED = """
     version pkt_srcaddr pkt_dstaddr az_id sublocation_type sublocation_id pkt_src_aws_service
     pkt_dst_aws_service
 """.split()
-_AZURE_UNMAPPED = """
-    rule acl_id target_resource_id flow_state encryption packets_s2d bytes_s2d packets_d2s bytes_d2s
-""".split()
+_AZURE_UNMAPPED = "flow_state encryption packets_s2d bytes_s2d packets_d2s bytes_d2s".split()
+
+_AWS_ACTIONS = {"ACCEPT": "Allowed", "REJECT": "Denied"}
+_IP_VERSIONS = {"IPv4": "'4'", "IPv6": "'6'"}
 
 UNIFIED_COLUMNS = """
     provider source_id seq landed_at event_time account_id region instance_uid vpc_uid src_ip src_port
@@ -50,96 +52,105 @@ _OUTSIDE_AWS = named(
 )
 
 
+class _Fields(NamedTuple):
+    """Access by name to the array column ``fields``. A field beyond its end is null."""
+
+    names: list[str]
+    missing: tuple[str, ...]
+
+    def raw(self, name: str) -> str:
+        return f"get(fields, {self.names.index(name)})"
+
+    def text(self, name: str) -> str:
+        """The field, or null if it is written as missing."""
+        return f"if({one_of(self.raw(name), self.missing)}, NULL, {self.raw(name)})"
+
+    def number(self, name: str, data_type: str = "int") -> str:
+        return whole_number(self.raw(name), data_type)
+
+    def present(self, names: list[str]) -> str:
+        """A map of those of the named fields that have a value."""
+        entries = map_of(**{name: self.raw(name) for name in names})
+        return f"map_filter({entries}, (name, value) -> NOT {one_of('value', self.missing)})"
+
+
 def aws_flow_events(lines: DataFrame) -> DataFrame:
     """One event per line other than a header. Lines that report no data stay, as failures."""
+    field = _Fields(AWS_FIELDS, missing=("", "-"))
     flows = lines.where("text != '' AND substring_index(text, ' ', 1) != 'version'")
-    return _split_fields(flows, " ", AWS_FIELDS, missing=("", "-")).selectExpr(
+    split = computed_once(flows, fields="split(text, ' ')").selectExpr(
+        "*", *named(began=field.number("start", "bigint"), ended=field.number("end", "bigint"))
+    )
+    return split.selectExpr(
         *PROVENANCE,
         *_TRAFFIC_EVENT,
-        "account_id",
-        "region",
         *named(
             provider="'AWS'",
             product="'VPC Flow Logs'",
             seq="1",
-            start_epoch=whole_number("start", "bigint"),
-            end_epoch=whole_number("`end`", "bigint"),
-            start_time=epoch_time("start_epoch"),
-            end_time=epoch_time("end_epoch"),
-            event_time=epoch_time("end_epoch"),
-            src_ip="srcaddr",
-            src_port=whole_number("srcport"),
-            dst_ip="dstaddr",
-            dst_port=whole_number("dstport"),
-            instance_uid="instance_id",
-            interface_uid="interface_id",
-            vpc_uid="vpc_id",
-            subnet_uid="subnet_id",
-            protocol_num=whole_number("protocol"),
-            protocol_ver=switch("type", {"IPv4": "'4'", "IPv6": "'6'"}, "type"),
-            tcp_flags=whole_number("tcp_flags"),
-            direction_id=_direction("flow_direction", inbound="ingress", outbound="egress"),
-            action=recode("action", {"ACCEPT": "Allowed", "REJECT": "Denied"}, "Unknown"),
-            status="log_status",
-            status_id=recode("log_status", {"OK": ocsf.SUCCESS}, ocsf.FAILURE),
-            packets=whole_number("packets", "bigint"),
-            bytes=whole_number("bytes", "bigint"),
-            unmapped=map_of(**{name: name for name in _AWS_UNMAPPED}),
+            account_id=field.text("account_id"),
+            region=field.text("region"),
+            event_time=epoch_time("ended"),
+            start_time=epoch_time("began"),
+            end_time=epoch_time("ended"),
+            src_ip=field.text("srcaddr"),
+            src_port=field.number("srcport"),
+            dst_ip=field.text("dstaddr"),
+            dst_port=field.number("dstport"),
+            instance_uid=field.text("instance_id"),
+            interface_uid=field.text("interface_id"),
+            vpc_uid=field.text("vpc_id"),
+            subnet_uid=field.text("subnet_id"),
+            protocol_num=field.number("protocol"),
+            protocol_ver=switch(field.raw("type"), _IP_VERSIONS, field.text("type")),
+            tcp_flags=field.number("tcp_flags"),
+            direction_id=_direction(field.raw("flow_direction"), "ingress", "egress"),
+            action=recode(field.raw("action"), _AWS_ACTIONS, "Unknown"),
+            status=field.text("log_status"),
+            status_id=recode(field.raw("log_status"), {"OK": ocsf.SUCCESS}, ocsf.FAILURE),
+            packets=field.number("packets", "bigint"),
+            bytes=field.number("bytes", "bigint"),
+            unmapped=field.present(_AWS_UNMAPPED),
             raw_data="text",
         ),
-    ).drop("start_epoch", "end_epoch")
+    )
 
 
 def azure_flow_events(files: DataFrame) -> DataFrame:
     """One event per flow tuple, numbered through its file. Counters add up both directions."""
-    # Flattening inside the row numbers the tuples without a window, and so without a shuffle.
-    tuples = """
-        flatten(array_compact(transform(record, r ->
-            flatten(array_compact(transform(r.flowRecords.flows, f ->
-                flatten(array_compact(transform(f.flowGroups, g ->
-                    transform(g.flowTuples, t -> struct(
-                        t AS tuple, g.rule AS rule, f.aclID AS acl_id, r.time AS record_time,
-                        r.macAddress AS mac, r.targetResourceID AS target_resource_id)))))))))))"""
-    flows = (
-        files.selectExpr(*PROVENANCE, "record", "if(is_readable, NULL, text) AS broken_text")
-        .selectExpr("* EXCEPT (record)", f"posexplode_outer({tuples}) AS (position, flow)")
-        .where("flow IS NOT NULL OR NOT is_readable")
-        .selectExpr(
-            *PROVENANCE,
-            *named(seq="position + 1", text="coalesce(flow.tuple, broken_text)"),
-            "flow.*",
-        )
-    )
+    field = _Fields(AZURE_FIELDS, missing=("",))
 
     def both_ways(counter: str) -> str:
-        return f"try_add({_counter(f'{counter}_s2d')}, {_counter(f'{counter}_d2s')})"
+        there, back = (_counter(field.raw(f"{counter}_{way}")) for way in ("s2d", "d2s"))
+        return f"try_add({there}, {back})"
 
-    return _split_fields(flows, ",", AZURE_FIELDS, missing=("",)).selectExpr(
+    enclosing = map_of(rule="rule", acl_id="acl_id", target_resource_id="target_resource_id")
+    split = computed_once(_azure_tuples(files), fields="split(tuple, ',')")
+    return split.selectExpr("*", *named(epoch=field.number("epoch", "bigint"))).selectExpr(
         *PROVENANCE,
         *_TRAFFIC_EVENT,
         *_OUTSIDE_AWS,
         "seq",
         "mac",
-        "src_ip",
-        "dst_ip",
         *named(
             provider="'Azure'",
             product="'VNet Flow Logs'",
             account_id=f"coalesce({path_piece('target_resource_id', 3)}, 'unknown')",
             region="'unknown'",
-            whole_epoch=whole_number("epoch", "bigint"),
-            event_time=f"coalesce({mixed_epoch_time('whole_epoch')}, {iso_time('record_time')})",
-            src_port=whole_number("src_port"),
-            dst_port=whole_number("dst_port"),
-            protocol_num=whole_number("protocol"),
-            direction_id=_direction("direction", inbound="I", outbound="O"),
-            action=recode("flow_state", {"D": "Denied"}, "Allowed"),
+            event_time=f"coalesce({mixed_epoch_time('epoch')}, {iso_time('record_time')})",
+            src_ip=field.text("src_ip"),
+            src_port=field.number("src_port"),
+            dst_ip=field.text("dst_ip"),
+            dst_port=field.number("dst_port"),
+            protocol_num=field.number("protocol"),
+            direction_id=_direction(field.raw("direction"), inbound="I", outbound="O"),
+            action=recode(field.raw("flow_state"), {"D": "Denied"}, "Allowed"),
             packets=both_ways("packets"),
             bytes=both_ways("bytes"),
-            unmapped=map_of(**{name: name for name in _AZURE_UNMAPPED}),
-            raw_data="text",
+            unmapped=f"map_concat({enclosing}, {field.present(_AZURE_UNMAPPED)})",
+            raw_data="coalesce(tuple, unreadable_text)",
         ),
-    ).drop("whole_epoch")
+    )
 
 
 def gcp_flow_events(entries: DataFrame) -> DataFrame:
@@ -188,16 +199,22 @@ def unify_flows(clouds: Iterable[DataFrame]) -> DataFrame:
     return union_all(events.selectExpr(*named(**columns)) for events in clouds)
 
 
-def _split_fields(
-    rows: DataFrame, separator: str, names: list[str], missing: tuple[str, ...]
-) -> DataFrame:
-    """Add the fields of ``text`` as columns; null where one is absent or written as ``missing``."""
-    fields = {
-        name: f"if({one_of(f'get(fields, {position})', missing)}, NULL, get(fields, {position}))"
-        for position, name in enumerate(names)
-    }
-    split = computed_once(rows, fields=f"split(text, {literal(separator)})")
-    return split.selectExpr("*", *named(**fields))
+def _azure_tuples(files: DataFrame) -> DataFrame:
+    """One row per ``tuple`` with what encloses it, and one row per unreadable file."""
+    # Flattening inside the row numbers the tuples without a window, and so without a shuffle.
+    tuples = """
+        flatten(array_compact(transform(record, r ->
+            flatten(array_compact(transform(r.flowRecords.flows, f ->
+                flatten(array_compact(transform(f.flowGroups, g ->
+                    transform(g.flowTuples, t -> struct(
+                        t AS tuple, g.rule AS rule, f.aclID AS acl_id, r.time AS record_time,
+                        r.macAddress AS mac, r.targetResourceID AS target_resource_id)))))))))))"""
+    return (
+        files.selectExpr(*PROVENANCE, "record", "if(is_readable, NULL, text) AS unreadable_text")
+        .selectExpr("* EXCEPT (record)", f"posexplode_outer({tuples}) AS (position, flow)")
+        .where("flow IS NOT NULL OR NOT is_readable")
+        .selectExpr("* EXCEPT (position, flow)", "position + 1 AS seq", "flow.*")
+    )
 
 
 def _direction(value: str, inbound: str, outbound: str) -> str:

@@ -5,39 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from watchfloor.functions.sql import array_of, literal
+from watchfloor.functions.text import non_empty
 from watchfloor.operators.lookup import Lookup
 
 
-def substring_join(
-    texts: DataFrame,
-    text: str,
-    names: DataFrame,
-    name: str,
-    on: Sequence[str] = (),
-    whole_words: bool = False,
-) -> DataFrame:
-    """Pair each row of ``texts`` with the rows of ``names`` whose name it contains, ignoring case.
+class NameIndex:
+    """Rows with a name, prepared to be found in texts, ignoring case.
 
     Each text is cut into its distinct pieces of the lengths that names have, and the pieces are
     joined by equality. The work grows with the texts, not with texts times names. Null and empty
     names match nothing.
-
-    Args:
-        on: Further columns on which both sides must agree.
-        whole_words: Require that no ASCII letter, digit or underscore stands next to the name.
     """
-    wanted = Lookup.of(
-        names.where(f"{name} != ''").selectExpr("*", f"lower({name}) AS _piece"),
-        lengths="collect_set(length(_piece))",
-    )
-    before, after = (r"(?<!\w)", r"(?!\w)") if whole_words else ("", "")
-    # A look-ahead finds overlapping pieces. None may start in the middle of a surrogate pair.
-    patterns = (
-        literal(rf"(?s){before}(?=([^\uDC00-\uDFFF].{{{length - 1}}}){after})")
-        for length in wanted.figures["lengths"] or [1]
-    )
-    pieces = texts.selectExpr("*", f"explode({array_of(patterns)}) AS _pattern").selectExpr(
-        "* EXCEPT (_pattern)",
-        f"explode(array_distinct(regexp_extract_all(lower({text}), _pattern, 1))) AS _piece",
-    )
-    return wanted.join(pieces, [*on, "_piece"]).drop("_piece")
+
+    def __init__(self, rows: DataFrame, name: str):
+        self._names = Lookup.of(
+            rows.selectExpr("*", f"lower({non_empty(name)}) AS _piece"),
+            lengths="collect_set(length(_piece))",
+        )
+
+    @property
+    def rows(self) -> DataFrame:
+        """The indexed rows, which need not be computed again."""
+        return self._names.rows.drop("_piece")
+
+    def join(
+        self, texts: DataFrame, text: str, on: Sequence[str] = (), whole_words: bool = False
+    ) -> DataFrame:
+        """Pair each row of ``texts`` with the rows whose name its ``text`` contains.
+
+        Args:
+            on: Further columns on which both sides must agree.
+            whole_words: Require that no ASCII letter, digit or underscore stands next to the name.
+        """
+        before, after = (r"(?<!\w)", r"(?!\w)") if whole_words else ("", "")
+        # A look-ahead finds overlapping pieces. None may start in the middle of a surrogate pair.
+        patterns = (
+            literal(rf"(?s){before}(?=([^\uDC00-\uDFFF].{{{length - 1}}}){after})")
+            for length in sorted(self._names.figures["lengths"]) or [1]
+        )
+        pieces = texts.selectExpr("*", f"explode({array_of(patterns)}) AS _pattern").selectExpr(
+            "* EXCEPT (_pattern)",
+            f"explode(array_distinct(regexp_extract_all(lower({text}), _pattern, 1))) AS _piece",
+        )
+        return self._names.join(pieces, [*on, "_piece"]).drop("_piece")

@@ -25,7 +25,9 @@ def investigation_triggers(
     spark: SparkSession, data_dir: str, trigger_ips: Addresses = TRIGGER_IPS, now: datetime = NOW
 ) -> DataFrame:
     """On which hosts, when and as whom the addresses first authenticated in the last day."""
-    return cases.find_triggers(cases.in_window(_authentications(spark, data_dir), now), trigger_ips)
+    recent = cases.in_window(_authentications(spark, data_dir), now)
+    triggers = materialize(cases.find_triggers(recent, trigger_ips))
+    return cases.with_first_flag(triggers).drop("trigger_event_id")
 
 
 def identity_chains(

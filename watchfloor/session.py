@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so fusing a parser into one halves its speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let Spark remove a checkpointed intermediate result once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

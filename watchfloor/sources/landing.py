@@ -12,6 +12,8 @@ from watchfloor.storage.files import Location
 
 BATCH_BYTES_SETTING = "spark.watchfloor.maxBytesPerBatch"
 _DEFAULT_BATCH_BYTES = 2**40
+_SMALL_FILE_BYTES = 16 * 2**20
+_BYTES_WORTH_A_TASK = 400 * 2**10
 
 
 @dataclass(frozen=True)
@@ -28,12 +30,21 @@ class LandingTable:
         return self.path
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path)
+        return self._spread(spark.read.schema(schema).parquet(self.path))
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         # A file stream accepts a single file only if its path is a pattern.
         folder, slash, name = self.path.rstrip("/").rpartition("/")
-        return file_stream(spark).schema(schema).parquet(f"{folder}{slash}{{{name}}}")
+        return self._spread(file_stream(spark).schema(schema).parquet(f"{folder}{slash}{{{name}}}"))
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Share a small file among the cores: it is one or two splits, but seconds of parsing."""
+        spark = rows.sparkSession
+        size = Location(spark, self.path).file_size()
+        if size is None or size > _SMALL_FILE_BYTES:
+            return rows
+        tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks) if tasks > 1 else rows
 
 
 # A plain path is a folder of raw files.

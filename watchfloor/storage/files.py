@@ -16,6 +16,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def file_size(self) -> int | None:
+        """The length of this file, or ``None`` if it is a folder."""
+        status = self._files.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else None
+
     def child_names(self) -> list[str]:
         """The names directly under this folder; none if it is missing."""
         if not self.exists():

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,7 @@ from watchfloor.catalog import Catalog
 from watchfloor.detection import alerts
 from watchfloor.detection.matching import LOOKBACK_DAYS, indicator_index, match_flows, recent_flows
 from watchfloor.detection.notifications import accept_all
+from watchfloor.functions.sql import between
 from watchfloor.jobs.forwarding import Forwarded, Receiver, forward_alerts
 from watchfloor.normalize.cloud_logs import FLOW_LOGS
 from watchfloor.sources.landing import Source
@@ -27,15 +28,23 @@ def run_flow_detection(
     now: datetime,
     lookback_days: int = LOOKBACK_DAYS,
     receiver: Receiver = accept_all,
+    landed_until: datetime | None = None,
 ) -> Forwarded:
     """The scheduled job of one cloud: ingest new flow files, correlate them, forward new alerts.
 
     Each task keeps its own progress. One that fails stops those after it, and the next run makes up
-    for it without losing or repeating a notification.
+    for it without losing or repeating a notification. Each flow is looked at only once, so one that
+    lands while the job runs, and thus after ``now``, is correlated too.
+
+    Args:
+        landed_until: Pass over later flows for good. Only for replaying a moment of the past.
     """
     log = FLOW_LOGS[cloud]
     ingest_cloud_log(log, sources, checkpoint, catalog[log.name])
-    flows = recent_flows(catalog.flow_stream([cloud]), now, lookback_days)
+    oldest = now - timedelta(days=lookback_days)
+    flows = catalog.flow_stream([cloud]).where(
+        between("landed_at", oldest, landed_until or datetime.max)
+    )
     correlate_new_flows(flows, f"{checkpoint}/correlation/{cloud}", catalog, now)
     return forward_alerts(catalog, now, receiver)
 

@@ -61,8 +61,8 @@ def flow_to_notification(spark: SparkSession, data_dir: str, now: datetime = NOW
     landed, (catalog, checkpoint) = Landed(spark, data_dir), scratch_catalog(spark)
     catalog["indicators"].append(landed.indicators(now))
     for cloud, log in FLOW_LOGS.items():
-        sources = [landed.table(log.format.landing_table)]
-        alert_jobs.run_flow_detection(cloud, sources, checkpoint, Catalog(spark, catalog.root), now)
+        sources, restarted = [landed.table(log.format.landing_table)], Catalog(spark, catalog.root)
+        alert_jobs.run_flow_detection(cloud, sources, checkpoint, restarted, now, landed_until=now)
     sent = catalog["outbox"].read().join(catalog["alerts"].read().drop("severity"), "alert_id")
     return sent.selectExpr(
         *"alert_id severity subject instance_uid observable_value detection_source".split(),

@@ -19,9 +19,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # No result may depend on the session's zone; this one changes its clocks within the data.
         .config("spark.sql.session.timeZone", "America/New_York")
-        # Tests run many tiny jobs, which spend their time on compiling rather than on rows.
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

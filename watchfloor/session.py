@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so fusing a parser into one halves its speed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keep the generated code of a job's many small steps, which recur in every hop and batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Let Spark remove a checkpointed intermediate result once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

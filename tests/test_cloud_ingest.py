@@ -56,6 +56,13 @@ def test_audit_files_become_nested_events_that_keep_their_original(ingest, inbox
     assert values(catalog["aws_audit"].read_set_aside(), "raw_data") == ['{"Records": [{"eventName"']
 
 
+def test_a_file_may_hold_one_object_per_line(ingest, inbox, catalog):
+    events = [{"operationName": name} for name in "abc"]
+    deliver(inbox / "PT1H.json", events[0], {"records": events[1:]}, "")
+    assert ingest(cloud_logs.AZURE_ACTIVITY) == Written(rows=3, set_aside=0)
+    assert values(catalog["azure_activity"].read(), "api.operation") == ["a", "b", "c"]
+
+
 def test_only_new_files_are_read_and_accounts_can_be_added(ingest, tmp_path, catalog):
     first, second, empty = tmp_path / "first", tmp_path / "second", tmp_path / "empty"
     empty.mkdir()

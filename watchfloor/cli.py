@@ -11,13 +11,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
-
 from watchfloor.catalog import Catalog
 from watchfloor.detection import notifications, reports
 from watchfloor.detection.matching import LOOKBACK_DAYS
 from watchfloor.intel import health as intel_health
-from watchfloor.inventory import timeline
 from watchfloor.investigation.cases import WINDOW_HOURS
 from watchfloor.jobs import alerts, forwarding, intel, inventory, investigation, maintenance, triage
 from watchfloor.normalize.cloud_logs import CLOUD_LOGS
@@ -195,11 +192,8 @@ def investigate_hosts(on: Deployment, pattern: str, start: datetime, end: dateti
 @command
 def instance_history(on: Deployment, instance_id: str, start: datetime, end: datetime):
     """List the API calls and configuration changes of an instance, with service polls folded."""
-    entries = inventory.instance_history(on.catalog, instance_id, start, end)
-    return {
-        "timeline": timeline.collapse_service_polls(entries),
-        "polls": timeline.service_polls(entries),
-    }
+    history = inventory.instance_history(on.catalog, instance_id, start, end)
+    return {"instance": history.details, "timeline": history.collapsed(), "polls": history.polls()}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

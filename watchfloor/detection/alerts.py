@@ -95,8 +95,9 @@ def add_alerts(stored: DataFrame, new: DataFrame) -> DataFrame:
     for name in ("last_seen_at", "last_landed_at", "computed_at"):
         assignments[name] = f"greatest(old.{name}, new.{name})"
     for name in (*_FIRST_MATCH, "first_seen_at", "first_flow"):
-        assignments[name] = f"if({rank('new')} < {rank('old')}, new.{name}, old.{name})"
-    return merge(stored, new.to(stored.schema), ["alert_id"], assignments)
+        assignments[name] = f"if(precedes, new.{name}, old.{name})"
+    precedes = f"{rank('new')} < {rank('old')}"
+    return merge(stored, new.to(stored.schema), ["alert_id"], assignments, precedes=precedes)
 
 
 def with_orphan_flag(alerts: DataFrame, indicators: DataFrame) -> DataFrame:

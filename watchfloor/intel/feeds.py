@@ -38,23 +38,20 @@ def parse_csv_feed(lines: DataFrame) -> DataFrame:
     """Comma-separated entries. The first line of each file names the columns, in any order."""
     # A field runs to the next comma, unless it is wholly in double quotes.
     field = literal(r',\s*+("[^"]*+(?:""[^"]*+)*+"(?=\s*(?:,|\z))|[^,]*)')
-    is_quoted = matches("field", r'(?s)\A".*"\z')
-    unquoted = f"""if({is_quoted}, replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    fields = f"transform(regexp_extract_all(',' || line, {field}, 1), field -> {trimmed(unquoted)})"
-
+    fields = f"regexp_extract_all(',' || line, {field}, 1)"
     content = _content(lines)
     headers = (
         content.groupBy("source_file")
         .agg(*measures(header_id="min(line_id)", line="min_by(line, line_id)"))
-        .selectExpr("source_file", "header_id", *named(header=fields))
+        .selectExpr("source_file", "header_id", *named(header=_unquoted(fields)))
     )
-    entries = salted_join(content, headers, ["source_file"]).where("line_id > header_id")
+    split = content.selectExpr("* EXCEPT (line)", *named(fields=_unquoted(fields)))
 
     def column(name: str) -> str:
         return non_empty(f"get(fields, int(array_position(header, {literal(name)})) - 1)")
 
     return _entries(
-        computed_once(entries, fields=fields),
+        salted_join(split, headers, ["source_file"]).where("line_id > header_id"),
         raw_value=f"coalesce({column('dst_ip')}, {column('ip_address')})",
         port=column("dst_port"),
         c2_status=column("c2_status"),
@@ -101,6 +98,13 @@ def parse_feeds(lines: DataFrame) -> DataFrame:
     )
 
 
+def _unquoted(fields: str) -> str:
+    """An array of CSV fields without their quotes and surrounding white space."""
+    inside = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    bare = f"""if(field LIKE '"%"', {inside}, field)"""
+    return f"transform({fields}, field -> {trimmed(bare)})"
+
+
 def _content(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor comments."""
     return lines.where(matches("line", r"\A\s*+[^#]"))

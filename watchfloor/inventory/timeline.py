@@ -8,9 +8,10 @@ from watchfloor.functions.sql import literal, measures, named, one_of
 from watchfloor.functions.text import classify, matches, non_empty
 from watchfloor.functions.values import json_object
 from watchfloor.inventory.instances import INSTANCE_KEY
-from watchfloor.operators.lookup import salted_join
+from watchfloor.operators.lookup import Lookup
 from watchfloor.operators.rows import computed_once
 from watchfloor.operators.running import numbered, running
+from watchfloor.storage.scratch import materialize
 
 PROVIDER_DOMAIN = "amazonaws.com"
 # Calls that the provider's own services make are hidden unless asked for.
@@ -86,8 +87,10 @@ def timeline_entries(instances: DataFrame, api_calls: DataFrame, changes: DataFr
         ),
     )
     entries = calls.unionByName(captures).where("event_time IS NOT NULL")
-    listeners = instances.selectExpr(*INSTANCE_KEY, "explode(array('/' || instance_id, '')) subject")
-    return salted_join(entries, listeners, ["account_id", "subject"]).drop("subject")
+    subjects = "explode(array('/' || instance_id, '')) AS subject"
+    listeners = Lookup.of(instances.selectExpr(*INSTANCE_KEY, subjects))
+    # Numbering reads its input twice, first to sample it; the logs are to be parsed only once.
+    return materialize(listeners.join(entries, ["account_id", "subject"]).drop("subject"))
 
 
 def instance_timeline(entries: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from watchfloor.storage.table import Batch
 
 logger = logging.getLogger(__name__)
 
+# Outbox and log take the forwarding runs as the numbered batches of this stream.
+_RUNS = "forwarding runs"
+
 # Adds a ``message_id`` to each message: null if it refuses the message, which then stays pending.
 Receiver = Callable[[DataFrame], DataFrame]
 
@@ -44,17 +47,16 @@ def forward_alerts(
     """
     outbox, version = catalog["outbox"], catalog["alerts"].version()
     catalog["forwarding_log"].create()
-    _log_deliveries(catalog)
+    run = Batch(_RUNS, _log_deliveries(catalog) + 1)
     if version < 1:
         return Forwarded()
 
-    run = named(
-        run_number=literal(max(outbox.version(), 0) + 1),
-        source_version=literal(version),
-        forwarded_at=literal(now),
+    stamps = named(
+        run_number=literal(run.number), source_version=literal(version), forwarded_at=literal(now)
     )
-    messages = alert_messages(_due_alerts(catalog, version, rescan)).selectExpr("*", *run)
-    outcome = Forwarded(*outbox.append(receiver(messages), set_aside="message_id IS NULL"))
+    messages = alert_messages(_due_alerts(catalog, version, rescan)).selectExpr("*", *stamps)
+    # Of two jobs that forward at the same time, the outbox takes only the first.
+    outcome = Forwarded(*outbox.append(receiver(messages), run, set_aside="message_id IS NULL"))
     _log_deliveries(catalog)
 
     if outcome.refused and not outcome.delivered:
@@ -90,15 +92,17 @@ def _due_alerts(catalog: Catalog, version: int, rescan: bool) -> DataFrame:
         if logged < version:
             earlier = catalog["alerts"].read(logged).select("alert_id")
             changed = changes(earlier, alerts.select("alert_id"), ["alert_id"])
-            candidates = candidates.union(changed.where("change_type = 'insert'").select("alert_id"))
+            inserted = changed.where("change_type = 'insert'").select("alert_id")
+            candidates = candidates.union(inserted)
         alerts = alerts.join(candidates, "alert_id", "left_semi")
     return alerts.join(log, "alert_id", "left_anti")
 
 
-def _log_deliveries(catalog: Catalog) -> None:
-    """Append to the log the runs of the outbox that it lacks."""
+def _log_deliveries(catalog: Catalog) -> int:
+    """Append to the log the runs of the outbox that it lacks, and tell the last run's number."""
     outbox, log = catalog["outbox"], catalog["forwarding_log"]
-    last_run, logged_run = outbox.version(), max(log.last_batch(outbox.name), 0)
+    last_run, logged_run = (max(table.last_batch(_RUNS), 0) for table in (outbox, log))
     if last_run > logged_run:
-        unlogged = outbox.read(last_run).where(f"run_number > {logged_run}")
-        log.append(unlogged, Batch(outbox.name, last_run))
+        unlogged = outbox.read().where(between("run_number", logged_run + 1, last_run))
+        log.append(unlogged, Batch(_RUNS, last_run))
+    return last_run

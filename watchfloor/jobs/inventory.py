@@ -1,14 +1,25 @@
 """The daily inventory job, and the on-demand history of an instance."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from watchfloor.catalog import Catalog
-from watchfloor.functions.sql import literal
-from watchfloor.inventory import instances, reports, timeline
+from watchfloor.functions.sql import between
+from watchfloor.inventory import instances, reports
+from watchfloor.inventory.timeline import (
+    DEFAULT_ORIGINS,
+    PROVIDER_DOMAIN,
+    collapse_service_polls,
+    compute_api_calls,
+    instance_timeline,
+    service_polls,
+    timeline_entries,
+    timeline_view,
+)
 from watchfloor.normalize import ocsf
 from watchfloor.normalize.cloud_logs import AWS_AUDIT, AWS_CONFIG
 from watchfloor.sources.landing import Source
@@ -50,24 +61,38 @@ def inventory_report(catalog: Catalog) -> InventoryReport:
     )
 
 
+@dataclass(frozen=True)
+class InstanceHistory:
+    """The views on what happened to some instances."""
+
+    details: DataFrame
+    entries: DataFrame
+
+    def timeline(
+        self, origins: Collection[str] = DEFAULT_ORIGINS, read_only: bool = False
+    ) -> DataFrame:
+        """The numbered entries from the chosen origins; read-only calls only if asked for."""
+        return timeline_view(instance_timeline(self.entries), origins, read_only)
+
+    def collapsed(self) -> DataFrame:
+        """All entries, with each run of service polls folded into one."""
+        return collapse_service_polls(self.entries)
+
+    def polls(self) -> DataFrame:
+        """The members of the folded entries."""
+        return service_polls(self.entries)
+
+
 def instance_history(
     catalog: Catalog,
     instance_id: str | None = None,
-    start: datetime | None = None,
-    end: datetime | None = None,
-    domain: str = timeline.PROVIDER_DOMAIN,
-) -> DataFrame:
-    """The timeline entries of one instance or of all, optionally within a time range.
-
-    Pass them to ``instance_timeline`` or ``collapse_service_polls``, and choose what shows with
-    ``timeline_view``. A missing table counts as empty.
-    """
-    calls = timeline.compute_api_calls(ocsf.AUDIT.flatten(catalog[AWS_AUDIT.name].read()), domain)
-    changes, inventory = catalog["config_changes"].read(), catalog["instance_inventory"].read()
-    if instance_id is not None:
-        inventory = inventory.where(f"instance_id = {literal(instance_id)}")
-    for comparison, limit in ((">=", start), ("<=", end)):
-        if limit is not None:
-            calls = calls.where(f"event_time {comparison} {literal(limit)}")
-            changes = changes.where(f"capture_time {comparison} {literal(limit)}")
-    return timeline.timeline_entries(inventory, calls, changes)
+    start: datetime = datetime.min,
+    end: datetime = datetime.max,
+    domain: str = PROVIDER_DOMAIN,
+) -> InstanceHistory:
+    """The history of one instance or of all, within a time range. A missing table counts as empty."""
+    chosen = reports.instance_details(catalog["instance_inventory"].read(), instance_id)
+    audit_events = ocsf.AUDIT.flatten(catalog[AWS_AUDIT.name].read())
+    calls = compute_api_calls(audit_events.where(between("event_time", start, end)), domain)
+    changes = catalog["config_changes"].read().where(between("capture_time", start, end))
+    return InstanceHistory(chosen, timeline_entries(chosen, calls, changes))

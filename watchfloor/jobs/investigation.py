@@ -82,12 +82,12 @@ def address_graph(
 
 
 def investigate_hosts(
-    catalog: Catalog, host_pattern: str, start: datetime, end: datetime
+    catalog: Catalog, pattern: str, start: datetime, end: datetime, guess_addresses: bool = False
 ) -> HostInvestigation:
     """Investigate the matching hosts on the stored tables. A missing table counts as empty.
 
     Raises:
         ValueError: ``start`` is not before ``end``.
     """
-    silver, inventory = catalog.silver_rows(), catalog["instance_inventory"].read()
-    return HostInvestigation(silver, inventory, catalog.flows(), host_pattern, start, end)
+    tables = (catalog.silver_rows(), catalog["instance_inventory"].read(), catalog.flows())
+    return HostInvestigation(*tables, pattern, start, end, guess_addresses)

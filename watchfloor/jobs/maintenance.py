@@ -25,7 +25,7 @@ _UNIT_SECONDS = {"minutes": 60, "hours": 3600}
 
 
 def compact(table: Table, time_column: str, cluster_by: Sequence[str] = ()) -> int:
-    """Rewrite a table into few sorted files, and tell its number of rows.
+    """Rewrite what was appended since the last compaction into few sorted files; tell how much.
 
     Rows are ordered by day, then ``cluster_by``, then time. Parquet's statistics then let a query
     skip other days, and within each day other hosts or addresses. Streams on the table do not see
@@ -36,9 +36,10 @@ def compact(table: Table, time_column: str, cluster_by: Sequence[str] = ()) -> i
     def clustered(rows: DataFrame) -> DataFrame:
         # The input split breaks ties, so that even a mass of equal rows is shared among tasks.
         spread = rows.selectExpr("*", "spark_partition_id() AS _split")
-        return spread.repartitionByRange(*order, "_split").drop("_split").sortWithinPartitions(*order)
+        ranges = spread.repartitionByRange(*order, "_split").drop("_split")
+        return ranges.sortWithinPartitions(*order)
 
-    return table.rewrite(clustered).rows if table.exists() else 0
+    return table.reorganize(clustered).rows
 
 
 def change_feed(

@@ -103,6 +103,7 @@ def classify_host_events(agent_events: DataFrame) -> DataFrame:
                              {switch("source_type", linux_outcomes, literal(ocsf.UNKNOWN))})""",
             actor_name=actor(r"Account Name:\s+(\S+)", r"(?<!\w)uid=(\S+)", "user_name"),
             actor_uid=actor(r"Security ID:\s+(\S+)", r"auid=(\S+)", "NULL"),
+            obfuscated="source_type = 'bash_history'",
             audit_type=f"if(source_type = 'auditd', {AUDIT_TYPE}, NULL)",
             win_event_type=f"if({IS_WINDOWS}, {WIN_EVENT_TYPE}, NULL)",
         ),

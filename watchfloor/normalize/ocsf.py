@@ -199,6 +199,7 @@ HOST = Layout(
         "source_name": ("metadata.log_name", "string"),
         "event_code": ("metadata.event_code", "int"),
         "source_type": ("metadata.labels.source_type", "string"),
+        "obfuscated": ("metadata.labels.obfuscated", "boolean"),
         "audit_type": ("metadata.labels.audit_type", "string"),
         "win_event_type": ("metadata.labels.win_event_type", "string"),
     }

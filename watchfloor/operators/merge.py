@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from watchfloor.functions.sql import named, struct_of
+from watchfloor.functions.sql import named, struct_of, switch
 
 
 def merge(
@@ -15,6 +15,7 @@ def merge(
     keys: Sequence[str],
     assignments: Mapping[str, str] | None = None,
     condition: str = "true",
+    **helpers: str,
 ) -> DataFrame:
     """The table after an upsert, with ``merge_action`` inserted, updated or kept.
 
@@ -24,6 +25,7 @@ def merge(
     Args:
         assignments: The columns that a match changes. Without them, it replaces the whole row.
         condition: What a match must meet to change anything.
+        helpers: Values of a match that several assignments use, by name.
     """
     columns = [name for name in stored.columns if name != "merge_action"]
     updated = "new"
@@ -31,10 +33,10 @@ def merge(
         updated = struct_of(**{name: assignments.get(name, f"old.{name}") for name in columns})
     action = f"""CASE WHEN old IS NULL THEN 'inserted'
                       WHEN new IS NOT NULL AND ({condition}) THEN 'updated' ELSE 'kept' END"""
-    surviving = f"CASE merge_action WHEN 'inserted' THEN new WHEN 'kept' THEN old ELSE {updated} END"
+    surviving = switch("merge_action", {"inserted": "new", "kept": "old"}, updated)
     return (
         _paired(stored, updates, keys, columns)
-        .selectExpr(*named(merge_action=action, surviving=surviving))
+        .selectExpr(*named(**helpers, merge_action=action, surviving=surviving))
         .selectExpr("surviving.*", "merge_action")
     )
 

@@ -82,14 +82,14 @@ def ssh_sessions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
     """Each ssh command with the login that it caused and the end of that session."""
     timeline = _logins_and_commands(spark, data_dir)
     calls = ssh.ssh_commands(timeline)
-    return ssh.ssh_sessions(calls, timeline, host_addresses(spark, data_dir), now)
+    return ssh.ssh_sessions(calls, timeline, materialize(host_addresses(spark, data_dir)), now)
 
 
 def ssh_session_commands(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """What was run on the target host during each ssh session."""
     timeline = _logins_and_commands(spark, data_dir)
     calls = ssh.ssh_commands(timeline)
-    sessions = ssh.ssh_sessions(calls, timeline, host_addresses(spark, data_dir), now)
+    sessions = ssh.ssh_sessions(calls, timeline, materialize(host_addresses(spark, data_dir)), now)
     return ssh.session_commands(sessions, timeline).drop("target")
 
 
@@ -97,7 +97,7 @@ def command_index(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Da
     """The ordered commands behind each user node and ssh target node of each host's graph."""
     timeline = _logins_and_commands(spark, data_dir)
     calls = ssh.first_commands_per_target(ssh.ssh_commands(timeline))
-    sessions = ssh.ssh_sessions(calls, timeline, host_addresses(spark, data_dir), now)
+    sessions = ssh.ssh_sessions(calls, timeline, materialize(host_addresses(spark, data_dir)), now)
     return ssh.command_index(timeline, ssh.session_commands(sessions, timeline))
 
 

@@ -12,6 +12,9 @@ from watchfloor.sources.landing import LandingTable, Source, file_stream
 # Where a record came from. Normalizers pass these columns on.
 PROVENANCE = ("source_id", "source_file", "landed_at", "is_readable")
 
+# A file may hold one JSON object over many lines, or many. This occurs within none of them.
+_BETWEEN_OBJECTS = r"(?<=\})\s*\n(?=\{)"
+
 
 @dataclass(frozen=True)
 class LogFormat:
@@ -51,12 +54,15 @@ class LogFormat:
             pathGlobFilter=f"*{self.suffix}",
             recursiveFileLookup=True,
         )
-        provenance = named(
-            source_id="xxhash64(_metadata.file_path, value)",
-            source_file="_metadata.file_path",
-            landed_at="_metadata.file_modification_time",
+        each_object = f"explode(split(value, {literal(_BETWEEN_OBJECTS)}))"
+        texts = files.selectExpr(
+            *named(
+                source_file="_metadata.file_path",
+                landed_at="_metadata.file_modification_time",
+                text=each_object if self.envelope else "value",
+            )
         )
-        return self._decode(files.selectExpr(*provenance, "value AS text"))
+        return self._decode(texts.selectExpr("*", "xxhash64(source_file, text) AS source_id"))
 
     @property
     def _landing_columns(self) -> tuple[str, str]:

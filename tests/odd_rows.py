@@ -33,14 +33,16 @@ _LONG = "x" * 300
 
 def _flow_tuples(*tuples: str | None) -> dict:
     groups = [None, {"rule": "r", "flowTuples": None}, {"flowTuples": list(tuples)}]
-    record = {"time": "2026-03-30T10:00:00Z", "flowRecords": {"flows": [None, {"flowGroups": groups}]}}
+    flows = [None, {"flowGroups": groups}]
+    record = {"time": "2026-03-30T10:00:00Z", "flowRecords": {"flows": flows}}
     return {"records": [None, record | {"targetResourceID": "/subscriptions/"}, record]}
 
 
 def _instance(resource_id: str, tags: object, **configuration: object) -> dict:
     texts = {"tags": json.dumps(tags), "configuration": json.dumps(configuration)}
     volume = {"resourceType": "AWS::EC2::Volume", "resourceId": "vol-odd"}
-    return config_item("Instance", resource_id, RECENTLY, relationships=[volume, volume, {}], **texts)
+    related = [volume, volume, {}]
+    return config_item("Instance", resource_id, RECENTLY, relationships=related, **texts)
 
 
 def _compute_call(**fields: object) -> dict:
@@ -70,13 +72,13 @@ _ODD_ROWS = {
             flow_line(srcaddr="10.9.0.2", dstaddr="10.9.0.2", dstport=3389, action="accept"),
         )
     ]
-    + [{"line": flow_line(dstaddr="198.18.0.8"), "landed_at": time} for time in (NOW, ago(days=30))],
+    + [{"line": flow_line(dstaddr="198.18.0.8"), "landed_at": at} for at in (NOW, ago(days=30))],
     "azure_flow_files": [
         _flow_tuples(None, "", "99999999999,a,b", "100000000000,,,+1", "-5,198.18.0.7,b,1,2,6,o,d")
     ],
     "gcp_flow_entries": [
         {"entry": {}},
-        {"entry": {"timestamp": "2026-02-30T00:00:00Z", "receiveTimestamp": "2026-03-08T07:30:00Z"}},
+        {"entry": {"timestamp": "2026-02-30T00:00:00Z", "receiveTimestamp": NOW.isoformat()}},
         {"entry": {"timestamp": "2026-03-30 10:00:00Z", "jsonPayload": {"bytes_sent": " 5"}}},
     ],
     "aws_audit_files": [
@@ -86,7 +88,8 @@ _ODD_ROWS = {
             "{}",
             '{"Records": null, "eventName": "ConsoleLogin", "errorCode": ""}',
             '{"records": [{"eventName": "CreateUser"}]}',
-            '{"Records": [null, {"eventName": "CreateUsers", "readOnly": "true", "userIdentity": 1}]}',
+            '{"Records": [null, {"eventName": "CreateUsers", "userIdentity": 1}]}',
+            '{"readOnly": "true"}',
             json.dumps(
                 {
                     "Records": [
@@ -114,11 +117,14 @@ _ODD_ROWS = {
     "finding_lines": [
         {"cloud": cloud, "source_file": "odd.jsonl.gz", "line": line}
         for cloud in ("aws", "gcp")
-        for line in (*_NO_OBJECTS, "{}", '{"id": "f", "severity": -1}', '{"id": "f", "severity": 9}')
+        for line in (*_NO_OBJECTS, "{}", *(json.dumps({"id": "f", "severity": s}) for s in (-1, 9)))
     ],
     "gcp_asset_lines": [
         {"line": line}
-        for line in (*_NO_OBJECTS, '{"Name": 1, "raw_data": {}, "a.b c": "", "gone": null, "é`": []}')
+        for line in (
+            *_NO_OBJECTS,
+            '{"Name": 1, "raw_data": {}, "a.b c": "", "gone": null, "é`": []}',
+        )
     ],
     "aws_config_files": [
         {
@@ -171,7 +177,8 @@ _ODD_ROWS = {
         logout("198.18.9.1", ago(hours=1), hostname="50%_off"),
         command("ann", "ssh -p 22 -vv a@b@10.9.0.2 ls", hostname="größe-1"),
         command("ann", "ssh @50%_off", hostname="größe-1"),
-        *(command("ann", line, hostname="50%_off") for line in ("ssh -p", "ssh a@", "ssh\tb", None)),
+        *(command("ann", line, hostname="50%_off") for line in ("ssh -p", "ssh a@", "ssh\tb")),
+        command("ann", None, hostname="50%_off"),
         command("ann", "# 17 ", hostname="50%_off"),
         command("zed", _LONG + "1", hostname="50%_off"),
         command("ann", _LONG + "2", hostname="50%_off"),
@@ -195,7 +202,7 @@ _ODD_ROWS = {
 
 
 def write_with_odd_rows(sample_dir: Path, target_dir: Path) -> None:
-    """Copy the landing tables with some values nulled, some rows repeated and the odd rows added."""
+    """Copy the landing tables with some values nulled, some rows repeated and odd rows added."""
     chance = random.Random(7)
     for name, odd_rows in _ODD_ROWS.items():
         table = pq.read_table(sample_dir / f"{name}.parquet")

@@ -78,12 +78,13 @@ def indicators(spark: SparkSession, *listed: str | dict) -> DataFrame:
 
 def agent_event(source_type: str | None, text: str | None, time: datetime = RECENTLY, **columns):
     """A row of the host landing table."""
-    usual = {"hostname": "web-1", "event_epoch": time.timestamp(), "cloud": "aws", "landed_at": time}
-    return usual | {"source_type": source_type, "raw_text": text} | columns
+    usual = {"hostname": "web-1", "event_epoch": time.timestamp(), "cloud": "aws"}
+    return usual | {"source_type": source_type, "raw_text": text, "landed_at": time} | columns
 
 
 def login(user: str, address: str, time: datetime = RECENTLY, **columns) -> dict:
-    return agent_event("auth", f"sshd: Accepted publickey for {user} from {address}", time, **columns)
+    text = f"sshd: Accepted publickey for {user} from {address}"
+    return agent_event("auth", text, time, **columns)
 
 
 def logout(address: str, time: datetime, **columns) -> dict:

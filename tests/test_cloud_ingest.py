@@ -53,7 +53,8 @@ def test_audit_files_become_nested_events_that_keep_their_original(ingest, inbox
     assert dict(stored["unmapped"])["request_parameters"] == '{"why":"x"}'
     assert json.loads(stored["raw_data"]) == event
     assert stored["source_file"].endswith("2026/03/a.json.gz") and stored["ingested_at"]
-    assert values(catalog["aws_audit"].read_set_aside(), "raw_data") == ['{"Records": [{"eventName"']
+    set_aside = catalog["aws_audit"].read_set_aside()
+    assert values(set_aside, "raw_data") == ['{"Records": [{"eventName"']
 
 
 def test_a_file_may_hold_one_object_per_line(ingest, inbox, catalog):
@@ -130,11 +131,16 @@ def test_azure_flow_files_in_dated_folders(ingest, inbox, catalog):
     "log, record, column, value",
     [
         (cloud_logs.AZURE_ACTIVITY, {"resourceId": "/subscriptions/s"}, "cloud.account.uid", "s"),
-        (cloud_logs.GCP_AUDIT, {"protoPayload": {"methodName": "v1.SetIamPolicy"}}, "type_uid", 300103),
+        (cloud_logs.GCP_AUDIT, {"protoPayload": {"methodName": "SignJwt"}}, "type_uid", 300200),
         (cloud_logs.GCP_FLOWS, {"jsonPayload": {"bytes_sent": "7"}}, "traffic.bytes", 7),
         (cloud_logs.GCP_FINDINGS, {"finding": {"state": "Inactive"}}, "type_uid", 200103),
         (cloud_logs.GCP_ASSETS, {"name": "disk", "new": 1}, "name", "disk"),
-        (cloud_logs.AWS_CONFIG, {"configurationItems": [{"tags": {}}]}, "configuration_items.tags", ["{}"]),
+        (
+            cloud_logs.AWS_CONFIG,
+            {"configurationItems": [{"tags": {}}]},
+            "configuration_items.tags",
+            ["{}"],
+        ),
     ],
     ids=lambda argument: getattr(argument, "name", ""),
 )
@@ -175,8 +181,13 @@ class TestEvolvingTable:
 
         assert "b" not in stored.columns
         history = evolving.field_history(stored, declared=["a"])
-        assert values(history, "field_name", "is_new", "missing_count") == [("a", False, 0), ("b", True, 1)]
+        assert values(history, "field_name", "is_new", "missing_count") == [
+            ("a", False, 0),
+            ("b", True, 1),
+        ]
 
-    @pytest.mark.parametrize("field", ["plain_1", "Name", "a b", "_41_", "__x", "raw_data", "", "接続"])
+    @pytest.mark.parametrize(
+        "field", ["plain_1", "Name", "a b", "_41_", "__x", "raw_data", "", "接続"]
+    )
     def test_column_names_can_be_turned_back(self, field):
         assert evolving.field_name(evolving.column_name(field)) == field

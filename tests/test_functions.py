@@ -67,14 +67,14 @@ def test_dates_and_texts_are_in_utc(assert_maps):
 
 
 def test_json_object(assert_maps):
-    broken = ['{"a": "1"} x', '{"a": "1"', '[{"a": "1"}]', "{'a': 1}", '{"a": NaN}', "null", "", None]
+    broken = ['{"a": "1"} x', '{"a": "1"', '[{"a": "1"}]', "{'a': 1}", '{"a": NaN}']
     readable = {
         ' {"a": "1", "b": true} ': {"a": "1", "b": True},
         '{"b": "yes", "a": {"k": [1]}}': {"a": '{"k":[1]}', "b": None},
         '{"A": "1"}': {"a": None, "b": None},
     }
     parsed = values.json_object("x", "struct<a: string, b: boolean>")
-    assert_maps(parsed, readable | dict.fromkeys(broken))
+    assert_maps(parsed, readable | dict.fromkeys([*broken, "null", "", None]))
 
 
 def test_capture_prefers_the_first_pattern_over_the_first_position(assert_maps):
@@ -99,8 +99,8 @@ def test_ssh_destination(assert_maps):
 
 
 def test_switched_user(assert_maps):
-    cases = {"sudo -u bob id": "root", "su -": "root", "SU - bob -c x": "bob", "su": None, "sum a": None}
-    assert_maps(shell.switched_user("x"), cases)
+    cases = {"sudo -u bob id": "root", "su -": "root", "SU - bob -c x": "bob"}
+    assert_maps(shell.switched_user("x"), cases | {"su": None, "sum a": None})
 
 
 def _random_spelling(chance: random.Random) -> str:
@@ -108,7 +108,7 @@ def _random_spelling(chance: random.Random) -> str:
         address = ipaddress.IPv4Address(chance.getrandbits(32))
         spelled = str(address)
     else:
-        groups = [chance.choice([0, 0, chance.getrandbits(chance.randint(1, 16))]) for _ in range(8)]
+        groups = [chance.getrandbits(chance.choice([0, 0, 0, 0, 4, 9, 16])) for _ in range(8)]
         address = ipaddress.IPv6Address(":".join(f"{group:x}" for group in groups))
         dotted = f"{address.exploded[:30]}{ipaddress.IPv4Address(address.packed[12:])}"
         spelled = chance.choice([address.compressed, address.exploded.upper(), dotted])
@@ -121,7 +121,8 @@ def _random_spelling(chance: random.Random) -> str:
 
 def test_addresses_agree_with_the_standard_library(spark):
     chance = random.Random(1)
-    edges = ["172.15.255.255", "172.16.0.0", "172.32.0.0", "100.63.0.0/9", "fe00::", "::/128", "::1"]
+    edges = ["172.15.255.255", "172.16.0.0", "172.32.0.0", "100.63.0.0/9"]
+    edges += ["fe00::", "::/128", "::1"]
     spellings = [*edges, *(_random_spelling(chance) for _ in range(3000))]
     private_networks = [ipaddress.ip_network(network) for network in PRIVATE_NETWORKS]
 

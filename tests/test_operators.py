@@ -46,9 +46,10 @@ def second(number: int):
 
 
 def test_one_row_per_key_orders_nulls_as_documented(spark):
-    rows = frame(spark, "k string, x int, tag string", [("a", None, "n"), ("a", 2, "b"), ("a", 1, "s")])
-    assert values(first_per_key(rows, ["k"], ["x"], x="sum(x)"), "tag", "x") == [("s", 3)]
-    assert values(last_per_key(rows, ["k"], ["x"]), "tag") == ["b"]
+    tagged = [("a", None, "null"), ("a", 2, "big"), ("a", 1, "small")]
+    rows = frame(spark, "k string, x int, tag string", tagged)
+    assert values(first_per_key(rows, ["k"], ["x"], x="sum(x)"), "tag", "x") == [("small", 3)]
+    assert values(last_per_key(rows, ["k"], ["x"]), "tag") == ["big"]
 
 
 def test_running_totals_carry_across_slices(spark, chance):
@@ -59,7 +60,8 @@ def test_running_totals_carry_across_slices(spark, chance):
     wanted = []
     for key in {*KEYS, None}:
         group = [(n, x) for k, n, x in rows if k == key]
-        sums, lows = accumulate(x for _, x in group), accumulate((x - n // 50 for n, x in group), min)
+        sums = accumulate(x for _, x in group)
+        lows = accumulate((x - n // 50 for n, x in group), min)
         wanted += zip((n for n, _ in group), sums, lows)
     assert values(result, "n", "total", "lowest") == sorted(wanted)
 
@@ -149,8 +151,10 @@ def test_network_join(spark, either_join, chance):
     listed = {"2.0.0.0/7", "2000::/3"}
     listed |= {f"{near('3.0.0.0', 20)}/{chance.randint(8, 32)}" for _ in range(60)}
     listed |= {f"{near('2001:db8::', 90)}/{chance.randint(30, 128)}" for _ in range(60)}
-    addresses = [near("3.0.0.0", 25) for _ in range(150)] + [near("2001:db8::", 99) for _ in range(150)]
-    texts = [address.exploded for address in addresses] + ["3.0.0", "3.0.0.00", "3", "300::", "", None]
+    addresses = [near("3.0.0.0", 25) for _ in range(150)]
+    addresses += [near("2001:db8::", 99) for _ in range(150)]
+    texts = [address.exploded for address in addresses]
+    texts += ["3.0.0", "3.0.0.00", "3", "300::", "", None]
 
     networks = indicators(spark, *listed).select("ioc_value", *NETWORK_COLUMNS)
     result = NetworkIndex(networks).join(frame(spark, "n int, ip string", enumerate(texts)), "ip")
@@ -229,7 +233,8 @@ def test_merge(spark):
 def test_applying_changes_gives_the_later_state(spark, chance):
     def state():
         maps = [None, {}, {"a": "1", "b": "2"}, {"b": "2", "a": "1"}]
-        return {k: (chance.choice([None, 1]), chance.choice(maps)) for k in chance.sample(range(90), 60)}
+        keys = chance.sample(range(90), 60)
+        return {k: (chance.choice([None, 1]), chance.choice(maps)) for k in keys}
 
     before, after = state(), state()
     frames = (

@@ -46,7 +46,8 @@ def test_matching_neither_moves_flows_nor_reads_their_raw_text(
 
 def test_a_time_filter_on_the_timeline_reaches_the_scan(spark, catalog, plan_of):
     catalog["host_authentications"].append(silver(spark, login("ann", "203.0.113.9")))
-    plan = plan_of(host_timeline(catalog.silver_rows()).where(between("event_time", ago(days=1), NOW)))
+    last_day = between("event_time", ago(days=1), NOW)
+    plan = plan_of(host_timeline(catalog.silver_rows()).where(last_day))
     assert "GreaterThanOrEqual(event_time" in plan
     assert "raw_event" not in plan
 

@@ -32,10 +32,10 @@ ALERT_TABLE_SCHEMA = f"""{_CORE_SCHEMA},
     user_name string, quarantine_status string"""
 
 # The columns that describe an alert's first match.
-_FIRST_MATCH = """
-    account_id region vpc_uid src_ip dst_ip dst_port flow_direction action matched_direction
-    match_type
-""".split()
+_FIRST_MATCH = (
+    "account_id", "region", "vpc_uid", "src_ip", "dst_ip", "dst_port", "flow_direction", "action",
+    "matched_direction", "match_type",
+)
 
 # Over a match: the id of its alert, which stays the same however often that is recomputed.
 ALERT_ID = digest("instance_uid", "ioc_value", "feed_name", literal(NETWORK_ALERT))
@@ -76,7 +76,7 @@ def build_alerts(matches: DataFrame, now: datetime) -> DataFrame:
             details="if(dest_port IS NULL, map(), map('ti_dest_port', string(dest_port)))",
             computed_at=literal(now),
         ),
-        *"instance_uid confidence_score threat_category flow_count last_seen_at".split(),
+        "instance_uid", "confidence_score", "threat_category", "flow_count", "last_seen_at",
         *_FIRST_MATCH,
     )
 

@@ -32,7 +32,7 @@ def daily_identity_activity(clouds: Iterable[DataFrame]) -> DataFrame:
 def current_findings(clouds: Iterable[DataFrame]) -> DataFrame:
     """The newest version of each finding, by its own time, so that a late export hides nothing."""
     columns = (
-        *"provider finding_uid source_id account_id event_time severity_id".split(),
+        "provider", "finding_uid", "source_id", "account_id", "event_time", "severity_id",
         *named(
             severity=ocsf.SEVERITY_LABEL,
             title="title",

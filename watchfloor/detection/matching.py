@@ -10,10 +10,10 @@ from watchfloor.operators.networks import NETWORK_COLUMNS, NetworkIndex
 
 LOOKBACK_DAYS = 30
 
-_INDICATOR_COLUMNS = """
-    ioc_id ioc_value feed_name threat_category confidence_score malware_family dest_port
-    is_network_range
-""".split()
+_INDICATOR_COLUMNS = (
+    "ioc_id", "ioc_value", "feed_name", "threat_category", "confidence_score", "malware_family",
+    "dest_port", "is_network_range",
+)
 
 
 def indicator_index(indicators: DataFrame, now: datetime) -> NetworkIndex:

@@ -80,8 +80,8 @@ def triage_context(
     listed = alerts.join(listings, "observable_id", "left")
     is_ongoing = f"flow_count > 10 AND last_seen_at >= {literal(now - timedelta(hours=1))}"
     return instances.join(listed, ["account_id", "instance_uid"], "left").selectExpr(
-        *"alert_id severity instance_uid".split(),
-        *"ioc_first_seen_at ioc_expires_at ioc_dest_port listing_feeds".split(),
+        "alert_id", "severity", "instance_uid", "ioc_first_seen_at", "ioc_expires_at",
+        "ioc_dest_port", "listing_feeds",
         "known IS TRUE AS in_inventory",
         *facts,
         f"({is_ongoing}) IS TRUE AS is_ongoing",
@@ -153,8 +153,8 @@ def flow_context(
     hits = Lookup.of(matched.selectExpr(*_FLOW_KEY, "true AS is_hit").distinct())
     return hits.join(around, _FLOW_KEY, "left").selectExpr(
         *_FLOW_KEY,
-        *"instance_uid event_time src_ip src_port dst_ip dst_port".split(),
-        *"flow_direction action packets bytes".split(),
+        "instance_uid", "event_time", "src_ip", "src_port", "dst_ip", "dst_port", "flow_direction",
+        "action", "packets", "bytes",
         *named(alert_count="depth", is_match="is_hit IS TRUE"),
     )
 
@@ -200,8 +200,7 @@ def indicator_spread(alerts: DataFrame) -> DataFrame:
         "contact_order",
     )
     return ordered.selectExpr(
-        *"observable_value instance_uid instance_count contact_order".split(),
-        "first_seen_at",
+        "observable_value", "instance_uid", "instance_count", "contact_order", "first_seen_at",
         "last_seen_at",
         *named(seconds_after_first=elapsed("first_contact", "first_seen_at")),
     )

@@ -29,7 +29,8 @@ def switched_user(command: str) -> str:
     """The user that ``sudo`` or ``su`` switches to, and null for other commands."""
     is_sudo, is_su = matches(command, r"(?i)\Asudo\s"), matches(command, r"(?i)\Asu\s")
     first_operand = capture(command, r"\s([^\s-]\S*)")
-    return f"CASE WHEN {is_sudo} THEN 'root' WHEN {is_su} THEN coalesce({first_operand}, 'root') END"
+    return f"""CASE WHEN {is_sudo} THEN 'root'
+                    WHEN {is_su} THEN coalesce({first_operand}, 'root') END"""
 
 
 def is_history_stamp(line: str) -> str:

@@ -1,7 +1,7 @@
 """Strict readers for numbers, times and JSON in log text.
 
-A value that cannot be read becomes null; it never fails a job. Nothing here depends on the session's
-time zone.
+A value that cannot be read becomes null; it never fails a job. Nothing here depends on the
+session's time zone.
 """
 
 from datetime import timedelta

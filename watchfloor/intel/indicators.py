@@ -25,6 +25,7 @@ _TTL_DAYS = recode("feed_name", {name: feed.ttl_days for name, feed in FEEDS.ite
 _CATEGORY = recode("feed_name", {name: feed.threat_category for name, feed in FEEDS.items()})
 _CONFIDENCE = switch("feed_name", {name: feed.confidence for name, feed in FEEDS.items()})
 _LIFETIME_SECONDS = f"2 * 86400L * {_TTL_DAYS}"
+_EXPIRY = f"timestamp_micros(unix_micros(last_seen_at) + 1000000 * {_LIFETIME_SECONDS})"
 
 
 def validate_indicators(entries: DataFrame) -> DataFrame:
@@ -33,10 +34,11 @@ def validate_indicators(entries: DataFrame) -> DataFrame:
     Host bits are cleared and IPv6 is shortened, so that every spelling of a network is one
     ``ioc_value``. A range that touches private space would flag the estate's own traffic.
     """
+    given_length = capture("raw_value", r"\A[^/]*+/(\d+)\z")
     split = computed_once(
         entries,
         address="substring_index(raw_value, '/', 1)",
-        given_length="try_cast({} AS int)".format(capture("raw_value", r"\A[^/]*+/(\d+)\z")),
+        given_length=f"try_cast({given_length} AS int)",
     )
     prefix_length = """CASE WHEN address = raw_value THEN 4 * length(digits)
                             WHEN given_length <= 4 * length(digits) THEN given_length END"""
@@ -70,11 +72,11 @@ def listing_spells(entries: DataFrame, now: datetime) -> DataFrame:
     """The entries up to ``now``, one per value and period as long as its lifetime, validated.
 
     Every fetch repeats the whole list. Nothing can expire between two listings in one such period,
-    so they fold into the first of them, which leaves a handful of rows per value to parse and merge.
-    ``listings`` counts the entries behind a row.
+    so they fold into the first of them, which leaves a handful of rows per value to parse and
+    merge. ``listings`` counts the entries behind a row.
     """
     in_periods = entries.where(f"fetched_at <= {literal(now)}").selectExpr(
-        *"feed_name raw_value fetched_at line_id port malware score".split(),
+        "feed_name", "raw_value", "fetched_at", "line_id", "port", "malware", "score",
         *named(period=time_bucket("fetched_at", _LIFETIME_SECONDS)),
     )
     folded = first_per_key(
@@ -95,8 +97,8 @@ def merge_spells(spells: DataFrame, stored: DataFrame | None = None) -> DataFram
     of merging them one by one, and merging a fetch again changes nothing.
     """
     lives = spells.where("verdict = 'public'").selectExpr(
-        *"ioc_value feed_name network_address is_network_range ip_version prefix_length".split(),
-        *"first_digits last_digits last_seen_at line_id".split(),
+        "ioc_value", "feed_name", "network_address", "is_network_range", "ip_version",
+        "prefix_length", "first_digits", "last_digits", "last_seen_at", "line_id",
         *named(
             threat_category=_CATEGORY,
             confidence_score=_CONFIDENCE,
@@ -104,14 +106,15 @@ def merge_spells(spells: DataFrame, stored: DataFrame | None = None) -> DataFram
             dest_port=whole_number("port"),
             malware_family="malware",
             first_seen_at="fetched_at",
-            expires_at=f"timestamp_micros(unix_micros(last_seen_at) + 1000000 * {_LIFETIME_SECONDS})",
+            expires_at=_EXPIRY,
         ),
     )
     if stored is not None:
         lives = union_all([lives, stored.drop("ioc_id")])
 
     # A stored indicator, which has no line, comes before every new spell.
-    indicator = "PARTITION BY ioc_value, feed_name ORDER BY line_id IS NOT NULL, first_seen_at, line_id"
+    indicator = """PARTITION BY ioc_value, feed_name
+                   ORDER BY line_id IS NOT NULL, first_seen_at, line_id"""
     earlier = f"({indicator} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     whole = f"({indicator} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return (

@@ -208,8 +208,8 @@ def _instances(latest: DataFrame) -> DataFrame:
     return configured.selectExpr(
         "account_id",
         "resource_id AS instance_id",
-        *"arn resource_name region availability_zone creation_time".split(),
-        *"tags relationships raw_relationships".split(),
+        "arn", "resource_name", "region", "availability_zone", "creation_time", "tags",
+        "relationships", "raw_relationships",
         *named(
             **{name: f"config.{key}" for name, key in _INSTANCE_TEXTS.items()},
             name_tag=f"{json_object('tags', 'struct<Name: string>')}.Name",
@@ -234,4 +234,5 @@ def _related(instances: DataFrame, latest: DataFrame) -> DataFrame:
     resources = latest.where(f"resource_type != {literal(INSTANCE)}").selectExpr(
         *RESOURCE_KEY, "change_type", *named(config=config)
     )
-    return instances.selectExpr(*INSTANCE_KEY, f"inline({references})").join(resources, RESOURCE_KEY)
+    wanted = instances.selectExpr(*INSTANCE_KEY, f"inline({references})")
+    return wanted.join(resources, RESOURCE_KEY)

@@ -9,6 +9,10 @@ from watchfloor.inventory.instances import INSTANCE_KEY, RESOURCE_KEY
 from watchfloor.operators.breakdown import breakdown
 
 _GROUP_NAMES = "sort_array(array_compact(security_groups.group_name))"
+_DIMENSIONS = {
+    "changes": ("change_type", "resource_type", "account_id"),
+    "instances": ("account_id", "instance_state", "instance_type", "region", "availability_zone"),
+}
 
 
 def instance_directory(inventory: DataFrame) -> DataFrame:
@@ -38,9 +42,9 @@ def instance_details(inventory: DataFrame, instance_id: str | None = None) -> Da
         inventory = inventory.where(f"instance_id = {literal(instance_id)}")
     return inventory.selectExpr(
         *INSTANCE_KEY,
-        *"name_tag region availability_zone instance_type instance_state launch_time".split(),
-        *"image_id key_name iam_instance_profile_arn".split(),
-        *"private_ip private_dns_name public_ip public_dns_name".split(),
+        "name_tag", "region", "availability_zone", "instance_type", "instance_state", "launch_time",
+        "image_id", "key_name", "iam_instance_profile_arn", "private_ip", "private_dns_name",
+        "public_ip", "public_dns_name",
         *named(
             security_group_names=_GROUP_NAMES,
             storage_gb="aggregate(volumes, 0L, (total, disk) -> total + coalesce(disk.size_gb, 0))",
@@ -52,22 +56,13 @@ def instance_details(inventory: DataFrame, instance_id: str | None = None) -> Da
 def inventory_summary(changes: DataFrame, inventory: DataFrame) -> DataFrame:
     """Row counts and newest captures of both tables along several columns, to validate a run."""
 
-    def summary(subject: str, rows: DataFrame, captured: str, dimensions: str) -> DataFrame:
-        return breakdown(
-            rows,
-            {name: name for name in dimensions.split()},
-            row_count="count(*)",
-            newest_capture=f"max({captured})",
-        ).selectExpr(f"{literal(subject)} AS subject", "*")
+    def summary(subject: str, rows: DataFrame, time: str) -> DataFrame:
+        dimensions = {name: name for name in _DIMENSIONS[subject]}
+        counts = breakdown(rows, dimensions, row_count="count(*)", newest_capture=f"max({time})")
+        return counts.selectExpr(f"{literal(subject)} AS subject", "*")
 
-    of_changes = summary("changes", changes, "capture_time", "change_type resource_type account_id")
-    of_instances = summary(
-        "instances",
-        inventory,
-        "last_capture_time",
-        "account_id instance_state instance_type region availability_zone",
-    )
-    return of_changes.unionByName(of_instances)
+    of_changes = summary("changes", changes, "capture_time")
+    return of_changes.unionByName(summary("instances", inventory, "last_capture_time"))
 
 
 def newest_changes(changes: DataFrame, count: int = 10) -> DataFrame:

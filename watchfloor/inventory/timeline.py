@@ -52,7 +52,7 @@ def compute_api_calls(audit_events: DataFrame, domain: str = PROVIDER_DOMAIN) ->
     only_reads = matches("operation", r"\A(?:Describe|Get|List)")
     return calls.selectExpr(
         "source_id AS file_id",
-        *"seq account_id event_time operation actor_name status".split(),
+        "seq", "account_id", "event_time", "operation", "actor_name", "status",
         *named(
             origin=classify("user_agent", origins, "unknown"),
             is_read_only=f"{only_reads} IS TRUE",
@@ -65,7 +65,7 @@ def timeline_entries(instances: DataFrame, api_calls: DataFrame, changes: DataFr
     """The unordered entries of each instance. A call that names nothing concerns its account."""
     # An entry's subject is "/" and an id, or empty for the account; each instance listens to both.
     calls = api_calls.selectExpr("*", "explode_outer(referenced_ids) AS resource_id").selectExpr(
-        *"account_id file_id seq event_time operation origin is_read_only".split(),
+        "account_id", "file_id", "seq", "event_time", "operation", "origin", "is_read_only",
         *named(
             subject="coalesce('/' || resource_id, '')",
             entry_type="'api'",
@@ -74,7 +74,7 @@ def timeline_entries(instances: DataFrame, api_calls: DataFrame, changes: DataFr
         ),
     )
     captures = changes.where("startswith(resource_type, 'AWS::EC2::')").selectExpr(
-        *"account_id file_id seq".split(),
+        "account_id", "file_id", "seq",
         *named(
             event_time="capture_time",
             operation="'Config ' || change_type",
@@ -97,8 +97,8 @@ def instance_timeline(entries: DataFrame) -> DataFrame:
     """The entries of each instance, numbered in time order."""
     return numbered(entries, INSTANCE_KEY, _ORDER, "entry_number").selectExpr(
         *INSTANCE_KEY,
-        *"entry_number event_time entry_type operation actor".split(),
-        *"origin is_read_only is_failure".split(),
+        "entry_number", "event_time", "entry_type", "operation", "actor", "origin", "is_read_only",
+        "is_failure",
         *named(shown_by_default=_is_shown(DEFAULT_ORIGINS, read_only=False)),
     )
 
@@ -118,7 +118,7 @@ def collapse_service_polls(entries: DataFrame) -> DataFrame:
     in_runs = _with_poll_runs(entries)
     others = in_runs.where(f"NOT ({_IS_POLL})").selectExpr(
         *INSTANCE_KEY,
-        *"entry_number entry_type operation actor event_time".split(),
+        "entry_number", "entry_type", "operation", "actor", "event_time",
         *named(end_time="timestamp(NULL)", event_count="1L"),
         "run",
     )

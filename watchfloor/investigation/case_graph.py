@@ -117,7 +117,7 @@ def relevant_graph(
         nodes.where("is_visible")
         .join(degrees, ["investigation_id", "node_id"], "left")
         .selectExpr(
-            *"investigation_id node_id node_type label".split(),
+            "investigation_id", "node_id", "node_type", "label",
             *named(edge_count="coalesce(degree, 0L)", hidden_count="0L"),
         )
     )

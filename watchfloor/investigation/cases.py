@@ -24,7 +24,9 @@ from watchfloor.storage.scratch import materialize
 WINDOW_HOURS = 24
 
 # Programs whose messages are background noise on any host.
-ROUTINE_PROGRAMS = "cron logrotate systemd systemd-logind dhclient networkd resolved".split()
+ROUTINE_PROGRAMS = (
+    "cron", "logrotate", "systemd", "systemd-logind", "dhclient", "networkd", "resolved",
+)
 
 STORED_TIMELINE_SCHEMA = """
     event_id string, event_time timestamp, hostname string, user_name string, event_category string,
@@ -32,9 +34,10 @@ STORED_TIMELINE_SCHEMA = """
     investigation_id string, trigger_ip string, trigger_time timestamp, trigger_user string,
     os_type string, source_ip string, status string, program string"""
 # What a later investigation overwrites in an event that is already stored.
-_ASSESSMENT = """
-    investigation_id trigger_ip trigger_time trigger_user relevance_score identity_chain_id detail
-""".split()
+_ASSESSMENT = (
+    "investigation_id", "trigger_ip", "trigger_time", "trigger_user", "relevance_score",
+    "identity_chain_id", "detail",
+)
 
 _EARLIEST = ("trigger_time", "trigger_event_id")
 

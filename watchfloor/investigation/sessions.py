@@ -34,7 +34,8 @@ def session_events(silver: DataFrame) -> DataFrame:
         aligned_events(silver)
         .where("event_category IN ('authentication', 'process_execution')")
         .selectExpr(
-            *"event_id event_time event_category hostname os_type user_name action".split(),
+            "event_id", "event_time", "event_category", "hostname", "os_type", "user_name",
+            "action",
             *named(event_date=utc_date("event_time")),
         )
     )

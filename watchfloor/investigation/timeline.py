@@ -30,13 +30,15 @@ _DETAILS = {
 # Copies of an event share these. Grouping by all three lets filters on time and category run first.
 _SHARED = ("event_id", "event_time", "event_category")
 # Copies may differ in these, which decide in this order which of them stays.
-_PREFERENCE = "hostname os_type user_name action detail source_ip status program".split()
+_PREFERENCE = (
+    "hostname", "os_type", "user_name", "action", "detail", "source_ip", "status", "program",
+)
 
 
 def aligned_events(silver: DataFrame) -> DataFrame:
     """The silver rows that have a time and a host, in common columns and with their repeats."""
     return silver.where("event_time IS NOT NULL AND hostname != ''").selectExpr(
-        *"event_id hostname event_time os_type source_ip program".split(),
+        "event_id", "hostname", "event_time", "os_type", "source_ip", "program",
         *named(
             user_name=non_empty("coalesce(user_name, acting_user)"),
             event_category=recode("silver_table", CATEGORIES),
@@ -61,12 +63,13 @@ def host_timeline(silver: DataFrame) -> DataFrame:
 def numbered_timeline(timeline: DataFrame) -> DataFrame:
     """The timeline with each host's events numbered in time order."""
     return numbered(timeline, ["hostname"], ["event_time", "event_id"], "entry_number").select(
-        *"event_id hostname entry_number event_time os_type user_name event_category".split(),
-        *"action detail source_ip status program".split(),
+        "event_id", "hostname", "entry_number", "event_time", "os_type", "user_name",
+        "event_category", "action", "detail", "source_ip", "status", "program",
     )
 
 
 def known_hosts(silver: DataFrame) -> DataFrame:
     """Every host that any silver table names, with how much it sent and when."""
-    totals = measures(row_count="count(*)", first_time="min(event_time)", last_time="max(event_time)")
-    return silver.where("hostname != ''").groupBy("hostname").agg(*totals)
+    times = measures(first_time="min(event_time)", last_time="max(event_time)")
+    named_rows = silver.where("hostname != ''")
+    return named_rows.groupBy("hostname").agg(*measures(row_count="count(*)"), *times)

@@ -1 +1 @@
-"""Entry points for a scheduler or an analyst. Each takes a catalog and a clock, and can be rerun."""
+"""Entry points for a scheduler or an analyst. Each works on a catalog and can be rerun."""

@@ -1,4 +1,4 @@
-"""The daily threat intelligence job: ingest the feeds, refresh the indicators, trim the raw rows."""
+"""The daily threat intelligence job: ingest feeds, refresh indicators, trim the raw table."""
 
 import logging
 from collections.abc import Mapping

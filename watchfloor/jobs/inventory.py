@@ -90,7 +90,7 @@ def instance_history(
     end: datetime = datetime.max,
     domain: str = PROVIDER_DOMAIN,
 ) -> InstanceHistory:
-    """The history of one instance or of all, within a time range. A missing table counts as empty."""
+    """The history of one instance or of all in a time range. A missing table counts as empty."""
     chosen = reports.instance_details(catalog["instance_inventory"].read(), instance_id)
     audit_events = ocsf.AUDIT.flatten(catalog[AWS_AUDIT.name].read())
     calls = compute_api_calls(audit_events.where(between("event_time", start, end)), domain)

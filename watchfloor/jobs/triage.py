@@ -45,6 +45,7 @@ def alert_dossier(catalog: Catalog, alert_id: str) -> AlertDossier:
     in_account = catalog["instance_inventory"].read().where(F.col("account_id") == found.account_id)
     flows = catalog.flows().where(same_instance)
     opens, closes = (F.timestamp_micros(F.lit(end)) for end in (found.opens, found.closes))
+    surrounding = flows.where(F.col("event_time").between(opens, closes))
     return AlertDossier(
         alert=alert,
         indicators=catalog["indicators"].read().where(F.col("ioc_value") == found.observable_value),
@@ -52,5 +53,5 @@ def alert_dossier(catalog: Catalog, alert_id: str) -> AlertDossier:
         alerts_of_instance=alerts.where(same_instance).orderBy(F.desc("last_seen_at")),
         alerts_on_indicator=alerts.where(same_indicator).orderBy(F.desc("last_seen_at")),
         hourly_traffic=hourly_traffic(alert, flows),
-        surrounding_flows=flows.where(F.col("event_time").between(opens, closes)).sort("event_time"),
+        surrounding_flows=surrounding.orderBy("event_time"),
     )

@@ -24,7 +24,7 @@ _AWS_ACCOUNT_CHANGES = r"""(?x)\A(?:
     | AddUserToGroup | RemoveUserFromGroup
 )\z"""
 _AZURE_SIGN_INS = r"(?i)sign"
-_AZURE_SIGN_IN_CATEGORIES = r"\A(?:NonInteractiveUser|ServicePrincipal|ManagedIdentity)?SignInLogs\z"
+_AZURE_SIGN_IN_LOGS = r"\A(?:NonInteractiveUser|ServicePrincipal|ManagedIdentity)?SignInLogs\z"
 _AZURE_ACCOUNT_CHANGES = r"(?i)\AMicrosoft\.Authorization/(?:roleDefinitions|elevateAccess)/"
 _GCP_SIGN_INS = r"""(?x)
     LoginProfile | google\.login\.LoginService | google\.cloud\.identitytoolkit
@@ -117,8 +117,10 @@ def azure_activity_events(records: DataFrame) -> DataFrame:
     """Azure activity log events. Subscription and resource come from the resource id."""
     signs_in = (
         f"{matches('record.operationName', _AZURE_SIGN_INS)}"
-        f" OR {matches('record.category', _AZURE_SIGN_IN_CATEGORIES)}"
+        f" OR {matches('record.category', _AZURE_SIGN_IN_LOGS)}"
     )
+    changes_account = matches("record.operationName", _AZURE_ACCOUNT_CHANGES)
+    resource_location = "get_json_object(record.properties, '$.resourceLocation')"
     verb = "substring_index(record.operationName, '/', -1)"
     status_id = classify("record.resultType", _AZURE_RESULTS, ocsf.UNKNOWN)
     status_labels = {ocsf.SUCCESS: "'Success'", ocsf.FAILURE: "'Failure'"}
@@ -134,13 +136,12 @@ def azure_activity_events(records: DataFrame) -> DataFrame:
             product="'Activity Log'",
             log_name="record.category",
             account_id=f"coalesce({subscription}, 'unknown')",
-            region="""coalesce(record.location,
-                               get_json_object(record.properties, '$.resourceLocation'), 'global')""",
+            region=f"coalesce(record.location, {resource_location}, 'global')",
             event_uid="record.eventDataId",
             event_time=iso_time("record.time", "record.eventTimestamp"),
             operation="record.operationName",
             service="record.category",
-            class_uid=_event_class(signs_in, matches("record.operationName", _AZURE_ACCOUNT_CHANGES)),
+            class_uid=_event_class(signs_in, changes_account),
             activity_id=classify(verb, _AZURE_ACTIVITIES, ocsf.UNKNOWN),
             severity_id=classify("record.level", _AZURE_SEVERITIES, ocsf.UNKNOWN),
             status_id=status_id,
@@ -167,6 +168,7 @@ def gcp_audit_events(records: DataFrame) -> DataFrame:
     """GCP audit entries. A call without a status code succeeded."""
     call, labels = "record.protoPayload", "record.resource.labels"
     method, resource = f"{call}.methodName", f"{call}.resourceName"
+    verb = f"substring_index({method}, '.', -1)"
     principal = f"{call}.authenticationInfo.principalEmail"
     succeeded = f"coalesce({whole_number(f'{call}.status.code', 'bigint')}, 0) = 0"
     return records.selectExpr(
@@ -184,7 +186,7 @@ def gcp_audit_events(records: DataFrame) -> DataFrame:
             class_uid=_event_class(
                 matches(method, _GCP_SIGN_INS), matches(method, _GCP_ACCOUNT_CHANGES)
             ),
-            activity_id=classify(f"substring_index({method}, '.', -1)", _GCP_ACTIVITIES, ocsf.UNKNOWN),
+            activity_id=classify(verb, _GCP_ACTIVITIES, ocsf.UNKNOWN),
             severity_id=classify("record.severity", _GCP_SEVERITIES, ocsf.UNKNOWN),
             status_id=f"if({succeeded}, {ocsf.SUCCESS}, {ocsf.FAILURE})",
             status=f"if({succeeded}, 'Success', 'Failure')",

@@ -13,30 +13,36 @@ from watchfloor.operators.rows import computed_once, union_all
 from watchfloor.sources.logs import PROVENANCE
 
 # The fields of an AWS flow log line and of an Azure flow tuple, by position.
-AWS_FIELDS = """
-    version account_id interface_id srcaddr dstaddr srcport dstport protocol packets bytes start end
-    action log_status vpc_id subnet_id instance_id tcp_flags type pkt_srcaddr pkt_dstaddr region az_id
-    sublocation_type sublocation_id pkt_src_aws_service pkt_dst_aws_service flow_direction
-""".split()
-AZURE_FIELDS = """
-    epoch src_ip dst_ip src_port dst_port protocol direction flow_state encryption
-    packets_s2d bytes_s2d packets_d2s bytes_d2s
-""".split()
+AWS_FIELDS = (
+    "version", "account_id", "interface_id", "srcaddr", "dstaddr", "srcport", "dstport", "protocol",
+    "packets", "bytes", "start", "end", "action", "log_status", "vpc_id", "subnet_id",
+    "instance_id", "tcp_flags", "type", "pkt_srcaddr", "pkt_dstaddr", "region", "az_id",
+    "sublocation_type", "sublocation_id", "pkt_src_aws_service", "pkt_dst_aws_service",
+    "flow_direction",
+)
+AZURE_FIELDS = (
+    "epoch", "src_ip", "dst_ip", "src_port", "dst_port", "protocol", "direction", "flow_state",
+    "encryption", "packets_s2d", "bytes_s2d", "packets_d2s", "bytes_d2s",
+)
 
 # Fields for which OCSF has no attribute.
-_AWS_UNMAPPED = """
-    version pkt_srcaddr pkt_dstaddr az_id sublocation_type sublocation_id pkt_src_aws_service
-    pkt_dst_aws_service
-""".split()
-_AZURE_UNMAPPED = "flow_state encryption packets_s2d bytes_s2d packets_d2s bytes_d2s".split()
+_AWS_UNMAPPED = (
+    "version", "pkt_srcaddr", "pkt_dstaddr", "az_id", "sublocation_type", "sublocation_id",
+    "pkt_src_aws_service", "pkt_dst_aws_service",
+)
+_AZURE_UNMAPPED = (
+    "flow_state", "encryption", "packets_s2d", "bytes_s2d", "packets_d2s", "bytes_d2s",
+)
 
 _AWS_ACTIONS = {"ACCEPT": "Allowed", "REJECT": "Denied"}
+_DIRECTION_NAMES = {ocsf.INBOUND: "ingress", ocsf.OUTBOUND: "egress"}
 _IP_VERSIONS = {"IPv4": "'4'", "IPv6": "'6'"}
 
-UNIFIED_COLUMNS = """
-    provider source_id seq landed_at event_time account_id region instance_uid vpc_uid src_ip src_port
-    dst_ip dst_port protocol_num flow_direction action packets bytes
-""".split()
+UNIFIED_COLUMNS = (
+    "provider", "source_id", "seq", "landed_at", "event_time", "account_id", "region",
+    "instance_uid", "vpc_uid", "src_ip", "src_port", "dst_ip", "dst_port", "protocol_num",
+    "flow_direction", "action", "packets", "bytes",
+)
 
 _TRAFFIC_EVENT = named(
     class_uid=literal(ocsf.NETWORK_ACTIVITY),
@@ -55,7 +61,7 @@ _OUTSIDE_AWS = named(
 class _Fields(NamedTuple):
     """Access by name to the array column ``fields``. A field beyond its end is null."""
 
-    names: list[str]
+    names: tuple[str, ...]
     missing: tuple[str, ...]
 
     def raw(self, name: str) -> str:
@@ -68,7 +74,7 @@ class _Fields(NamedTuple):
     def number(self, name: str, data_type: str = "int") -> str:
         return whole_number(self.raw(name), data_type)
 
-    def present(self, names: list[str]) -> str:
+    def present(self, names: tuple[str, ...]) -> str:
         """A map of those of the named fields that have a value."""
         entries = map_of(**{name: self.raw(name) for name in names})
         return f"map_filter({entries}, (name, value) -> NOT {one_of('value', self.missing)})"
@@ -194,7 +200,7 @@ def gcp_flow_events(entries: DataFrame) -> DataFrame:
 
 def unify_flows(clouds: Iterable[DataFrame]) -> DataFrame:
     """The flow events of several clouds as one table of ``UNIFIED_COLUMNS``. Nothing is dropped."""
-    direction = recode("direction_id", {ocsf.INBOUND: "ingress", ocsf.OUTBOUND: "egress"}, "unknown")
+    direction = recode("direction_id", _DIRECTION_NAMES, "unknown")
     columns = {name: name for name in UNIFIED_COLUMNS} | {"flow_direction": direction}
     return union_all(events.selectExpr(*named(**columns)) for events in clouds)
 

@@ -46,7 +46,8 @@ _AUDIT_TYPES = {
     "type=(?:ADD_USER|DEL_USER|USER_ACCT)": "account",
 }
 
-EVENT_CODE = "try_cast({} AS int)".format(capture("raw_text", r"EventCode=(\d+)"))
+_CODE_DIGITS = capture("raw_text", r"EventCode=(\d+)")
+EVENT_CODE = f"try_cast({_CODE_DIGITS} AS int)"
 
 # The agent's routing label counts if it has one; otherwise the event itself decides.
 AUDIT_TYPE = (
@@ -87,7 +88,8 @@ def classify_host_events(agent_events: DataFrame) -> DataFrame:
     )
     coded = computed_once(agent_events, event_code=f"if({IS_WINDOWS}, {EVENT_CODE}, NULL)")
     return coded.selectExpr(
-        *"hostname source_type source_name event_code source_file landed_at raw_data".split(),
+        "hostname", "source_type", "source_name", "event_code", "source_file", "landed_at",
+        "raw_data",
         *named(
             product="'Host agent'",
             event_time=epoch_time("event_epoch"),

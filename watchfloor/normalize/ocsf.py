@@ -78,7 +78,8 @@ class Layout:
 
     def flatten(self, events: DataFrame) -> DataFrame:
         """Nested events as flat columns. Parquet reads only those that a query goes on to use."""
-        return events.selectExpr(*(f"{path} AS {flat}" for flat, (path, _) in self.attributes.items()))
+        paths = {flat: path for flat, (path, _) in self.attributes.items()}
+        return events.selectExpr(*named(**paths))
 
     def _tree(self) -> dict:
         """The paths as nested dictionaries whose leaves are flat column names."""

@@ -10,7 +10,8 @@ _ORIGIN = ("source_id", "source_file", "landed_at AS ingested_at", "is_readable"
 _ORIGIN_SCHEMA = "source_id bigint, source_file string, ingested_at timestamp"
 
 CONFIG_FILE_SCHEMA = f"""
-    {_ORIGIN_SCHEMA}, configuration_items array<{formats.AWS_CONFIG.record_type}>, raw_data string"""
+    {_ORIGIN_SCHEMA}, configuration_items array<{formats.AWS_CONFIG.record_type}>,
+    raw_data string"""
 
 ASSET_SCHEMA = f"""
     {_ORIGIN_SCHEMA}, name string, asset_type string, resource string, iam_policy string,

@@ -1,243 +1,125 @@
 """The four silver host tables: what an event means, whichever log or system it came from."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from watchfloor.functions.sql import array_of, literal, measures, named, one_of, recode, switch
-from watchfloor.functions.text import capture, classify, digest, matches
+from watchfloor.functions.sql import array_of, literal, measures, named, one_of
+from watchfloor.functions.text import digest
 from watchfloor.functions.values import utc_date, utc_text
-from watchfloor.normalize import hosts, ocsf
+from watchfloor.normalize import host_rules
+from watchfloor.normalize.host_rules import Rule
 
-# Linux auth log lines that say nothing about who did what.
-_AUTH_NOISE = r"-- No entries --|Session \d+ logged out|Removed session \d+"
-# Where Linux auth messages name the user, and the phrases that give method and action away. In each
-# list the first match wins.
-_AUTH_USERS = (
-    r"(?:Accepted|Failed)\s+\S+\s+for\s+(\S+)",
-    r"Postponed\s+\S+\s+for\s+(\S+)",
-    r"of user (\S+)\.",
-    r"sudo:\s+(\S+)\s+:",
-    r"acct=(\S+)",
-    r"Invalid user (\S+)",
-)
-_AUTH_METHODS = {
-    "publickey": "ssh_publickey",
-    "password": "ssh_password",
-    "(?i)sudo": "sudo",
-    r"(?i)su[\[:]": "su",
-}
-_AUTH_ACTIONS = {
-    "(?i)accepted|session opened|new session": "login",
-    "(?i)session closed|logged out|removed session": "logout",
-    r"(?i)sudo|su[\[:]": "escalation",
-    "(?i)failed|invalid user": "failed_login",
-}
-_WINDOWS_AUTH_METHODS = {4624: "console", 4625: "console", 4648: "runas"}
-# Linux account tools and what they do.
-_ACCOUNT_TOOLS = {
-    "useradd": "create",
-    "userdel": "delete",
-    "passwd": "password_change",
-    "usermod": "update",
-    "groupadd": "create",
-}
-
-_STATUS = recode("status_id", {ocsf.SUCCESS: "success", ocsf.FAILURE: "failure"}, "unknown")
-_ACCOUNT_TOOL = f"(?:{'|'.join(_ACCOUNT_TOOLS)})"
 _NUMBER_COLUMNS = ("event_code", "pid")
 
 
 @dataclass(frozen=True)
 class SilverTable:
-    """A silver table, as a filter and a projection of flat ``ocsf.HOST`` events.
-
-    Attributes:
-        bronze_tables: The bronze tables in which ``accepts`` can hold.
-        columns: Its own columns, beside those that all silver tables have.
-    """
+    """A silver table and the rules that feed it."""
 
     name: str
-    bronze_tables: tuple[str, ...]
-    accepts: str
-    columns: Mapping[str, str]
+    rules: tuple[Rule, ...]
 
     @property
-    def schema(self) -> str:
-        return f"{_schema(self.columns)}, raw_event string"
-
+    def bronze_tables(self) -> list[str]:
+        return list(dict.fromkeys(rule.bronze_table for rule in self.rules))
 
-def _schema(own_columns: Iterable[str]) -> str:
-    own = (f"{name} {'int' if name in _NUMBER_COLUMNS else 'string'}" for name in own_columns)
-    return f"""event_id string, event_time timestamp, hostname string, os_type string,
-               {", ".join(own)}, source_table string, ingested_at timestamp"""
-
-
-def _found(*patterns: str) -> str:
-    return capture("message", *patterns)
-
-
-def _by_system(linux: str, windows: str) -> str:
-    return f"if({hosts.IS_WINDOWS}, {windows}, {linux})"
+    @property
+    def own_columns(self) -> dict[str, str]:
+        """The columns that its rules fill, with their types."""
+        names = (name for rule in self.rules for name in rule.columns)
+        return {name: "int" if name in _NUMBER_COLUMNS else "string" for name in names}
 
+    @property
+    def schema(self) -> str:
+        return f"{self.parsed_schema}, raw_event string"
 
-def _by_recorder(shell: str, auditd: str, windows: str) -> str:
-    return switch("source_type", {"bash_history": shell, "auditd": auditd}, windows)
+    @property
+    def parsed_schema(self) -> str:
+        """Its columns without the original event."""
+        own = ", ".join(f"{name} {data_type}" for name, data_type in self.own_columns.items())
+        return f"""event_id string, event_time timestamp, hostname string, os_type string, {own},
+                   source_table string, ingested_at timestamp"""
 
 
 AUTHENTICATIONS = SilverTable(
-    name="host_authentications",
-    bronze_tables=("host_auth", "host_windows_events"),
-    accepts=_by_system(
-        f"source_type = 'auth' AND NOT {matches('message', _AUTH_NOISE)}",
-        f"""source_type = 'windows_security'
-            AND (event_code IS NULL OR {one_of("event_code", hosts.LOGON_ACTIONS)})""",
-    ),
-    columns={
-        "user_name": f"coalesce({_by_system(_found(*_AUTH_USERS), 'NULL')}, actor_name)",
-        "source_ip": _by_system(
-            _found(r"from\s+(\d+\.\d+\.\d+\.\d+)"), _found(r"Source Network Address:\s+(\S+)")
-        ),
-        "auth_method": _by_system(
-            classify("message", _AUTH_METHODS, "unknown"),
-            recode("event_code", _WINDOWS_AUTH_METHODS, "unknown"),
-        ),
-        "action": _by_system(
-            classify("message", _AUTH_ACTIONS, "unknown"),
-            recode("event_code", hosts.LOGON_ACTIONS, "unknown"),
-        ),
-        "status": _STATUS,
-        "event_code": "event_code",
-        "message": "message",
-    },
+    "host_authentications", (host_rules.WINDOWS_LOGON, host_rules.LINUX_AUTHENTICATION)
 )
-
 PROCESS_EXECUTIONS = SilverTable(
-    name="host_process_executions",
-    bronze_tables=("host_commands", "host_auditd", "host_windows_events"),
-    accepts=_by_system(
-        "source_type = 'bash_history' OR audit_type = 'process'",
-        f"win_event_type = 'process' OR event_code = {hosts.PROCESS_CREATED}",
-    ),
-    columns={
-        # The agent reads history files under its own account; their path tells whose they are.
-        "user_name": f"""coalesce(if(source_type = 'bash_history', {
-            capture("source_name", r"/home/([^/]+)/\.bash_history", r"/(root)/\.bash_history")
-        }, NULL), actor_name)""",
-        "command_line": _by_recorder(
-            "message", _found('exe="([^"]+)"', r"exe=(\S+)"), _found(r"New Process Name:\s+(\S+)")
-        ),
-        "parent_process": _by_recorder(
-            "NULL", _found(r"ppid=(\d+)"), _found(r"Creator Process Name:\s+(\S+)")
-        ),
-        # Nine significant hexadecimal digits are enough to tell that a pid does not fit.
-        "pid": _by_recorder(
-            "NULL",
-            f"try_cast({_found(r'(?<!\w)pid=(\d+)')} AS int)",
-            f"try_cast(conv({_found(r'New Process ID:\s+0x0*(\p{XDigit}{1,9})')}, 16, 10) AS int)",
-        ),
-        "source_type": _by_recorder(
-            "'bash_history'", "'auditd_execve'", "'windows_process_creation'"
-        ),
-        "status": f"if(source_type = 'bash_history', 'unknown', {_STATUS})",
-    },
+    "host_process_executions",
+    (host_rules.WINDOWS_PROCESS, host_rules.AUDITED_PROCESS, host_rules.SHELL_COMMAND),
 )
-
 ACCOUNT_CHANGES = SilverTable(
-    name="host_account_changes",
-    bronze_tables=("host_auth", "host_windows_events"),
-    accepts=_by_system(
-        f"source_type = 'auth' AND {matches('message', f'(?i){_ACCOUNT_TOOL}')}",
-        f"class_uid = {ocsf.ACCOUNT_CHANGE}",
-    ),
-    columns={
-        "acting_user": f"coalesce(actor_name, {_by_system(literal('root'), 'NULL')})",
-        # The account is the tool's last argument.
-        "target_user": _by_system(
-            f"if({matches('message', _ACCOUNT_TOOL + r'\s')}, {_found(r'\s(\S++)\z')}, NULL)",
-            _found(r"(?s)Target Account:.*?Account Name:\s+(\S+)"),
-        ),
-        "action": _by_system(
-            classify("message", {f"(?i){tool}": does for tool, does in _ACCOUNT_TOOLS.items()}),
-            recode("event_code", hosts.ACCOUNT_ACTIONS),
-        ),
-    },
+    "host_account_changes", (host_rules.WINDOWS_ACCOUNT_CHANGE, host_rules.LINUX_ACCOUNT_CHANGE)
 )
-
 SYSTEM_EVENTS = SilverTable(
-    name="host_system_events",
-    bronze_tables=("host_syslog", "host_auditd", "host_windows_events"),
-    accepts=_by_system(
-        "source_type = 'syslog' OR audit_type NOT IN ('process', 'auth', 'account')",
-        f"class_uid = {ocsf.API_ACTIVITY}",
-    ),
-    columns={
-        "user_name": "actor_name",
-        "program": switch(
-            "source_type",
-            {"syslog": _found(r"\A\w+\s+\d+\s+[\d:]+\s+\S+\s+(\S+?)[\[:]")},
-            "source_type",
-        ),
-        "message": "message",
-    },
+    "host_system_events",
+    (host_rules.WINDOWS_SYSTEM_MESSAGE, host_rules.SYSLOG_MESSAGE, host_rules.OTHER_AUDIT_RECORD),
 )
-
 SILVER_TABLES = (AUTHENTICATIONS, PROCESS_EXECUTIONS, ACCOUNT_CHANGES, SYSTEM_EVENTS)
-_ALL_COLUMNS = tuple(dict.fromkeys(name for table in SILVER_TABLES for name in table.columns))
 
-# The rows of all silver tables in one, each event once.
-UNIQUE_EVENT_SCHEMA = f"silver_table string, {_schema(_ALL_COLUMNS)}, event_date date"
+_ALL_IN_ONE = SilverTable("", tuple(rule for table in SILVER_TABLES for rule in table.rules))
+UNIQUE_EVENT_SCHEMA = f"silver_table string, {_ALL_IN_ONE.parsed_schema}, event_date date"
+
+# The same for every copy of an event, even if its time differs in the fraction or its text far in.
+_EVENT_ID = digest(
+    "silver_table", utc_text("event_time"), "hostname", "left(whole_message, 256)", separator=""
+)
 
 
 def silver_rows(events: DataFrame, tables: Collection[SilverTable] = SILVER_TABLES) -> DataFrame:
     """One row per host event and silver table that takes it, named in ``silver_table``.
 
     The events are scanned once for all tables. A row has the columns of every silver table, null
-    where they are not those of its own. Its ``event_id`` is the same for every copy of the event.
+    where its rule does not fill them.
     """
-    takers = array_of(f"if({table.accepts}, {literal(table.name)}, NULL)" for table in tables)
-    columns = {}
-    for name in _ALL_COLUMNS:
-        variants = {table.name: table.columns[name] for table in tables if name in table.columns}
-        columns[name] = switch("silver_table", variants) if variants else "string(NULL)"
-    identity = ("silver_table", utc_text("event_time"), "hostname", "left(message, 256)")
-    bronze_of = {kind: table for table, kinds in hosts.BRONZE_TABLES.items() for kind in kinds}
+    rules = [(table, rule) for table in tables for rule in table.rules]
+    numbers = (f"if({rule.condition}, {number}, NULL)" for number, (_, rule) in enumerate(rules))
+    fills = [
+        {"silver_table": literal(table.name), "source_table": literal(rule.bronze_table)}
+        | dict(rule.columns)
+        for table, rule in rules
+    ]
+    types = {"silver_table": "string", **_ALL_IN_ONE.own_columns, "source_table": "string"}
     return (
-        events.selectExpr("*", f"explode({takers}) AS silver_table")
-        .where("silver_table IS NOT NULL")
+        events.selectExpr("*", f"explode({array_of(numbers)}) AS rule")
+        .where("rule IS NOT NULL")
         .selectExpr(
-            "silver_table",
-            *named(event_id=digest(*identity, separator="")),
-            "event_time",
-            "hostname",
-            "os_type",
-            *named(**columns),
-            *named(
-                source_table=recode("source_type", bronze_of),
-                raw_event="raw_data",
-                ingested_at="landed_at",
-            ),
+            "event_time", "hostname", "os_type",
+            *named(**{name: _by_rule(fills, name, kind) for name, kind in types.items()}),
+            *named(raw_event="raw_data", ingested_at="landed_at", whole_message="message"),
         )
+        .selectExpr(*named(event_id=_EVENT_ID), "* EXCEPT (whole_message)")
     )
 
 
+def _by_rule(fills: list[dict[str, str]], column: str, data_type: str) -> str:
+    """A column as the rule numbered ``rule`` fills it. Rules that agree share one branch."""
+    rules_by_value = defaultdict(list)
+    for number, fill in enumerate(fills):
+        if column in fill:
+            rules_by_value[fill[column]].append(number)
+    branches = [f"WHEN {one_of('rule', rules)} THEN {sql}" for sql, rules in rules_by_value.items()]
+    return f"CASE {' '.join(branches)} END" if branches else f"cast(NULL AS {data_type})"
+
+
 def parse_linux_auth(events: DataFrame) -> DataFrame:
     """User, source address, method and action of each meaningful Linux auth message."""
-    parsed = ("user_name", "source_ip", "auth_method", "action")
-    return events.where(f"source_type = 'auth' AND {AUTHENTICATIONS.accepts}").selectExpr(
-        "event_time",
-        "hostname",
-        *named(**{name: AUTHENTICATIONS.columns[name] for name in parsed}),
-        "status_id",
-        "message",
+    rule = host_rules.LINUX_AUTHENTICATION
+    shown = ("user_name", "source_ip", "auth_method", "action")
+    parsed = {name: rule.columns[name] for name in shown}
+    return events.where(rule.condition).selectExpr(
+        "event_time", "hostname", *named(**parsed), "status_id", "message"
     )
 
 
 def routing_outcomes(events: DataFrame) -> DataFrame:
-    """Per source type, how many classified events reach a silver table and why the others do not."""
+    """Per source type, how many events reach a silver table and why the others do not."""
+    is_routed = " OR ".join(rule.condition for rule in _ALL_IN_ONE.rules)
     outcome = f"""CASE WHEN os_type IS NULL THEN 'unknown_source'
-                       WHEN {" OR ".join(table.accepts for table in SILVER_TABLES)} THEN 'routed'
+                       WHEN {is_routed} THEN 'routed'
                        WHEN source_type = 'auth' THEN 'auth_noise'
                        WHEN source_type = 'auditd' THEN 'audit_unclaimed'
                        ELSE 'windows_unclaimed' END"""

@@ -31,7 +31,7 @@ def salted_join(
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table computed once and measured on the way, so that its joins can be planned by its size."""
+    """A table computed once and measured on the way, so that its size decides how to join it."""
 
     rows: DataFrame
     fits_broadcast: bool

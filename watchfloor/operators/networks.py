@@ -46,7 +46,7 @@ class NetworkIndex:
         return self._networks.is_empty
 
     def join(self, rows: DataFrame, address: str) -> DataFrame:
-        """One row per row and network that holds its ``address``, with the network's own columns."""
+        """One row per row and network that holds its ``address``, with the network's columns."""
         if self._networks.fits_broadcast:
             return self._probe(rows, address)
         # Shuffle each distinct address once per stem length, rather than each row.
@@ -55,7 +55,10 @@ class NetworkIndex:
 
     def _probe(self, rows: DataFrame, address: str) -> DataFrame:
         in_use = sorted(self._networks.figures["stems"])
-        ipv4, ipv6 = (array_of(str(n) for owner, n in in_use if owner == width) for width in (8, 32))
+        ipv4, ipv6 = (
+            array_of(str(length) for digits, length in in_use if digits == width)
+            for width in (8, 32)
+        )
         probes = (
             _with_ipv6_digits(rows, address)
             .selectExpr("*", f"explode(cast(nvl2(_ipv6, {ipv6}, {ipv4}) AS array<int>)) AS _bytes")

@@ -28,8 +28,8 @@ def first_per_key(
 ) -> DataFrame:
     """The least row of each key by ``order``, nulls last, with ``aggregates`` over all its rows.
 
-    An aggregate replaces the column of its name. Every task reduces its own rows before the shuffle,
-    so a key may have any number of them.
+    An aggregate replaces the column of its name. Every task reduces its own rows before the
+    shuffle, so a key may have any number of them.
     """
     return _one_per_key(rows, keys, "min_by", nulls_last(*order), aggregates)
 

@@ -84,10 +84,12 @@ def as_of_join(
     Of events at the same time, the least by its other columns, in their order, is taken. Keys and
     times must not be null.
     """
+    # Looking forward is looking back in reversed time, where a simultaneous event comes too late.
     sign, event_rank = {"at_or_before": (1, -1), "after": (-1, 1)}[direction]
     payload = ", ".join(name for name in events.columns if name not in on)
+    probe_position = f"{sign} * unix_micros({probe_time})"
     event_position = f"{sign} * unix_micros({event_time})"
-    as_probes = named(_position=f"{sign} * unix_micros({probe_time})", _rank="0", _probe="struct(*)")
+    as_probes = named(_position=probe_position, _rank="0", _probe="struct(*)")
     as_events = named(
         _position=event_position,
         _rank=str(event_rank),

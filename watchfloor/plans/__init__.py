@@ -1,8 +1,8 @@
 """Every result of the library, computed from a folder of landing tables in one call.
 
 Each plan is a function ``(spark, data_dir) -> DataFrame``. They serve backfills, what-if runs and
-first looks at data, and need no deployment. A plan named after a job runs that job against a scratch
-catalog and reads its table back; the others are composed directly from the transformations.
+first looks at data, and need no deployment. A plan named after a job runs that job against a
+scratch catalog and reads its table back; the others are composed from the transformations.
 
 Beside the plans of each subpackage lie DuckDB statements of the same results, which the tests
 compare them with; see :mod:`watchfloor.plans.sql_equivalents`.

@@ -21,9 +21,9 @@ def flow_indicator_matches(
     """Every end of a recent flow that lies in an active indicator."""
     matches = Landed(spark, data_dir).matches(now, lookback_days)
     return matches.select(
-        *"provider source_id seq matched_direction ioc_id match_type ioc_value feed_name".split(),
-        *"landed_at event_time account_id region instance_uid src_ip dst_ip dst_port".split(),
-        *"flow_direction action packets bytes".split(),
+        "provider", "source_id", "seq", "matched_direction", "ioc_id", "match_type", "ioc_value",
+        "feed_name", "landed_at", "event_time", "account_id", "region", "instance_uid", "src_ip",
+        "dst_ip", "dst_port", "flow_direction", "action", "packets", "bytes",
     )
 
 
@@ -31,7 +31,8 @@ def network_alerts(
     spark: SparkSession, data_dir: str, now: datetime = NOW, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The alert table after a recompute: one alert per instance and indicator that have met."""
-    landed, (catalog, _) = Landed(spark, data_dir), scratch_catalog(spark)
+    landed = Landed(spark, data_dir)
+    catalog, _ = scratch_catalog(spark)
     alert_jobs.recompute_alerts(
         catalog, now, lookback_days, flows=landed.flows(), indicators=landed.indicators(now)
     )
@@ -42,13 +43,14 @@ def network_alerts_incremental(
     spark: SparkSession, data_dir: str, now: datetime = NOW
 ) -> DataFrame:
     """The alert table after correlating the three flow streams, however old their flows are."""
-    landed, (catalog, checkpoint) = Landed(spark, data_dir), scratch_catalog(spark)
+    landed = Landed(spark, data_dir)
+    catalog, checkpoint = scratch_catalog(spark)
     catalog["indicators"].append(landed.indicators(now))
     correlate_new_flows(landed.flow_stream(), checkpoint, catalog, now)
     stored = catalog["alerts"].read()
     return stored.select(
-        *"alert_id instance_uid observable_id observable_value detection_source severity".split(),
-        *"flow_count total_bytes total_packets first_seen_at last_seen_at".split(),
+        "alert_id", "instance_uid", "observable_id", "observable_value", "detection_source",
+        "severity", "flow_count", "total_bytes", "total_packets", "first_seen_at", "last_seen_at",
     )
 
 
@@ -58,14 +60,15 @@ def flow_to_notification(spark: SparkSession, data_dir: str, now: datetime = NOW
     Each run starts afresh from the stored tables and checkpoints. Flows without an instance share
     their alerts across clouds, so later runs add to alerts that have already been sent.
     """
-    landed, (catalog, checkpoint) = Landed(spark, data_dir), scratch_catalog(spark)
+    landed = Landed(spark, data_dir)
+    catalog, checkpoint = scratch_catalog(spark)
     catalog["indicators"].append(landed.indicators(now))
     for cloud, log in FLOW_LOGS.items():
         sources, restarted = [landed.table(log.format.landing_table)], Catalog(spark, catalog.root)
         alert_jobs.run_flow_detection(cloud, sources, checkpoint, restarted, now, landed_until=now)
     sent = catalog["outbox"].read().join(catalog["alerts"].read().drop("severity"), "alert_id")
     return sent.selectExpr(
-        *"alert_id severity subject instance_uid observable_value detection_source".split(),
+        "alert_id", "severity", "subject", "instance_uid", "observable_value", "detection_source",
         "flow_count AS final_flow_count",
         "run_number",
     )
@@ -75,13 +78,14 @@ def alert_change_feed(
     spark: SparkSession, data_dir: str, earlier: datetime = WEEK_BEFORE, now: datetime = NOW
 ) -> DataFrame:
     """The row-level changes from the alert table of ``earlier`` to that of ``now``."""
-    landed, (catalog, _) = Landed(spark, data_dir), scratch_catalog(spark)
+    landed = Landed(spark, data_dir)
+    catalog, _ = scratch_catalog(spark)
     for clock in (earlier, now):
         alert_jobs.store_network_alerts(catalog, landed.alerts(clock))
     changed = change_feed(catalog["alerts"], ["alert_id"], from_version=2, columns=ALERT_COLUMNS)
     return changed.select(
-        *"alert_id change_type commit_version severity flow_count total_bytes".split(),
-        *"first_seen_at last_seen_at".split(),
+        "alert_id", "change_type", "commit_version", "severity", "flow_count", "total_bytes",
+        "first_seen_at", "last_seen_at",
     )
 
 
@@ -95,24 +99,26 @@ def alert_expiry_reconcile(
     spark: SparkSession, data_dir: str, raised_at: datetime = WEEK_BEFORE, now: datetime = NOW
 ) -> DataFrame:
     """The alerts of ``raised_at`` after the cleanup against the indicators of ``now``."""
-    landed, (catalog, _) = Landed(spark, data_dir), scratch_catalog(spark)
+    landed = Landed(spark, data_dir)
+    catalog, _ = scratch_catalog(spark)
     alert_jobs.store_network_alerts(catalog, landed.alerts(raised_at))
     catalog["indicators"].append(landed.indicators(now))
     alert_jobs.expire_alerts(catalog)
     stored = catalog["alerts"].read()
     return stored.select(
-        *"alert_id status observable_id observable_value detection_source flow_count".split()
+        "alert_id", "status", "observable_id", "observable_value", "detection_source", "flow_count"
     )
 
 
 def alert_status_updates(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The stored alerts after analysts' decisions were applied, with who decided when."""
-    landed, (catalog, _) = Landed(spark, data_dir), scratch_catalog(spark)
+    landed = Landed(spark, data_dir)
+    catalog, _ = scratch_catalog(spark)
     actions = landed.analyst_actions()
     alert_jobs.store_network_alerts(catalog, landed.alerts(now))
     alert_jobs.apply_analyst_actions(catalog, actions)
     return with_decisions(catalog["alerts"].read(), actions).select(
-        *"alert_id severity status decided_at decided_by action_count".split()
+        "alert_id", "severity", "status", "decided_at", "decided_by", "action_count"
     )
 
 
@@ -130,7 +136,8 @@ def alert_escalation(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 def alert_triage_context(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Each alert with what first triage needs to know of its indicator and instance."""
     landed = Landed(spark, data_dir)
-    return triage.triage_context(landed.alerts(now), landed.indicators(now), landed.inventory(), now)
+    alerts, indicators = landed.alerts(now), landed.indicators(now)
+    return triage.triage_context(alerts, indicators, landed.inventory(), now)
 
 
 def alert_dominant_connection(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -42,8 +42,8 @@ def scored_timeline(
 ) -> DataFrame:
     """Every event of each investigated host, scored by its relevance to the intrusion."""
     return _opened(spark, data_dir, trigger_ips, now).scored.select(
-        *"investigation_id event_id event_time hostname user_name event_category action".split(),
-        *"detail source_ip relevance_score identity_chain_id".split(),
+        "investigation_id", "event_id", "event_time", "hostname", "user_name", "event_category",
+        "action", "detail", "source_ip", "relevance_score", "identity_chain_id",
     )
 
 
@@ -83,7 +83,7 @@ def investigation_graph_edges(
     """The edges between the nodes of :func:`investigation_graph`."""
     found = _opened(spark, data_dir, trigger_ips, now)
     return case_graph.relevant_graph(found.triggers.rows, found.scored).edges.select(
-        *"investigation_id event_id dst_id src_id label event_time".split()
+        "investigation_id", "event_id", "dst_id", "src_id", "label", "event_time"
     )
 
 
@@ -91,7 +91,8 @@ def investigation_materialize(
     spark: SparkSession, data_dir: str, trigger_ips: Addresses = TRIGGER_IPS, now: datetime = NOW
 ) -> DataFrame:
     """The stored timeline after the addresses have been investigated one after the other."""
-    scored, (catalog, _) = _opened(spark, data_dir, trigger_ips, now).scored, scratch_catalog(spark)
+    scored = _opened(spark, data_dir, trigger_ips, now).scored
+    catalog, _ = scratch_catalog(spark)
     for trigger_ip in trigger_ips:
         store_timeline(catalog, scored.where(f"trigger_ip = {literal(trigger_ip)}"))
     stored = catalog["investigation_timeline"].read()
@@ -106,7 +107,8 @@ def indicator_logins(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 def lateral_movement_reach(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Every host that an intruder from a listed address could have reached, and how soon."""
-    landed, authentications = Landed(spark, data_dir), materialize(_authentications(spark, data_dir))
+    landed = Landed(spark, data_dir)
+    authentications = materialize(_authentications(spark, data_dir))
     entries = logins.indicator_logins(authentications, indicator_index(landed.indicators(now), now))
     addresses = host_addresses(aligned_events(landed.silver_rows()), landed.instances())
     return logins.lateral_reach(entries, authentications, addresses)

@@ -25,8 +25,8 @@ def aws_audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """AWS API calls, classified as sign-ins, account changes or other activity."""
     return _ingested(spark, data_dir, cloud_logs.AWS_AUDIT).selectExpr(
         *_FILE_POSITION,
-        *"event_time class_uid activity_id type_uid status operation service actor_name".split(),
-        *"src_ip src_domain user_agent region account_id".split(),
+        "event_time", "class_uid", "activity_id", "type_uid", "status", "operation", "service",
+        "actor_name", "src_ip", "src_domain", "user_agent", "region", "account_id",
     )
 
 
@@ -34,8 +34,8 @@ def azure_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Azure activity log events, classified and tied to their subscription and resource."""
     return _ingested(spark, data_dir, cloud_logs.AZURE_ACTIVITY).selectExpr(
         *_FILE_POSITION,
-        *"event_time class_uid activity_id severity_id status operation actor_name".split(),
-        *"region account_id resource_group resource_name".split(),
+        "event_time", "class_uid", "activity_id", "severity_id", "status", "operation",
+        "actor_name", "region", "account_id", "resource_group", "resource_name",
     )
 
 
@@ -43,8 +43,8 @@ def gcp_audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """GCP audit entries, classified and tied to their project and resource."""
     return _ingested(spark, data_dir, cloud_logs.GCP_AUDIT).selectExpr(
         _LINE,
-        *"event_time class_uid activity_id severity_id status operation actor_name".split(),
-        *"actor_type region account_id resource_type resource_name".split(),
+        "event_time", "class_uid", "activity_id", "severity_id", "status", "operation",
+        "actor_name", "actor_type", "region", "account_id", "resource_type", "resource_name",
     )
 
 
@@ -52,11 +52,11 @@ def aws_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """AWS flow log lines as typed network events."""
     return _ingested(spark, data_dir, cloud_logs.AWS_FLOWS).selectExpr(
         _LINE,
-        *"event_time start_time type_uid account_id region instance_uid vpc_uid".split(),
+        "event_time", "start_time", "type_uid", "account_id", "region", "instance_uid", "vpc_uid",
         *_CONNECTION,
-        *"protocol_ver direction_id action".split(),
+        "protocol_ver", "direction_id", "action",
         "status AS log_status",
-        *"status_id packets bytes".split(),
+        "status_id", "packets", "bytes",
     )
 
 
@@ -64,9 +64,9 @@ def azure_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuples of nested Azure flow log files as typed network events."""
     return _ingested(spark, data_dir, cloud_logs.AZURE_FLOWS).selectExpr(
         *_FILE_POSITION,
-        *"event_time account_id region".split(),
+        "event_time", "account_id", "region",
         *_CONNECTION,
-        *"direction_id action packets bytes".split(),
+        "direction_id", "action", "packets", "bytes",
         *named(rule_name="unmapped['rule']", acl_id="unmapped['acl_id']"),
         "mac",
     )
@@ -76,9 +76,9 @@ def gcp_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """GCP flow log entries as typed network events."""
     return _ingested(spark, data_dir, cloud_logs.GCP_FLOWS).selectExpr(
         _LINE,
-        *"event_time type_uid account_id region".split(),
+        "event_time", "type_uid", "account_id", "region",
         *_CONNECTION,
-        *"direction_id action packets bytes".split(),
+        "direction_id", "action", "packets", "bytes",
         "event_uid AS insert_id",
     )
 
@@ -87,7 +87,8 @@ def aws_finding_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported version of the AWS findings, with its score as a severity."""
     return _ingested(spark, data_dir, cloud_logs.AWS_FINDINGS).selectExpr(
         _LINE,
-        *"finding_uid event_time created_time class_uid type_uid severity_id severity".split(),
+        "finding_uid", "event_time", "created_time", "class_uid", "type_uid", "severity_id",
+        "severity",
         "finding_types[0] AS finding_type",
         "title",
         "description",
@@ -104,8 +105,8 @@ def gcp_finding_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported version of the GCP findings, with normalized state and severity."""
     return _ingested(spark, data_dir, cloud_logs.GCP_FINDINGS).selectExpr(
         _LINE,
-        *"finding_uid event_time created_time activity_id type_uid status_id status".split(),
-        *"severity_id severity title".split(),
+        "finding_uid", "event_time", "created_time", "activity_id", "type_uid", "status_id",
+        "status", "severity_id", "severity", "title",
         *named(resource_name="resources[0].name", resource_type="resources[0].type"),
         "account_id",
         "region",
@@ -135,7 +136,7 @@ def gcp_asset_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         *named(update_time=iso_time("update_time")),
         "ancestors",
         "iam_policy IS NOT NULL AS has_iam_policy",
-        *"raw_data source_file ingested_at".split(),
+        "raw_data", "source_file", "ingested_at",
     )
 
 

@@ -75,7 +75,8 @@ def host_graph_nodes(
 
 def ssh_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and target of every ssh command line."""
-    return ssh.ssh_commands(host_timeline(Landed(spark, data_dir).silver_rows([PROCESS_EXECUTIONS])))
+    processes = Landed(spark, data_dir).silver_rows([PROCESS_EXECUTIONS])
+    return ssh.ssh_commands(host_timeline(processes))
 
 
 def ssh_sessions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -47,16 +47,16 @@ def host_event_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
 def linux_host_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four Linux bronze tables: shell history, auth log, syslog and audit records."""
     return _bronze(spark, data_dir, hosts.LINUX_TABLES).select(
-        *"source_type event_time hostname class_uid status_id actor_name".split(),
-        *"audit_type source_name message".split(),
+        "source_type", "event_time", "hostname", "class_uid", "status_id", "actor_name",
+        "audit_type", "source_name", "message",
     )
 
 
 def windows_host_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table of the Windows security, system and application channels."""
     return _bronze(spark, data_dir, hosts.WINDOWS_TABLES).select(
-        *"source_type event_time hostname event_code class_uid status_id actor_name".split(),
-        *"actor_uid win_event_type message".split(),
+        "source_type", "event_time", "hostname", "event_code", "class_uid", "status_id",
+        "actor_name", "actor_uid", "win_event_type", "message",
     )
 
 
@@ -108,7 +108,7 @@ def host_event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     rollups.keep_first_copies(Landed(spark, data_dir).silver_stream(), checkpoint, catalog)
     stored = catalog["unique_host_events"].read()
     return stored.selectExpr(
-        *"event_id silver_table event_time hostname".split(),
+        "event_id", "silver_table", "event_time", "hostname",
         "coalesce(user_name, acting_user) AS user_name",
     )
 

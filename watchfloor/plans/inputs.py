@@ -93,7 +93,7 @@ class Landed:
 
 
 def scratch_catalog(spark: SparkSession) -> tuple[Catalog, str]:
-    """An empty catalog and a checkpoint folder for its streams, both in the shared scratch space."""
+    """An empty catalog and a checkpoint folder for its streams, in the shared scratch space."""
     folder = scratch_folder(spark)
     return Catalog(spark, folder), f"{folder}/checkpoints"
 

@@ -23,20 +23,20 @@ def feed_ingest(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Data
 def indicator_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every feed entry, and its normal form."""
     return validate_indicators(Landed(spark, data_dir).feed_entries()).select(
-        *"line_id feed_name fetched_at verdict ioc_value network_address".split(),
-        *"prefix_length ip_version is_network_range".split(),
+        "line_id", "feed_name", "fetched_at", "verdict", "ioc_value", "network_address",
+        "prefix_length", "ip_version", "is_network_range",
     )
 
 
 def indicator_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """The indicator table after the threat intelligence job has merged all fetches up to ``now``."""
+    """The indicator table after the daily job has merged all fetches up to ``now``."""
     catalog, _ = scratch_catalog(spark)
     run_threat_intel(_all_feeds(data_dir), catalog, now)
     stored = catalog["indicators"].read()
     return stored.select(
-        *"ioc_id ioc_value feed_name network_address is_network_range threat_category".split(),
-        *"confidence_score dest_port malware_family".split(),
-        *"first_seen_at last_seen_at ttl_days expires_at".split(),
+        "ioc_id", "ioc_value", "feed_name", "network_address", "is_network_range",
+        "threat_category", "confidence_score", "dest_port", "malware_family", "first_seen_at",
+        "last_seen_at", "ttl_days", "expires_at",
     )
 
 
@@ -68,7 +68,7 @@ def indicator_inventory(spark: SparkSession, data_dir: str, now: datetime = NOW)
 def indicator_expiry_outlook(
     spark: SparkSession, data_dir: str, refreshed_at: datetime = WEEK_BEFORE, now: datetime = NOW
 ) -> DataFrame:
-    """What an outage of the refresh since ``refreshed_at`` has cost and will soon cost, per feed."""
+    """What an outage of the refresh since ``refreshed_at`` has cost and will soon cost."""
     return health.expiry_outlook(Landed(spark, data_dir).indicators(refreshed_at), now)
 
 

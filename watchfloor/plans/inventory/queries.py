@@ -23,8 +23,9 @@ def config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     record_config_changes(checkpoint, catalog)
     stored = catalog["config_changes"].read()
     return stored.select(
-        *"file_id seq account_id region availability_zone resource_type resource_id".split(),
-        *"capture_time creation_time status change_type configuration tags relationships".split(),
+        "file_id", "seq", "account_id", "region", "availability_zone", "resource_type",
+        "resource_id", "capture_time", "creation_time", "status", "change_type", "configuration",
+        "tags", "relationships",
     )
 
 
@@ -34,8 +35,8 @@ def resource_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return instances.latest_state(
         changes.select(
             *instances.RESOURCE_KEY,
-            *"file_id seq capture_time change_type region availability_zone".split(),
-            *"configuration tags relationships".split(),
+            "file_id", "seq", "capture_time", "change_type", "region", "availability_zone",
+            "configuration", "tags", "relationships",
         )
     )
 
@@ -56,10 +57,10 @@ def instance_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     run_inventory(_config_sources(data_dir), checkpoint, catalog)
     stored = catalog["instance_inventory"].read()
     return stored.selectExpr(
-        *"account_id instance_id region availability_zone name_tag instance_type".split(),
-        *"instance_state launch_time private_ip public_ip private_dns_name".split(),
-        *"vpc_id vpc_cidr subnet_id subnet_cidr interface_ids volume_ids security_group_ids".split(),
-        *"last_change_type last_capture_time".split(),
+        "account_id", "instance_id", "region", "availability_zone", "name_tag", "instance_type",
+        "instance_state", "launch_time", "private_ip", "public_ip", "private_dns_name", "vpc_id",
+        "vpc_cidr", "subnet_id", "subnet_cidr", "interface_ids", "volume_ids", "security_group_ids",
+        "last_change_type", "last_capture_time",
     )
 
 
@@ -72,8 +73,8 @@ def inventory_merge(
     update_inventory(catalog, changes)
     stored = catalog["instance_inventory"].read()
     return stored.select(
-        *"account_id instance_id merge_action instance_type instance_state private_ip".split(),
-        *"subnet_cidr volume_ids last_change_type last_capture_time".split(),
+        "account_id", "instance_id", "merge_action", "instance_type", "instance_state",
+        "private_ip", "subnet_cidr", "volume_ids", "last_change_type", "last_capture_time",
     )
 
 

@@ -1,8 +1,8 @@
 """The DuckDB statements that state the plans' results independently of Spark.
 
-Each ``<name>.sql`` beside a plan is one SELECT over the landing tables. It may build on others, which
-its header names in a line ``-- uses: a, b``. The statements are written for plainness, with window
-functions and nested loops, and are not meant for large data.
+Each ``<name>.sql`` beside a plan is one SELECT over the landing tables. It may build on others,
+which its header names in a line ``-- uses: a, b``. The statements are written for plainness, with
+window functions and nested loops, and are not meant for large data.
 """
 
 import re

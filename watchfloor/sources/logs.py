@@ -106,7 +106,7 @@ class LogFormat:
 def explode_envelope(files: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per event of a file, with its own ``text`` and its position ``seq``.
 
-    A file without an array under any of ``keys`` is a single event. An unreadable file stays one row.
+    A file without an array under any of ``keys`` is one event. An unreadable file stays one row.
     """
     return (
         _open_envelope(files, keys, "string", "events")

@@ -69,7 +69,7 @@ def field_name(column: str) -> str:
 
 
 def field_history(rows: DataFrame, declared: Collection[str]) -> DataFrame:
-    """For each field of an evolving table: how many rows have it, and its first and last arrival."""
+    """Per field of an evolving table: how many rows have it, and its first and last arrival."""
     total = rows.agg(F.count("*")).scalar()
     return (
         rows.selectExpr("explode(field_names) AS field_name", "ingested_at")
@@ -83,5 +83,8 @@ def field_history(rows: DataFrame, declared: Collection[str]) -> DataFrame:
             )
         )
         .withColumn("missing_count", total - F.col("line_count"))
-        .select(*"field_name is_new line_count missing_count first_landed_at last_landed_at".split())
+        .select(
+            "field_name", "is_new", "line_count", "missing_count", "first_landed_at",
+            "last_landed_at",
+        )
     )

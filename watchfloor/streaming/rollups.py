@@ -34,7 +34,10 @@ def roll_up_flow_windows(flows: DataFrame, checkpoint: str, catalog: Catalog) ->
 
         return catalog["flow_windows"].rewrite(add_totals, days, batch)
 
-    needed = flows.select(*"event_time landed_at provider account_id action bytes packets".split())
+    # A batch is opaque to the optimizer, so columns are pruned before it.
+    needed = flows.select(
+        "event_time", "landed_at", "provider", "account_id", "action", "bytes", "packets"
+    )
     catch_up(Pipe(needed, f"{checkpoint}/flow_windows", write))
 
 

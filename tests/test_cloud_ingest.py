@@ -1,6 +1,7 @@
 """Ingest of raw cloud log files. The broken files in here are made up for the tests."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -78,6 +79,14 @@ def test_only_new_files_are_read_and_accounts_can_be_added(ingest, tmp_path, cat
     assert values(catalog["aws_flows"].read(), "traffic.bytes") == [1, 1, 2, 3]
 
 
+def test_a_pattern_of_folders_and_a_restored_old_file_are_read(ingest, inbox, catalog):
+    deliver(inbox / "a/flows/new.log", flow_line())
+    ingest(cloud_logs.AWS_FLOWS, inbox / "*/flows")
+    deliver(inbox / "b/flows/restored.log", flow_line())
+    os.utime(inbox / "b/flows/restored.log", (86_400, 86_400))
+    assert ingest(cloud_logs.AWS_FLOWS, inbox / "*/flows").rows == 1
+
+
 def test_a_crash_between_write_and_checkpoint_repeats_nothing(ingest, inbox, catalog, configure):
     configure(BATCH_BYTES_SETTING, 1)
     for number in range(3):

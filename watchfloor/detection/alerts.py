@@ -84,7 +84,8 @@ def build_alerts(matches: DataFrame, now: datetime) -> DataFrame:
 def add_alerts(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Merge the alerts of further flows into ``stored``, with the same result in any order.
 
-    A known alert keeps its status. If a late flow precedes its first match, that takes its place.
+    A known alert keeps an analyst's decision, and is active again if it had expired. If a late flow
+    precedes its first match, that takes its place.
     """
 
     def rank(side: str) -> str:
@@ -92,6 +93,7 @@ def add_alerts(stored: DataFrame, new: DataFrame) -> DataFrame:
         return nulls_last(*(f"{side}.{name}" for name in order))
 
     assignments = accumulated("flow_count", "total_bytes", "total_packets")
+    assignments["status"] = "if(old.status = 'Expired', new.status, old.status)"
     for name in ("last_seen_at", "last_landed_at", "computed_at"):
         assignments[name] = f"greatest(old.{name}, new.{name})"
     for name in (*_FIRST_MATCH, "first_seen_at", "first_flow"):

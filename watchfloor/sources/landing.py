@@ -47,7 +47,7 @@ class LandingTable:
         return rows.repartition(tasks) if tasks > 1 else rows
 
 
-# A plain path is a folder of raw files.
+# A plain path is a folder of raw files, or a pattern of such folders.
 Source = str | LandingTable
 
 
@@ -57,11 +57,12 @@ def present(spark: SparkSession, sources: Iterable[Source]) -> list[Source]:
     return [
         source if isinstance(source, LandingTable) else path
         for path, source in by_path.items()
-        if path and Location(spark, path).exists()
+        if path and Location(spark, path).matches_anything()
     ]
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that works through a large backlog in batches, so a failure repeats only one."""
     limit = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
-    return spark.readStream.option("maxBytesPerTrigger", limit)
+    # By default, Spark ignores a new file that is a week older than the newest, as after a restore.
+    return spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")

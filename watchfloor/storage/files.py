@@ -16,6 +16,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Like :meth:`exists`, for a path that may hold wildcards."""
+        return len(self._files.globStatus(self._path) or []) > 0
+
     def file_size(self) -> int | None:
         """The length of this file, or ``None`` if it is a folder."""
         status = self._files.getFileStatus(self._path)

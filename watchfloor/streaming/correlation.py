@@ -1,5 +1,6 @@
 """Incremental detection: a run reads the new flows, not the whole lookback."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from watchfloor.detection.matching import indicator_index, match_flows
 from watchfloor.storage.table import Batch, Written
 from watchfloor.streaming.runner import Pipe, catch_up
 
+logger = logging.getLogger(__name__)
+
 
 def correlate_new_flows(flows: DataFrame, checkpoint: str, catalog: Catalog, now: datetime) -> None:
     """Match each batch of a flow stream against the current indicators and add it to the alerts.
@@ -22,6 +25,8 @@ def correlate_new_flows(flows: DataFrame, checkpoint: str, catalog: Catalog, now
 
     def write(new_flows: DataFrame, batch: Batch) -> Written:
         indicators = indicator_index(catalog["indicators"].read(), now)
+        if indicators.is_empty:
+            logger.warning("no indicator is active; recompute the alerts once the feeds are back")
         raised = build_alerts(match_flows(new_flows, indicators), now)
         return catalog["alerts"].rewrite(
             lambda stored: add_alerts(stored, raised), [NETWORK_ALERT], batch

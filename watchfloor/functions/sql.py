@@ -74,6 +74,12 @@ def recode(value: str, codes: Mapping[Value, Value], otherwise: Value = None) ->
     return switch(value, {key: literal(code) for key, code in codes.items()}, literal(otherwise))
 
 
+def first_true(conditions: Mapping[str, Value], otherwise: Value = None) -> str:
+    """The constant of the first condition that holds."""
+    cases = " ".join(f"WHEN {test} THEN {literal(value)}" for test, value in conditions.items())
+    return f"CASE {cases} ELSE {literal(otherwise)} END"
+
+
 def nulls_last(*values: str) -> str:
     """A sort key for ``min_by`` that orders by ``values`` ascending, nulls after all others."""
     return f"struct({', '.join(f'{value} IS NULL, {value}' for value in values)})"

@@ -1,8 +1,8 @@
 """Pattern matching, splitting and hashing of text."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from watchfloor.functions.sql import Value, literal
+from watchfloor.functions.sql import Value, first_true, literal
 
 _WHITE_SPACE = " \t\n\r\f\v"
 
@@ -23,12 +23,23 @@ def substitute(text: str, pattern: str, replacement: str) -> str:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
+def contains_any(text: str, phrases: Iterable[str]) -> str:
+    """Whether one of ``phrases`` occurs in ``text``. Several times faster than a pattern."""
+    tests = (f"contains({text}, {literal(phrase)})" for phrase in phrases)
+    return f"({' OR '.join(tests)})"
+
+
 def classify(text: str, rules: Mapping[str, Value], otherwise: Value = None) -> str:
     """The constant of the first pattern in ``rules`` that occurs in ``text``."""
-    cases = " ".join(
-        f"WHEN {matches(text, pattern)} THEN {literal(value)}" for pattern, value in rules.items()
-    )
-    return f"CASE {cases} ELSE {literal(otherwise)} END"
+    found = {matches(text, pattern): value for pattern, value in rules.items()}
+    return first_true(found, otherwise)
+
+
+def classify_by_phrase(
+    text: str, phrases: Mapping[Value, Iterable[str]], otherwise: Value = None
+) -> str:
+    """The first constant in ``phrases`` one of whose phrases occurs in ``text``."""
+    return first_true({contains_any(text, own): value for value, own in phrases.items()}, otherwise)
 
 
 def non_empty(text: str) -> str:

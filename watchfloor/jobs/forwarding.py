@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from watchfloor.catalog import Catalog
 from watchfloor.detection.notifications import accept_all, alert_messages, delivery_states
 from watchfloor.functions.sql import between, literal, named
+from watchfloor.operators.lookup import Lookup
 from watchfloor.operators.merge import changes
 from watchfloor.storage.table import Batch
 
@@ -50,11 +51,15 @@ def forward_alerts(
     run = Batch(_RUNS, _log_deliveries(catalog) + 1)
     if version < 1:
         return Forwarded()
+    due = _due_ids(catalog, version, rescan)
+    if due.is_empty:
+        return Forwarded()
 
+    alerts = due.join(catalog["alerts"].read(version), ["alert_id"], "left_semi")
     stamps = named(
         run_number=literal(run.number), source_version=literal(version), forwarded_at=literal(now)
     )
-    messages = alert_messages(_due_alerts(catalog, version, rescan)).selectExpr("*", *stamps)
+    messages = alert_messages(alerts).selectExpr("*", *stamps)
     # Of two jobs that forward at the same time, the outbox takes only the first.
     outcome = Forwarded(*outbox.append(receiver(messages), run, set_aside="message_id IS NULL"))
     _log_deliveries(catalog)
@@ -83,19 +88,19 @@ def delivery_report(catalog: Catalog) -> DataFrame:
     return delivery_states(catalog["alerts"].read(), catalog["forwarding_log"].read(), tries)
 
 
-def _due_alerts(catalog: Catalog, version: int, rescan: bool) -> DataFrame:
-    alerts, log = catalog["alerts"].read(version), catalog["forwarding_log"].read()
+def _due_ids(catalog: Catalog, version: int, rescan: bool) -> Lookup:
+    """The ids to try. Only ids are shuffled; the alerts themselves are read once some are due."""
+    log = catalog["forwarding_log"].read()
     logged = None if rescan else log.selectExpr("max(source_version)").first()[0]
+    candidates = current = catalog["alerts"].read(version).select("alert_id")
     # A logged version beyond the newest means that the alert table was rebuilt.
     if logged is not None and logged <= version:
         candidates = catalog["outbox"].read_set_aside().select("alert_id")
         if logged < version:
-            earlier = catalog["alerts"].read(logged).select("alert_id")
-            changed = changes(earlier, alerts.select("alert_id"), ["alert_id"])
+            changed = changes(catalog["alerts"].read(logged), current, ["alert_id"])
             inserted = changed.where("change_type = 'insert'").select("alert_id")
             candidates = candidates.union(inserted)
-        alerts = alerts.join(candidates, "alert_id", "left_semi")
-    return alerts.join(log, "alert_id", "left_anti")
+    return Lookup.of(candidates.join(log, "alert_id", "left_anti"))
 
 
 def _log_deliveries(catalog: Catalog) -> int:

@@ -29,7 +29,7 @@ def compact(table: Table, time_column: str, cluster_by: Sequence[str] = ()) -> i
 
     Rows are ordered by day, then ``cluster_by``, then time. Parquet's statistics then let a query
     skip other days, and within each day other hosts or addresses. Streams on the table do not see
-    the rewritten rows again.
+    the rewritten rows again. Times have statistics only with the library's session settings.
     """
     order = [F.expr(sql) for sql in (utc_date(time_column), *cluster_by, time_column)]
 

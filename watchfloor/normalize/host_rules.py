@@ -1,13 +1,13 @@
 """What the events of each host log mean, as rules over flat ``ocsf.HOST`` events.
 
-Wherever patterns are listed, the first that matches wins.
+Wherever patterns or phrases are listed, the first that matches wins.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from watchfloor.functions.sql import one_of, recode
-from watchfloor.functions.text import capture, classify, matches
+from watchfloor.functions.sql import first_true, one_of, recode
+from watchfloor.functions.text import capture, classify_by_phrase, contains_any, matches
 from watchfloor.normalize import hosts, ocsf
 
 
@@ -26,6 +26,9 @@ class Rule:
         return f"({in_table} AND ({self.where}))"
 
 
+# A column that the rules expect beside those of the event.
+LOWERED = "if(source_type = 'auth', lower(message), NULL) AS lowered"
+
 _STATUS = recode("status_id", {ocsf.SUCCESS: "success", ocsf.FAILURE: "failure"}, "unknown")
 
 # Auth log lines that say nothing about who did what, and the places where the others name a user.
@@ -41,16 +44,16 @@ _AUTH_USER = capture(
 )
 # The phrases that give away the method and the action of an auth log line.
 _AUTH_METHODS = {
-    "publickey": "ssh_publickey",
-    "password": "ssh_password",
-    "(?i)sudo": "sudo",
-    r"(?i)su[\[:]": "su",
+    contains_any("message", ["publickey"]): "ssh_publickey",
+    contains_any("message", ["password"]): "ssh_password",
+    contains_any("lowered", ["sudo"]): "sudo",
+    contains_any("lowered", ["su[", "su:"]): "su",
 }
 _AUTH_ACTIONS = {
-    "(?i)accepted|session opened|new session": "login",
-    "(?i)session closed|logged out|removed session": "logout",
-    r"(?i)su(?:do|\[|:)": "escalation",
-    "(?i)failed|invalid user": "failed_login",
+    "login": ["accepted", "session opened", "new session"],
+    "logout": ["session closed", "logged out", "removed session"],
+    "escalation": ["sudo", "su[", "su:"],
+    "failed_login": ["failed", "invalid user"],
 }
 
 LINUX_AUTHENTICATION = Rule(
@@ -59,8 +62,8 @@ LINUX_AUTHENTICATION = Rule(
     columns={
         "user_name": f"coalesce({_AUTH_USER}, actor_name)",
         "source_ip": capture("message", r"from\s+(\d+\.\d+\.\d+\.\d+)"),
-        "auth_method": classify("message", _AUTH_METHODS, "unknown"),
-        "action": classify("message", _AUTH_ACTIONS, "unknown"),
+        "auth_method": first_true(_AUTH_METHODS, "unknown"),
+        "action": classify_by_phrase("lowered", _AUTH_ACTIONS, "unknown"),
         "status": _STATUS,
         "message": "message",
     },
@@ -135,17 +138,18 @@ _ACCOUNT_TOOLS = {
     "usermod": "update",
     "groupadd": "create",
 }
-_ANY_TOOL = "|".join(_ACCOUNT_TOOLS)
-_HAS_ARGUMENTS = matches("message", rf"(?:{_ANY_TOOL})\s")
+_HAS_ARGUMENTS = matches("message", rf"(?:{'|'.join(_ACCOUNT_TOOLS)})\s")
 _LAST_WORD = capture("message", r"\s(\S++)\z")
 
 LINUX_ACCOUNT_CHANGE = Rule(
     "host_auth",
-    where=matches("message", f"(?i){_ANY_TOOL}"),
+    where=contains_any("lowered", _ACCOUNT_TOOLS),
     columns={
         "acting_user": "coalesce(actor_name, 'root')",
         "target_user": f"if({_HAS_ARGUMENTS}, {_LAST_WORD}, NULL)",
-        "action": classify("message", {f"(?i){tool}": do for tool, do in _ACCOUNT_TOOLS.items()}),
+        "action": first_true(
+            {contains_any("lowered", [tool]): action for tool, action in _ACCOUNT_TOOLS.items()}
+        ),
     },
 )
 

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from watchfloor.functions.sql import literal, named, one_of, recode, switch
-from watchfloor.functions.text import capture, classify
+from watchfloor.functions.text import capture, classify, classify_by_phrase
 from watchfloor.functions.values import epoch_time
 from watchfloor.normalize import ocsf
 from watchfloor.operators.rows import computed_once
@@ -46,6 +46,16 @@ _AUDIT_TYPES = {
     "type=(?:ADD_USER|DEL_USER|USER_ACCT)": "account",
 }
 
+# The phrases, in any case, by which each log tells success from failure.
+_OUTCOME_PHRASES = {
+    "auth": {
+        ocsf.SUCCESS: ["accepted", "session opened"],
+        ocsf.FAILURE: ["failed", "authentication failure", "invalid user"],
+    },
+    "auditd": {ocsf.SUCCESS: ["success=yes"], ocsf.FAILURE: ["success=no"]},
+    "windows": {ocsf.SUCCESS: ["audit success"], ocsf.FAILURE: ["audit failure"]},
+}
+
 _CODE_DIGITS = capture("raw_text", r"EventCode=(\d+)")
 EVENT_CODE = f"try_cast({_CODE_DIGITS} AS int)"
 
@@ -69,25 +79,24 @@ def host_events(agent_events: DataFrame, source_types: Collection[str] = SOURCE_
 def classify_host_events(agent_events: DataFrame) -> DataFrame:
     """Every agent event, normalized. One of an unknown source type has a null ``os_type``."""
 
-    def outcome(success: str, failure: str) -> str:
-        phrases = {f"(?i){success}": ocsf.SUCCESS, f"(?i){failure}": ocsf.FAILURE}
-        return classify("raw_text", phrases, ocsf.UNKNOWN)
-
     def actor(windows: str, auditd: str, otherwise: str) -> str:
         return f"""CASE WHEN {IS_WINDOWS} THEN {capture("raw_text", windows)}
                         WHEN source_type = 'auditd' THEN {capture("raw_text", auditd)}
                         ELSE {otherwise} END"""
 
-    linux_outcomes = {
-        "bash_history": literal(ocsf.SUCCESS),
-        "auth": outcome("accepted|session opened", "failed|authentication failure|invalid user"),
-        "auditd": outcome("success=yes", "success=no"),
-    }
+    outcomes = {
+        log: classify_by_phrase("lowered", phrases, ocsf.UNKNOWN)
+        for log, phrases in _OUTCOME_PHRASES.items()
+    } | {"bash_history": literal(ocsf.SUCCESS)}
     is_account_change = (
         f"source_type = 'windows_security' AND {one_of('event_code', ACCOUNT_ACTIONS)}"
     )
     coded = computed_once(agent_events, event_code=f"if({IS_WINDOWS}, {EVENT_CODE}, NULL)")
-    return coded.selectExpr(
+    helpers = named(
+        log=f"if({IS_WINDOWS}, 'windows', source_type)",
+        lowered=f"if({one_of('log', _OUTCOME_PHRASES)}, lower(raw_text), NULL)",
+    )
+    return coded.selectExpr("*", *helpers).selectExpr(
         "hostname", "source_type", "source_name", "event_code", "source_file", "landed_at",
         "raw_data",
         *named(
@@ -101,8 +110,7 @@ def classify_host_events(agent_events: DataFrame) -> DataFrame:
                 ELSE {ocsf.API_ACTIVITY} END""",
             activity_id=recode("source_type", {"bash_history": ocsf.CREATE}, ocsf.UNKNOWN),
             severity_id=literal(ocsf.INFORMATIONAL),
-            status_id=f"""if({IS_WINDOWS}, {outcome("audit success", "audit failure")},
-                             {switch("source_type", linux_outcomes, literal(ocsf.UNKNOWN))})""",
+            status_id=switch("log", outcomes, literal(ocsf.UNKNOWN)),
             actor_name=actor(r"Account Name:\s+(\S+)", r"(?<!\w)uid=(\S+)", "user_name"),
             actor_uid=actor(r"Security ID:\s+(\S+)", r"auid=(\S+)", "NULL"),
             obfuscated="source_type = 'bash_history'",

@@ -10,9 +10,11 @@ from watchfloor.functions.sql import array_of, literal, measures, named, one_of
 from watchfloor.functions.text import digest
 from watchfloor.functions.values import utc_date, utc_text
 from watchfloor.normalize import host_rules
-from watchfloor.normalize.host_rules import Rule
+from watchfloor.normalize.host_rules import LOWERED, Rule
+from watchfloor.operators.rows import computed_once
 
 _NUMBER_COLUMNS = ("event_code", "pid")
+_LOGIN_COLUMNS = ("user_name", "source_ip", "auth_method", "action")
 
 
 @dataclass(frozen=True)
@@ -82,13 +84,21 @@ def silver_rows(events: DataFrame, tables: Collection[SilverTable] = SILVER_TABL
         | dict(rule.columns)
         for table, rule in rules
     ]
-    types = {"silver_table": "string", **_ALL_IN_ONE.own_columns, "source_table": "string"}
-    return (
-        events.selectExpr("*", f"explode({array_of(numbers)}) AS rule")
+    types = {"silver_table": "string", **_ALL_IN_ONE.own_columns}
+    columns = {name: _by_rule(fills, name, data_type) for name, data_type in types.items()}
+    # Doing all this in one step generates a method too long for the JVM to compile, which runs at
+    # half the speed. Generated code starts a new method at each ``computed_once``.
+    first_step = {name: columns.pop(name) for name in _LOGIN_COLUMNS}
+    routed = (
+        computed_once(events.selectExpr("*", LOWERED), rules=array_of(numbers))
+        .selectExpr("*", "explode(rules) AS rule")
         .where("rule IS NOT NULL")
+        .selectExpr("*", *named(**first_step))
+    )
+    return (
+        computed_once(routed, source_table=_by_rule(fills, "source_table", "string"))
         .selectExpr(
-            "event_time", "hostname", "os_type",
-            *named(**{name: _by_rule(fills, name, kind) for name, kind in types.items()}),
+            "event_time", "hostname", "os_type", "source_table", *first_step, *named(**columns),
             *named(raw_event="raw_data", ingested_at="landed_at", whole_message="message"),
         )
         .selectExpr(*named(event_id=_EVENT_ID), "* EXCEPT (whole_message)")
@@ -108,11 +118,9 @@ def _by_rule(fills: list[dict[str, str]], column: str, data_type: str) -> str:
 def parse_linux_auth(events: DataFrame) -> DataFrame:
     """User, source address, method and action of each meaningful Linux auth message."""
     rule = host_rules.LINUX_AUTHENTICATION
-    shown = ("user_name", "source_ip", "auth_method", "action")
-    parsed = {name: rule.columns[name] for name in shown}
-    return events.where(rule.condition).selectExpr(
-        "event_time", "hostname", *named(**parsed), "status_id", "message"
-    )
+    parsed = {name: rule.columns[name] for name in _LOGIN_COLUMNS}
+    meaningful = events.where(rule.condition).selectExpr("*", LOWERED)
+    return meaningful.selectExpr("event_time", "hostname", *named(**parsed), "status_id", "message")
 
 
 def routing_outcomes(events: DataFrame) -> DataFrame:
@@ -124,7 +132,8 @@ def routing_outcomes(events: DataFrame) -> DataFrame:
                        WHEN source_type = 'auditd' THEN 'audit_unclaimed'
                        ELSE 'windows_unclaimed' END"""
     return (
-        events.selectExpr("source_type", "hostname", *named(outcome=outcome))
+        events.selectExpr("*", LOWERED)
+        .selectExpr("source_type", "hostname", *named(outcome=outcome))
         .groupBy("source_type", "outcome")
         .agg(*measures(event_count="count(*)", host_count="count(DISTINCT hostname)"))
     )

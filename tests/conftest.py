@@ -8,9 +8,6 @@ import pytest
 from watchfloor.catalog import Catalog
 from watchfloor.session import session_builder
 
-# Tiny jobs end before the JVM's optimizing compiler would pay off.
-QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +19,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # No result may depend on the session's zone; this one changes its clocks within the data.
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILATION)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -138,7 +138,7 @@ def update_inventory(on: Deployment, *sources: Source):
 
 @command
 def compact(on: Deployment, table: str, time_column: str, *cluster_by: str):
-    """Rewrite a table into few files, sorted by day and the given columns."""
+    """Rewrite a table's new rows into few files, sorted by day and the given columns."""
     return maintenance.compact(on.catalog[table], time_column, cluster_by)
 
 
@@ -245,7 +245,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     read = {datetime: _time, Source: _source}.get(parameter.annotation, parameter.annotation)
     option = "--" + parameter.name.replace("_", "-")
     if parameter.kind is parameter.VAR_POSITIONAL:
-        parser.add_argument(parameter.name, type=read, nargs="+")
+        parser.add_argument(parameter.name, type=read, nargs="+" if read is _source else "*")
     elif parameter.kind is not parameter.KEYWORD_ONLY:
         parser.add_argument(parameter.name, type=read)
     elif read is bool:

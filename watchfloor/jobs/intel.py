@@ -34,7 +34,7 @@ class FeedStatus(NamedTuple):
 
 
 class Refresh(NamedTuple):
-    """What a refresh left in the table, what it deleted, and which raw entries it dropped."""
+    """How many merged indicators a refresh kept and dropped, and which raw entries it ignored."""
 
     indicators: int
     expired: int

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import measures, named
 from watchfloor.operators.rows import union_all
-from watchfloor.storage.scratch import materialize
+from watchfloor.storage.scratch import materialize_and_measure
 
 # How a slice's own running value takes in the value carried from earlier slices.
 _COMBINE = {"sum": "{own} + coalesce({carried}, 0)", "min": "least({own}, {carried})"}
@@ -35,7 +35,9 @@ def running(
     group, sequence = ", ".join(keys), ", ".join(order)
     in_ranges = rows.repartitionByRange(*map(F.expr, [*keys, *order]))
     # Range bounds come from a sample; storing the slices pins them for both passes and for retries.
-    sliced = materialize(in_ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+    sliced, slices = materialize_and_measure(
+        in_ranges.selectExpr("*", "spark_partition_id() AS _slice"), several="max(_slice) > 0"
+    )
 
     earlier_slices = (
         f"(PARTITION BY {group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -59,7 +61,7 @@ def running(
             *named(_continued=f"struct({group})", _earlier=f"count(*) OVER {earlier_slices}"),
             *named(**carried),
         )
-        .where("_earlier > 0")
+        .where("_earlier > 0" if slices["several"] else "false")
     )
     return sliced.join(F.broadcast(carries), "_slice", "left").selectExpr(
         *rows.columns, *named(**combined)

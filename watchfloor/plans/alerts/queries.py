@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.catalog import Catalog
 from watchfloor.detection import notifications, reports, triage
-from watchfloor.detection.alerts import ALERT_COLUMNS, apply_decisions, with_decisions
-from watchfloor.detection.matching import LOOKBACK_DAYS
+from watchfloor.detection.alerts import ALERT_COLUMNS, apply_decisions, build_alerts, with_decisions
+from watchfloor.detection.matching import LOOKBACK_DAYS, indicator_index, match_flows, recent_flows
 from watchfloor.jobs import alerts as alert_jobs
 from watchfloor.jobs.maintenance import change_feed
 from watchfloor.normalize.cloud_logs import FLOW_LOGS
 from watchfloor.plans.inputs import NOW, WEEK_BEFORE, Landed, scratch_catalog
+from watchfloor.storage.scratch import materialize
 from watchfloor.streaming.correlation import correlate_new_flows
 
 
@@ -136,8 +137,9 @@ def alert_escalation(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 def alert_triage_context(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Each alert with what first triage needs to know of its indicator and instance."""
     landed = Landed(spark, data_dir)
-    alerts, indicators = landed.alerts(now), landed.indicators(now)
-    return triage.triage_context(alerts, indicators, landed.inventory(), now)
+    indicators = materialize(landed.indicators(now))
+    matches = match_flows(recent_flows(landed.flows(), now), indicator_index(indicators, now))
+    return triage.triage_context(build_alerts(matches, now), indicators, landed.inventory(), now)
 
 
 def alert_dominant_connection(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -65,7 +65,8 @@ SILVER_TABLES = (AUTHENTICATIONS, PROCESS_EXECUTIONS, ACCOUNT_CHANGES, SYSTEM_EV
 _ALL_IN_ONE = SilverTable("", tuple(rule for table in SILVER_TABLES for rule in table.rules))
 UNIQUE_EVENT_SCHEMA = f"silver_table string, {_ALL_IN_ONE.parsed_schema}, event_date date"
 
-# The same for every copy of an event, even if its time differs in the fraction or its text far in.
+# Events count as copies, and share an id, if they agree in table, second, host and the first 256
+# characters of their message. Rules read, and tables keep, the whole message.
 _EVENT_ID = digest(
     "silver_table", utc_text("event_time"), "hostname", "left(whole_message, 256)", separator=""
 )

@@ -26,6 +26,14 @@ def materialize_and_measure(rows: DataFrame, **figures: str) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize` for many rows: Parquet is smaller, and readers prune its columns."""
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the application."""
     folder = Location(spark, f"{_checkpoint_folder(spark)}/scratch-{uuid4().hex}")

@@ -49,6 +49,18 @@ def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
     return annotate(rows, lambda ids: [decoder.decode(ids)], "decoded string", "ids")
 
 
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, in one Python worker instead of two."""
+    model = read_model(model_path)
+    encoder, decoder = Encoder(model), Decoder(model)
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids = encoder.encode(texts)
+        return [ids, decoder.decode(ids)]
+
+    return annotate(docs, there_and_back, "ids array<int>, decoded string", "text")
+
+
 def default_model_path() -> str:
     """The 32,000-piece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -169,7 +181,9 @@ class Decoder:
                 return bytes.fromhex(entry.piece[3:5]).replace(_CONTROL, "�".encode())
             if entry.type == entry.UNKNOWN:
                 return model.trainer_spec.unk_surface.encode()
-            return _CONTROL if entry.type == entry.CONTROL else entry.piece.replace(SPACE, " ").encode()
+            if entry.type == entry.CONTROL:
+                return _CONTROL
+            return entry.piece.replace(SPACE, " ").encode()
 
         self._surfaces = pa.array(map(surface, model.pieces), pa.binary())
         self._is_control = [entry.type == entry.CONTROL for entry in model.pieces]
@@ -186,7 +200,7 @@ class Decoder:
         surfaces = pa.ListArray.from_arrays([0, len(ids)], self._surfaces.take(ids))
         joined = pc.binary_join(surfaces, pa.scalar(b"", pa.binary()))[0].as_py()
         opening = (self._opens_word[piece] for piece in ids if not self._is_control[piece])
-        joined = joined[1:] if next(opening, False) else joined
+        joined = joined.replace(b" ", b"", 1) if next(opening, False) else joined
         try:
             return joined.decode()
         except UnicodeDecodeError:

@@ -11,7 +11,7 @@ from watchfloor.llm.credentials import FORMATS, scan_secrets
 from watchfloor.llm.decontamination import flag_contamination
 from watchfloor.llm.language import LanguageModel
 from watchfloor.llm.lines import remove_frequent_lines
-from watchfloor.llm.pieces import decode_ids, default_model_path, encode_texts
+from watchfloor.llm.pieces import default_model_path, round_trip
 from watchfloor.llm.simhash import near_duplicate_groups
 from watchfloor.llm.substrings import remove_repeated_passages
 from watchfloor.llm.toxicity import ToxicityModel
@@ -42,9 +42,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    docs, model = read_table(spark, data_dir, "documents"), default_model_path()
-    encoded = encode_texts(docs, model).select("doc_id", "ids")
-    return decode_ids(encoded, model).selectExpr(
+    return round_trip(read_table(spark, data_dir, "documents"), default_model_path()).selectExpr(
         "doc_id",
         *named(
             n_tokens="bigint(size(ids))",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from watchfloor.llm.decontamination import flag_contamination
 from watchfloor.llm.language import LanguageModel, keep_identified
 from watchfloor.llm.lines import remove_frequent_lines
-from watchfloor.llm.pieces import decode_ids, default_model_path, encode_texts
+from watchfloor.llm.pieces import default_model_path, round_trip
 from watchfloor.llm.queries import read_table
 from watchfloor.llm.simhash import drop_near_duplicates
 from watchfloor.storage.scratch import store
@@ -48,9 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether they decode to its text. A null text is empty."""
-    model = default_model_path()
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), model), model)
-    return decoded.selectExpr(
+    return round_trip(docs, default_model_path()).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = coalesce(text, '') AS lossless"
     )
 

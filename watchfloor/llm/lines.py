@@ -122,7 +122,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
     frequent = (
         lanes.groupBy("shard", "lane")
         .cogroup(copies.withColumnRenamed("shard", "number").groupBy("number", "lane"))
-        .applyInArrow(hits, probes.select("doc", "key").schema.toNullable())
+        .applyInArrow(hits, probes.select("doc", "key").schema)
         .groupBy("doc")
         .agg(F.collect_set("key").alias("frequent"))
     )

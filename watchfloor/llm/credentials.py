@@ -34,7 +34,7 @@ FORMATS = {
     "access": Detector(r"AKIA[A-Z0-9]{14,}"),
     "hex": Detector(r"[0-9a-f]{16,}"),
 }
-# Any long run of key characters, which is reported only if it looks live.
+# Any other long run of key characters, which is reported only if it looks live.
 _DETECTORS = FORMATS | {"opaque": Detector(r"(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,}")}
 _PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|x{6}|123456"
 
@@ -86,11 +86,13 @@ def scan_secrets(
                        WHEN n_owners <= {ownership.live_owners} AND mixed
                             AND entropy >= {ownership.live_entropy} THEN 'live'
                        ELSE 'unclear' END"""
+    first_turn = "min(turn) OVER (PARTITION BY doc, value_start, stop)"
     finding = "struct(kind, start, value_start, stop, n_repositories, n_owners, verdict)"
     found = (
         spread_join(candidates, holders, ["secret"], "doc, start")
-        .withColumn("verdict", F.expr(verdict))
-        .where("kind != 'opaque' OR verdict = 'live'")
+        .repartition("doc")
+        .selectExpr("*", *named(verdict=verdict, first_turn=first_turn))
+        .where("kind != 'opaque' OR (verdict = 'live' AND turn = first_turn)")
         .groupBy("doc")
         .agg(*measures(found=f"sort_array(collect_set(struct(start, turn, {finding} AS finding)))"))
     )

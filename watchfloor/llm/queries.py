@@ -121,18 +121,21 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"bigint(size(filter(findings, f -> {condition})))"
 
     known = f"filter(findings, f -> {one_of('f.kind', FORMATS)})"
-    spans = f"""sort_array(array_union(
-        transform({known}, (f, turn) -> struct(f.start AS start, turn, f.kind AS kind, f.stop)),
-        transform(filter(findings, f -> f.verdict = 'live'),
-                  f -> struct(f.value_start AS start, size(findings) AS turn, 'live' AS kind, f.stop))
-    ))"""
+    # Several formats may find one value. As texts, such ranges are made distinct by hashing.
+    live = """array_distinct(transform(filter(findings, f -> f.verdict = 'live'),
+                                       f -> f.value_start || ':' || f.stop))"""
+    spans = f"""sort_array(
+        transform({known}, (f, turn) -> struct(f.start AS start, turn, f.kind AS kind, f.stop))
+        || transform({live}, ends -> struct(
+            bigint(split_part(ends, ':', 1)) AS start, size(findings) AS turn, 'live' AS kind,
+            bigint(split_part(ends, ':', 2)) AS stop)))"""
     return scan_secrets(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         *named(
             **{f"n_{kind}": counted(f"f.kind = '{kind}'") for kind in FORMATS},
             base_sha256=f"sha2({listed(known)}, 256)",
             spans=listed(spans),
-            n_live=f"bigint(size(filter({spans}, f -> f.kind = 'live')))",
+            n_live=f"bigint(size({live}))",
             n_example=counted("f.verdict = 'example'"),
         ),
     )

@@ -73,19 +73,17 @@ def judge_urls(
             pages. Where there is none, a rule's verdict is the label.
     """
     rows = materialize(_parsed(pages, rules, label or "boolean(NULL)"))
-    shapes = materialize(
-        rows.groupBy("host", "shape").agg(*measures(**_COUNTS)).withColumn("template", F.col("shape"))
-    )
+    shapes = materialize(rows.groupBy("host", "shape").agg(*measures(**_COUNTS, template="shape")))
     changed = True
     while changed:
         shapes, changed = _generalized(shapes, settings)
-    judged = spread_join(rows, _purities(shapes, settings.smoothing), ["host", "shape"], "page_id, path")
-    rejected = f"any_blocked AND purity >= {settings.min_purity}"
-    return judged.selectExpr(
+    purities = materialize(_purities(shapes, settings.smoothing))
+    learned = f"if(any_blocked AND purity >= {settings.min_purity}, 'block', 'allow')"
+    return spread_join(rows, purities, ["host", "shape"], "page_id, path").selectExpr(
         "page_id",
         "host",
         "path",
-        *named(rule="rule.name", verdict=f"coalesce(rule.verdict, if({rejected}, 'block', 'allow'))"),
+        *named(rule="rule.name", verdict=f"coalesce(rule.verdict, {learned})"),
         "template",
         "purity",
     )
@@ -141,13 +139,18 @@ def _branches(shapes: DataFrame) -> DataFrame:
     """
 
     def node(depth: str) -> str:
-        return f"unhex(md5(concat(host, '/', substring_index(template, '/', {depth}), '/', {depth})))"
+        above = f"substring_index(template, '/', {depth})"
+        return f"unhex(md5(concat_ws('/', host, string({depth}), {above})))"
 
     steps = shapes.selectExpr(
         "*", "posexplode(split(template, '/')) AS (depth, segment)"
     ).selectExpr(
-        *named(leaf="unhex(md5(concat(host, shape)))", node=node("depth + 1"), parent=node("depth")),
-        *named(origin="if(depth = 0, struct(host, shape, template), NULL)"),
+        *named(
+            leaf="unhex(md5(host || shape))",
+            node=node("depth + 1"),
+            parent=node("depth"),
+            origin="if(depth = 0, struct(host, shape, template), NULL)",
+        ),
         "depth",
         "segment",
         *_OUTCOMES,
@@ -157,9 +160,9 @@ def _branches(shapes: DataFrame) -> DataFrame:
 
 
 def _generalized(shapes: DataFrame, settings: TreeSettings) -> tuple[DataFrame, bool]:
-    """Rewrite all levels once, and tell if that changed a template.
+    """Make the topmost change that is due on each path, and tell if there was any.
 
-    Merged branches bring their children together as siblings, so another pass may find more.
+    Merged branches bring their children together as siblings, which the next pass compares.
     """
     rare = f"({' + '.join(f'node_{outcome}' for outcome in _OUTCOMES)} <= {settings.rare_pages})"
     compared = with_totals(
@@ -169,24 +172,24 @@ def _generalized(shapes: DataFrame, settings: TreeSettings) -> tuple[DataFrame,
         **{f"parent_{outcome}": outcome for outcome in _OUTCOMES},
         rare_children=f"if({rare}, 1 / node_leaves, 0)",
     )
-    segment = f"""CASE WHEN depth = 0 OR segment IN ('{{*}}', '{{~}}') THEN segment
-                       WHEN {rare} AND round(rare_children) >= {settings.min_variants} THEN '{{*}}'
-                       WHEN {_chi_square()} < {_SIGNIFICANT} THEN '{{~}}'
-                       ELSE segment END"""
+    change = f"""CASE WHEN depth = 0 OR segment IN ('{{*}}', '{{~}}') THEN NULL
+                      WHEN {rare} AND round(rare_children) >= {settings.min_variants} THEN '{{*}}'
+                      WHEN {_chi_square()} < {_SIGNIFICANT} THEN '{{~}}' END"""
+    template = """array_join(transform(split(origin.template, '/'),
+        (segment, depth) -> if(depth = topmost.depth, topmost.change, segment)), '/')"""
     rewritten = (
-        compared.groupBy("leaf")
+        compared.withColumn("change", F.expr(change))
+        .groupBy("leaf", *_OUTCOMES)
         .agg(
             *measures(
                 origin="max(origin)",
-                steps=f"sort_array(collect_list(struct(depth, {segment} AS segment)))",
-                **{outcome: f"max({outcome})" for outcome in _OUTCOMES},
+                topmost="min(struct(depth, change)) FILTER (WHERE change IS NOT NULL)",
             )
         )
-        .selectExpr("origin.host", "origin.shape", "origin.template AS earlier", *_OUTCOMES,
-                    "array_join(steps.segment, '/') AS template")
+        .selectExpr("origin.host", "origin.shape", *_OUTCOMES, "topmost", *named(template=template))
     )
-    shapes, figures = materialize_and_measure(rewritten, changed="count_if(template != earlier)")
-    return shapes.drop("earlier"), figures["changed"] > 0
+    shapes, figures = materialize_and_measure(rewritten, changed="count(topmost)")
+    return shapes.drop("topmost"), figures["changed"] > 0
 
 
 def _chi_square() -> str:
@@ -196,20 +199,21 @@ def _chi_square() -> str:
         for level in ("node", "parent")
     )
     deviations = " + ".join(
-        f"""coalesce(try_divide(
-                pow(node_{outcome} * {family} - parent_{outcome} * {own}, 2), parent_{outcome}), 0)"""
-        for outcome in _OUTCOMES
+        f"pow(node_{kind} * {family} - parent_{kind} * {own}, 2) / greatest(parent_{kind}, 1)"
+        for kind in _OUTCOMES
     )
     return f"try_divide({deviations}, {own} * ({family} - {own}))"
 
 
 def _purities(shapes: DataFrame, smoothing: float) -> DataFrame:
     """Each shape's template and its purity, smoothed from an even prior down the tree."""
+    # The end mark, which no path holds, gives a template a node apart from the paths below it.
     ends = shapes.withColumn("template", F.expr("template || '/#'"))
     path = "sort_array(collect_list(struct(depth, node_blocked AS bad, node_allowed AS good)))"
     # A node with the same labels as its parent is no further evidence.
-    smoothed = f"""aggregate(array_distinct(transform(path, node -> struct(node.bad, node.good))),
-        0.5D, (above, node) -> (node.bad + {smoothing} * above) / (node.bad + node.good + {smoothing}))"""
+    smoothed = f"""aggregate(
+        array_distinct(transform(path, node -> struct(node.bad, node.good))), 0.5D,
+        (above, node) -> (node.bad + {smoothing} * above) / (node.bad + node.good + {smoothing}))"""
     return (
         _branches(ends)
         .groupBy("leaf")

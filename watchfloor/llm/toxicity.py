@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words and stems that tell the labels apart; over all words, the
-topic would drown a few insults. A block-max index finds the exact nearest examples by cosine. Their
-votes, weighted by closeness, are calibrated on the examples themselves, each leaving itself out.
+Texts are TF-IDF vectors over the words that tell the labels apart; over all words, the topic would
+drown a few insults. A block-max index finds the exact nearest examples by cosine. Their votes,
+weighted by closeness, are calibrated on the examples themselves, each leaving itself out.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,6 @@ from watchfloor.llm.block_max import BlockMaxIndex
 from watchfloor.llm.frames import annotate
 from watchfloor.storage.scratch import materialize, materialize_and_measure, store
 
-_STEM_LETTERS = 5
 # The G statistic that chance exceeds for about one term in 100,000.
 _SIGNIFICANT = 19.5
 # Every vote starts with this much weight on clean, so that distant neighbours decide little.
@@ -163,14 +162,10 @@ def _families(texts: pa.Array) -> list:
 def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple:
     """The vocabulary, by default that of the texts, and the arrays (text, term, count)."""
     words = Words.of(texts, NOT_LETTERS_OR_DIGITS)
-    stems = pc.utf8_replace_slice(words.vocabulary, _STEM_LETTERS, 2**31 - 1, "*")
-    is_long = pc.greater_equal(pc.utf8_length(words.vocabulary), _STEM_LETTERS)
-    spellings = pa.concat_arrays([words.vocabulary, pc.if_else(is_long, stems, None)])
-    if vocabulary is None:
-        vocabulary = spellings.drop_null().unique()
-    numbers = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy().reshape(2, -1)
-    terms = numbers[:, words.codes]
-    cells, counts = np.unique(((words.text_numbers() << 32) + terms)[terms >= 0], return_counts=True)
+    vocabulary = words.vocabulary if vocabulary is None else vocabulary
+    terms = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.codes]
+    known = ((words.text_numbers() << 32) + terms)[terms >= 0]
+    cells, counts = np.unique(known, return_counts=True)
     return vocabulary, cells >> 32, cells & (2**32 - 1), counts
 
 

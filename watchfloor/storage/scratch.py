@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from watchfloor.functions.sql import measures
 from watchfloor.storage.files import Location
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
@@ -27,10 +29,17 @@ def materialize_and_measure(rows: DataFrame, **figures: str) -> tuple[DataFrame,
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize` for many rows: Parquet is smaller, and readers prune its columns."""
+    """Like :func:`materialize` for many rows: Parquet is smaller, and readers prune its columns.
+
+    The shuffle files behind ``rows`` are freed at once, instead of at some garbage collection.
+    """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
+    folder, earlier = f"{scratch_folder(spark)}/rows", spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,19 +1,23 @@
 """The tables of one deployment, under one root folder."""
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchfloor.detection import alerts, notifications, traffic
 from watchfloor.functions.sql import literal
+from watchfloor.functions.values import utc_date
 from watchfloor.intel import feeds, indicators
 from watchfloor.inventory.instances import INVENTORY_SCHEMA
-from watchfloor.investigation import cases, sessions
+from watchfloor.investigation import cases, sessions, timeline
 from watchfloor.normalize import hosts, ocsf, resources, silver
 from watchfloor.normalize.cloud_logs import CLOUD_LOGS, FLOW_LOGS
 from watchfloor.normalize.flows import unify_flows
 from watchfloor.operators.rows import union_all
+from watchfloor.sources.hosts import UNREADABLE_LINE_SCHEMA
 from watchfloor.storage.table import Table
 
 
@@ -21,29 +25,50 @@ class TableSpec(NamedTuple):
     layer: str
     schema: str
     partition_by: str | None = None
+    day: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
+
+
+def _event_day(time: str) -> str:
+    """The day of an event, or none if it is far from its arrival: junk times make no folders."""
+    age = f"datediff({utc_date('ingested_at')}, {utc_date(time)})"
+    return f"if({age} BETWEEN -1 AND 366, {utc_date(time)}, NULL)"
+
+
+def _bronze(stored_as: ocsf.Layout | str) -> TableSpec:
+    if isinstance(stored_as, str):
+        return TableSpec("bronze", stored_as)
+    return TableSpec("bronze", stored_as.schema, day=_event_day("time"))
 
 
 # Bronze holds every delivered event, silver what the events mean, and gold what people act on.
 TABLES = {
-    **{name: TableSpec("bronze", log.schema) for name, log in CLOUD_LOGS.items()},
-    **{name: TableSpec("bronze", ocsf.HOST.schema) for name in hosts.BRONZE_TABLES},
+    **{name: _bronze(log.stored_as) for name, log in CLOUD_LOGS.items()},
+    **{name: _bronze(ocsf.HOST) for name in hosts.BRONZE_TABLES},
+    "unreadable_host_lines": TableSpec("bronze", UNREADABLE_LINE_SCHEMA),
     "gcp_assets_evolving": TableSpec("bronze", resources.EVOLVING_SCHEMA),
     "raw_indicators": TableSpec("bronze", feeds.RAW_INDICATOR_SCHEMA),
-    **{table.name: TableSpec("silver", table.schema) for table in silver.SILVER_TABLES},
+    **{
+        table.name: TableSpec("silver", table.schema, day=_event_day("event_time"))
+        for table in silver.SILVER_TABLES
+    },
+    "known_hosts": TableSpec("silver", timeline.KNOWN_HOST_SCHEMA, fold=timeline.add_up_hosts),
     "unique_host_events": TableSpec("silver", silver.UNIQUE_EVENT_SCHEMA, "event_date"),
     "session_events": TableSpec("silver", sessions.SESSION_EVENT_SCHEMA, "event_date"),
-    "session_pieces": TableSpec("silver", sessions.SESSION_PIECE_SCHEMA, "event_date"),
     "config_changes": TableSpec("silver", resources.CONFIG_CHANGE_SCHEMA),
     "indicators": TableSpec("silver", indicators.NETWORK_INDICATOR_SCHEMA),
     "dns_indicators": TableSpec("silver", indicators.DNS_INDICATOR_SCHEMA),
     "hash_indicators": TableSpec("silver", indicators.HASH_INDICATOR_SCHEMA),
-    "alerts": TableSpec("gold", alerts.ALERT_TABLE_SCHEMA, "alert_type"),
+    "alerts": TableSpec("gold", alerts.ALERT_TABLE_SCHEMA, "alert_type", fold=alerts.add_up_alerts),
     "outbox": TableSpec("gold", notifications.OUTBOX_SCHEMA),
     "forwarding_log": TableSpec("gold", notifications.FORWARDING_LOG_SCHEMA),
     "flow_windows": TableSpec("gold", traffic.FLOW_WINDOW_SCHEMA, "event_date"),
+    "live_flow_windows": TableSpec("gold", traffic.LIVE_WINDOW_SCHEMA, fold=traffic.add_up_windows),
     "instance_inventory": TableSpec("gold", INVENTORY_SCHEMA),
-    "login_sessions": TableSpec("gold", sessions.SESSION_SCHEMA),
-    "investigation_timeline": TableSpec("gold", cases.STORED_TIMELINE_SCHEMA),
+    "login_sessions": TableSpec(
+        "gold", sessions.SESSION_SCHEMA, "event_date", fold=sessions.join_pieces
+    ),
+    "investigation_timeline": TableSpec("gold", cases.STORED_TIMELINE_SCHEMA, day=cases.DAY),
 }
 
 
@@ -57,30 +82,47 @@ class Catalog:
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            layer, schema, partition_by = TABLES[name]
-            path = f"{self.root}/{layer}/{name}"
-            self._tables[name] = Table(self.spark, path, schema, partition_by)
+            layer, *layout = TABLES[name]
+            self._tables[name] = Table(self.spark, f"{self.root}/{layer}/{name}", *layout)
         return self._tables[name]
 
-    def flows(self) -> DataFrame:
-        """The stored flows of all clouds, unified."""
-        return self._flows(Table.read, FLOW_LOGS)
+    def flows(self, start: datetime = datetime.min, end: datetime = datetime.max) -> DataFrame:
+        """The stored flows of all clouds, unified; only the days of a time range are opened."""
+        return self._flows(lambda table: table.read_days(start, end), FLOW_LOGS)
+
+    def flow_snapshot(self) -> tuple[DataFrame, dict[str, int]]:
+        """All stored flows, and the version of each bronze table that they are read from."""
+        versions = {log.name: self[log.name].version() for log in FLOW_LOGS.values()}
+
+        def read(table: Table) -> DataFrame:
+            version = versions[table.name]
+            return table.read(version) if version >= 0 else table.read().limit(0)
+
+        return self._flows(read, FLOW_LOGS), versions
 
     def flow_stream(self, clouds: Iterable[str] = tuple(FLOW_LOGS)) -> DataFrame:
-        """The stored flows of some clouds, unified, as a stream."""
-        return self._flows(Table.stream, clouds)
+        """The stored flows of some clouds as a stream, with their ``_table`` and ``_version``."""
+
+        def read(table: Table) -> DataFrame:
+            return table.stream(with_version=True).withColumn("_table", F.lit(table.name))
+
+        return self._flows(read, clouds, "_table", "_version")
 
-    def silver_rows(self) -> DataFrame:
-        """The rows of the four silver host tables, each with its ``silver_table``."""
-        return self._silver(Table.read)
+    def silver_rows(
+        self, start: datetime = datetime.min, end: datetime = datetime.max
+    ) -> DataFrame:
+        """Like :meth:`flows` for the four silver host tables; rows name their ``silver_table``."""
+        return self._silver(lambda table: table.read_days(start, end))
 
     def silver_stream(self) -> DataFrame:
         """Like :meth:`silver_rows`, as a stream."""
         return self._silver(Table.stream)
 
-    def _flows(self, read: Callable[[Table], DataFrame], clouds: Iterable[str]) -> DataFrame:
+    def _flows(
+        self, read: Callable[[Table], DataFrame], clouds: Iterable[str], *keep: str
+    ) -> DataFrame:
         tables = (self[FLOW_LOGS[cloud].name] for cloud in clouds)
-        return unify_flows(ocsf.NETWORK.flatten(read(table)) for table in tables)
+        return unify_flows((ocsf.NETWORK.flatten(read(table), *keep) for table in tables), *keep)
 
     def _silver(self, read: Callable[[Table], DataFrame]) -> DataFrame:
         return union_all(

@@ -10,9 +10,12 @@ from watchfloor.normalize.silver import (
     PROCESS_EXECUTIONS,
     SYSTEM_EVENTS,
 )
+from watchfloor.operators.lookup import Lookup
 from watchfloor.operators.rows import first_per_key
 from watchfloor.operators.running import numbered
 
+KNOWN_HOST_SCHEMA = "hostname string, row_count bigint, first_time timestamp, last_time timestamp"
+
 CATEGORIES = {
     AUTHENTICATIONS.name: "authentication",
     PROCESS_EXECUTIONS.name: "process_execution",
@@ -60,6 +63,18 @@ def host_timeline(silver: DataFrame) -> DataFrame:
     return without_copies(aligned_events(silver))
 
 
+def rows_deciding_timeline(silver: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The silver rows that give ``hosts`` the same timelines as all rows would.
+
+    An id joins host and message without a separator, and the least host name keeps a shared id. So
+    besides their own rows, these are the rows of hosts whose names begin theirs.
+    """
+    beginnings = "transform(sequence(1, length(hostname)), size -> left(hostname, size))"
+    named_hosts = hosts.select("hostname").where("hostname != ''").distinct()
+    rivals = named_hosts.selectExpr(f"explode({beginnings}) AS hostname")
+    return Lookup.of(rivals).join(silver, ["hostname"], "left_semi")
+
+
 def numbered_timeline(timeline: DataFrame) -> DataFrame:
     """The timeline with each host's events numbered in time order."""
     return numbered(timeline, ["hostname"], ["event_time", "event_id"], "entry_number").select(
@@ -73,3 +88,9 @@ def known_hosts(silver: DataFrame) -> DataFrame:
     times = measures(first_time="min(event_time)", last_time="max(event_time)")
     named_rows = silver.where("hostname != ''")
     return named_rows.groupBy("hostname").agg(*measures(row_count="count(*)"), *times)
+
+
+def add_up_hosts(parts: DataFrame) -> DataFrame:
+    """The :func:`known_hosts` of several batches as those of all."""
+    times = measures(first_time="min(first_time)", last_time="max(last_time)")
+    return parts.groupBy("hostname").agg(*measures(row_count="sum(row_count)"), *times)

@@ -31,7 +31,8 @@ def compact(table: Table, time_column: str, cluster_by: Sequence[str] = ()) -> i
     skip other days, and within each day other hosts or addresses. Streams on the table do not see
     the rewritten rows again. Times have statistics only with the library's session settings.
     """
-    order = [F.expr(sql) for sql in (utc_date(time_column), *cluster_by, time_column)]
+    day = table.day() or utc_date(time_column)
+    order = [F.expr(sql) for sql in (day, *cluster_by, time_column)]
 
     def clustered(rows: DataFrame) -> DataFrame:
         # The input split breaks ties, so that even a mass of equal rows is shared among tasks.

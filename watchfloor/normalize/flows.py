@@ -198,11 +198,11 @@ def gcp_flow_events(entries: DataFrame) -> DataFrame:
     )
 
 
-def unify_flows(clouds: Iterable[DataFrame]) -> DataFrame:
+def unify_flows(clouds: Iterable[DataFrame], *keep: str) -> DataFrame:
     """The flow events of several clouds as one table of ``UNIFIED_COLUMNS``. Nothing is dropped."""
     direction = recode("direction_id", _DIRECTION_NAMES, "unknown")
     columns = {name: name for name in UNIFIED_COLUMNS} | {"flow_direction": direction}
-    return union_all(events.selectExpr(*named(**columns)) for events in clouds)
+    return union_all(events.selectExpr(*named(**columns), *keep) for events in clouds)
 
 
 def _azure_tuples(files: DataFrame) -> DataFrame:

@@ -76,10 +76,10 @@ class Layout:
         nested = {key: value(child) for key, child in self._tree().items()}
         return events.selectExpr(*named(**nested), *keep)
 
-    def flatten(self, events: DataFrame) -> DataFrame:
+    def flatten(self, events: DataFrame, *keep: str) -> DataFrame:
         """Nested events as flat columns. Parquet reads only those that a query goes on to use."""
         paths = {flat: path for flat, (path, _) in self.attributes.items()}
-        return events.selectExpr(*named(**paths))
+        return events.selectExpr(*named(**paths), *keep)
 
     def _tree(self) -> dict:
         """The paths as nested dictionaries whose leaves are flat column names."""

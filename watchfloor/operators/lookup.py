@@ -60,3 +60,8 @@ class Lookup:
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(on), how)
         return salted_join(facts, self.rows, on, how)
+
+    def among(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose key is in this table. A unique key is never hot, so none is salted."""
+        keys = F.broadcast(self.rows) if self.fits_broadcast else self.rows
+        return rows.join(keys, list(key), "left_semi")

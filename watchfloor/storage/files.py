@@ -9,7 +9,7 @@ class Location:
     """A file or folder, handled through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self.path, self._spark = str(path).rstrip("/"), spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,10 +20,10 @@ class Location:
         """Like :meth:`exists`, for a path that may hold wildcards."""
         return len(self._files.globStatus(self._path) or []) > 0
 
-    def file_size(self) -> int | None:
-        """The length of this file, or ``None`` if it is a folder."""
-        status = self._files.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else None
+    def store_and_path(self) -> tuple[str, str]:
+        """The bucket or file system that holds it, such as ``s3a://logs``, and its path in that."""
+        address = self._files.makeQualified(self._path).toUri()
+        return f"{address.getScheme()}://{address.getAuthority() or ''}", address.getPath()
 
     def child_names(self) -> list[str]:
         """The names directly under this folder; none if it is missing."""
@@ -39,8 +39,8 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create this file, which must not exist yet."""
-        stream = self._files.create(self._path, False)
+        """Make ``text`` the content of this file."""
+        stream = self._files.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
@@ -50,7 +50,21 @@ class Location:
         """Take the name of ``target`` unless it is taken, and tell whether that happened."""
         return not target.exists() and self._files.rename(self._path, target._path)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move_into(self, target: Location) -> None:
+        """Move this folder's content to the same places below ``target``. It can be resumed."""
+        for status in self._files.listStatus(self._path) if self.exists() else ():
+            name = status.getPath().getName()
+            child, place = (Location(self._spark, f"{each.path}/{name}") for each in (self, target))
+            if child.rename_to(place):
+                continue
+            if not status.isDirectory():
+                raise OSError(f"cannot move {child.path} to {place.path}")
+            child.move_into(place)
+
     def delete_on_exit(self) -> None:
         """Have this folder, which the caller has just made, removed when the application ends."""
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)

@@ -28,6 +28,12 @@ def materialize_and_measure(rows: DataFrame, **figures: str) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def materialize_with_days(rows: DataFrame, day: str) -> tuple[DataFrame, list[str | None]]:
+    """Materialize ``rows``, and tell their distinct dates. As text, these may be of any year."""
+    stored, figures = materialize_and_measure(rows, days=f"collect_set(struct(string({day})))")
+    return stored, [text for (text,) in figures["days"]]
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize` for many rows: Parquet is smaller, and readers prune its columns.
 

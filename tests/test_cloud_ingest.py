@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.support import crash_after_writing, deliver, only, values
 from tests.telemetry import flow_line
 from watchfloor.catalog import Catalog
-from watchfloor.normalize import cloud_logs
+from watchfloor.detection.cloud_activity import current_findings
+from watchfloor.normalize import cloud_logs, ocsf
 from watchfloor.sources import formats
 from watchfloor.sources.landing import BATCH_BYTES_SETTING
 from watchfloor.storage.table import Written
@@ -161,6 +163,48 @@ def test_every_json_log_is_read_from_folders(ingest, inbox, catalog, log, record
     assert values(catalog[log.name].read_set_aside(), "raw_data") == ["upstream closed"]
 
 
+def test_fifty_accounts_share_one_commit(ingest, inbox, catalog):
+    folders = [inbox / f"account {number}" for number in range(50)]
+    for folder in folders:
+        deliver(folder / "1.log", flow_line())
+    assert ingest(cloud_logs.AWS_FLOWS, *folders).rows == 50
+    assert catalog["aws_flows"].version() == 1
+
+
+def test_a_query_of_one_day_opens_only_that_day(ingest, inbox, catalog):
+    today = datetime.now(UTC)
+    seconds = [0, *(int((today - timedelta(days=age)).timestamp()) for age in range(3))]
+    deliver(inbox / "1.log", *(flow_line(end=second) for second in seconds))
+    ingest(cloud_logs.AWS_FLOWS)
+    days = {name.split("/")[-2] for name in catalog.flows(today, today).inputFiles()}
+    assert days == {f"_day={today.date()}", "_day=__HIVE_DEFAULT_PARTITION__"}
+    assert catalog.flows().count() == 4
+
+
+def test_a_bad_element_is_set_aside_and_its_neighbours_are_stored(ingest, tmp_path, catalog):
+    flows = [{"flowGroups": [{"flowTuples": ["1774000000,a,b"]}]}]
+    good, damaged = ({"flowRecords": {"flows": flows + junk}} for junk in ([], ["x"]))
+    deliver(tmp_path / "azure/1.json", {"records": ["x", good, damaged]})
+    assert ingest(cloud_logs.AZURE_FLOWS, tmp_path / "azure") == Written(1, 2)
+
+    deliver(tmp_path / "config/1.json.gz", {"configurationItems": [{"resourceId": "i-1"}, "x"]})
+    assert ingest(cloud_logs.AWS_CONFIG, tmp_path / "config") == Written(1, 1)
+    assert values(catalog["aws_config"].read(), "configuration_items.resourceId") == [["i-1"]]
+    assert values(catalog["aws_config"].read_set_aside(), "raw_data") == ["x"]
+
+
+def test_raw_lines_have_unique_ids_and_the_last_to_arrive_wins(ingest, inbox, catalog):
+    for arrival, name in enumerate("bca", 1):
+        versions = ({"id": str(n % 8), "title": f"{arrival}.{n // 16}"} for n in range(32))
+        deliver(inbox / f"{name}.jsonl.gz", *versions)
+        os.utime(inbox / f"{name}.jsonl.gz", (arrival, arrival))
+    ingest(cloud_logs.AWS_FINDINGS)
+
+    stored = ocsf.FINDING.flatten(catalog["aws_findings"].read())
+    assert len(set(values(stored, "source_id"))) == 96
+    assert values(current_findings([stored]), "title") == ["3.1"] * 8
+
+
 class TestEvolvingTable:
     @pytest.fixture
     def ingest(self, catalog, checkpoint, inbox):
@@ -183,16 +227,15 @@ class TestEvolvingTable:
             ("c", None, '{"x":1}', "C"),
         ]
 
-    def test_fields_beyond_the_column_limit_still_count(self, ingest, inbox, monkeypatch):
-        monkeypatch.setattr(evolving, "MAX_COLUMNS", 1)
-        deliver(inbox / "1.json", {"a": 1, "b": 2}, {"a": 1, "b": None})
+    def test_every_field_gets_a_column_however_many(self, ingest, inbox):
+        deliver(inbox / "1.json", {f"a{n:04}": n for n in range(1000)}, {"name": "x", "b": None})
         stored = ingest()
 
-        assert "b" not in stored.columns
-        history = evolving.field_history(stored, declared=["a"])
+        assert values(stored, "name", "a0999") == [(None, "999"), ("x", None)]
+        history = evolving.field_history(stored, declared=["name"]).where("field_name > 'a0998'")
         assert values(history, "field_name", "is_new", "missing_count") == [
-            ("a", False, 0),
-            ("b", True, 1),
+            ("a0999", True, 1),
+            ("name", False, 1),
         ]
 
     @pytest.mark.parametrize(

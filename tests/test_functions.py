@@ -68,6 +68,7 @@ def test_dates_and_texts_are_in_utc(assert_maps):
 
 def test_json_object(assert_maps):
     broken = ['{"a": "1"} x', '{"a": "1"', '[{"a": "1"}]', "{'a': 1}", '{"a": NaN}']
+    broken += ['{"a": "1"},"x":{"y":1}', '{"a": "1"},"value":{}', '{"a": "1"}} x']
     readable = {
         ' {"a": "1", "b": true} ': {"a": "1", "b": True},
         '{"b": "yes", "a": {"k": [1]}}': {"a": '{"k":[1]}', "b": None},

@@ -8,6 +8,7 @@ from watchfloor.functions.sql import measures, named
 from watchfloor.functions.values import utc_date
 from watchfloor.normalize import ocsf
 from watchfloor.operators.rows import last_per_key, union_all
+from watchfloor.sources.logs import arrival_order
 
 
 def daily_identity_activity(clouds: Iterable[DataFrame]) -> DataFrame:
@@ -32,8 +33,9 @@ def daily_identity_activity(clouds: Iterable[DataFrame]) -> DataFrame:
 def current_findings(clouds: Iterable[DataFrame]) -> DataFrame:
     """The newest version of each finding, by its own time, so that a late export hides nothing."""
     columns = (
-        "provider", "finding_uid", "source_id", "account_id", "event_time", "severity_id",
+        "provider", "finding_uid", "account_id", "event_time", "severity_id",
         *named(
+            arrival=arrival_order("source_id", "landed_at"),
             severity=ocsf.SEVERITY_LABEL,
             title="title",
             resource_type="resources[0].type",
@@ -44,7 +46,7 @@ def current_findings(clouds: Iterable[DataFrame]) -> DataFrame:
     return last_per_key(
         versions.where("finding_uid IS NOT NULL"),
         ["provider", "finding_uid"],
-        ["event_time", "source_id"],
+        ["event_time", "arrival"],
         export_count="count(*)",
         peak_severity_id="max(severity_id)",
-    ).drop("source_id")
+    ).drop("arrival")

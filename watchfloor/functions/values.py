@@ -77,12 +77,20 @@ def json_object(text: str, data_type: str) -> str:
 
     A field of the wrong type is null on its own, and a field declared as a string keeps the JSON
     text of an object or array. ``from_json`` alone ignores what follows the first value and cannot
-    tell a broken text from an empty object, so the text is parsed inside a wrapper whose last
-    member is only reached if all before it was well-formed.
+    tell a broken text from an empty object, so the text is parsed inside a wrapper, which has just
+    its own two members only if all between them was one well-formed value.
     """
-    wrapped = f"""concat('{{"value":', {text}, ',"closed":true}}')"""
-    wrapper = literal(f"struct<value: {data_type}, closed: boolean>")
+    wrapped = f"""concat('{{"value":', {text}, ',"closed":null}}')"""
+    wrapper = literal(f"map<string, {data_type}>")
     return (
         f"transform(array(from_json({wrapped}, {wrapper}, {_STRICT_JSON})),"
-        " parsed -> if(parsed.closed, parsed.value, NULL))[0]"
+        " parsed -> if(map_keys(parsed) = array('value', 'closed'), parsed['value'], NULL))[0]"
     )
+
+
+def fits_type(text: str, data_type: str) -> str:
+    """Whether a JSON text is read as ``data_type`` without losing a value of another type."""
+    wrapper = literal(f"struct<value: {data_type}, misfit: string>")
+    options = "map('columnNameOfCorruptRecord', 'misfit')"
+    parsed = f"""from_json(concat('{{"value":', {text}, '}}'), {wrapper}, {options})"""
+    return f"{parsed}.misfit IS NULL"

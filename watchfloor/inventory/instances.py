@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from watchfloor.functions.sql import literal, measures, named, one_of, recode, struct_of
 from watchfloor.functions.values import iso_time, json_object, whole_number
+from watchfloor.normalize.resources import ARRIVAL
+from watchfloor.operators.lookup import Lookup
 from watchfloor.operators.merge import merge
 from watchfloor.operators.rows import computed_once, last_per_key
 from watchfloor.storage.scratch import materialize
@@ -109,7 +111,7 @@ def latest_state(changes: DataFrame) -> DataFrame:
     return last_per_key(
         changes.dropna(subset=RESOURCE_KEY),
         RESOURCE_KEY,
-        ["capture_time", "file_id", "seq"],
+        ["capture_time", ARRIVAL, "seq"],
         change_count="count(*)",
     )
 
@@ -235,4 +237,5 @@ def _related(instances: DataFrame, latest: DataFrame) -> DataFrame:
         *RESOURCE_KEY, "change_type", *named(config=config)
     )
     wanted = instances.selectExpr(*INSTANCE_KEY, f"inline({references})")
-    return wanted.join(resources, RESOURCE_KEY)
+    # Most instances may share one network.
+    return Lookup.of(resources).join(wanted, RESOURCE_KEY)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.sql import literal, named
 from watchfloor.functions.values import json_object
 from watchfloor.inventory.instances import INSTANCE_KEY, RESOURCE_KEY
+from watchfloor.normalize.resources import ARRIVAL
 from watchfloor.operators.breakdown import breakdown
 
 _GROUP_NAMES = "sort_array(array_compact(security_groups.group_name))"
@@ -68,7 +69,7 @@ def inventory_summary(changes: DataFrame, inventory: DataFrame) -> DataFrame:
 def newest_changes(changes: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` changes captured last."""
     return (
-        changes.select("file_id", "seq", *RESOURCE_KEY, "capture_time", "change_type", "status")
-        .orderBy(F.desc("capture_time"), F.desc("file_id"), F.desc("seq"))
+        changes.orderBy(F.desc("capture_time"), F.expr(ARRIVAL).desc(), F.desc("seq"))
+        .select("file_id", "seq", *RESOURCE_KEY, "capture_time", "change_type", "status")
         .limit(count)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from watchfloor.functions.sql import named, recode
 from watchfloor.functions.values import iso_time
 from watchfloor.sources import formats
+from watchfloor.sources.logs import arrival_order
 
 _ORIGIN = ("source_id", "source_file", "landed_at AS ingested_at", "is_readable")
 _ORIGIN_SCHEMA = "source_id bigint, source_file string, ingested_at timestamp"
@@ -29,6 +30,9 @@ CONFIG_CHANGE_SCHEMA = """
     raw_relationships string, item_version string, state_id bigint, source_file string,
     ingested_at timestamp, refined_at timestamp"""
 
+# Over a change: the order in which the files arrived.
+ARRIVAL = arrival_order("file_id", "ingested_at")
+
 # The kind of change that each status of a configuration item stands for.
 _CHANGE_TYPES = {
     "ResourceDiscovered": "INSERT",

@@ -26,6 +26,7 @@ AGENT_SCHEMA = ", ".join(f"`{key}` {data_type}" for key, data_type in _AGENT_FIE
 HOST_LANDING_SCHEMA = ", ".join(
     [*(f"{column} {kind}" for column, (_, kind) in _AGENT_FIELDS.items()), "landed_at timestamp"]
 )
+UNREADABLE_LINE_SCHEMA = "source_file string, ingested_at timestamp, raw_data string"
 
 
 def read_host_events(spark: SparkSession, table: LandingTable) -> DataFrame:
@@ -36,12 +37,12 @@ def read_host_events(spark: SparkSession, table: LandingTable) -> DataFrame:
 def stream_host_events(spark: SparkSession, source: Source) -> DataFrame:
     """The events of a source as they arrive.
 
-    A folder holds JSON lines, directly or under ``source_type=<type>/dt=<date>``. In the second
-    case, a filter on the source type opens only the matching folders.
+    A folder holds JSON lines, directly or under ``source_type=<type>/dt=<date>``. A line that is
+    not one JSON object has ``is_readable`` false; blank lines are skipped.
     """
     if isinstance(source, LandingTable):
         return _from_landing(source.stream(spark, HOST_LANDING_SCHEMA))
-    lines = file_stream(spark).text(source)
+    lines = file_stream(spark).text(source).where("trim(value) != ''")
     provenance = named(
         landed_at="_metadata.file_modification_time", source_file="_metadata.file_path"
     )
@@ -52,11 +53,14 @@ def stream_host_events(spark: SparkSession, source: Source) -> DataFrame:
     decoded = computed_once(
         lines.selectExpr("*", *provenance), event=json_object("value", f"struct<{AGENT_SCHEMA}>")
     )
-    return decoded.selectExpr(*named(**fields), "landed_at", "source_file", "value AS raw_data")
+    columns = named(**fields, raw_data="value", is_readable="event IS NOT NULL")
+    return decoded.selectExpr(*columns, "landed_at", "source_file")
 
 
 def _from_landing(events: DataFrame) -> DataFrame:
     original = struct_of(**{key: column for column, key in AGENT_KEYS.items()})
     return events.selectExpr(
-        "*", *named(source_file="_metadata.file_path", raw_data=f"to_json({original})")
+        "*",
+        *named(source_file="_metadata.file_path", raw_data=f"to_json({original})"),
+        "true AS is_readable",
     )

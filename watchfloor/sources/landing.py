@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from watchfloor.functions.sql import literal
 from watchfloor.storage.files import Location
 
 BATCH_BYTES_SETTING = "spark.watchfloor.maxBytesPerBatch"
 _DEFAULT_BATCH_BYTES = 2**40
-_SMALL_FILE_BYTES = 16 * 2**20
-_BYTES_WORTH_A_TASK = 400 * 2**10
 
 
 @dataclass(frozen=True)
@@ -21,30 +22,28 @@ class LandingTable:
     """A Parquet table of delivered lines or files, as one file or a folder of them."""
 
     path: str
+    condition: str | None = None
 
     @classmethod
     def named(cls, data_dir: str, name: str) -> LandingTable:
         return cls(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
+    def landed(self, after: datetime, until: datetime) -> LandingTable:
+        """What landed in one period, as a source of its own, to replay history run by run."""
+        period = f"landed_at > {literal(after)} AND landed_at <= {literal(until)}"
+        return replace(self, condition=period)
+
     def __str__(self) -> str:
-        return self.path
+        return f"{self.path} where {self.condition}" if self.condition else self.path
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self._spread(spark.read.schema(schema).parquet(self.path))
+        return spark.read.schema(schema).parquet(self.path).where(self.condition or "true")
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         # A file stream accepts a single file only if its path is a pattern.
         folder, slash, name = self.path.rstrip("/").rpartition("/")
-        return self._spread(file_stream(spark).schema(schema).parquet(f"{folder}{slash}{{{name}}}"))
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Share a small file among the cores: it is one or two splits, but seconds of parsing."""
-        spark = rows.sparkSession
-        size = Location(spark, self.path).file_size()
-        if size is None or size > _SMALL_FILE_BYTES:
-            return rows
-        tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if tasks > 1 else rows
+        rows = file_stream(spark).schema(schema).parquet(f"{folder}{slash}{{{name}}}")
+        return rows.where(self.condition or "true")
 
 
 # A plain path is a folder of raw files, or a pattern of such folders.
@@ -61,6 +60,23 @@ def present(spark: SparkSession, sources: Iterable[Source]) -> list[Source]:
     ]
 
 
+def by_stream(spark: SparkSession, sources: Iterable[Source]) -> dict[str, Source]:
+    """The :func:`present` sources, with the folders of each bucket or file system as one pattern.
+
+    So any number of accounts share a stream and its commits. The keys do not depend on the
+    folders, which can therefore be added at any time.
+    """
+    tables, folders = {}, defaultdict(set)
+    for source in present(spark, sources):
+        if isinstance(source, LandingTable):
+            tables[str(source)] = source
+        else:
+            store, path = Location(spark, source).store_and_path()
+            folders[store].add(path[1:] if "{" in path else path[1:].replace(",", "\\,"))
+    patterns = {store: f"{store}/{{{','.join(sorted(paths))}}}" for store, paths in folders.items()}
+    return tables | patterns
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that works through a large backlog in batches, so a failure repeats only one."""
     limit = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.functions.sql import literal, named
-from watchfloor.functions.values import json_object
+from watchfloor.functions.values import fits_type, json_object
 from watchfloor.operators.rows import computed_once
-from watchfloor.sources.landing import LandingTable, Source, file_stream
+from watchfloor.sources.landing import LandingTable, file_stream
 
 # Where a record came from. Normalizers pass these columns on.
 PROVENANCE = ("source_id", "source_file", "landed_at", "is_readable")
@@ -44,25 +44,36 @@ class LogFormat:
         """All records of a landing table, unreadable ones included."""
         return self._from_landing(table.read(spark, self._landing_schema()))
 
-    def stream(self, spark: SparkSession, source: Source) -> DataFrame:
-        """The records of a source as they arrive, unreadable ones included."""
-        if isinstance(source, LandingTable):
-            return self._from_landing(source.stream(spark, self._landing_schema()))
+    def stream(self, spark: SparkSession, table: LandingTable) -> DataFrame:
+        """The records of a landing table as they arrive, unreadable ones included."""
+        return self._from_landing(table.stream(spark, self._landing_schema()))
+
+    def stream_files(self, spark: SparkSession, folders: str) -> DataFrame:
+        """The texts in raw files as they arrive, for :meth:`decode_files`."""
         files = file_stream(spark).text(
-            source,
+            folders,
             wholetext=bool(self.envelope),
             pathGlobFilter=f"*{self.suffix}",
             recursiveFileLookup=True,
         )
         each_object = f"explode(split(value, {literal(_BETWEEN_OBJECTS)}))"
-        texts = files.selectExpr(
+        return files.selectExpr(
             *named(
                 source_file="_metadata.file_path",
                 landed_at="_metadata.file_modification_time",
                 text=each_object if self.envelope else "value",
             )
         )
-        return self._decode(texts.selectExpr("*", "xxhash64(source_file, text) AS source_id"))
+
+    def decode_files(self, texts: DataFrame, batch_name: str) -> DataFrame:
+        """The records in one batch of :meth:`stream_files`, unreadable ones included.
+
+        Ids count the texts by position, from a start that the batch's name gives. So repeated lines
+        differ, and ids ascend within a file. They are negative, for :func:`arrival_order`.
+        """
+        start = f"{-(2**63)}L + shiftrightunsigned(xxhash64({literal(batch_name)}), 2)"
+        numbered = named(source_id=f"{start} + monotonically_increasing_id()")
+        return self._decode(texts.selectExpr("*", *numbered))
 
     @property
     def _landing_columns(self) -> tuple[str, str]:
@@ -94,7 +105,7 @@ class LogFormat:
         if self.record_type is None:
             return texts.selectExpr("*", "true AS is_readable")
         if self.envelope and self.decoded_column:
-            return _open_envelope(texts, self.envelope, self.record_type, "record")
+            return _whole_files(texts, self.envelope, self.record_type)
         record = json_object("text", self.record_type)
         if self.envelope:
             return computed_once(explode_envelope(texts, self.envelope), record=record)
@@ -103,28 +114,54 @@ class LogFormat:
         )
 
 
+def arrival_order(source_id: str, landed_at: str) -> str:
+    """A sort key for the order of arrival, which the ids of raw files follow only within a file."""
+    return f"struct(if({source_id} < 0, {landed_at}, NULL), {source_id})"
+
+
 def explode_envelope(files: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per event of a file, with its own ``text`` and its position ``seq``.
 
     A file without an array under any of ``keys`` is one event. An unreadable file stays one row.
     """
     return (
-        _open_envelope(files, keys, "string", "events")
+        _open_envelope(files, keys)
         .selectExpr(*PROVENANCE, "posexplode(coalesce(events, array(text))) AS (position, text)")
         .selectExpr(*PROVENANCE, "position + 1 AS seq", "text")
     )
 
 
-def _open_envelope(files: DataFrame, keys: tuple[str, ...], element: str, name: str) -> DataFrame:
-    """Add ``is_readable``, and as ``name`` the array under the first of ``keys`` that has one."""
+def _whole_files(files: DataFrame, keys: tuple[str, ...], record_type: str) -> DataFrame:
+    """One row per file with the array of its records, and an unreadable row for each bad one.
+
+    A record that is only partly of the declared type is in both.
+    """
+    records = f"transform(events, event -> {json_object('event', record_type)})"
+    good = f"filter({records}, (parsed, at) -> parsed IS NOT NULL OR events[at] IS NULL)"
+    bad = f"filter(events, event -> NOT ({fits_type('event', record_type)}))"
+    return (
+        computed_once(_open_envelope(files, keys), good=good, bad=f"coalesce({bad}, array())")
+        .selectExpr("*", "posexplode(array(text) || bad) AS (position, part)")
+        .selectExpr(
+            "source_id", "source_file", "landed_at", "part AS text",
+            *named(
+                is_readable="position = 0 AND good IS NOT NULL",
+                record="if(position = 0, good, NULL)",
+            ),
+        )
+    )
+
+
+def _open_envelope(files: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Add ``is_readable``, and as ``events`` the texts in the first array under ``keys``."""
 
     def arrays_under(names: list[str] | tuple[str, ...]) -> str:
-        return f"struct<{', '.join(f'{key}: array<{element}>' for key in names)}>"
+        return f"struct<{', '.join(f'{key}: array<string>' for key in names)}>"
 
     # Keys may differ only in case, which column names cannot; the cast renames them by position.
     slots = [f"slot{position}" for position in range(len(keys))]
     envelope = f"cast({json_object('text', arrays_under(keys))} AS {arrays_under(slots)})"
     first_array = f"coalesce({', '.join(f'envelope.{slot}' for slot in slots)})"
     return computed_once(files, envelope=envelope).selectExpr(
-        "* EXCEPT (envelope)", "envelope IS NOT NULL AS is_readable", f"{first_array} AS {name}"
+        "* EXCEPT (envelope)", "envelope IS NOT NULL AS is_readable", f"{first_array} AS events"
     )

@@ -1,13 +1,15 @@
 """Ingest of cloud logs into bronze tables, and of configuration files into the change history."""
 
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame
 
 from watchfloor.catalog import Catalog
 from watchfloor.normalize.cloud_logs import AWS_CONFIG, CloudLog
 from watchfloor.normalize.resources import config_changes
-from watchfloor.sources.landing import Source, present
-from watchfloor.storage.table import Table, Written
+from watchfloor.sources.landing import LandingTable, Source, by_stream
+from watchfloor.sources.logs import LogFormat
+from watchfloor.storage.table import Batch, Table, Written
 from watchfloor.streaming.runner import Pipe, catch_up, source_checkpoint
 
 
@@ -20,14 +22,32 @@ def ingest_cloud_log(
     the same pass; ``target.read_set_aside()`` has their text and origin.
     """
 
-    def pipe(source: Source) -> Pipe:
-        return Pipe(
-            log.bronze_rows(log.format.stream(target.spark, source)),
-            source_checkpoint(checkpoint, target.name, source),
-            partial(target.append, set_aside="NOT is_readable"),
-        )
+    def write(rows: DataFrame, batch: Batch) -> Written:
+        return target.append(rows, batch, set_aside="NOT is_readable")
+
+    return ingest_records(log.format, sources, checkpoint, target, log.bronze_rows, write)
+
+
+def ingest_records(
+    log: LogFormat,
+    sources: Iterable[Source],
+    checkpoint: str,
+    target: Table,
+    shape: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame, Batch], Written],
+) -> Written:
+    """Hand ``shape`` of the records that ``target`` has not had to ``write``, batch by batch."""
+
+    def write_files(texts: DataFrame, batch: Batch) -> Written:
+        return write(shape(log.decode_files(texts, str(batch))), batch)
+
+    def pipe(name: str, source: Source) -> Pipe:
+        progress = source_checkpoint(checkpoint, target.name, name)
+        if isinstance(source, LandingTable):
+            return Pipe(shape(log.stream(target.spark, source)), progress, write)
+        return Pipe(log.stream_files(target.spark, source), progress, write_files)
 
-    return catch_up(*map(pipe, present(target.spark, sources)))
+    return catch_up(*(pipe(*stream) for stream in by_stream(target.spark, sources).items()))
 
 
 def record_config_changes(checkpoint: str, catalog: Catalog) -> Written:

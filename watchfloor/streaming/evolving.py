@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import literal, measures, named, one_of
-from watchfloor.sources.landing import Source, present
+from watchfloor.sources.landing import Source
 from watchfloor.sources.logs import LogFormat
 from watchfloor.storage.table import Batch, Table, Written
-from watchfloor.streaming.runner import Pipe, catch_up, source_checkpoint
-
-# A source that uses keys as data must not blow up the schema. Fields beyond this many get no
-# column, but stay in ``raw_data`` and ``field_names``, and so in the field history.
-MAX_COLUMNS = 1000
+from watchfloor.streaming.cloud_ingest import ingest_records
 
 _OWN_COLUMNS = ("source_id", "source_file", "ingested_at", "field_names", "raw_data", "is_readable")
 
@@ -31,24 +27,23 @@ def ingest_evolving(
 
     def write(records: DataFrame, batch: Batch) -> Written:
         fields = records.selectExpr("explode_outer(field_names) AS name").distinct().dropna()
-        found = {column_name(name) for (name,) in fields.orderBy("name").take(MAX_COLUMNS)}
+        found = {column_name(name) for (name,) in fields.collect()}
         known = [name for name in target.read().columns if name not in _OWN_COLUMNS]
-        added = sorted(found.difference(known))[: max(MAX_COLUMNS - len(known), 0)]
+        added = sorted(found.difference(known))
         if added:
             target.add_columns(", ".join(f"`{name}` string" for name in added))
         values = {name: f"record[{literal(field_name(name))}]" for name in (*known, *added)}
         rows = records.selectExpr(*_OWN_COLUMNS, *named(**values))
         return target.append(rows, batch, set_aside="NOT is_readable")
 
-    def pipe(source: Source) -> Pipe:
-        records = replace(lines, record_type="map<string, string>").stream(target.spark, source)
+    def shape(records: DataFrame) -> DataFrame:
         filled = "array_distinct(map_keys(map_filter(record, (key, value) -> value IS NOT NULL)))"
-        rows = records.selectExpr(
+        return records.selectExpr(
             "*", *named(ingested_at="landed_at", field_names=filled, raw_data="text")
         )
-        return Pipe(rows, source_checkpoint(checkpoint, target.name, source), write)
 
-    return catch_up(*map(pipe, present(target.spark, sources)))
+    as_maps = replace(lines, record_type="map<string, string>")
+    return ingest_records(as_maps, sources, checkpoint, target, shape, write)
 
 
 def column_name(field: str) -> str:

@@ -1,11 +1,13 @@
 """Running streams until they have caught up."""
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from watchfloor.sources.landing import Source
@@ -42,11 +44,18 @@ def catch_up(*pipes: Pipe) -> Written:
 
         return pipe.rows.writeStream.foreachBatch(store).options(checkpointLocation=pipe.checkpoint)
 
-    run_to_end(map(writer, pipes))
+    _run_to_end(map(writer, pipes))
     return Written(sum(each.rows for each in results), sum(each.set_aside for each in results))
 
 
-def run_to_end(writers: Iterable[DataStreamWriter]) -> list[StreamingQuery]:
+def side_by_side(spark: SparkSession, job: Callable, parts: Iterable) -> list:
+    """Run a Spark job for each of a few independent ``parts`` at once, and give their results."""
+    with ThreadPoolExecutor(_STREAMS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), part) for part in parts]
+        return [each.result() for each in running]
+
+
+def _run_to_end(writers: Iterable[DataStreamWriter]) -> None:
     """Run the streams, several at a time, over the data available now. A failure stops them all."""
     queries: list[StreamingQuery] = []
     try:
@@ -58,4 +67,3 @@ def run_to_end(writers: Iterable[DataStreamWriter]) -> list[StreamingQuery]:
     finally:
         for query in queries:
             query.stop()
-    return queries

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import literal, measures, named, nulls_last, one_of, recode
 from watchfloor.functions.text import digest
-from watchfloor.operators.merge import accumulated, merge
 from watchfloor.operators.rows import first_per_key
 
 NETWORK_ALERT = "ti_network"
@@ -28,6 +27,7 @@ ALERT_COLUMNS = [column.split()[0] for column in _CORE_SCHEMA.split(",")]
 ALERT_TABLE_SCHEMA = f"""{_CORE_SCHEMA},
     alert_class string, vpc_uid string, details map<string, string>, computed_at timestamp,
     last_landed_at timestamp, first_flow struct<provider: string, source_id: bigint, seq: int>,
+    raised_at timestamp, decided_at timestamp,
     file_path string, file_name string, file_hash_sha256 string, process_name string,
     user_name string, quarantine_status string"""
 
@@ -75,31 +75,29 @@ def build_alerts(matches: DataFrame, now: datetime) -> DataFrame:
             first_flow="struct(provider, source_id, seq)",
             details="if(dest_port IS NULL, map(), map('ti_dest_port', string(dest_port)))",
             computed_at=literal(now),
+            raised_at=literal(now),
         ),
         "instance_uid", "confidence_score", "threat_category", "flow_count", "last_seen_at",
         *_FIRST_MATCH,
     )
 
 
-def add_alerts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge the alerts of further flows into ``stored``, with the same result in any order.
+def add_up_alerts(parts: DataFrame) -> DataFrame:
+    """One row per alert, from the rows that successive ``_version`` values have stored for it.
 
-    A known alert keeps an analyst's decision, and is active again if it had expired. If a late flow
-    precedes its first match, that takes its place.
+    Totals add up, and a late flow that precedes the first match takes its place. All else, such as
+    the status, stays as the oldest row has it.
     """
-
-    def rank(side: str) -> str:
-        order = ("first_seen_at", "first_flow", "matched_direction")
-        return nulls_last(*(f"{side}.{name}" for name in order))
-
-    assignments = accumulated("flow_count", "total_bytes", "total_packets")
-    assignments["status"] = "if(old.status = 'Expired', new.status, old.status)"
-    for name in ("last_seen_at", "last_landed_at", "computed_at"):
-        assignments[name] = f"greatest(old.{name}, new.{name})"
-    for name in (*_FIRST_MATCH, "first_seen_at", "first_flow"):
-        assignments[name] = f"if(precedes, new.{name}, old.{name})"
-    precedes = f"{rank('new')} < {rank('old')}"
-    return merge(stored, new.to(stored.schema), ["alert_id"], assignments, precedes=precedes)
+    key = ["alert_type", "alert_id"]
+    totals = {name: f"sum({name})" for name in ("flow_count", "total_bytes", "total_packets")}
+    totals |= {name: f"max({name})" for name in ("last_seen_at", "last_landed_at", "computed_at")}
+    first_match = [*_FIRST_MATCH, "first_seen_at", "first_flow"]
+    rank = nulls_last("first_seen_at", "first_flow", "matched_direction")
+    packed = parts.selectExpr("*", f"struct({', '.join(first_match)}) AS match", f"{rank} AS rank")
+    merged = first_per_key(
+        packed.drop(*first_match), key, ["_version"], match="min_by(match, rank)", **totals
+    )
+    return merged.selectExpr("* EXCEPT (match, rank)", "match.*")
 
 
 def with_orphan_flag(alerts: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -144,6 +142,14 @@ def with_decisions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def apply_decisions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
-    """Set each alert's status to the latest decision on it, if there is one."""
-    columns = {name: name for name in alerts.columns} | {"status": "coalesce(decision, status)"}
-    return with_decisions(alerts, actions).selectExpr(*named(**columns))
+    """Set each alert's ``status`` and ``decided_at`` by the latest decision on it, if any."""
+    earlier = "decided_at" if "decided_at" in alerts.columns else "timestamp(NULL)"
+    standing = alerts.selectExpr("*", f"{earlier} AS standing_since").drop("decided_at")
+    superseded = "decision IS NULL OR decided_at < standing_since"
+    return with_decisions(standing, actions).selectExpr(
+        *(name for name in alerts.columns if name not in ("status", "decided_at")),
+        *named(
+            status=f"if({superseded}, status, decision)",
+            decided_at="greatest(decided_at, standing_since)",
+        ),
+    )

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from watchfloor.functions.sql import between
+from watchfloor.functions.sql import between, measures
 from watchfloor.intel.indicators import active
 from watchfloor.operators.networks import NETWORK_COLUMNS, NetworkIndex
 
@@ -40,3 +40,14 @@ def match_flows(flows: DataFrame, indicators: NetworkIndex) -> DataFrame:
         .where("dest_port IS NULL OR dest_port = dst_port")
         .selectExpr("* EXCEPT (matched_ip)", "if(is_network_range, 'cidr', 'exact') AS match_type")
     )
+
+
+def matched_addresses(matches: DataFrame) -> DataFrame:
+    """Each listed ``address`` that flows have met, its number of alerts and its best confidence."""
+    address = "if(matched_direction = 'src', src_ip, dst_ip) AS address"
+    alerts = "count(DISTINCT struct(instance_uid, ioc_id))"
+    return (
+        matches.selectExpr("*", address)
+        .groupBy("address")
+        .agg(*measures(alert_count=alerts, confidence_score="max(confidence_score)"))
+    )

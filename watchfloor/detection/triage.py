@@ -14,6 +14,7 @@ from watchfloor.operators.running import numbered
 from watchfloor.storage.scratch import materialize
 
 CONTEXT_MARGIN = timedelta(hours=1)
+LATEST_FIRST = "struct(last_seen_at IS NULL, -unix_micros(last_seen_at), alert_id)"
 
 # Why an alert goes to incident response, and when one of the lowest confidence does not.
 ESCALATION_REASONS = {
@@ -150,8 +151,8 @@ def flow_context(
     )
     pieces = coverage(windows, ["instance_uid"], "opens", "closes")
     around = interval_join(flows, pieces, ["instance_uid"], "event_time", "opens", "closes")
-    hits = Lookup.of(matched.selectExpr(*_FLOW_KEY, "true AS is_hit").distinct())
-    return hits.join(around, _FLOW_KEY, "left").selectExpr(
+    hits = matched.selectExpr(*_FLOW_KEY, "true AS is_hit").distinct()
+    return around.join(hits, _FLOW_KEY, "left").selectExpr(
         *_FLOW_KEY,
         "instance_uid", "event_time", "src_ip", "src_port", "dst_ip", "dst_port", "flow_direction",
         "action", "packets", "bytes",
@@ -161,7 +162,6 @@ def flow_context(
 
 def indicator_hits_per_instance(alerts: DataFrame) -> DataFrame:
     """How many indicators, feeds and categories each instance has touched; many mean trouble."""
-    latest_first = "struct(last_seen_at IS NULL, -unix_micros(last_seen_at), alert_id)"
     return (
         alerts.where("instance_uid IS NOT NULL")
         .groupBy("instance_uid")
@@ -175,7 +175,7 @@ def indicator_hits_per_instance(alerts: DataFrame) -> DataFrame:
                 total_flows="sum(flow_count)",
                 first_seen_at="min(first_seen_at)",
                 last_seen_at="max(last_seen_at)",
-                latest_observable=f"min_by(observable_value, {latest_first})",
+                latest_observable=f"min_by(observable_value, {LATEST_FIRST})",
             )
         )
     )

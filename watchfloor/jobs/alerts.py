@@ -1,21 +1,24 @@
 """The jobs that write the alert table."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchfloor.catalog import Catalog
 from watchfloor.detection import alerts
 from watchfloor.detection.matching import LOOKBACK_DAYS, indicator_index, match_flows, recent_flows
 from watchfloor.detection.notifications import accept_all
-from watchfloor.functions.sql import between
+from watchfloor.functions.sql import literal
 from watchfloor.jobs.forwarding import Forwarded, Receiver, forward_alerts
 from watchfloor.normalize.cloud_logs import FLOW_LOGS
 from watchfloor.sources.landing import Source
+from watchfloor.storage.table import Marks
 from watchfloor.streaming.cloud_ingest import ingest_cloud_log
 from watchfloor.streaming.correlation import correlate_new_flows
+from watchfloor.streaming.runner import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -28,27 +31,64 @@ def run_flow_detection(
     now: datetime,
     lookback_days: int = LOOKBACK_DAYS,
     receiver: Receiver = accept_all,
-    landed_until: datetime | None = None,
 ) -> Forwarded:
     """The scheduled job of one cloud: ingest new flow files, correlate them, forward new alerts.
 
     Each task keeps its own progress. One that fails stops those after it, and the next run makes up
     for it without losing or repeating a notification. Each flow is looked at only once, so one that
     lands while the job runs, and thus after ``now``, is correlated too.
+    """
+    ingest_flows({cloud: sources}, checkpoint, catalog)
+    correlate_clouds([cloud], checkpoint, catalog, now, lookback_days)
+    return forward_alerts(catalog, now, receiver)
 
-    Args:
-        landed_until: Pass over later flows for good. Only for replaying a moment of the past.
+
+def backfill_alerts(
+    sources: Mapping[str, Iterable[Source]],
+    checkpoint: str,
+    catalog: Catalog,
+    now: datetime,
+    lookback_days: int,
+    receiver: Receiver = accept_all,
+) -> Forwarded:
+    """After an outage: ingest the missed files, recompute the alerts, and forward the new ones.
+
+    The scheduled job then goes on with the flows that come afterwards; nothing has to be reset.
     """
-    log = FLOW_LOGS[cloud]
-    ingest_cloud_log(log, sources, checkpoint, catalog[log.name])
-    oldest = now - timedelta(days=lookback_days)
-    flows = catalog.flow_stream([cloud]).where(
-        between("landed_at", oldest, landed_until or datetime.max)
-    )
-    correlate_new_flows(flows, f"{checkpoint}/correlation/{cloud}", catalog, now)
+    ingest_flows(sources, checkpoint, catalog)
+    recompute_alerts(catalog, now, lookback_days)
     return forward_alerts(catalog, now, receiver)
 
 
+def ingest_flows(
+    sources: Mapping[str, Iterable[Source]], checkpoint: str, catalog: Catalog
+) -> None:
+    """Append the new flow files of each cloud in ``sources`` to its bronze table."""
+
+    def ingest(cloud: str) -> None:
+        log = FLOW_LOGS[cloud]
+        ingest_cloud_log(log, sources[cloud], checkpoint, catalog[log.name])
+
+    side_by_side(catalog.spark, ingest, sources)
+
+
+def correlate_clouds(
+    clouds: Iterable[str],
+    checkpoint: str,
+    catalog: Catalog,
+    now: datetime,
+    lookback_days: int | None = None,
+) -> None:
+    """Correlate the stored flows not yet counted, however old unless there is a lookback."""
+    oldest = datetime.min if lookback_days is None else now - timedelta(days=lookback_days)
+
+    def correlate(cloud: str) -> None:
+        flows = catalog.flow_stream([cloud]).where(f"landed_at >= {literal(oldest)}")
+        correlate_new_flows(flows, f"{checkpoint}/correlation/{cloud}", catalog, now)
+
+    side_by_side(catalog.spark, correlate, clouds)
+
+
 def recompute_alerts(
     catalog: Catalog,
     now: datetime,
@@ -63,22 +103,34 @@ def recompute_alerts(
     other types stay. Without flows or active indicators, an input has more likely failed than every
     threat ended, so the table is left alone and the result is ``None``.
 
+    Incremental correlation afterwards skips all flows that were stored by then. So those that
+    landed after ``now`` are counted here.
+
     Args:
-        flows: Unified flows to use instead of the catalog's.
+        flows: Unified flows to use, up to ``now``, instead of the catalog's.
         indicators: Indicators to use instead of the catalog's.
     """
     index = indicator_index(catalog["indicators"].read() if indicators is None else indicators, now)
-    recent = recent_flows(catalog.flows() if flows is None else flows, now, lookback_days)
+    if flows is None:
+        stored, counted = catalog.flow_snapshot()
+        recent = stored.where(f"landed_at >= {literal(now - timedelta(days=lookback_days))}")
+    else:
+        recent, counted = recent_flows(flows, now, lookback_days), {}
     catalog["alerts"].create()
     if index.is_empty or recent.isEmpty():
         logger.warning("no recent flows or no active indicators; alerts are left as they are")
         return None
-    return store_network_alerts(catalog, alerts.build_alerts(match_flows(recent, index), now))
+    raised = alerts.build_alerts(match_flows(recent, index), now)
+    return store_network_alerts(catalog, raised, counted)
 
 
-def store_network_alerts(catalog: Catalog, raised: DataFrame) -> int:
-    """Make ``raised``, even if empty, the network partition of the alert table's next version."""
-    return catalog["alerts"].rewrite(lambda _: raised, [alerts.NETWORK_ALERT]).rows
+def store_network_alerts(catalog: Catalog, raised: DataFrame, counted: Marks | None = None) -> int:
+    """Make ``raised``, even if empty, the network partition of the alert table's next version.
+
+    Args:
+        counted: The version of each bronze table up to which they count the flows.
+    """
+    return catalog["alerts"].rewrite(lambda _: raised, [alerts.NETWORK_ALERT], marks=counted).rows
 
 
 def expire_alerts(catalog: Catalog, dry_run: bool = False) -> int:
@@ -92,5 +144,25 @@ def expire_alerts(catalog: Catalog, dry_run: bool = False) -> int:
 
 
 def apply_analyst_actions(catalog: Catalog, actions: DataFrame) -> None:
-    """Give each stored alert the status of the latest decision among all ``actions`` so far."""
+    """Give each stored alert the status of its latest decision, stored or among ``actions``."""
     catalog["alerts"].rewrite(lambda stored: alerts.apply_decisions(stored, actions))
+
+
+def close_alert(catalog: Catalog, alert_id: str, status: str, now: datetime) -> None:
+    """Set the alert with the id from a notification to Resolved or Suppressed.
+
+    Raises:
+        ValueError: ``status`` is neither.
+        LookupError: There is no such alert.
+    """
+    if status not in alerts.DECISIONS:
+        raise ValueError(f"the status must be {' or '.join(alerts.DECISIONS)}")
+    is_named = F.col("alert_id") == alert_id
+    found = catalog["alerts"].read().where(is_named).select("alert_type").first()
+    if found is None:
+        raise LookupError(f"there is no alert {alert_id}")
+    decided = {
+        name: F.when(is_named, F.expr(literal(value))).otherwise(F.col(name))
+        for name, value in (("status", status), ("decided_at", now))
+    }
+    catalog["alerts"].rewrite(lambda stored: stored.withColumns(decided), [found.alert_type])

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,13 +12,14 @@ from watchfloor.catalog import Catalog
 from watchfloor.detection.notifications import accept_all, alert_messages, delivery_states
 from watchfloor.functions.sql import between, literal, named
 from watchfloor.operators.lookup import Lookup
-from watchfloor.operators.merge import changes
-from watchfloor.storage.table import Batch
+from watchfloor.storage.table import Batch, ConcurrentWriteError
 
 logger = logging.getLogger(__name__)
 
 # Outbox and log take the forwarding runs as the numbered batches of this stream.
 _RUNS = "forwarding runs"
+# The outbox marks the version of the alert table up to which runs have looked.
+_SEEN = "alert version"
 
 # Adds a ``message_id`` to each message: null if it refuses the message, which then stays pending.
 Receiver = Callable[[DataFrame], DataFrame]
@@ -35,7 +37,7 @@ class Forwarded(NamedTuple):
 def forward_alerts(
     catalog: Catalog, now: datetime, receiver: Receiver = accept_all, rescan: bool = False
 ) -> Forwarded:
-    """Try once each alert that is new since the last logged version, or pending.
+    """Try once each alert that is new since the last run, or pending.
 
     Writing the outbox is the delivery. The log is filled from the outbox afterwards and again
     before the next run, so a stop between the two sends nothing twice. Refused tries are set aside.
@@ -51,17 +53,26 @@ def forward_alerts(
     run = Batch(_RUNS, _log_deliveries(catalog) + 1)
     if version < 1:
         return Forwarded()
-    due = _due_ids(catalog, version, rescan)
+    seen = outbox.marks().get(_SEEN, -1)
+    # A version beyond the newest means that the alert table was rebuilt.
+    due = _due_ids(catalog, -1 if rescan or seen > version else seen, version, run.number - 1)
     if due.is_empty:
+        if seen != version:
+            outbox.set_marks({_SEEN: version})
         return Forwarded()
 
-    alerts = due.join(catalog["alerts"].read(version), ["alert_id"], "left_semi")
+    alerts = due.among(catalog["alerts"].read(version), ["alert_id"])
     stamps = named(
         run_number=literal(run.number), source_version=literal(version), forwarded_at=literal(now)
     )
     messages = alert_messages(alerts).selectExpr("*", *stamps)
-    # Of two jobs that forward at the same time, the outbox takes only the first.
-    outcome = Forwarded(*outbox.append(receiver(messages), run, set_aside="message_id IS NULL"))
+    # Of two jobs that forward at the same time, the outbox takes one; the other starts over.
+    outcome = Forwarded()
+    with suppress(ConcurrentWriteError):
+        tries = receiver(messages)
+        outcome = Forwarded(*outbox.append(tries, run, "message_id IS NULL", {_SEEN: version}))
+    if not any(outcome):
+        return forward_alerts(catalog, now, receiver)
     _log_deliveries(catalog)
 
     if outcome.refused and not outcome.delivered:
@@ -88,26 +99,33 @@ def delivery_report(catalog: Catalog) -> DataFrame:
     return delivery_states(catalog["alerts"].read(), catalog["forwarding_log"].read(), tries)
 
 
-def _due_ids(catalog: Catalog, version: int, rescan: bool) -> Lookup:
-    """The ids to try. Only ids are shuffled; the alerts themselves are read once some are due."""
-    log = catalog["forwarding_log"].read()
-    logged = None if rescan else log.selectExpr("max(source_version)").first()[0]
-    candidates = current = catalog["alerts"].read(version).select("alert_id")
-    # A logged version beyond the newest means that the alert table was rebuilt.
-    if logged is not None and logged <= version:
-        candidates = catalog["outbox"].read_set_aside().select("alert_id")
-        if logged < version:
-            changed = changes(catalog["alerts"].read(logged), current, ["alert_id"])
-            inserted = changed.where("change_type = 'insert'").select("alert_id")
-            candidates = candidates.union(inserted)
-    return Lookup.of(candidates.join(log, "alert_id", "left_anti"))
+def _due_ids(catalog: Catalog, seen: int, version: int, last_run: int) -> Lookup:
+    """The undelivered among the alerts written after version ``seen``, and those still pending.
+
+    Every run tries all that is pending, so that is what the last run was refused.
+    """
+    alerts, key = catalog["alerts"], ["alert_id"]
+    refused = catalog["outbox"].read_set_aside().where(f"run_number = {last_run}").select(*key)
+    candidates = alerts.read_written(seen, version).select(*key)
+    if not refused.isEmpty():
+        stored = alerts.read(version).select(*key)
+        candidates = candidates.union(Lookup.of(refused).among(stored, key))
+    fresh = Lookup.of(candidates)
+    if fresh.is_empty or catalog["forwarding_log"].version() < 1:
+        return fresh
+    delivered = fresh.among(catalog["forwarding_log"].read().select(*key), key)
+    return Lookup.of(fresh.rows.join(delivered, key, "left_anti"))
 
 
 def _log_deliveries(catalog: Catalog) -> int:
     """Append to the log the runs of the outbox that it lacks, and tell the last run's number."""
     outbox, log = catalog["outbox"], catalog["forwarding_log"]
-    last_run, logged_run = (max(table.last_batch(_RUNS), 0) for table in (outbox, log))
-    if last_run > logged_run:
+    while True:
+        marks = log.marks()
+        last_run, logged_run = (max(table.last_batch(_RUNS), 0) for table in (outbox, log))
+        if last_run <= logged_run:
+            return last_run
         unlogged = outbox.read().where(between("run_number", logged_run + 1, last_run))
-        log.append(unlogged, Batch(_RUNS, last_run))
-    return last_run
+        # If another job logs meanwhile, the next turn sees what is left.
+        with suppress(ConcurrentWriteError):
+            log.append(unlogged, Batch(_RUNS, last_run), marks={_RUNS: last_run}, assuming=marks)

@@ -1,5 +1,6 @@
 """Everything that an analyst looks up after a notification, from its alert id."""
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.catalog import Catalog
 from watchfloor.detection.alerts import NETWORK_ALERT
+from watchfloor.detection.dossiers import dossiers
 from watchfloor.detection.triage import CONTEXT_MARGIN, hourly_traffic
 from watchfloor.functions.sql import named
 from watchfloor.functions.values import shifted
@@ -15,6 +17,7 @@ from watchfloor.functions.values import shifted
 class AlertDossier(NamedTuple):
     """One network alert in its context. No ``indicators`` means that its listing has ended."""
 
+    summary: DataFrame
     alert: DataFrame
     indicators: DataFrame
     instance: DataFrame
@@ -24,14 +27,22 @@ class AlertDossier(NamedTuple):
     surrounding_flows: DataFrame
 
 
-def alert_dossier(catalog: Catalog, alert_id: str) -> AlertDossier:
+def all_dossiers(catalog: Catalog, now: datetime) -> DataFrame:
+    """The ``summary`` of :func:`alert_dossier` for every stored network alert."""
+    alerts = catalog["alerts"].read_partitions([NETWORK_ALERT])
+    context = (catalog[name].read() for name in ("indicators", "instance_inventory"))
+    return dossiers(alerts, *context, catalog.flows(), now)
+
+
+def alert_dossier(catalog: Catalog, alert_id: str, now: datetime) -> AlertDossier:
     """Look up one alert. Its values become filters that reach the scans of the other tables.
 
     Raises:
         LookupError: There is no such network alert.
     """
     alerts = catalog["alerts"].read_partitions([NETWORK_ALERT])
-    alert = alerts.where(F.col("alert_id") == alert_id)
+    is_named = F.col("alert_id") == alert_id
+    alert, others = alerts.where(is_named), alerts.where(~is_named)
     window = named(
         opens=f"unix_micros({shifted('first_seen_at', -CONTEXT_MARGIN)})",
         closes=f"unix_micros({shifted('last_seen_at', CONTEXT_MARGIN)})",
@@ -46,12 +57,16 @@ def alert_dossier(catalog: Catalog, alert_id: str) -> AlertDossier:
     flows = catalog.flows().where(same_instance)
     opens, closes = (F.timestamp_micros(F.lit(end)) for end in (found.opens, found.closes))
     surrounding = flows.where(F.col("event_time").between(opens, closes))
+    listings = catalog["indicators"].read().where(F.col("ioc_value") == found.observable_value)
+    instance = in_account.where(F.col("instance_id") == found.instance_uid)
+    related = alerts.where(same_instance | same_indicator)
     return AlertDossier(
+        summary=dossiers(related, listings, instance, flows, now).where(is_named),
         alert=alert,
-        indicators=catalog["indicators"].read().where(F.col("ioc_value") == found.observable_value),
-        instance=in_account.where(F.col("instance_id") == found.instance_uid),
-        alerts_of_instance=alerts.where(same_instance).orderBy(F.desc("last_seen_at")),
-        alerts_on_indicator=alerts.where(same_indicator).orderBy(F.desc("last_seen_at")),
+        indicators=listings,
+        instance=instance,
+        alerts_of_instance=others.where(same_instance).orderBy(F.desc("last_seen_at")),
+        alerts_on_indicator=others.where(same_indicator).orderBy(F.desc("last_seen_at")),
         hourly_traffic=hourly_traffic(alert, flows),
         surrounding_flows=surrounding.orderBy("event_time"),
     )

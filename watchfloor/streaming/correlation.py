@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from watchfloor.catalog import Catalog
-from watchfloor.detection.alerts import NETWORK_ALERT, add_alerts, build_alerts
+from watchfloor.detection.alerts import build_alerts
 from watchfloor.detection.matching import indicator_index, match_flows
+from watchfloor.functions.sql import recode
+from watchfloor.intel.indicators import active
 from watchfloor.storage.table import Batch, Written
 from watchfloor.streaming.runner import Pipe, catch_up
 
@@ -17,19 +19,25 @@ logger = logging.getLogger(__name__)
 def correlate_new_flows(flows: DataFrame, checkpoint: str, catalog: Catalog, now: datetime) -> None:
     """Match each batch of a flow stream against the current indicators and add it to the alerts.
 
-    The alert table records the batch together with its counts, so a replay adds nothing twice.
+    A batch appends the totals of its own matches and reads no stored alert, so the clouds' jobs can
+    run at once. The table records the batch with them, so a replay adds nothing twice, and it knows
+    which bronze versions a recompute has counted already. Without active indicators, flows wait.
 
     Args:
         checkpoint: The checkpoint folder of this one stream.
     """
+    if active(catalog["indicators"].read(), now).isEmpty():
+        logger.warning("no indicator is active; new flows wait until the feeds are back")
+        return
 
     def write(new_flows: DataFrame, batch: Batch) -> Written:
         indicators = indicator_index(catalog["indicators"].read(), now)
         if indicators.is_empty:
-            logger.warning("no indicator is active; recompute the alerts once the feeds are back")
-        raised = build_alerts(match_flows(new_flows, indicators), now)
-        return catalog["alerts"].rewrite(
-            lambda stored: add_alerts(stored, raised), [NETWORK_ALERT], batch
-        )
+            raise RuntimeError("the last indicator went during the run; the flows wait")
+        recomputed = catalog["alerts"].marks()
+        if recomputed and "_version" in new_flows.columns:
+            new_flows = new_flows.where(f"_version > {recode('_table', recomputed, -1)}")
+        raised = build_alerts(match_flows(new_flows.drop("_table", "_version"), indicators), now)
+        return catalog["alerts"].append(raised, batch, assuming=recomputed)
 
     catch_up(Pipe(flows, str(checkpoint), write))

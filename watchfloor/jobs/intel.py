@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import Literal, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -88,15 +88,23 @@ def ingest_feeds(
 def refresh_indicators(catalog: Catalog, now: datetime) -> Refresh:
     """Merge the raw entries fetched up to ``now`` into ``indicators``, and delete what has expired.
 
+    The table remembers which entries it has merged, so a rerun merges and reports none again.
+
     Raises:
         NoIntelError: The raw table is empty.
     """
     for name in ("indicators", "dns_indicators", "hash_indicators"):
         catalog[name].create()
-    entries = catalog["raw_indicators"].read()
-    if entries.isEmpty():
+    raw, marks = catalog["raw_indicators"], catalog["indicators"].marks()
+    if raw.read().isEmpty():
         raise NoIntelError("the raw indicator table is empty")
 
+    version = raw.version()
+    entries = raw.read(version)
+    if marks and marks["raw version"] <= version:
+        ahead = f"fetched_at > timestamp_micros({marks['fetched until']})"
+        postponed = raw.read(marks["raw version"]).where(ahead)
+        entries = raw.read_appended(marks["raw version"], version).unionByName(postponed)
     spells, dropped = materialize_and_measure(
         listing_spells(entries, now),
         invalid="coalesce(sum(if(verdict = 'invalid', listings, 0)), 0)",
@@ -108,7 +116,9 @@ def refresh_indicators(catalog: Catalog, now: datetime) -> Refresh:
         expired = measures(expired=f"count_if(expires_at < {literal(now)})")
         return unexpired(merge_spells(spells, stored).observe(merged, *expired), now)
 
-    written = catalog["indicators"].rewrite(refreshed)
+    clock = round(now.replace(tzinfo=now.tzinfo or UTC).timestamp() * 1_000_000)
+    progress = {"raw version": version, "fetched until": clock}
+    written = catalog["indicators"].rewrite(refreshed, marks=progress)
     return Refresh(written.rows, merged.get["expired"], dropped["invalid"], dropped["private"])
 
 

@@ -14,6 +14,9 @@ FLOW_WINDOW_TOTALS = ("flow_count", "bytes", "packets", "late_count")
 FLOW_WINDOW_SCHEMA = """
     window_start timestamp, provider string, account_id string, action string, flow_count bigint,
     bytes bigint, packets bigint, late_count bigint, event_date date"""
+LIVE_WINDOW_SCHEMA = """
+    window_start timestamp, provider string, account_id string, action string, arrived_count bigint,
+    flow_count bigint, ignored_count bigint, bytes bigint, packets bigint"""
 
 # A sketch of 2^15 registers has a standard error of 0.6%; an error of 5% is over eight of them.
 _SKETCH_BITS = 15
@@ -101,8 +104,8 @@ def denied_sources(flows: DataFrame) -> DataFrame:
     )
 
 
-def flow_window_totals(flows: DataFrame, width: timedelta = FLOW_WINDOW) -> DataFrame:
-    """Flow totals per event-time window, account and action.
+def flow_window_totals(flows: DataFrame, width: timedelta = FLOW_WINDOW, **more: str) -> DataFrame:
+    """Flow totals, and ``more`` aggregates, per event-time window, account and action.
 
     A flow is late if it landed more than one ``width`` after its window's end.
     """
@@ -116,7 +119,15 @@ def flow_window_totals(flows: DataFrame, width: timedelta = FLOW_WINDOW) -> Data
                 bytes="sum(bytes)",
                 packets="sum(packets)",
                 late_count=f"count_if(landed_at > {shifted('window.end', width)})",
+                **more,
             )
         )
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
+
+
+def add_up_windows(parts: DataFrame) -> DataFrame:
+    """One row of ``LIVE_WINDOW_SCHEMA`` per window, from what each batch has added to it."""
+    totals = ("arrived_count", "flow_count", "ignored_count", "bytes", "packets")
+    sums = measures(**{name: f"sum({name})" for name in totals})
+    return parts.groupBy(*FLOW_WINDOW_KEY).agg(*sums)

@@ -16,8 +16,8 @@ SESSION_EVENT_SCHEMA = """
     user_name string, action string, event_date date"""
 SESSION_SCHEMA = """
     hostname string, user_name string, session_start timestamp, session_end timestamp,
-    event_count bigint, logins bigint, escalations bigint, commands bigint"""
-SESSION_PIECE_SCHEMA = f"{SESSION_SCHEMA}, event_date date"
+    event_count bigint, logins bigint, escalations bigint, commands bigint, open_until timestamp,
+    event_date date"""
 
 _COUNTS = {
     "event_count": "count(*)",
@@ -25,7 +25,6 @@ _COUNTS = {
     "escalations": "count_if(action = 'escalation')",
     "commands": "count_if(action = 'executed')",
 }
-SESSION_MEASURES = {"session_start": "min(event_time)", "session_end": "max(event_time)", **_COUNTS}
 
 
 def session_events(silver: DataFrame) -> DataFrame:
@@ -51,25 +50,28 @@ def session_pieces(events: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataF
         without_copies(events)
         .where("user_name IS NOT NULL")
         .groupBy("hostname", "user_name", "event_date", F.expr(f"{slot} AS slot"))
-        .agg(*measures(**SESSION_MEASURES))
-        .drop("slot")
+        .agg(*measures(session_start="min(event_time)", session_end="max(event_time)", **_COUNTS))
+        .selectExpr("* EXCEPT (slot)", *named(open_until=shifted("session_end", max_pause)))
     )
 
 
-def join_pieces(pieces: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """Sessions: the pieces of a user, joined wherever the pause is at most ``max_pause``."""
-    in_order = "(PARTITION BY hostname, user_name ORDER BY session_start)"
-    deadline = shifted(f"lag(session_end) OVER {in_order}", max_pause)
+def join_pieces(pieces: DataFrame, within_days: bool = False) -> DataFrame:
+    """Sessions: the pieces of a user, joined wherever one starts while the last is still open."""
+    owner = ["hostname", "user_name", *["event_date"] * within_days]
+    in_order = f"(PARTITION BY {', '.join(owner)} ORDER BY session_start)"
+    deadline = f"lag(open_until) OVER {in_order}"
     return (
         pieces.selectExpr("*", f"session_start > {deadline} AS follows_pause")
         .selectExpr("*", f"count_if(follows_pause) OVER {in_order} AS pauses")
-        .groupBy("hostname", "user_name", "pauses")
+        .groupBy(*owner, "pauses")
         .agg(
             *measures(
                 session_start="min(session_start)",
                 session_end="max(session_end)",
+                open_until="max(open_until)",
                 **{name: f"sum({name})" for name in _COUNTS},
             )
         )
+        .withColumn("event_date", F.expr(utc_date("session_start")))
         .drop("pauses")
     )

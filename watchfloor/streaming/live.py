@@ -1,42 +1,54 @@
-"""Low-latency forms of the rollups, for streams that run continuously into a dashboard.
+"""Flow windows for dashboards and thresholds, whose totals are final once they have closed.
 
-They use Spark's state store and a watermark, and so ignore what arrives more than ``lateness``
-behind the rest. The tables of :mod:`watchfloor.streaming.rollups` remain the complete record.
+Spark's watermark would drop late flows without a trace, so the job keeps its own, per cloud, with
+the table. :mod:`watchfloor.streaming.rollups` has the windows that late flows go on correcting.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from watchfloor.detection.traffic import flow_window_totals
-from watchfloor.functions.sql import measures
-from watchfloor.investigation import sessions
-
-
-def live_flow_windows(flows: DataFrame, lateness: timedelta) -> DataFrame:
-    """Ten-minute flow totals, each final once ``lateness`` has passed after its window."""
-    return flow_window_totals(flows.withWatermark("event_time", _interval(lateness)))
-
-
-def live_first_copies(events: DataFrame, lateness: timedelta) -> DataFrame:
-    """The first copy of each host event that has a time."""
-    timed = events.where("event_time IS NOT NULL").withWatermark("event_time", _interval(lateness))
-    return timed.dropDuplicatesWithinWatermark(["event_id"])
-
-
-def live_sessions(
-    silver: DataFrame, lateness: timedelta, max_pause: timedelta = sessions.MAX_PAUSE
-) -> DataFrame:
-    """Activity sessions, each final once ``max_pause`` and ``lateness`` have passed after it."""
-    return (
-        live_first_copies(sessions.session_events(silver), lateness)
-        .where("user_name IS NOT NULL")
-        .groupBy("hostname", "user_name", F.session_window("event_time", _interval(max_pause)))
-        .agg(*measures(**sessions.SESSION_MEASURES))
-        .drop("session_window")
+from watchfloor.catalog import Catalog
+from watchfloor.detection.traffic import FLOW_WINDOW, FLOW_WINDOW_KEY, flow_window_totals
+from watchfloor.functions.sql import named, recode
+from watchfloor.functions.values import shifted
+from watchfloor.storage.scratch import materialize
+from watchfloor.storage.table import Batch, Written
+from watchfloor.streaming.runner import Pipe, catch_up
+
+LATENESS = timedelta(minutes=10)
+
+
+def roll_live_windows(
+    flows: DataFrame, checkpoint: str, catalog: Catalog, lateness: timedelta = LATENESS
+) -> None:
+    """Add a stream of flows to ``live_flow_windows``; those of closed windows are only counted.
+
+    A window closes for good at the end of the run in which its cloud reports a flow ``lateness``
+    after the window's end. A flow dated after its own arrival counts, but closes nothing. A batch
+    appends its own totals and reads none, so the only state is one time per cloud.
+    """
+    table = catalog["live_flow_windows"]
+    closed = table.marks()
+    window_end = f"unix_micros({shifted('window_start', FLOW_WINDOW)})"
+    is_closed = f"{window_end} <= {recode('provider', closed)}" if closed else "false"
+    passed = f"unix_micros({shifted('event_time', -lateness)})"
+
+    def write(new_flows: DataFrame, batch: Batch) -> Written:
+        reached = f"max({passed}) FILTER (WHERE event_time <= landed_at)"
+        totals = materialize(flow_window_totals(new_flows, reached=reached))
+        per_cloud = totals.groupBy("provider").max("reached").dropna().collect()
+        so_far = table.marks()
+        marks = {cloud: max(time, so_far.get(cloud, time)) for cloud, time in per_cloud}
+        counted = named(
+            arrived_count="flow_count",
+            flow_count=f"if({is_closed}, 0L, flow_count)",
+            ignored_count=f"if({is_closed}, flow_count, 0L)",
+            **{name: f"if({is_closed}, NULL, {name})" for name in ("bytes", "packets")},
+        )
+        return table.append(totals.selectExpr(*FLOW_WINDOW_KEY, *counted), batch, marks=marks)
+
+    needed = flows.select(
+        "event_time", "landed_at", "provider", "account_id", "action", "bytes", "packets"
     )
-
-
-def _interval(duration: timedelta) -> str:
-    return f"{duration // timedelta(seconds=1)} seconds"
+    catch_up(Pipe(needed, f"{checkpoint}/{table.name}", write))

@@ -5,7 +5,7 @@ grows for ever. These jobs keep their state in tables partitioned by event date
 reads and rewrites only the days that it touches.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,7 @@ from watchfloor.functions.values import utc_date
 from watchfloor.investigation import sessions
 from watchfloor.operators.merge import accumulated, merge
 from watchfloor.operators.rows import first_per_key
-from watchfloor.storage.scratch import materialize_and_measure
+from watchfloor.storage.scratch import materialize_with_days
 from watchfloor.storage.table import Batch, Written
 from watchfloor.streaming.runner import Pipe, catch_up
 
@@ -61,22 +61,20 @@ def maintain_login_sessions(
     """Keep ``login_sessions`` current with a silver stream; open sessions are listed too.
 
     A late event may extend a session or join two, and a late copy of an event may even name another
-    user. So the pieces of each touched day are rebuilt from its events, and joined anew.
+    user. So the sessions of each touched day are rebuilt from its events, and no other day is
+    written. The parts of a session that crosses midnight are joined when the table is read.
     """
-    events, pieces = catalog["session_events"], catalog["session_pieces"]
+    events = catalog["session_events"]
 
     def write(new_events: DataFrame, batch: Batch) -> Written:
         arrivals, days = _with_days(new_events)
         events.append(arrivals, batch)
-        rebuilt = sessions.session_pieces(events.read_partitions(days), max_pause)
-        pieces.rewrite(lambda _: rebuilt, days, batch)
-        joined = sessions.join_pieces(pieces.read(), max_pause)
-        return catalog["login_sessions"].rewrite(lambda _: joined, batch=batch)
+        pieces = sessions.session_pieces(events.read_partitions(days), max_pause)
+        rebuilt = sessions.join_pieces(pieces, within_days=True)
+        return catalog["login_sessions"].rewrite(lambda _: rebuilt, days, batch)
 
     catch_up(Pipe(sessions.session_events(silver), f"{checkpoint}/login_sessions", write))
 
 
-def _with_days(rows: DataFrame) -> tuple[DataFrame, list[date | None]]:
-    """``rows`` computed once, and their distinct ``event_date`` values."""
-    stored, figures = materialize_and_measure(rows, days="collect_set(struct(event_date))")
-    return stored, [day for (day,) in figures["days"]]
+def _with_days(rows: DataFrame) -> tuple[DataFrame, list[str | None]]:
+    return materialize_with_days(rows, "event_date")

@@ -8,13 +8,12 @@ from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import array_of, between, literal, measures, named, one_of
 from watchfloor.functions.text import digest, matches
-from watchfloor.functions.values import utc_text
+from watchfloor.functions.values import utc_date, utc_text
 from watchfloor.investigation.identities import identity_chains
-from watchfloor.investigation.timeline import host_timeline
+from watchfloor.investigation.timeline import host_timeline, rows_deciding_timeline
 from watchfloor.normalize.silver import AUTHENTICATIONS
 from watchfloor.operators.lookup import Lookup
 from watchfloor.operators.merge import merge
@@ -33,6 +32,7 @@ STORED_TIMELINE_SCHEMA = """
     action string, detail string, relevance_score int, identity_chain_id string,
     investigation_id string, trigger_ip string, trigger_time timestamp, trigger_user string,
     os_type string, source_ip string, status string, program string"""
+DAY = utc_date("event_time")
 # What a later investigation overwrites in an event that is already stored.
 _ASSESSMENT = (
     "investigation_id", "trigger_ip", "trigger_time", "trigger_user", "relevance_score",
@@ -57,6 +57,10 @@ _RELEVANCE = f"""CASE
     ELSE 15 END"""
 
 
+# A few addresses given by hand, or any number of them in the column ``source_ip``.
+Addresses = Collection[str] | Lookup
+
+
 @dataclass(frozen=True)
 class Investigations:
     """One investigation per trigger address and host, all worked on together.
@@ -73,7 +77,7 @@ class Investigations:
     def open(
         cls,
         silver: DataFrame,
-        trigger_ips: Collection[str],
+        trigger_ips: Addresses,
         now: datetime,
         window_hours: int = WINDOW_HOURS,
         host: str | None = None,
@@ -85,11 +89,10 @@ class Investigations:
         recent = in_window(silver, now, window_hours)
         if host is None:
             authentications = recent.where(f"silver_table = {literal(AUTHENTICATIONS.name)}")
-            contacts = authentications.where(one_of("source_ip", trigger_ips))
-            contacted = Lookup.of(contacts.select("hostname").distinct())
-            concerned = contacted.join(recent, ["hostname"], "left_semi")
+            concerned = rows_deciding_timeline(recent, _coming_from(authentications, trigger_ips))
         else:
-            concerned = recent.where(f"hostname = {literal(host)}")
+            named_host = silver.sparkSession.range(1).selectExpr(*named(hostname=literal(host)))
+            concerned = rows_deciding_timeline(recent, named_host)
         rows = materialize(concerned.drop("raw_event"))
         return cls(Lookup.of(find_triggers(host_timeline(rows), trigger_ips, host)), rows)
 
@@ -118,15 +121,14 @@ def in_window(events: DataFrame, now: datetime, window_hours: int = WINDOW_HOURS
 
 
 def find_triggers(
-    timeline: DataFrame, trigger_ips: Collection[str], host: str | None = None
+    timeline: DataFrame, trigger_ips: Addresses, host: str | None = None
 ) -> DataFrame:
     """Per address and host, when and as whom the address first authenticated there.
 
     A given ``host`` is investigated even if an address never did; time and user are then null.
     """
-    contacts = timeline.where(
-        f"event_category = 'authentication' AND {one_of('source_ip', trigger_ips)}"
-    ).selectExpr(
+    authentications = timeline.where("event_category = 'authentication'")
+    contacts = _coming_from(authentications, trigger_ips).selectExpr(
         "hostname",
         "event_id AS trigger_event_id",
         *named(trigger_ip="source_ip", trigger_time="event_time", trigger_user="user_name"),
@@ -134,7 +136,8 @@ def find_triggers(
     if host is not None:
         addresses = f"explode({array_of(map(literal, trigger_ips))})"
         requested = named(hostname=literal(host), trigger_ip=addresses)
-        contacts = union_all([contacts, timeline.sparkSession.range(1).selectExpr(*requested)])
+        on_host = contacts.where(f"hostname = {literal(host)}")
+        contacts = union_all([on_host, timeline.sparkSession.range(1).selectExpr(*requested)])
     firsts = first_per_key(
         contacts, ["trigger_ip", "hostname"], _EARLIEST, trigger_events="count(trigger_event_id)"
     )
@@ -143,12 +146,18 @@ def find_triggers(
     )
 
 
+def _coming_from(events: DataFrame, addresses: Addresses) -> DataFrame:
+    if isinstance(addresses, Lookup):
+        return addresses.join(events, ["source_ip"], "left_semi")
+    return events.where(one_of("source_ip", addresses))
+
+
 def with_first_flag(triggers: DataFrame) -> DataFrame:
     """Add ``is_first``, which marks for each address the host on which it appeared first."""
     one_row_per_address = first_per_key(triggers, ["trigger_ip"], _EARLIEST).selectExpr(
         "trigger_ip", "hostname AS first_host"
     )
-    return triggers.join(F.broadcast(one_row_per_address), "trigger_ip").selectExpr(
+    return Lookup.of(one_row_per_address).join(triggers, ["trigger_ip"]).selectExpr(
         *triggers.columns, "hostname <=> first_host AS is_first"
     )
 
@@ -170,5 +179,9 @@ def summarize(scored: DataFrame) -> DataFrame:
 
 
 def merge_timelines(stored: DataFrame, scored: DataFrame) -> DataFrame:
-    """Upsert the scored events of one trigger address; its assessment replaces an earlier one."""
-    return merge(stored, scored, ["event_id"], {name: f"new.{name}" for name in _ASSESSMENT})
+    """Upsert scored events; their assessment replaces an earlier one.
+
+    An event of several investigations keeps the one to which it is most relevant.
+    """
+    once = first_per_key(scored, ["event_id"], ["-relevance_score", "investigation_id"])
+    return merge(stored, once, ["event_id"], {name: f"new.{name}" for name in _ASSESSMENT})

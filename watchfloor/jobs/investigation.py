@@ -1,15 +1,20 @@
 """The on-demand investigations of an address and of a host."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from watchfloor.catalog import Catalog
+from watchfloor.detection import matching
 from watchfloor.functions.sql import measures
 from watchfloor.investigation.case_graph import MIN_RELEVANCE, Graph, relevant_graph
-from watchfloor.investigation.cases import WINDOW_HOURS, Investigations, merge_timelines
+from watchfloor.investigation.cases import DAY, WINDOW_HOURS, Investigations, merge_timelines
 from watchfloor.investigation.hosts import ALL_HOSTS, HostInvestigation
+from watchfloor.jobs.alerts import correlate_clouds
+from watchfloor.normalize.cloud_logs import FLOW_LOGS
 from watchfloor.normalize.silver import SILVER_TABLES
+from watchfloor.operators.lookup import Lookup
+from watchfloor.storage.scratch import materialize, materialize_with_days
 
 
 def investigate_address(
@@ -35,12 +40,35 @@ def investigate_address(
     if not any(catalog[table.name].exists() for table in SILVER_TABLES):
         raise LookupError(f"{catalog.root} has no silver host table")
     named_host = None if host in ("", ALL_HOSTS) else host
-    found = Investigations.open(catalog.silver_rows(), [trigger_ip], now, window_hours, named_host)
+    recent = catalog.silver_rows(now - timedelta(hours=window_hours), now)
+    found = Investigations.open(recent, [trigger_ip], now, window_hours, named_host)
     if found.triggers.is_empty:
         raise LookupError(f"{trigger_ip} authenticated on no host in the window; name a host")
     return found if host else found.first_hosts_only()
 
 
+def investigate_alerts(
+    checkpoint: str, catalog: Catalog, now: datetime, window_hours: int = WINDOW_HOURS
+) -> DataFrame:
+    """Run detection, then investigate each address behind an alert wherever it authenticated.
+
+    The scored events are merged into the stored timeline. They are returned with the
+    ``alert_count`` and ``confidence_score`` of their trigger address.
+    """
+    correlate_clouds(FLOW_LOGS, checkpoint, catalog, now, matching.LOOKBACK_DAYS)
+    listed = matching.indicator_index(catalog["indicators"].read(), now)
+    matches = matching.match_flows(matching.recent_flows(catalog.flows(), now), listed)
+    alerted = Lookup.of(matching.matched_addresses(matches))
+
+    recent = catalog.silver_rows(now - timedelta(hours=window_hours), now)
+    sources = alerted.narrowed("true", "address AS source_ip")
+    found = Investigations.open(recent, sources, now, window_hours)
+    triggers = alerted.narrowed("true", "address AS trigger_ip", "* EXCEPT (address)")
+    scored = materialize(triggers.join(found.scored, ["trigger_ip"]))
+    store_timeline(catalog, scored)
+    return scored
+
+
 def materialize_timeline(
     catalog: Catalog,
     trigger_ip: str,
@@ -54,13 +82,14 @@ def materialize_timeline(
 
 
 def store_timeline(catalog: Catalog, scored: DataFrame) -> DataFrame:
-    """Merge one address's scored events into ``investigation_timeline``.
+    """Merge scored events into ``investigation_timeline``, rewriting only their days.
 
     Returns:
         The number of stored rows per investigation.
     """
     table = catalog["investigation_timeline"]
-    table.rewrite(lambda stored: merge_timelines(stored, scored))
+    events, days = materialize_with_days(scored, DAY)
+    table.rewrite(lambda stored: merge_timelines(stored, events), days)
     return (
         table.read()
         .groupBy("investigation_id", "trigger_ip", "hostname")
@@ -82,12 +111,13 @@ def address_graph(
 
 
 def investigate_hosts(
-    catalog: Catalog, pattern: str, start: datetime, end: datetime, guess_addresses: bool = False
+    catalog: Catalog, pattern: str, start: datetime, end: datetime, guess_addresses: bool = True
 ) -> HostInvestigation:
     """Investigate the matching hosts on the stored tables. A missing table counts as empty.
 
     Raises:
         ValueError: ``start`` is not before ``end``.
     """
-    tables = (catalog.silver_rows(), catalog["instance_inventory"].read(), catalog.flows())
-    return HostInvestigation(*tables, pattern, start, end, guess_addresses)
+    tables = (catalog.silver_rows, catalog["instance_inventory"].read(), catalog.flows)
+    known = catalog["known_hosts"].read() if catalog["known_hosts"].exists() else None
+    return HostInvestigation(*tables, pattern, start, end, guess_addresses, known)

@@ -3,13 +3,14 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import literal, measures, named, one_of
+from watchfloor.functions.sql import array_of, literal, measures, named, one_of
 from watchfloor.functions.text import classify, matches, non_empty
 from watchfloor.functions.values import json_object
 from watchfloor.inventory.instances import INSTANCE_KEY
-from watchfloor.operators.lookup import Lookup
-from watchfloor.operators.rows import computed_once
+from watchfloor.operators.lookup import Lookup, salted_join
+from watchfloor.operators.rows import computed_once, union_all
 from watchfloor.operators.running import numbered, running
 from watchfloor.storage.scratch import materialize
 
@@ -17,13 +18,13 @@ PROVIDER_DOMAIN = "amazonaws.com"
 # Calls that the provider's own services make are hidden unless asked for.
 DEFAULT_ORIGINS = ("iac", "console", "cli", "sdk", "unknown", "config")
 
-# Where requests and responses name resources.
-_PARAMETERS = """struct<
-    instanceId: string, instancesSet: struct<items: array<struct<instanceId: string>>>,
-    resourcesSet: struct<items: array<struct<resourceId: string>>>>"""
-_ID_LISTS = """array(
-    array(request.instanceId), request.instancesSet.items.instanceId,
-    response.instancesSet.items.instanceId, request.resourcesSet.items.resourceId)"""
+# Where requests and responses name resources. A variant remembers the type that a value had.
+_PARAMETERS = "struct<instanceId: variant, instancesSet: variant, resourcesSet: variant>"
+_ID_SETS = {
+    "request.instancesSet": "instanceId",
+    "response.instancesSet": "instanceId",
+    "request.resourcesSet": "resourceId",
+}
 
 _ORDER = ("event_time", "entry_type", "file_id", "seq")
 _IS_POLL = "origin = 'service' AND is_read_only"
@@ -48,7 +49,14 @@ def compute_api_calls(audit_events: DataFrame, domain: str = PROVIDER_DOMAIN) ->
         request=json_object("unmapped['request_parameters']", _PARAMETERS),
         response=json_object("unmapped['response_elements']", _PARAMETERS),
     )
-    named_ids = f"filter(flatten(array_compact({_ID_LISTS})), id -> id != '')"
+    id_lists = (
+        f"""transform(try_variant_get({id_set}, '$.items', 'array<variant>'),
+                      item -> try_variant_get(item, '$.{key}', 'variant'))"""
+        for id_set, key in _ID_SETS.items()
+    )
+    given = f"flatten(array_compact({array_of(['array(request.instanceId)', *id_lists])}))"
+    texts = f"transform({given}, id -> if(schema_of_variant(id) = 'STRING', string(id), NULL))"
+    named_ids = f"filter({texts}, id -> id != '')"
     only_reads = matches("operation", r"\A(?:Describe|Get|List)")
     return calls.selectExpr(
         "source_id AS file_id",
@@ -61,9 +69,8 @@ def compute_api_calls(audit_events: DataFrame, domain: str = PROVIDER_DOMAIN) ->
     )
 
 
-def timeline_entries(instances: DataFrame, api_calls: DataFrame, changes: DataFrame) -> DataFrame:
-    """The unordered entries of each instance. A call that names nothing concerns its account."""
-    # An entry's subject is "/" and an id, or empty for the account; each instance listens to both.
+def account_entries(api_calls: DataFrame, changes: DataFrame) -> DataFrame:
+    """Calls and changes by ``subject``: "/" and a resource's id, or empty for the whole account."""
     calls = api_calls.selectExpr("*", "explode_outer(referenced_ids) AS resource_id").selectExpr(
         "account_id", "file_id", "seq", "event_time", "operation", "origin", "is_read_only",
         *named(
@@ -86,11 +93,16 @@ def timeline_entries(instances: DataFrame, api_calls: DataFrame, changes: DataFr
             is_failure="false",
         ),
     )
-    entries = calls.unionByName(captures).where("event_time IS NOT NULL")
+    return calls.unionByName(captures).where("event_time IS NOT NULL")
+
+
+def timeline_entries(instances: DataFrame, entries: DataFrame) -> DataFrame:
+    """The unordered :func:`account_entries` of each instance: its own, and its account's."""
     subjects = "explode(array('/' || instance_id, '')) AS subject"
     listeners = Lookup.of(instances.selectExpr(*INSTANCE_KEY, subjects))
     # Numbering reads its input twice, first to sample it; the logs are to be parsed only once.
-    return materialize(listeners.join(entries, ["account_id", "subject"]).drop("subject"))
+    heard = materialize(listeners.join(entries, ["account_id", "subject"], "left_semi"))
+    return listeners.join(heard, ["account_id", "subject"]).drop("subject")
 
 
 def instance_timeline(entries: DataFrame) -> DataFrame:
@@ -110,49 +122,74 @@ def timeline_view(
     return timeline.where(_is_shown(origins, read_only))
 
 
-def collapse_service_polls(entries: DataFrame) -> DataFrame:
-    """The timeline with each run of two or more read-only service polls folded into one entry.
+def collapse_service_polls(instances: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each instance's timeline with each run of two or more service polls folded into one entry.
 
-    ``run`` finds the members of a folded entry in :func:`service_polls`.
+    ``entries`` are :func:`account_entries`. A run is measured by the numbers of its two ends, so
+    the account's polls between them are never copied to the instances.
     """
-    in_runs = _with_poll_runs(entries)
-    others = in_runs.where(f"NOT ({_IS_POLL})").selectExpr(
-        *INSTANCE_KEY,
-        "entry_number", "entry_type", "operation", "actor", "event_time",
-        *named(end_time="timestamp(NULL)", event_count="1L"),
-        "run",
-    )
-    polls = (
-        in_runs.where(_IS_POLL)
-        .groupBy(*INSTANCE_KEY, "run")
+    totals = {
+        "own": ("sum", "if(subject = '', 0L, 1L)"),
+        "run": ("sum", f"if({_IS_POLL}, 0L, 1L)"),
+    }
+    size = "max(position + own) - min(position + own) + 1"
+    return (
+        running(_run_ends(instances, entries), INSTANCE_KEY, _ORDER, totals)
+        .groupBy(*INSTANCE_KEY, "run", F.expr(f"{_IS_POLL} AS is_poll"))
         .agg(
             *measures(
-                entry_number="min(entry_number)",
-                entry_type="if(count(*) > 1, 'service_poll_group', min(entry_type))",
-                operation="if(count(*) > 1, count(*) || ' AWS service polls', min(operation))",
-                actor="if(count(*) > 1, 'AWS Services', min(actor))",
+                entry_number="min(position + own)",
+                entry_type=f"if({size} > 1, 'service_poll_group', min(entry_type))",
+                operation=f"if({size} > 1, ({size}) || ' AWS service polls', min(operation))",
+                actor=f"if({size} > 1, 'AWS Services', min(actor))",
                 event_time="min(event_time)",
-                end_time="if(count(*) > 1, max(event_time), NULL)",
-                event_count="count(*)",
+                end_time=f"if({size} > 1, max(event_time), NULL)",
+                event_count=size,
             )
         )
+        .drop("run", "is_poll")
     )
-    return others.unionByName(polls)
 
 
 def service_polls(entries: DataFrame) -> DataFrame:
-    """The single polls behind the folded entries of :func:`collapse_service_polls`, by ``run``."""
-    shown = ("run", "entry_number", "event_time", "operation", "actor", "is_failure")
-    return _with_poll_runs(entries).where(_IS_POLL).select(*INSTANCE_KEY, *shown)
+    """The polls of :func:`timeline_entries` that are folded, with their group's entry number."""
+    # Counting the other entries so far gives a number that consecutive polls share.
+    totals = {"entry_number": ("sum", "1L"), "run": ("sum", f"if({_IS_POLL}, 0L, 1L)")}
+    polls = materialize(running(entries, INSTANCE_KEY, _ORDER, totals).where(_IS_POLL))
+    groups = (
+        polls.groupBy(*INSTANCE_KEY, "run")
+        .agg(*measures(group_entry_number="min(entry_number)", size="count(*)"))
+        .where("size > 1")
+    )
+    shown = ("group_entry_number", "entry_number", "event_time", "operation", "actor", "is_failure")
+    return salted_join(polls, groups, [*INSTANCE_KEY, "run"]).select(*INSTANCE_KEY, *shown)
 
 
-def _with_poll_runs(entries: DataFrame) -> DataFrame:
-    """Number the entries, and add ``run``, which consecutive polls of an instance share.
+def _run_ends(instances: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each instance's own entries, and those of its account at which a run can begin or end.
 
-    It counts the other entries so far, and so changes exactly where a run of polls is broken.
+    ``position`` counts the account-wide entries up to each.
     """
-    totals = {"entry_number": ("sum", "1L"), "run": ("sum", f"if({_IS_POLL}, 0L, 1L)")}
-    return running(entries, INSTANCE_KEY, _ORDER, totals)
+    owners = Lookup.of(instances.selectExpr(*INSTANCE_KEY, "'/' || instance_id AS subject"))
+    heard = owners.join(entries, ["account_id", "subject"], "left").where(
+        "subject = '' OR instance_id IS NOT NULL"
+    )
+    totals = {
+        "position": ("sum", "if(subject = '', 1L, 0L)"),
+        "breaks": ("sum", f"if(subject = '' AND NOT ({_IS_POLL}), 1L, 0L)"),
+    }
+    placed = materialize(running(materialize(heard), ["account_id"], _ORDER, totals))
+    own, shared = placed.where("subject != ''"), placed.where("subject = ''").drop("instance_id")
+
+    ends = (
+        shared.groupBy("account_id", "breaks", F.expr(_IS_POLL))
+        .agg(*measures(ends="array_distinct(array(min(position), max(position)))"))
+        .selectExpr("account_id", "explode(ends) AS position")
+    )
+    for_all = owners.narrowed("true", *INSTANCE_KEY).join(ends, ["account_id"])
+    beside_own = own.selectExpr(*INSTANCE_KEY, "explode(array(position, position + 1)) AS position")
+    wanted = for_all.unionByName(beside_own).distinct()
+    return materialize(union_all([own, wanted.join(shared, ["account_id", "position"])]))
 
 
 def _is_shown(origins: Collection[str], read_only: bool) -> str:

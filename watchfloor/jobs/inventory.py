@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from watchfloor.inventory import instances, reports
 from watchfloor.inventory.timeline import (
     DEFAULT_ORIGINS,
     PROVIDER_DOMAIN,
+    account_entries,
     collapse_service_polls,
     compute_api_calls,
     instance_timeline,
@@ -66,7 +68,11 @@ class InstanceHistory:
     """The views on what happened to some instances."""
 
     details: DataFrame
-    entries: DataFrame
+    of_accounts: DataFrame
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        return timeline_entries(self.details, self.of_accounts)
 
     def timeline(
         self, origins: Collection[str] = DEFAULT_ORIGINS, read_only: bool = False
@@ -76,7 +82,7 @@ class InstanceHistory:
 
     def collapsed(self) -> DataFrame:
         """All entries, with each run of service polls folded into one."""
-        return collapse_service_polls(self.entries)
+        return collapse_service_polls(self.details, self.of_accounts)
 
     def polls(self) -> DataFrame:
         """The members of the folded entries."""
@@ -92,7 +98,7 @@ def instance_history(
 ) -> InstanceHistory:
     """The history of one instance or of all in a time range. A missing table counts as empty."""
     chosen = reports.instance_details(catalog["instance_inventory"].read(), instance_id)
-    audit_events = ocsf.AUDIT.flatten(catalog[AWS_AUDIT.name].read())
+    audit_events = ocsf.AUDIT.flatten(catalog[AWS_AUDIT.name].read_days(start, end))
     calls = compute_api_calls(audit_events.where(between("event_time", start, end)), domain)
     changes = catalog["config_changes"].read().where(between("capture_time", start, end))
-    return InstanceHistory(chosen, timeline_entries(chosen, calls, changes))
+    return InstanceHistory(chosen, account_entries(calls, changes))

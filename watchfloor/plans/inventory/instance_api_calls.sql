@@ -11,10 +11,11 @@ SELECT
         ELSE 'unknown'
     END AS origin,
     regexp_matches(operation, '^(Describe|Get|List)') IS TRUE AS is_read_only,
-    list_sort(list_distinct([id FOR id IN flatten([
-        [event ->> '$.requestParameters.instanceId'],
-        event ->> '$.requestParameters.instancesSet.items[*].instanceId',
-        event ->> '$.responseElements.instancesSet.items[*].instanceId',
-        event ->> '$.requestParameters.resourcesSet.items[*].resourceId']) IF id <> ''])) AS referenced_ids
+    list_sort(list_distinct([id ->> '$' FOR id IN flatten([
+        [event -> '$.requestParameters.instanceId'],
+        event -> '$.requestParameters.instancesSet.items[*].instanceId',
+        event -> '$.responseElements.instancesSet.items[*].instanceId',
+        event -> '$.requestParameters.resourcesSet.items[*].resourceId'])
+        IF json_type(id) = 'VARCHAR' AND (id ->> '$') <> ''])) AS referenced_ids
 FROM aws_audit_ingest JOIN aws_audit_events USING (file_id, seq)
 WHERE service = 'ec2.aws.example'

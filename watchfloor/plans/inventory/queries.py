@@ -101,23 +101,24 @@ def instance_api_calls(spark: SparkSession, data_dir: str, domain: str = DOMAIN)
 
 def instance_timeline(spark: SparkSession, data_dir: str, domain: str = DOMAIN) -> DataFrame:
     """The API calls and configuration changes of every instance, in order."""
-    return timeline.instance_timeline(_entries(spark, data_dir, domain))
+    return timeline.instance_timeline(timeline.timeline_entries(*_entries(spark, data_dir, domain)))
 
 
 def service_poll_collapse(spark: SparkSession, data_dir: str, domain: str = DOMAIN) -> DataFrame:
     """The instance timelines with each run of service polls folded into one entry."""
-    return timeline.collapse_service_polls(_entries(spark, data_dir, domain)).drop("run")
+    return timeline.collapse_service_polls(*_entries(spark, data_dir, domain))
 
 
 def service_poll_members(spark: SparkSession, data_dir: str, domain: str = DOMAIN) -> DataFrame:
     """The single polls behind the folded entries, for an analyst who opens one."""
-    return timeline.service_polls(_entries(spark, data_dir, domain))
+    return timeline.service_polls(timeline.timeline_entries(*_entries(spark, data_dir, domain)))
 
 
 def _config_sources(data_dir: str) -> list[LandingTable]:
     return [LandingTable.named(data_dir, AWS_CONFIG.format.landing_table)]
 
 
-def _entries(spark: SparkSession, data_dir: str, domain: str) -> DataFrame:
+def _entries(spark: SparkSession, data_dir: str, domain: str) -> tuple[DataFrame, DataFrame]:
+    """The instances, and the entries of their accounts."""
     landed, calls = Landed(spark, data_dir), instance_api_calls(spark, data_dir, domain)
-    return timeline.timeline_entries(landed.instances(), calls, landed.config_changes())
+    return landed.instances(), timeline.account_entries(calls, landed.config_changes())

@@ -1,9 +1,7 @@
--- The service polls, each with the number of other entries before it.
--- uses: instance_timeline
+-- The polls that each folded entry stands for.
+-- uses: instance_timeline, service_poll_collapse
 SELECT
-    account_id,
-    instance_id,
-    entry_number - row_number() OVER (PARTITION BY account_id, instance_id ORDER BY entry_number) AS run,
-    entry_number, event_time, operation, actor, is_failure
-FROM instance_timeline
-WHERE origin = 'service' AND is_read_only
+    account_id, instance_id, folded.entry_number AS group_entry_number,
+    poll.entry_number, poll.event_time, poll.operation, poll.actor, is_failure
+FROM service_poll_collapse AS folded JOIN instance_timeline AS poll USING (account_id, instance_id)
+WHERE event_count > 1 AND poll.entry_number - folded.entry_number BETWEEN 0 AND event_count - 1

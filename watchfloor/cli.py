@@ -7,21 +7,24 @@ keyword parameters are options, and its docstring is the help text.
 import argparse
 import inspect
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from watchfloor.catalog import Catalog
 from watchfloor.detection import notifications, reports
 from watchfloor.detection.matching import LOOKBACK_DAYS
 from watchfloor.intel import health as intel_health
 from watchfloor.investigation.cases import WINDOW_HOURS
+from watchfloor.investigation.views import View
+from watchfloor.inventory.timeline import DEFAULT_ORIGINS
 from watchfloor.jobs import alerts, forwarding, intel, inventory, investigation, maintenance, triage
 from watchfloor.normalize.cloud_logs import CLOUD_LOGS
 from watchfloor.session import session_builder
 from watchfloor.sources.feeds import ACTION_SCHEMA
 from watchfloor.sources.landing import LandingTable, Source
-from watchfloor.streaming import cloud_ingest, evolving, host_ingest, rollups
+from watchfloor.streaming import cloud_ingest, evolving, host_ingest, live, rollups
 
 
 @dataclass(frozen=True)
@@ -54,11 +57,18 @@ def ingest_evolving_assets(on: Deployment, *sources: Source):
     return evolving.ingest_evolving(CLOUD_LOGS["gcp_assets"].format, sources, on.checkpoint, table)
 
 
+@command
+def host_telemetry(on: Deployment, source: Source, s3: str, adls: str, gcs: str):
+    """Run ship-hosts, ingest-hosts on its three folders, and refine-hosts."""
+    folders = {"s3": s3, "adls": adls, "gcs": gcs}
+    return host_ingest.run_host_telemetry(source, on.checkpoint, on.catalog, folders)
+
+
 @command
 def ship_hosts(on: Deployment, source: Source, s3: str, adls: str, gcs: str):
     """Clean and mask new agent events, and write each to the folder of its cloud."""
     folders = {"s3": s3, "adls": adls, "gcs": gcs}
-    return host_ingest.ship_host_events(on.catalog.spark, source, on.checkpoint, folders)
+    return host_ingest.ship_host_events(source, on.checkpoint, on.catalog, folders)
 
 
 @command
@@ -69,8 +79,10 @@ def ingest_hosts(on: Deployment, *workloads: Source):
 
 @command
 def refine_hosts(on: Deployment):
-    """Append new bronze host events to the four silver tables."""
-    return host_ingest.refine_host_events(on.checkpoint, on.catalog)
+    """Append new bronze host events to the four silver tables, and list their hosts."""
+    written = host_ingest.refine_host_events(on.checkpoint, on.catalog)
+    host_ingest.list_known_hosts(on.checkpoint, on.catalog)
+    return written
 
 
 @command
@@ -81,6 +93,13 @@ def roll_up(on: Deployment):
     rollups.maintain_login_sessions(on.catalog.silver_stream(), on.checkpoint, on.catalog)
 
 
+@command
+def live_windows(on: Deployment, *, lateness_minutes: int = 10):
+    """Add new flows to the ten-minute windows that close for good, and count those too late."""
+    lateness = timedelta(minutes=lateness_minutes)
+    live.roll_live_windows(on.catalog.flow_stream(), on.checkpoint, on.catalog, lateness)
+
+
 @command
 def threat_intel(on: Deployment, *feeds: str):
     """Ingest feeds given as NAME=SOURCE, refresh the indicators and trim the raw table."""
@@ -98,6 +117,15 @@ def detect(on: Deployment, cloud: str, *sources: Source, lookback_days: int = LO
     )
 
 
+@command
+def backfill(on: Deployment, *flows: str, lookback_days: int = 2 * LOOKBACK_DAYS):
+    """Ingest the flows given as CLOUD=SOURCE, recompute the alerts and forward the new ones."""
+    sources = defaultdict(list)
+    for cloud, _, path in (given.partition("=") for given in flows):
+        sources[cloud].append(_source(path))
+    return alerts.backfill_alerts(sources, on.checkpoint, on.catalog, on.now, lookback_days)
+
+
 @command
 def recompute_alerts(on: Deployment, *, lookback_days: int = LOOKBACK_DAYS):
     """Replace all network alerts by those of the flows in the lookback."""
@@ -129,6 +157,12 @@ def apply_actions(on: Deployment, actions: str):
     alerts.apply_analyst_actions(on.catalog, decisions)
 
 
+@command
+def close_alert(on: Deployment, alert_id: str, status: str):
+    """Set the alert with this id to Resolved or Suppressed."""
+    alerts.close_alert(on.catalog, alert_id, status, on.now)
+
+
 @command
 def update_inventory(on: Deployment, *sources: Source):
     """Ingest new configuration files, and update the change history and the inventory."""
@@ -161,7 +195,19 @@ def health(on: Deployment):
 @command
 def triage_alert(on: Deployment, alert_id: str):
     """Look up an alert with its indicator, instance, related alerts and traffic."""
-    return triage.alert_dossier(on.catalog, alert_id)._asdict()
+    return triage.alert_dossier(on.catalog, alert_id, on.now)._asdict()
+
+
+@command
+def triage_all(on: Deployment):
+    """Summarize every network alert with its context in one row."""
+    return {"dossiers": triage.all_dossiers(on.catalog, on.now)}
+
+
+@command
+def investigate_alerts(on: Deployment, *, hours: int = WINDOW_HOURS):
+    """Run detection, and store a scored timeline wherever an alerted address authenticated."""
+    return {"scored": investigation.investigate_alerts(on.checkpoint, on.catalog, on.now, hours)}
 
 
 @command
@@ -177,23 +223,51 @@ def address_graph(on: Deployment, address: str, *, host: str = "", hours: int =
 
 
 @command
-def investigate_hosts(on: Deployment, pattern: str, start: datetime, end: datetime):
-    """Derive timeline, statistics, graph and command index of the hosts that match a pattern."""
-    hosts = investigation.investigate_hosts(on.catalog, pattern, start, end)
+def investigate_hosts(
+    on: Deployment,
+    pattern: str,
+    start: datetime,
+    end: datetime,
+    *,
+    hide: tuple = (),
+    show: tuple = (),
+    hide_users: tuple = (),
+    inventory_only: bool = False,
+):
+    """Derive timeline, statistics, graph and command index of the hosts that match a pattern.
+
+    Categories can be hidden; system_event is unless shown. Hosts that the inventory lacks get an
+    address guessed from the flows, unless only the inventory is to be used.
+    """
+    hosts = investigation.investigate_hosts(on.catalog, pattern, start, end, not inventory_only)
+    view = View(sorted({*View().hidden_categories, *hide}.difference(show)), hide_users)
     return {
-        "timeline": hosts.timeline(),
+        "timeline": hosts.timeline(view),
         "statistics": hosts.statistics(),
-        "nodes": hosts.graph_nodes(),
-        "edges": hosts.graph_edges(),
+        "nodes": hosts.graph_nodes(view),
+        "edges": hosts.graph_edges(view),
         "commands": hosts.command_index(),
     }
 
 
 @command
-def instance_history(on: Deployment, instance_id: str, start: datetime, end: datetime):
-    """List the API calls and configuration changes of an instance, with service polls folded."""
+def instance_history(
+    on: Deployment,
+    instance_id: str,
+    start: datetime,
+    end: datetime,
+    *,
+    origins: tuple = DEFAULT_ORIGINS,
+    read_only: bool = False,
+):
+    """List an instance's API calls and changes: from chosen origins, and all with polls folded."""
     history = inventory.instance_history(on.catalog, instance_id, start, end)
-    return {"instance": history.details, "timeline": history.collapsed(), "polls": history.polls()}
+    return {
+        "instance": history.details,
+        "timeline": history.timeline(origins, read_only),
+        "collapsed": history.collapsed(),
+        "polls": history.polls(),
+    }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -250,6 +324,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(parameter.name, type=read)
     elif read is bool:
         parser.add_argument(option, action="store_true")
+    elif read is tuple:
+        parser.add_argument(option, nargs="+", default=parameter.default)
     else:
         parser.add_argument(option, type=read, default=parameter.default)
 

@@ -1,6 +1,9 @@
 """Network alerts from the match to the notification, and the analyses that triage them."""
 
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,13 +11,22 @@ from watchfloor.catalog import Catalog
 from watchfloor.detection import notifications, reports, triage
 from watchfloor.detection.alerts import ALERT_COLUMNS, apply_decisions, build_alerts, with_decisions
 from watchfloor.detection.matching import LOOKBACK_DAYS, indicator_index, match_flows, recent_flows
+from watchfloor.functions.sql import literal, named, recode
 from watchfloor.jobs import alerts as alert_jobs
+from watchfloor.jobs.forwarding import forward_alerts
+from watchfloor.jobs.intel import NoIntelError, refresh_indicators
+from watchfloor.jobs.inventory import update_inventory
 from watchfloor.jobs.maintenance import change_feed
+from watchfloor.jobs.triage import all_dossiers
 from watchfloor.normalize.cloud_logs import FLOW_LOGS
 from watchfloor.plans.inputs import NOW, WEEK_BEFORE, Landed, scratch_catalog
 from watchfloor.storage.scratch import materialize
 from watchfloor.streaming.correlation import correlate_new_flows
 
+WEEKLY_RUNS = tuple(NOW - timedelta(weeks=weeks) for weeks in (3, 2, 1, 0))
+RUNS_AROUND_OUTAGE = (NOW - timedelta(days=21), NOW - timedelta(days=3), NOW)
+_TOTALS = ("flow_count", "total_bytes", "first_seen_at", "last_seen_at")
+
 
 def flow_indicator_matches(
     spark: SparkSession, data_dir: str, now: datetime = NOW, lookback_days: int = LOOKBACK_DAYS
@@ -66,7 +78,7 @@ def flow_to_notification(spark: SparkSession, data_dir: str, now: datetime = NOW
     catalog["indicators"].append(landed.indicators(now))
     for cloud, log in FLOW_LOGS.items():
         sources, restarted = [landed.table(log.format.landing_table)], Catalog(spark, catalog.root)
-        alert_jobs.run_flow_detection(cloud, sources, checkpoint, restarted, now, landed_until=now)
+        alert_jobs.run_flow_detection(cloud, sources, checkpoint, restarted, now)
     sent = catalog["outbox"].read().join(catalog["alerts"].read().drop("severity"), "alert_id")
     return sent.selectExpr(
         "alert_id", "severity", "subject", "instance_uid", "observable_value", "detection_source",
@@ -75,6 +87,62 @@ def flow_to_notification(spark: SparkSession, data_dir: str, now: datetime = NOW
     )
 
 
+def alert_lifecycle(
+    spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = WEEKLY_RUNS
+) -> DataFrame:
+    """The alert table after weeks of detection, analysts' decisions and expiry."""
+    landed = Landed(spark, data_dir)
+    catalog, checkpoint = scratch_catalog(spark)
+    for before, now in _runs_with_fresh_indicators(landed, catalog, clocks):
+        alert_jobs.ingest_flows(landed.flow_sources(before, now), checkpoint, catalog)
+        alert_jobs.correlate_clouds(FLOW_LOGS, checkpoint, catalog, now)
+        since_last_run = f"acted_at > {literal(before)} AND acted_at <= {literal(now)}"
+        alert_jobs.apply_analyst_actions(catalog, landed.analyst_actions().where(since_last_run))
+        alert_jobs.expire_alerts(catalog)
+    stored = catalog["alerts"].read()
+    return stored.select(
+        "alert_id", "instance_uid", "observable_value", "detection_source", "severity", "status",
+        "raised_at", "decided_at",
+        *_TOTALS,
+    )
+
+
+def alert_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    clocks: Sequence[datetime] = RUNS_AROUND_OUTAGE,
+    lookback_days: int = 60,
+) -> DataFrame:
+    """Every alert sent by a scheduled run, the backfill after an outage, and the runs after it."""
+    landed = Landed(spark, data_dir)
+    catalog, checkpoint = scratch_catalog(spark)
+    for before, now in _runs_with_fresh_indicators(landed, catalog, clocks):
+        sources = landed.flow_sources(before, now)
+        if now == clocks[1]:
+            alert_jobs.backfill_alerts(sources, checkpoint, catalog, now, lookback_days)
+        else:
+            alert_jobs.ingest_flows(sources, checkpoint, catalog)
+            alert_jobs.correlate_clouds(FLOW_LOGS, checkpoint, catalog, now)
+            forward_alerts(catalog, now)
+    run = recode("forwarded_at", {clock: number for number, clock in enumerate(clocks, 1)})
+    sent = catalog["forwarding_log"].read().selectExpr("alert_id", *named(sent_in_run=run))
+    return sent.join(catalog["alerts"].read(), "alert_id", "left").selectExpr(
+        "alert_id", "sent_in_run", "alert_type IS NOT NULL AS is_stored", *_TOTALS
+    )
+
+
+def alert_dossier(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """For every alert, all that an analyst looks up in the stored tables after a notification."""
+    landed = Landed(spark, data_dir)
+    catalog, checkpoint = scratch_catalog(spark)
+    catalog["indicators"].append(landed.indicators(now))
+    update_inventory(catalog, landed.config_changes())
+    alert_jobs.ingest_flows(landed.flow_sources(), checkpoint, catalog)
+    alert_jobs.recompute_alerts(catalog, now, flows=catalog.flows())
+    alert_jobs.apply_analyst_actions(catalog, landed.analyst_actions())
+    return all_dossiers(catalog, now)
+
+
 def alert_change_feed(
     spark: SparkSession, data_dir: str, earlier: datetime = WEEK_BEFORE, now: datetime = NOW
 ) -> DataFrame:
@@ -118,7 +186,7 @@ def alert_status_updates(spark: SparkSession, data_dir: str, now: datetime = NOW
     actions = landed.analyst_actions()
     alert_jobs.store_network_alerts(catalog, landed.alerts(now))
     alert_jobs.apply_analyst_actions(catalog, actions)
-    return with_decisions(catalog["alerts"].read(), actions).select(
+    return with_decisions(catalog["alerts"].read().drop("decided_at"), actions).select(
         "alert_id", "severity", "status", "decided_at", "decided_by", "action_count"
     )
 
@@ -177,3 +245,14 @@ def top_indicators(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
 def alert_breakdown(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Alerts by severity, source, match type and direction."""
     return reports.alert_breakdown(Landed(spark, data_dir).alerts(now))
+
+
+def _runs_with_fresh_indicators(
+    landed: Landed, catalog: Catalog, clocks: Sequence[datetime]
+) -> Iterator[tuple[datetime, datetime]]:
+    """The time of the previous and of each run, after the indicators were refreshed for it."""
+    catalog["raw_indicators"].append(landed.feed_entries())
+    for before, now in pairwise([datetime.min, *clocks]):
+        with suppress(NoIntelError):
+            refresh_indicators(catalog, now)
+        yield before, now

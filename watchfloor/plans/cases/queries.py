@@ -11,8 +11,9 @@ from watchfloor.functions.sql import literal
 from watchfloor.investigation import case_graph, cases
 from watchfloor.investigation.addresses import host_addresses
 from watchfloor.investigation.timeline import aligned_events, host_timeline
-from watchfloor.jobs.investigation import store_timeline
-from watchfloor.normalize.silver import AUTHENTICATIONS
+from watchfloor.jobs.alerts import ingest_flows
+from watchfloor.jobs.investigation import investigate_alerts, store_timeline
+from watchfloor.normalize.silver import AUTHENTICATIONS, SILVER_TABLES
 from watchfloor.plans.inputs import NOW, Landed, scratch_catalog
 from watchfloor.storage.scratch import materialize
 
@@ -99,6 +100,24 @@ def investigation_materialize(
     return stored.drop("os_type", "source_ip", "status", "program")
 
 
+def alert_to_investigation(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, window_hours: int = cases.WINDOW_HOURS
+) -> DataFrame:
+    """The scored timelines of all hosts on which an address behind an alert authenticated."""
+    landed = Landed(spark, data_dir)
+    catalog, checkpoint = scratch_catalog(spark)
+    catalog["indicators"].append(landed.indicators(now))
+    ingest_flows(landed.flow_sources(until=now), checkpoint, catalog)
+    recent = materialize(cases.in_window(landed.silver_rows(), now, window_hours))
+    for table in SILVER_TABLES:
+        catalog[table.name].append(recent.where(f"silver_table = {literal(table.name)}"))
+    return investigate_alerts(checkpoint, catalog, now, window_hours).select(
+        "investigation_id", "event_id", "trigger_ip", "hostname", "trigger_time", "trigger_user",
+        "alert_count", "confidence_score", "event_time", "user_name", "event_category", "action",
+        "relevance_score", "identity_chain_id",
+    )
+
+
 def indicator_logins(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The logins and login attempts that came from addresses on active threat lists."""
     listed = indicator_index(Landed(spark, data_dir).indicators(now), now)

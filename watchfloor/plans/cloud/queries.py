@@ -1,21 +1,27 @@
 """Ingest of each cloud log, and analyses of flows, audit events and findings across clouds."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from watchfloor.detection import cloud_activity, traffic
 from watchfloor.functions.sql import literal, measures, named
 from watchfloor.functions.values import iso_time, whole_number
+from watchfloor.jobs.alerts import ingest_flows
 from watchfloor.normalize import cloud_logs, ocsf
 from watchfloor.normalize.cloud_logs import CloudLog
 from watchfloor.operators.rows import union_all
-from watchfloor.plans.inputs import Landed, scratch_catalog
+from watchfloor.plans.inputs import NOW, Landed, scratch_catalog
 from watchfloor.sources import formats
 from watchfloor.sources.landing import LandingTable
 from watchfloor.streaming.cloud_ingest import ingest_cloud_log
 from watchfloor.streaming.evolving import field_history, ingest_evolving
+from watchfloor.streaming.live import LATENESS, roll_live_windows
 from watchfloor.streaming.rollups import roll_up_flow_windows
 
+FIRST_RUN_ENDS = NOW - timedelta(days=4)
+
 _FILE_POSITION = ("source_id AS file_id", "seq")
 _LINE = "source_id AS line_id"
 _CONNECTION = ("src_ip", "src_port", "dst_ip", "dst_port", "protocol_num")
@@ -174,6 +180,21 @@ def flow_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog["flow_windows"].read().drop("event_date")
 
 
+def live_flow_windows(
+    spark: SparkSession,
+    data_dir: str,
+    restart: datetime = FIRST_RUN_ENDS,
+    lateness: timedelta = LATENESS,
+) -> DataFrame:
+    """Ten-minute flow totals that close for good, after two runs, with the flows that came late."""
+    landed = Landed(spark, data_dir)
+    catalog, checkpoint = scratch_catalog(spark)
+    for arrivals in (landed.flow_sources(until=restart), landed.flow_sources(after=restart)):
+        ingest_flows(arrivals, checkpoint, catalog)
+        roll_live_windows(catalog.flow_stream(), checkpoint, catalog, lateness)
+    return catalog["live_flow_windows"].read()
+
+
 def beacon_regularity(spark: SparkSession, data_dir: str, max_variation: float = 0.1) -> DataFrame:
     """How regularly each AWS instance contacts each outside address and port."""
     return traffic.beacon_regularity(Landed(spark, data_dir).flows(["aws"]), max_variation)

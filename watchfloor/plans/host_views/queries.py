@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.investigation import addresses, host_activity, ssh
 from watchfloor.investigation.hosts import ALL_HOSTS, HostInvestigation
-from watchfloor.investigation.timeline import aligned_events, host_timeline
-from watchfloor.normalize.silver import AUTHENTICATIONS, PROCESS_EXECUTIONS
+from watchfloor.investigation.timeline import aligned_events, without_copies
+from watchfloor.investigation.views import EVERYTHING, View
+from watchfloor.operators.lookup import Lookup
 from watchfloor.plans.inputs import NOW, WEEK_BEFORE, Landed
 from watchfloor.storage.scratch import materialize
 
+VIEWS = {"default": View(), "focused": View(("system_event", "network_connection"), ("root",))}
+
 
 def host_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The private and public addresses of each host, through the instance inventory."""
@@ -49,7 +52,7 @@ def host_investigation(
     spark: SparkSession, data_dir: str, start: datetime = WEEK_BEFORE, end: datetime = NOW
 ) -> DataFrame:
     """Each host's own events and its management connections, in time order."""
-    return _all_hosts(spark, data_dir, start, end).timeline()
+    return _all_hosts(spark, data_dir, start, end).timeline(EVERYTHING)
 
 
 def host_statistics(
@@ -73,6 +76,26 @@ def host_graph_nodes(
     return _all_hosts(spark, data_dir, start, end).graph_nodes()
 
 
+def host_view_items(
+    spark: SparkSession, data_dir: str, start: datetime = WEEK_BEFORE, end: datetime = NOW
+) -> DataFrame:
+    """The events, nodes and edges of each host that each of ``VIEWS`` shows."""
+    return _all_hosts(spark, data_dir, start, end).items(VIEWS)
+
+
+def fallback_host_traffic(
+    spark: SparkSession, data_dir: str, start: datetime = WEEK_BEFORE, end: datetime = NOW
+) -> DataFrame:
+    """The management traffic of Azure and GCP hosts, under their guessed addresses."""
+    guessed = Lookup.of(host_address_fallback(spark, data_dir).select("hostname", "ip"))
+    flows = Landed(spark, data_dir).flows()
+    connections = materialize(host_activity.management_connections(flows, guessed, start, end))
+    return guessed.join(host_activity.management_traffic(connections), ["hostname"]).selectExpr(
+        "hostname", "ip AS host_ip", "provider", "action", "direction", "src_ip", "dst_ip",
+        "dst_port", "first_time", "flow_count", "unique_src_ips", "bytes",
+    )
+
+
 def ssh_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and target of every ssh command line."""
     processes = Landed(spark, data_dir).silver_rows([PROCESS_EXECUTIONS])
@@ -81,24 +104,24 @@ def ssh_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ssh_sessions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Each ssh command with the login that it caused and the end of that session."""
-    timeline = _logins_and_commands(spark, data_dir)
+    timeline, holders = _logins_and_commands(spark, data_dir)
     calls = ssh.ssh_commands(timeline)
-    return ssh.ssh_sessions(calls, timeline, materialize(host_addresses(spark, data_dir)), now)
+    return ssh.ssh_sessions(calls, timeline, holders, now)
 
 
 def ssh_session_commands(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """What was run on the target host during each ssh session."""
-    timeline = _logins_and_commands(spark, data_dir)
+    timeline, holders = _logins_and_commands(spark, data_dir)
     calls = ssh.ssh_commands(timeline)
-    sessions = ssh.ssh_sessions(calls, timeline, materialize(host_addresses(spark, data_dir)), now)
+    sessions = ssh.ssh_sessions(calls, timeline, holders, now)
     return ssh.session_commands(sessions, timeline).drop("target")
 
 
 def command_index(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The ordered commands behind each user node and ssh target node of each host's graph."""
-    timeline = _logins_and_commands(spark, data_dir)
+    timeline, holders = _logins_and_commands(spark, data_dir)
     calls = ssh.first_commands_per_target(ssh.ssh_commands(timeline))
-    sessions = ssh.ssh_sessions(calls, timeline, materialize(host_addresses(spark, data_dir)), now)
+    sessions = ssh.ssh_sessions(calls, timeline, holders, now)
     return ssh.command_index(timeline, ssh.session_commands(sessions, timeline))
 
 
@@ -111,6 +134,11 @@ def _all_hosts(
     )
 
 
-def _logins_and_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = Landed(spark, data_dir).silver_rows([AUTHENTICATIONS, PROCESS_EXECUTIONS])
-    return materialize(host_timeline(silver))
+def _logins_and_commands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Their timeline and the addresses of all hosts, from one pass over the agent events."""
+    landed = Landed(spark, data_dir)
+    is_needed = "event_category IN ('authentication', 'process_execution')"
+    rows = aligned_events(landed.silver_rows())
+    events = materialize(rows.selectExpr("hostname", f"if({is_needed}, struct(*), NULL) AS event"))
+    timeline = without_copies(events.where("event IS NOT NULL").select("event.*"))
+    return materialize(timeline), materialize(addresses.host_addresses(events, landed.instances()))

@@ -1,21 +1,24 @@
 """Host events on each step from the agent to the timeline."""
 
 from collections.abc import Collection
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchfloor.catalog import Catalog
 from watchfloor.functions.values import epoch_time
 from watchfloor.investigation import timeline
 from watchfloor.investigation.sessions import MAX_PAUSE
 from watchfloor.normalize import hosts, ocsf, shipping, silver
 from watchfloor.operators.rows import union_all
-from watchfloor.plans.inputs import Landed, scratch_catalog
+from watchfloor.plans.inputs import NOW, Landed, scratch_catalog
 from watchfloor.sources.hosts import HOST_LANDING_TABLE
 from watchfloor.sources.landing import LandingTable
-from watchfloor.storage.scratch import scratch_folder
 from watchfloor.streaming import host_ingest, rollups
 
+FIRST_RUN_ENDS = NOW - timedelta(days=3)
+
 _MESSAGE = "raw_text AS message"
 _EVENT_TIME = f"{epoch_time('event_epoch')} AS event_time"
 
@@ -36,9 +39,9 @@ def windows_event_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_event_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the per-cloud folders hold after all agent events have been shipped."""
-    root = scratch_folder(spark)
-    folders = {name: f"{root}/{name}" for name in shipping.DESTINATIONS.values()}
-    host_ingest.ship_host_events(spark, _agents(data_dir), f"{root}/checkpoints", folders)
+    catalog, checkpoint = scratch_catalog(spark)
+    folders = _destinations(catalog)
+    host_ingest.ship_host_events(_agents(data_dir), checkpoint, catalog, folders)
     return host_ingest.read_shipped(spark, folders).selectExpr(
         "destination", "source_type", "dt", "hostname", _EVENT_TIME, _MESSAGE
     )
@@ -97,6 +100,17 @@ def host_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.numbered_timeline(timeline.host_timeline(Landed(spark, data_dir).silver_rows()))
 
 
+def agent_to_timeline(
+    spark: SparkSession, data_dir: str, restart: datetime = FIRST_RUN_ENDS
+) -> DataFrame:
+    """The host timelines after two runs have masked, shipped, ingested and refined all events."""
+    catalog, checkpoint = scratch_catalog(spark)
+    for period in pairwise([datetime.min, restart, datetime.max]):
+        arrivals, restarted = _agents(data_dir).landed(*period), Catalog(spark, catalog.root)
+        host_ingest.run_host_telemetry(arrivals, checkpoint, restarted, _destinations(catalog))
+    return timeline.numbered_timeline(timeline.host_timeline(catalog.silver_rows()))
+
+
 def known_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts that can be investigated, and when each was last heard from."""
     return timeline.known_hosts(Landed(spark, data_dir).silver_rows())
@@ -121,13 +135,17 @@ def login_sessions_stream(
     tables = [silver.AUTHENTICATIONS, silver.PROCESS_EXECUTIONS]
     events = Landed(spark, data_dir).silver_stream(tables)
     rollups.maintain_login_sessions(events, checkpoint, catalog, max_pause)
-    return catalog["login_sessions"].read()
+    return catalog["login_sessions"].read().drop("open_until", "event_date")
 
 
 def _agents(data_dir: str) -> LandingTable:
     return LandingTable.named(data_dir, HOST_LANDING_TABLE)
 
 
+def _destinations(catalog: Catalog) -> dict[str, str]:
+    return {name: f"{catalog.root}/shipped/{name}" for name in shipping.DESTINATIONS.values()}
+
+
 def _bronze(spark: SparkSession, data_dir: str, tables: Collection[str]) -> DataFrame:
     """Stream the agent events into scratch bronze tables, and read those back flat."""
     catalog, checkpoint = scratch_catalog(spark)

@@ -37,6 +37,15 @@ class Landed:
     def table(self, name: str) -> LandingTable:
         return LandingTable.named(self.data_dir, name)
 
+    def flow_sources(
+        self, after: datetime = datetime.min, until: datetime = datetime.max
+    ) -> dict[str, list[LandingTable]]:
+        """For each cloud, the flows that landed in a period, as a source for the jobs."""
+        return {
+            cloud: [self.table(log.format.landing_table).landed(after, until)]
+            for cloud, log in FLOW_LOGS.items()
+        }
+
     def records(self, log: CloudLog) -> DataFrame:
         """The decoded records of a cloud log, unreadable ones included."""
         return log.format.read(self.spark, self.table(log.format.landing_table))

@@ -1,8 +1,6 @@
 -- The indicator table as of two clocks a week apart.
--- uses: feed_ingest, indicator_validation
-WITH clocks (version, clock) AS (
-    VALUES (1, TIMESTAMPTZ '2026-03-25 00:00:00+00'), (2, TIMESTAMPTZ '2026-04-01 00:00:00+00')
-), sightings AS (
+-- uses: clocks, feed_ingest, indicator_validation
+WITH sightings AS (
     SELECT *,
         if(feed_name = 'c2_tracker', 30, 7) AS ttl_days,
         fetched_at + to_hours(48 * ttl_days) AS valid_until

@@ -1,7 +1,8 @@
 """The DuckDB statements that state the plans' results independently of Spark.
 
 Each ``<name>.sql`` beside a plan is one SELECT over the landing tables. It may build on others,
-which its header names in a line ``-- uses: a, b``. The statements are written for plainness, with
+which its header names in a line ``-- uses: a, b``. ``{a with b = c}`` is statement ``a`` as it
+would be if ``c`` stood in for its input ``b``. The statements are written for plainness, with
 window functions and nested loops, and are not meant for large data.
 """
 
@@ -9,6 +10,7 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_VARIANT = re.compile(r"\{(\w+) with (\w+) = (\w+)\}")
 
 
 class SqlEquivalents:
@@ -25,12 +27,21 @@ class SqlEquivalents:
     def __contains__(self, name: str) -> bool:
         return name in self._texts
 
-    def statement(self, name: str) -> str:
+    def statement(self, name: str, **stand_ins: str) -> str:
         """One self-contained statement, with all that it builds on as common table expressions."""
-        steps = (f"{step} AS MATERIALIZED (\n{self._texts[step]})" for step in self._steps(name))
+        texts = self._texts | {step: f"FROM {other}\n" for step, other in stand_ins.items()}
+
+        def variant(found: re.Match) -> str:
+            return f"({self.statement(found[1], **{found[2]: found[3]})})"
+
+        steps = (
+            f"{step} AS MATERIALIZED (\n{_VARIANT.sub(variant, texts[step])})"
+            for step in dict.fromkeys([*stand_ins, *_steps(name, texts)])
+        )
         return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
-    def _steps(self, name: str) -> list[str]:
-        """``name`` after everything that it depends on."""
-        used = (step for line in _USES.findall(self._texts[name]) for step in line.split(", "))
-        return [*dict.fromkeys(step for each in used for step in self._steps(each)), name]
+
+def _steps(name: str, texts: dict[str, str]) -> list[str]:
+    """``name`` after everything that it depends on."""
+    used = (step for line in _USES.findall(texts[name]) for step in line.split(", "))
+    return [*dict.fromkeys(step for each in used for step in _steps(each, texts)), name]

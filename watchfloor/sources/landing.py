@@ -52,11 +52,14 @@ Source = str | LandingTable
 
 def present(spark: SparkSession, sources: Iterable[Source]) -> list[Source]:
     """The sources that exist, each once. An account that has delivered nothing yet is no error."""
-    by_path = {str(source).strip().rstrip("/"): source for source in sources}
+    tidied = (
+        source if isinstance(source, LandingTable) else str(source).strip().rstrip("/")
+        for source in sources
+    )
     return [
-        source if isinstance(source, LandingTable) else path
-        for path, source in by_path.items()
-        if path and Location(spark, path).matches_anything()
+        source
+        for source in dict.fromkeys(tidied)
+        if source and Location(spark, getattr(source, "path", source)).matches_anything()
     ]
 
 

@@ -2,11 +2,13 @@
 
 Winnowing gives every window of ``min_words`` words an anchor: its least-hashed run of
 ``seed_words``. Equal windows have equal anchors, so documents are joined on anchors only, about one
-word in fourteen. Occurrences of an anchor are compared word by word in both directions, as far as
-the windows that chose it reach, and the matches of neighbouring anchors fuse into maximal repeats.
+word in fourteen. Occurrences of an anchor are extended in both directions, as far as the windows
+that chose it reach, and the matches of neighbouring anchors fuse into maximal repeats. Occurrences
+with equal reaches, as inside copies, match all the way and send one of them on; the others are
+compared word by word.
 
-An anchor of boilerplate has too many occurrences to compare. Its seed is instead lengthened to each
-whole window around it, where being shared is being repeated, so counting is enough.
+At the edge of boilerplate, an anchor has too many different reaches to compare. Its seed is then
+lengthened to each whole window around it, where being shared is being repeated.
 """
 
 from collections.abc import Iterator
@@ -18,12 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import literal, named
-from watchfloor.llm.batches import Words, equal_runs, offsets_of, shingle_hashes, small_batches, utf8
-from watchfloor.llm.frames import DOCUMENT_KEY, annotate, repeated_rows, with_totals
+from watchfloor.functions.sql import literal, measures, named
+from watchfloor.llm.batches import (
+    Words,
+    equal_runs,
+    offsets_of,
+    shingle_hashes,
+    small_batches,
+    utf8,
+)
+from watchfloor.llm.frames import DOCUMENT_KEY, annotate, repeated_rows, spread_join, with_totals
 from watchfloor.storage.scratch import store
 
 _WORDS = f"regexp_extract_all(text, {literal(r'[^\x20\x09-\x0D]+')}, 0)"
+_PLACE = ("doc", "start", "stop")
 _OCCURRENCES_AT_ONCE = 8192
 
 
@@ -42,7 +52,7 @@ def remove_repeated_passages(
 
     Args:
         seed_words: The length of anchors. It changes the cost, not the result.
-        max_partners: The most occurrences of an anchor that are compared with each other; more are
+        max_partners: The most reaches of an anchor that are compared with each other; more are
             counted by window. It changes the cost, not the result.
     """
     if not 1 <= seed_words <= min_words:
@@ -51,18 +61,29 @@ def remove_repeated_passages(
     place = f"doc {texts.schema['doc'].dataType.simpleString()}, start int, stop int"
     lengths = {"min_words": min_words, "seed_words": seed_words}
 
-    anchors = store(texts.mapInArrow(partial(_winnow, **lengths), f"{place}, anchor long, lead int"))
-    seeds = with_totals(anchors, ["anchor"], "doc, start", "occurrences > 1", occurrences="1")
-    passages = _with_passages(seeds, texts)
+    winnow = partial(_winnow, **lengths)
+    anchors = store(texts.mapInArrow(winnow, f"{place}, lead int, anchor long, reach long"))
+    seeds = store(with_totals(anchors, ["anchor"], "doc, start", "shared > 1", shared="1"))
+    reaches = store(
+        seeds.groupBy("anchor", "reach")
+        .agg(*measures(copies="count(*)", first="min(struct(doc, start, stop, lead))"))
+        .select("anchor", "reach", "copies", "first.*")
+    )
+    copied = reaches.where("copies > 1").select("anchor", "reach")
+    whole = store(spread_join(seeds, copied, copied.columns, "doc, start").select(*_PLACE))
+    rivals = store(with_totals(reaches, ["anchor"], "reach", "partners > 1", partners="1"))
+
+    member = "struct(doc, start, lead, concat_ws(' ', words) AS text)"
     extended = (
-        passages.where(f"occurrences <= {max_partners}")
+        _with_passages(rivals.where(f"partners <= {max_partners}"), texts)
         .groupBy("anchor")
-        .agg(F.expr("collect_list(struct(doc, start, lead, concat_ws(' ', words) AS text)) AS group"))
+        .agg(*measures(group=f"collect_set({member})"))
+        .select("group")
         .mapInArrow(partial(_extend, **lengths), place)
     )
-    counted = _shared_windows(passages.where(f"occurrences > {max_partners}"), min_words)
-    matches = extended.union(counted).groupBy("doc")
-    found = matches.agg(F.collect_list(F.struct("start", "stop")).alias("matches"))
+    crowded = _with_passages(rivals.where(f"partners > {max_partners}"), texts)
+    matches = whole.union(extended).union(_shared_windows(crowded, min_words)).groupBy("doc")
+    found = matches.agg(F.collect_set(F.struct("start", "stop")).alias("matches"))
     return annotate(
         texts.join(found.hint("shuffle_hash"), "doc", "left"),
         _cut,
@@ -75,12 +96,13 @@ def remove_repeated_passages(
 def _winnow(
     batches: Iterator[pa.RecordBatch], min_words: int, seed_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each anchor with the word range of the windows that chose it; ``lead`` words precede it."""
+    """Each anchor with the range and hash of its reach, in which ``lead`` words precede it."""
     choices = min_words - seed_words + 1
     low_half = np.uint64(2**32 - 1)
     for batch in small_batches(batches):
         words = Words.of(batch["text"])
-        seeds = shingle_hashes(words.hashes(), seed_words)
+        hashes = words.hashes()
+        seeds, spans = (shingle_hashes(hashes, size) for size in (seed_words, min_words))
         # With the position in the low bits, a sliding minimum also tells where it lies.
         least, covered = (seeds & ~low_half) | np.arange(len(seeds), dtype=np.uint64), 1
         while covered < choices:
@@ -91,28 +113,30 @@ def _winnow(
         chosen = (least[windows] & low_half).astype(np.int64)
         firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
         starts, served = windows[firsts], np.diff(firsts, append=len(windows))
+        # The first and the last window of a reach overlap, and so stand for all of it.
+        ends = np.column_stack([spans[starts], spans[starts + served - 1], served.view(np.uint64)])
         in_text = starts - words.offsets[text_of[starts]]
         yield pa.record_batch(
             {
                 "doc": batch["doc"].take(text_of[starts]),
                 "start": in_text.astype(np.int32),
                 "stop": (in_text + served - 1 + min_words).astype(np.int32),
-                "anchor": seeds[chosen[firsts]].view(np.int64),
                 "lead": (chosen[firsts] - starts).astype(np.int32),
+                "anchor": seeds[chosen[firsts]].view(np.int64),
+                "reach": shingle_hashes(ends.ravel(), 3)[::3].view(np.int64),
             }
         )
 
 
 def _with_passages(seeds: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each seed with the ``words`` of its range. A text is split once for all its seeds."""
-    fields = F.struct("anchor", "occurrences", "lead", "start", "stop")
+    """Each seed with the ``words`` of its reach. A text is split once for all its seeds."""
+    fields = F.struct("anchor", "lead", "start", "stop")
     by_doc = seeds.groupBy("doc").agg(F.collect_list(fields).alias("seeds"))
     return texts.join(by_doc.hint("shuffle_hash"), "doc").selectExpr(
         "doc",
         f"""inline(transform(array({_WORDS}), words -> transform(seeds, seed -> struct(
-                seed.anchor AS anchor, seed.occurrences AS occurrences, seed.lead AS lead,
-                seed.start AS start, slice(words, seed.start + 1, seed.stop - seed.start) AS words
-            )))[0])""",
+                seed.anchor AS anchor, seed.lead AS lead, seed.start AS start,
+                slice(words, seed.start + 1, seed.stop - seed.start) AS words)))[0])""",
     )
 
 

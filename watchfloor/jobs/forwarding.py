@@ -72,7 +72,7 @@ def forward_alerts(
         tries = receiver(messages)
         outcome = Forwarded(*outbox.append(tries, run, "message_id IS NULL", {_SEEN: version}))
     if not any(outcome):
-        return forward_alerts(catalog, now, receiver)
+        return forward_alerts(catalog, now, receiver, rescan)
     _log_deliveries(catalog)
 
     if outcome.refused and not outcome.delivered:

@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default encoding of times has no statistics, so time filters would skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A megabyte of compressed logs is seconds of parsing, and so worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so fusing a parser into one halves its speed.

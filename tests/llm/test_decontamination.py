@@ -42,7 +42,7 @@ def test_the_index_finds_all_within_the_radius(radius):
 def test_sample_corpus_flags_all_copies_and_nothing_unrelated(spark, samples):
     def spelled(name: str, key: str) -> dict:
         rows = values(read_table(spark, samples / "sf0.01", name), key, "text")
-        return {number: f" {' '.join(re.findall(r'\w+', text.casefold()))} " for number, text in rows}
+        return {number: re.sub(r"\W+", " ", f" {text.casefold()} ") for number, text in rows}
 
     docs, items = spelled("documents", "doc_id"), spelled("benchmark", "item_id")
     holders = [number for number, text in docs.items() if any(i in text for i in items.values())]
@@ -74,12 +74,14 @@ def test_wording_that_all_items_share_weighs_little(spark):
     preamble = prose(44, 0)
     items = benchmark(spark, [[*preamble, *prose(6, seed)] for seed in range(1, 60)])
     docs = documents(spark, [" ".join([*preamble, *prose(6, seed)]) for seed in (1, 99)])
-    assert values(flag_contamination(docs, items), "doc_id", "matches.item_id") == [(0, [0]), (1, [])]
+    flagged = flag_contamination(docs, items)
+    assert values(flagged, "doc_id", "matches.item_id") == [(0, [0]), (1, [])]
 
 
 def test_odd_rows(spark):
     item = " ".join(ITEMS[1])
-    docs = with_clashes(documents(spark, [*enumerate(ODD_TEXTS), (7, item), (7, item), (None, item)]))
+    rows = [*enumerate(ODD_TEXTS), (7, item), (7, item), (None, item)]
+    docs = with_clashes(documents(spark, rows))
     items = benchmark(spark, extra=[(1, item), (None, item), (8, None), (9, ""), (10, "one")])
     assert values(flag_contamination(docs, items), "doc_id", "size(matches)") == [
         (None, 2), *((number, 0) for number in range(6)), (7, 2), (7, 2)

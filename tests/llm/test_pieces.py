@@ -17,11 +17,11 @@ LIBRARY = SentencePieceProcessor(model_file=MODEL)
 
 
 def test_sample_corpus_equals_the_library(spark, samples):
-    wanted = []
-    for doc_id, text in values(read_table(spark, samples / "sf0.01", "documents"), "doc_id", "text"):
+    docs, wanted = read_table(spark, samples / "sf0.01", "documents"), []
+    for doc_id, text in values(docs, "doc_id", "text"):
         ids = LIBRARY.encode(text)
-        digests = (sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), LIBRARY.decode(ids)))
-        wanted.append((doc_id, len(ids), *digests))
+        spelled = (",".join(map(str, ids)), LIBRARY.decode(ids))
+        wanted.append((doc_id, len(ids), *(sha256(each.encode()).hexdigest() for each in spelled)))
     found = piece_round_trip(spark, samples / "sf0.01")
     assert values(found, *found.columns) == wanted
 
@@ -31,7 +31,8 @@ def test_texts_glued_from_pieces_and_runs_need_backtracking():
     parts = [LIBRARY.id_to_piece(number) for number in range(LIBRARY.vocab_size())]
     texts = ["".join(chance.choices(parts, k=chance.randrange(1, 9))) for _ in range(5000)]
     texts += ["".join(chance.choices("ab  ▁=-.\r\n😀\U0010ffff", k=40)) for _ in range(1000)]
-    texts += [unit * n + tail for unit in (" ", "=", "a", "ab") for n in range(70) for tail in ("", "x")]
+    runs = [unit * length for unit in (" ", "=", "a", "ab") for length in range(70)]
+    texts += [*runs, *(f"{run}x" for run in runs)]
     encoded = pieces.Encoder(pieces.read_model(MODEL)).encode(pa.array(texts))
     assert encoded.to_pylist() == LIBRARY.encode(texts)
 

@@ -30,8 +30,12 @@ def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     dense = dense[np.argsort(dense.argmax(axis=1))].astype(float)
     dense /= np.maximum(np.linalg.norm(dense, axis=1), 1)[:, None]
     index, opened = BlockMaxIndex(*np.nonzero(dense), dense[dense > 0], 40, block_rows=16), []
-    score = index._score
-    monkeypatch.setattr(index, "_score", lambda blocks, *query: opened.extend(blocks) or score(blocks, *query))
+
+    def recording(blocks, terms, weights, score=index._score):
+        opened.extend(blocks)
+        return score(blocks, terms, weights)
+
+    monkeypatch.setattr(index, "_score", recording)
     for query in dense[::15]:
         scores = (dense @ query).round(9)
         wanted = [row for row in np.argsort(-scores, kind="stable")[:7] if scores[row] > 0]
@@ -57,7 +61,8 @@ def test_held_out_accuracy_and_calibration(spark, samples):
 
 def test_evidence_and_odd_rows(spark):
     examples = labelled_texts(120)
-    docs = with_clashes(documents(spark, [*enumerate(text for text, _ in examples), (0, examples[0][0])]))
+    numbered = list(enumerate(text for text, _ in examples))
+    docs = with_clashes(documents(spark, [*numbered, numbered[0]]))
     marks = [*enumerate(label for _, label in examples), (0, 0), (None, 1), (1, None), (999, 1)]
     model = ToxicityModel.fit(docs, frame(spark, LABELS, marks))
     assert len(model.labels) == 120

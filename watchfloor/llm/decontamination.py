@@ -57,9 +57,9 @@ def flag_contamination(
     """``docs`` with ``contaminated``, the best ``similarity`` and all ``matches``, best first.
 
     A match is an item's best window, as a range of words. Words are runs of letters and digits
-    without regard to case. A null or empty text, or an empty benchmark, gives no match and
-    similarity 0. Repeated items count once, and of equal windows the first is reported. Rows are
-    judged one by one, whatever their id.
+    without regard to case. A text that is null or shorter than every window, or an empty benchmark,
+    gives no match and similarity 0. Repeated items count once, and of equal windows the first is
+    reported. Rows are judged one by one, whatever their id, and no rows give no rows.
 
     Args:
         benchmark: ``item_id`` and ``text``.

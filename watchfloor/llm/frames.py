@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from watchfloor.functions.sql import measures
-from watchfloor.llm.batches import text_slices
+from watchfloor.llm.batches import equal_runs, text_slices
 
 # Identifies a document in joins even if its id is null or is shared with another text.
 DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'digest', xxhash64(text))"
 _FEWEST_SALTS = 256
+_ROWS_AT_ONCE = 2048
 
 
 def columns_except(rows: DataFrame, *names: str) -> list[Column]:
@@ -28,8 +30,9 @@ def annotate(
 ) -> DataFrame:
     """``rows`` with the columns of ``schema``, which ``compute`` derives from arrays of ``inputs``.
 
-    If the first input is a text, ``compute`` gets a few megabytes of it at a time. The other
-    columns stay in the JVM, and the new ones are computed once even if a filter uses them.
+    If the first input is a text, ``compute`` gets a few megabytes of it at a time, else a few
+    thousand rows. The other columns stay in the JVM, and the new ones are computed once even if a
+    filter uses them.
     """
     fields = StructType.fromDDL(schema)
     layout = list(to_arrow_type(fields))
@@ -38,8 +41,9 @@ def annotate(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
-            is_text = not pa.types.is_nested(arrays[0].type)
-            for part in text_slices(arrays[0]) if is_text else [slice(None)]:
+            nested = pa.types.is_nested(arrays[0].type)
+            by_count = equal_runs(np.arange(len(batch)) // _ROWS_AT_ONCE)
+            for part in by_count if nested else text_slices(arrays[0]):
                 results = compute(*(array[part] for array in arrays))
                 typed = [pa.array(values, field.type) for values, field in zip(results, layout)]
                 yield pa.StructArray.from_arrays(typed, fields=layout)
@@ -48,6 +52,15 @@ def annotate(
     return rows.select(*columns_except(rows, *fields.names), added)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
+    """The ``size`` of about ``count`` rows whose ``key`` has the least hash.
+
+    A filter on the hash comes first, so that the partitions do not each send ``size`` rows.
+    """
+    draw = F.expr(f"shiftrightunsigned(xxhash64({key}), 1) / pow(2, 63)")
+    return rows.where(draw <= (2 * size + 100) / max(count, 1)).orderBy(draw, key).limit(size)
+
+
 def spread_join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from watchfloor.llm.batches import (
     small_batches,
 )
 from watchfloor.llm.block_max import BlockMaxIndex
-from watchfloor.llm.frames import annotate
+from watchfloor.llm.frames import annotate, bounded_sample
 from watchfloor.storage.scratch import materialize, materialize_and_measure, store
 
 # The G statistic that chance exceeds for about one term in 100,000.
@@ -129,13 +129,9 @@ class ToxicityModel:
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame, int, int]:
     """At most ``limit`` labelled texts, one per family of copies; their number; the toxic ones'."""
-    chosen = (
-        labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(*measures(toxic="int(max(toxic))"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
-    )
+    usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    verdicts = usable.groupBy("doc_id").agg(*measures(toxic="int(max(toxic))"))
+    chosen = bounded_sample(verdicts, "doc_id", limit, verdicts.count())
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = store(
         annotate(texts, _families, "family long", "text").withColumn(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import measures
 from watchfloor.llm.batches import equal_runs
-from watchfloor.llm.frames import annotate
+from watchfloor.llm.frames import annotate, bounded_sample
 from watchfloor.storage.scratch import materialize, store
 
 _SHARD_ROWS = 4096
@@ -45,8 +45,8 @@ class PivotIndex:
     """Integer vectors in shards: runs of one pivot's vectors, sorted by distance.
 
     Attributes:
-        cells: Per pivot in use, its ``inner`` and ``outer`` radius, its ``longest`` vector, and over
-            how many ``lanes`` its shards are dealt, which keeps a crowded pivot off a single task.
+        cells: Per pivot in use, its ``inner`` and ``outer`` radius, its ``longest`` vector, and
+            the ``lanes`` over which its shards are dealt, so that no task gets a crowded pivot.
     """
 
     pivots: np.ndarray
@@ -63,7 +63,7 @@ class PivotIndex:
         rows = _usable(vectors)
         count, width = rows.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
         wanted = min(max_pivots, count // cell_rows + 1)
-        sample = rows.orderBy(F.xxhash64("id")).limit(wanted * _SAMPLE_PER_PIVOT).toArrow()
+        sample = bounded_sample(rows, "id", wanted * _SAMPLE_PER_PIVOT, count).toArrow()
         pivots = _centres(_matrix(sample["vector"].combine_chunks(), width).astype(float), wanted)
 
         keyed = store(_keyed(rows, pivots))
@@ -203,7 +203,7 @@ def _search_annuli(queries: pa.StructArray, rows: pa.StructArray, k: int) -> pa.
     """Open a shard's annuli in each query's order of bounds, until none can change its result."""
     width = rows.field("vector").value_lengths().to_numpy().max()
     asking, vectors = _matrix(queries.field("vector"), width), _matrix(rows.field("vector"), width)
-    query_ids, distances, floors = (queries.field(n).to_numpy() for n in ("id", "distance", "floor"))
+    query_ids, distances = (queries.field(name).to_numpy() for name in ("id", "distance"))
     ids, radii, lengths = (rows.field(name).to_numpy() for name in ("id", "distance", "length"))
 
     starts = np.arange(0, len(ids), _ANNULUS_ROWS)
@@ -211,7 +211,7 @@ def _search_annuli(queries: pa.StructArray, rows: pa.StructArray, k: int) -> pa.
     query_lengths = queries.field("length").to_numpy()[:, None]
     bounds = _score_bound(query_lengths, distances[:, None], radii[starts], outer, longest)
 
-    floors, found = floors.copy(), np.zeros((3, 0), np.int64)
+    floors, found = queries.field("floor").to_numpy().copy(), np.zeros((3, 0), np.int64)
     for annuli in np.argsort(-bounds, axis=1, kind="stable").T:
         is_open = bounds[np.arange(len(annuli)), annuli] >= floors
         if not is_open.any():

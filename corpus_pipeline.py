@@ -35,7 +35,7 @@ def drop_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of near duplicates. Blank texts are one group."""
+    """Keep the least id of each group of near duplicates, once. Blank texts are one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 

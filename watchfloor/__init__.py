@@ -1,3 +1,3 @@
 """Security telemetry analytics on Spark: ingest, threat detection and investigation."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

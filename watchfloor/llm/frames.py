@@ -52,6 +52,11 @@ def annotate(
     return rows.select(*columns_except(rows, *fields.names), added)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
     """The ``size`` of about ``count`` rows whose ``key`` has the least hash.
 
@@ -91,11 +96,6 @@ def with_totals(
     return salted.join(totals.where(having), [*keys, "_salt"]).drop("_salt")
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))"))
-
-
 def repeated_rows(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The rows whose ``key`` another row has too, reading ``rows`` only once.
 
@@ -111,3 +111,8 @@ def repeated_rows(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     regrouped = met.withColumn("_salt", F.expr("if(_place = 1, -1, _salt)"))
     counted = regrouped.withColumn("_delegates", F.count("*").over(in_salt))
     return counted.where("_peers > 1 OR _delegates > 1").select(*rows.columns)
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    salts = max(_FEWEST_SALTS, shuffle_tasks(rows))
+    return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import measures
 from watchfloor.llm.batches import equal_runs
-from watchfloor.llm.frames import annotate, bounded_sample
+from watchfloor.llm.frames import annotate, bounded_sample, shuffle_tasks
 from watchfloor.storage.scratch import materialize, store
 
 _SHARD_ROWS = 4096
@@ -68,7 +68,8 @@ class PivotIndex:
 
         keyed = store(_keyed(rows, pivots))
         extent = {"inner": "min(distance)", "outer": "max(distance)", "longest": "max(length)"}
-        lanes = f"int(count(*) DIV {_SHARD_ROWS} + 1)"
+        # Queries are copied to every lane, so a lane is as large as a task's share of the index.
+        lanes = f"int(count(*) DIV {max(_SHARD_ROWS, count // shuffle_tasks(rows))} + 1)"
         cells = materialize(keyed.groupBy("pivot").agg(*measures(**extent, lanes=lanes)))
         order = ["pivot", "distance", "id"]
         shards = (
@@ -102,7 +103,7 @@ class PivotIndex:
         blocks = queries.mapInArrow(route, f"pivot int, lanes int, queries array<{_QUERY}>")
         dealt = blocks.selectExpr("pivot", "explode(sequence(0, lanes - 1)) AS lane", "queries")
         # The work of a partition is far above its bytes, so the partitions must not be coalesced.
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(queries)
         left, right = (side.repartition(tasks, "pivot", "lane") for side in (dealt, self.shards))
         visits = left.join(right.hint("shuffle_hash"), ["pivot", "lane"]).select("queries", "rows")
         return _best(visits.mapInArrow(partial(_search_shards, k=k), _FOUND), k)

@@ -2,7 +2,7 @@
 
 At every word of a document, windows as long as the items get a SimHash of their word pairs. A
 multi-index returns all items whose fingerprint is within a radius, and the exact cosine of weighted
-word shingles decides. The items travel to the documents, which are never shuffled.
+word shingles decides. The items travel to the documents, so windows are never shuffled.
 """
 
 import math
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import measures, named
 from watchfloor.llm.batches import NOT_LETTERS_OR_DIGITS, Words, shingle_hashes
-from watchfloor.llm.frames import annotate, columns_except, with_totals
+from watchfloor.llm.frames import DOCUMENT_KEY, annotate, columns_except, with_totals
 from watchfloor.llm.hamming import HammingIndex
+from watchfloor.operators.rows import union_all
 from watchfloor.storage.scratch import materialize, materialize_and_measure, store
 
 _MATCHES = "array<struct<similarity: double, item_id: bigint, start: int, stop: int>>"
@@ -63,28 +64,36 @@ def flag_contamination(
 
     Args:
         benchmark: ``item_id`` and ``text``.
-        words_per_pass: How much of the benchmark is broadcast at once; more takes several passes.
+        words_per_pass: How much of the benchmark is broadcast at once. More takes several scans,
+            whose hits are joined back to the documents.
     """
     items, figures = materialize_and_measure(
         _weighted_items(benchmark, matching.shingle_words), words="sum(size(words))"
     )
     passes = (figures["words"] or 0) // words_per_pass + 1
-    rows = docs.select(
-        F.struct(*columns_except(docs, *_RESULT)).alias("row"),
-        F.expr(f"CAST(array() AS {_MATCHES}) AS matches"),
-    )
-    for number in range(passes):
+
+    def matched(rows: DataFrame, number: int) -> DataFrame:
         share = items.where(f"pmod(xxhash64(item_id, words), {passes}) = {number}")
         index = _ItemIndex(share.toArrow().to_pylist(), matching)
-        rows = annotate(
-            store(rows) if number else rows, index.matches, f"found {_MATCHES}", "row.text"
-        ).selectExpr("row", "concat(matches, found) AS matches")
-    return rows.selectExpr(
+        return annotate(rows, index.matches, f"matches {_MATCHES}", "text")
+
+    rows = docs.select(F.struct(*columns_except(docs, *_RESULT)).alias("row"), "doc_id", "text")
+    if passes == 1:
+        found = matched(rows, 0)
+    else:
+        keyed = rows.selectExpr("*", f"{DOCUMENT_KEY} AS doc")
+        hits = union_all(
+            store(matched(keyed, number).selectExpr("doc", "explode(matches) AS match"))
+            for number in range(passes)
+        )
+        per_doc = hits.groupBy("doc").agg(*measures(matches="collect_set(match)"))
+        found = keyed.join(per_doc, "doc", "left")
+    return found.selectExpr(
         "row.*",
         *named(
-            contaminated="size(matches) > 0",
+            contaminated="(size(matches) > 0) IS TRUE",
             similarity="coalesce(array_max(matches.similarity), 0)",
-            matches="sort_array(matches, false)",
+            matches="coalesce(sort_array(matches, false), array())",
         ),
     )
 

@@ -1,7 +1,7 @@
 """Preparation of text corpora for training language models.
 
-Operators take a DataFrame of documents with ``doc_id`` and ``text``. Those that judge each document
-return their input with columns added, and an added column replaces an input column of its name.
+Most operators take a DataFrame of documents with ``doc_id`` and ``text``. Where one returns its
+input with columns added, an added column replaces an input column of its name.
 """
 
 from pyspark import cloudpickle

@@ -67,7 +67,8 @@ def scan_secrets(
     A finding has ``kind``, ``start``, ``value_start`` and exclusive ``stop`` in code points, the
     ``n_repositories`` and ``n_owners`` of its value in the whole corpus, and the ``verdict``. A
     null or empty text has none. Null is one owner or repository like any other, so a repeated row
-    changes no count; it is returned as often as it came. No rows give no rows.
+    changes no count; it is returned as often as it came. Other columns are ignored, and no rows
+    give no rows.
 
     Args:
         repository: A SQL expression over ``docs``, unique within an owner.

@@ -103,7 +103,8 @@ class LanguageModel:
         The score is the language's share of the evidence times the share of words that gave any,
         so a script that was never seen scores 0. Ties go to the first language by name. A text
         that is null or has no letter is ``und`` with score 0, as is any text if nothing was
-        learned. Rows are judged one by one, whatever their id.
+        learned. Each row gives one row, whatever its id and even if repeated. Input columns of the
+        two names are replaced, and no rows give no rows.
         """
         return annotate(docs, self._predictions, "lang_pred string, score double", "text")
 

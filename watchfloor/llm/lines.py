@@ -61,8 +61,8 @@ def remove_frequent_lines(
 
     Lines end at a line feed. A key is the line without ASCII white space at its ends and with A-Z
     in lower case; blank lines always stay. ``text`` is replaced, and ``n_lines`` and ``n_dropped``
-    are added. A null text is one empty line. Each row counts as a document whatever its id, also a
-    repeated one. No rows give no rows.
+    are added, in place of input columns of those names. A null text is one empty line. Each row
+    counts as a document whatever its id, also a repeated one. No rows give no rows.
 
     Args:
         index: Counts taken earlier or from another corpus; by default those of ``docs``.

@@ -87,7 +87,9 @@ class ToxicityModel:
         """``docs`` with ``score``, the chance of being toxic, and the neighbours as ``evidence``.
 
         A text that shares no term with an example, such as a null or empty one, has no evidence
-        and the score that such examples earned. Rows are scored one by one, from their text alone.
+        and the score that such examples earned. Equally near examples count in a fixed order. Each
+        row gives one row, from its text alone and even if repeated. Input columns of the two names
+        are replaced, and no rows give no rows.
         """
         return annotate(docs, self._scores, f"score double, evidence {_EVIDENCE}", "text")
 

@@ -36,9 +36,9 @@ def resource_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
         changes.select(
             *instances.RESOURCE_KEY,
             "file_id", "seq", "capture_time", "change_type", "region", "availability_zone",
-            "configuration", "tags", "relationships",
+            "configuration", "tags", "relationships", "ingested_at",
         )
-    )
+    ).drop("ingested_at")
 
 
 def newest_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.investigation import addresses, host_activity, ssh
 from watchfloor.investigation.hosts import ALL_HOSTS, HostInvestigation
-from watchfloor.investigation.timeline import aligned_events, without_copies
+from watchfloor.investigation.timeline import aligned_events, host_timeline, without_copies
 from watchfloor.investigation.views import EVERYTHING, View
 from watchfloor.normalize.silver import PROCESS_EXECUTIONS
 from watchfloor.operators.lookup import Lookup

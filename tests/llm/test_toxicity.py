@@ -83,6 +83,13 @@ def test_a_mass_of_copies_does_not_make_its_words_toxic(spark):
     assert only(model.score(documents(spark, [harmless])))["score"] < 0.1
 
 
+def test_a_slight_lean_of_a_common_word_is_no_evidence(spark):
+    rows = spark.range(4000).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    text = "concat_ws(' ', doc_id, if(toxic = 1, 'grobnik', ''), if(doc_id % 20 < 13, 'the', ''))"
+    model = ToxicityModel.fit(rows.selectExpr("doc_id", f"{text} AS text"), rows)
+    assert model.vocabulary.to_pylist() == ["grobnik"]
+
+
 @pytest.mark.parametrize("label, low, high", [(None, 0.49, 0.499), (0, 0, 0.1), (1, 0.9, 1)])
 def test_without_both_classes(spark, label, low, high):
     docs = documents(spark, ODD_TEXTS)

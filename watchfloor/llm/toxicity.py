@@ -29,6 +29,8 @@ from watchfloor.storage.scratch import materialize, materialize_and_measure, sto
 
 # The G statistic that chance exceeds for about one term in 100,000.
 _SIGNIFICANT = 19.5
+# With enough examples, even a slight lean of common words is significant, and yet tells nothing.
+_MIN_FREQUENCY_RATIO = 2
 # Every vote starts with this much weight on clean, so that distant neighbours decide little.
 _PRIOR_WEIGHT = 0.25
 _EVIDENCE = "array<struct<example_id: bigint, toxic: int, cosine: double>>"
@@ -168,7 +170,7 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple:
 
 
 def _telling_terms(examples: DataFrame, total: int, toxic: int, limit: int) -> pa.Array:
-    """The terms whose presence depends on the label, by the G-test of their 2 x 2 table."""
+    """The terms that are much more frequent under one label, and pass the G-test for that."""
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -183,10 +185,12 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, limit: int) -> p
         for count, margin in ((name, "bad + good"), (f"({size} - {name})", f"{total} - bad - good"))
     ]
     terms = " + ".join(f"if({n} > 0, {n} * ln({n} / ({expected})), 0)" for n, expected in cells)
+    rates = f"bad * {total - toxic}L, good * {toxic}L"
     ranked = (
         examples.mapInArrow(tallies, "term string, bad long, good long")
         .groupBy("term")
         .agg(*measures(bad="sum(bad)", good="sum(good)"))
+        .where(f"greatest({rates}) >= {_MIN_FREQUENCY_RATIO} * least({rates})")
         .selectExpr("term", f"2 * ({terms}) AS strength")
         .where(f"strength >= {_SIGNIFICANT}")
         .orderBy(F.desc("strength"), "term")

@@ -63,3 +63,10 @@ def test_odd_rows(spark, broadcast_bytes):
 def test_empty_index(spark, broadcast_bytes, texts):
     cut = lines.remove_frequent_lines(documents(spark, texts), broadcast_bytes=broadcast_bytes)
     assert values(cut, "text") == texts
+
+
+@BOTH_WAYS
+def test_the_index_of_another_corpus(spark, broadcast_bytes):
+    index = lines.LineIndex.of(documents(spark, ["\n".join("abcdefgh")] * 2), keys_per_shard=1)
+    cut = lines.remove_frequent_lines(documents(spark, ["a\nnew"]), 2, index, broadcast_bytes)
+    assert values(cut, "text") == ["new"]

@@ -1,4 +1,4 @@
-"""The queries that DuckDB SQL can state, against that SQL."""
+"""The queries against DuckDB SQL where that can state them, and the shape of their plans."""
 
 from importlib.resources import files
 
@@ -14,3 +14,10 @@ def test_query_equals_its_sql(spark, samples, name):
     wanted = run_sql(samples / "sf0.01", (files("watchfloor.llm") / f"{name}.sql").read_text())
     assert result.columns == wanted.column_names
     assert bag(result) == bag(wanted)
+
+
+@pytest.mark.parametrize("query", [queries.frequent_lines, queries.benchmark_contamination])
+def test_probing_a_small_index_shuffles_no_document(spark, samples, capsys, query):
+    query(spark, str(samples / "sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

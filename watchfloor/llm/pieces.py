@@ -7,9 +7,7 @@ piece that is compatible with the previous one, and backtracks where none is.
 
 import os
 import re
-from collections.abc import Callable
-from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -19,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from watchfloor.llm.batches import offsets_of
+from watchfloor.llm.batches import offsets_of, utf8
 from watchfloor.llm.frames import annotate
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_REMEMBERED = 2**18
+_NONE = -1
+_REMEMBERED_PAIRS = 2**19
 # 0xFF is never part of UTF-8, so it can stand for a control piece, which ends a run of bytes.
 _CONTROL = b"\xff"
 _STRAY_BYTES = {0xDC00 + byte: "�" for byte in range(0x80, 0xFF)} | {0xDCFF: None}
@@ -33,8 +32,8 @@ _STRAY_BYTES = {0xDC00 + byte: "�" for byte in range(0x80, 0xFF)} | {0xDCFF: N
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with ``ids``, the encoding of each whole text without begin and end ids.
 
-    Null and empty texts have no ids. Rows are encoded one by one, so repeated rows, null ids and
-    empty tables need no care, and nothing is shuffled.
+    Null and empty texts have no ids. Each row gives one row, whatever its id and even if repeated,
+    and nothing is shuffled. An input column ``ids`` is replaced; no rows give no rows.
     """
     encoder = Encoder(read_model(model_path))
     return annotate(docs, lambda texts: [encoder.encode(texts)], "ids array<int>", "text")
@@ -70,6 +69,7 @@ def read_model(path: str) -> ModelProto:
     """The model in a file, unless it needs a feature that would make the encoding inexact."""
     model = ModelProto.FromString(Path(path).read_bytes())
     training, normalizing = model.trainer_spec, model.normalizer_spec
+    normal = {entry.piece for entry in model.pieces if entry.type == entry.NORMAL}
     needs = {
         "merge-type pieces": training.model_type == TrainerSpec.BPE,
         "byte fallback": training.byte_fallback,
@@ -77,6 +77,7 @@ def read_model(path: str) -> ModelProto:
         "white space kept as it is": not normalizing.remove_extra_whitespaces,
         "a space added before the text": normalizing.add_dummy_prefix,
         "no piece that spans words": all(_WORD.fullmatch(entry.piece) for entry in model.pieces),
+        "a piece for each character of a piece": set("".join(normal)) <= normal,
         "no user-defined or unused pieces": all(
             entry.type not in (entry.USER_DEFINED, entry.UNUSED) for entry in model.pieces
         ),
@@ -87,77 +88,109 @@ def read_model(path: str) -> ModelProto:
 
 
 class Encoder:
-    """Backtracking over the pieces of one model."""
+    """Backtracking over the pieces of one model, for all distinct words of a batch in step.
+
+    Pieces are spelled with plain spaces here. That frees ``SPACE`` to separate the words, as the
+    extra piece ``_word_end``. A character outside the model is the extra piece ``_unknown``.
+    """
 
     def __init__(self, model: "ModelProto"):
-        self._ids = {entry.piece: number for number, entry in enumerate(model.pieces)}
+        ids = {entry.piece.replace(SPACE, " "): number for number, entry in enumerate(model.pieces)}
         self._scores = {
-            entry.piece: entry.score for entry in model.pieces if entry.type == entry.NORMAL
+            piece: entry.score
+            for piece, entry in zip(ids, model.pieces, strict=True)
+            if entry.type == entry.NORMAL
         }
+        self._pieces, self._unknown, self._word_end = list(ids), len(ids), len(ids) + 1
+        self._sizes = np.array([*map(len, ids), 1, 1])
+        self._byte_ids = np.array([ids[f"<0x{byte:02X}>"] for byte in range(256)])
+        self._verdicts: dict[int, bool] = {}
+
         reachable = {piece for piece in self._scores if self._merge(piece) == [piece]}
+        letters = {ord(piece): ids[piece] for piece in reachable if len(piece) == 1}
+        letters[ord(SPACE)] = self._word_end
+        self._letter_ids = np.full(max(letters) + 2, self._unknown, np.int32)
+        self._letter_ids[list(letters)] = list(letters.values())
+        self._next_shorter = np.full(len(self._sizes), _NONE)
         self._matcher = ahocorasick.Automaton()
-        self._next_shorter = {}
-        for piece in reachable:
-            self._matcher.add_word(piece, piece)
+        for piece in (piece for piece in reachable if len(piece) > 1):
+            self._matcher.add_word(piece, ids[piece])
             starts = (piece[:size] for size in range(len(piece) - 1, 0, -1))
-            self._next_shorter[piece] = next(
-                (start for start in starts if start in reachable or len(start) == 1), None
-            )
+            self._next_shorter[ids[piece]] = next(ids[s] for s in starts if s in reachable)
         self._matcher.make_automaton()
-        self._remembered: Callable[[str], bytes] | None = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. No piece spans words, so each distinct word is encoded once."""
-        self._remembered = self._remembered or self._word_encoder()
-        packed = [
-            b"".join(map(self._remembered, _WORD.findall(f" {text}".replace(" ", SPACE))))
-            if text
-            else b""
-            for text in texts.to_pylist()
-        ]
-        offsets = offsets_of(np.array([len(ids) // 4 for ids in packed]))
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-
-    def _word_encoder(self) -> Callable[[str], bytes]:
-        """A function from a word to its packed ids, with the bounded caches of one task."""
-
-        @lru_cache(_REMEMBERED)
-        def compatible(left: str, right: str) -> bool:
-            return self._merge(left + right) == [left, right]
-
-        @lru_cache(_REMEMBERED)
-        def packed(piece: str) -> bytes:
-            known = piece in self._scores
-            names = [piece] if known else [f"<0x{byte:02X}>" for byte in piece.encode()]
-            return np.array([self._ids[name] for name in names], np.int32).tobytes()
-
-        @lru_cache(_REMEMBERED)
-        def encoded(word: str) -> bytes:
-            return b"".join(map(packed, self._backtrack(word, compatible)))
-
-        return encoded
-
-    def _backtrack(self, word: str, compatible: Callable[[str, str], bool]) -> list[str]:
-        longest = list(word)
-        for last, piece in self._matcher.iter(word):
-            longest[last + 1 - len(piece)] = piece
+        words, offsets = _words(texts)
+        distinct = words.dictionary_encode()
+        encoded = self._encode_words(utf8(distinct.dictionary)).take(distinct.indices)
+        return pa.ListArray.from_arrays(encoded.offsets.take(offsets), encoded.flatten())
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        joined = SPACE.encode().join([*words, b""])
+        chosen = self._backtrack(self._longest_matches(joined.decode()))
+        # A piece stands at its first byte; an unknown character gives an id for each of its bytes.
+        data = np.frombuffer(joined, np.uint8)
+        opens_letter = (data & 0xC0) != 0x80
+        pieces = chosen[np.cumsum(opens_letter) - 1]
+        is_unknown = pieces == self._unknown
+        counts = is_unknown | (opens_letter & (pieces != _NONE))
+        ids = np.where(is_unknown, self._byte_ids[data], pieces)[counts].astype(np.int32)
+        ends = np.flatnonzero(ids == self._word_end)
+        sizes = np.diff(ends, prepend=-1) - 1
+        return pa.ListArray.from_arrays(offsets_of(sizes), np.delete(ids, ends))
+
+    def _longest_matches(self, text: str) -> np.ndarray:
+        """The longest piece that starts at each character, from one Aho-Corasick scan."""
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        longest = self._letter_ids.take(codes, mode="clip").astype(np.int64)
+        matches = np.fromiter(chain.from_iterable(self._matcher.iter(text)), np.int64)
+        lasts, pieces = matches[::2], matches[1::2]
+        sizes = self._sizes[pieces]
+        np.maximum.at(longest, lasts + 1 - sizes, sizes << 32 | pieces)
+        return longest & (2**32 - 1)
+
+    def _backtrack(self, longest: np.ndarray) -> np.ndarray:
+        """The piece of the encoding that starts at each character, or ``_NONE``.
+
+        The text falls into stretches that no match crosses. In a step, each of them takes its
+        candidate, or tries the next shorter one, or gives up its position and goes one piece back.
+        """
+        following = np.arange(len(longest)) + 1
+        stop = following[np.maximum.accumulate(following - 1 + self._sizes[longest]) == following]
+        at = np.append(0, stop)[:-1]
+        piece = longest[at]
+        chosen, previous = np.full((2, len(longest)), _NONE)
         # A prefix has one encoding, so a position that led nowhere once need not be tried again.
-        failed = bytearray(len(word) // 8 + 1)
-        chosen, position, piece = [], 0, longest[0]
-        while True:
-            end = position + len(piece)
-            is_open = not failed[end >> 3] & 1 << (end & 7)
-            if is_open and (not chosen or compatible(chosen[-1], piece)):
-                chosen.append(piece)
-                if end == len(word):
-                    return chosen
-                position, piece = end, longest[end]
-            elif shorter := self._next_shorter.get(piece):
-                piece = shorter
-            else:
-                failed[position >> 3] |= 1 << (position & 7)
-                piece = chosen.pop()
-                position -= len(piece)
+        failed = np.zeros(len(longest) // 8 + 1, np.uint8)
+        while len(at):
+            end = at + self._sizes[piece]
+            fits = (failed[end >> 3] >> (end & 7) & 1 == 0) & self._compatible(previous[at], piece)
+            chosen[at[fits]] = piece[fits]
+            busy = ~fits | (end < stop)
+            at, end, stop, piece, fits = (array[busy] for array in (at, end, stop, piece, fits))
+
+            previous[end[fits]] = piece[fits]
+            at = np.where(fits, end, at)
+            piece = np.where(fits, longest[at], self._next_shorter[piece])
+
+            stuck = np.flatnonzero(piece == _NONE)
+            np.bitwise_or.at(failed, at[stuck] >> 3, (1 << (at[stuck] & 7)).astype(np.uint8))
+            piece[stuck] = previous[at[stuck]]
+            at[stuck] -= self._sizes[piece[stuck]]
+            chosen[at[stuck]] = _NONE
+        return chosen
+
+    def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the text of each two pieces gives just those two again."""
+        if len(self._verdicts) > _REMEMBERED_PAIRS:
+            self._verdicts.clear()
+        distinct = pa.array(left << 32 | right).dictionary_encode()
+        pairs = distinct.dictionary.to_numpy().tolist()
+        for pair in set(pairs).difference(self._verdicts):
+            texts = [self._pieces[number] for number in divmod(pair, 2**32)] if pair >= 0 else []
+            self._verdicts[pair] = self._merge("".join(texts)) == texts
+        return np.fromiter(map(self._verdicts.get, pairs), bool)[distinct.indices.to_numpy()]
 
     def _merge(self, text: str) -> list[str]:
         """The model's own rule, for short texts: join the best-scored pair, the leftmost first."""
@@ -172,6 +205,19 @@ class Encoder:
         return symbols
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words with the spaces before them, and where each text's begin. Texts gain a space."""
+    spaced = [text and b" " + text.replace(SPACE.encode(), b" ") for text in utf8(texts)]
+    data, text_starts = b"".join(spaced), offsets_of(np.array([len(text) for text in spaced]))
+    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    opens_word = np.zeros(len(data) + 1, bool)
+    opens_word[1:-1] = is_space[1:] & ~is_space[:-1]
+    opens_word[text_starts] = True
+    starts = np.flatnonzero(opens_word)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
+    return words, starts.searchsorted(text_starts)
+
+
 class Decoder:
     """The text of each piece of one model."""
 

@@ -6,6 +6,7 @@ scored by the mean over its longest n-grams that are known, or else over shorter
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -68,14 +69,9 @@ class LanguageModel:
             .groupBy("lang", "word")
             .agg(F.sum("count").alias("count"))
         )
-        ngrams = """transform(sequence(1, length(word) + 3 - n),
-                              at -> array_join(slice(letters, at, n), ''))"""
+        features = partial(_count_features, max_order=max_order)
         counts = store(
-            words.selectExpr("*", "split(concat(' ', word, ' '), '') AS letters")
-            .selectExpr("*", f"explode(sequence(0, least({max_order}, length(word) + 2))) AS n")
-            .selectExpr(
-                "lang", "n", "count", f"explode(if(n = 0, array(word), {ngrams})) AS feature"
-            )
+            words.mapInArrow(features, "lang string, feature string, count long, n long")
             .where("feature != ' '")
             .groupBy("lang", "n", F.xxhash64("feature").alias("feature"))
             .agg(F.sum("count").alias("count"))
@@ -154,6 +150,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _count_features(batches: Iterator[pa.RecordBatch], max_order: int) -> Iterator[pa.RecordBatch]:
+    """The counted words, and the counts that they give their n-grams."""
+    for batch in batches:
+        words = batch.rename_columns(["lang", "feature", "count"])
+        yield words.append_column("n", pa.repeat(_WHOLE_WORD, len(words)))
+        languages = batch["lang"].dictionary_encode()
+        language_of, counts = languages.indices.to_numpy(), batch["count"].to_numpy()
+        for order in range(1, max_order + 1):
+            owners, ngrams = _ngrams(batch["word"], order)
+            distinct = ngrams.dictionary_encode()
+            sums = np.zeros((len(languages.dictionary), len(distinct.dictionary)), np.int64)
+            cells = np.ravel_multi_index((language_of[owners], distinct.indices), sums.shape)
+            np.add.at(sums.reshape(-1), cells, counts[owners])
+            language, ngram = np.nonzero(sums)
+            yield pa.record_batch(
+                {
+                    "lang": languages.dictionary.take(language),
+                    "feature": distinct.dictionary.take(ngram).cast(pa.string()),
+                    "count": sums[language, ngram],
+                    "n": np.full(len(ngram), order),
+                }
+            )
+
+
 def _ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, pa.Array]:
     """The n-grams of the words, each padded with a space at both ends, and whose they are."""
     data = np.frombuffer(b" %b " % b"  ".join(utf8(words)), np.uint8)

@@ -22,6 +22,7 @@ from watchfloor.storage.scratch import store
 
 UNDETERMINED = "und"
 _WHOLE_WORD = 0
+_LETTER = r"\p{L}"
 # Features are looked up by Spark's xxhash64, which has this seed.
 _SEED = 42
 
@@ -114,7 +115,7 @@ class LanguageModel:
         # The words of a text are far from independent, so their evidence grows with the root.
         odds = np.exp((sums - sums.max(axis=0)) / np.sqrt(counts))
         scores = np.bincount(owners, known[words.codes], len(texts)) / counts / odds.sum(axis=0)
-        lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
+        lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         names = pa.array(self.languages).take(sums.argmax(axis=0))
         return [pc.if_else(lettered, names, UNDETERMINED), pc.if_else(lettered, scores, 0.0)]
 
@@ -131,7 +132,12 @@ class LanguageModel:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is clearly in one of the model's languages."""
+    """The rows of ``docs``, unchanged, whose text is clearly in one of the model's languages.
+
+    A model that has learned nothing cannot tell, and rejects only texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = model.predict(docs.selectExpr("struct(*) AS row", "text"))
     return judged.where(f"lang_pred != '{UNDETERMINED}' AND score >= {min_score}").select("row.*")
 

@@ -18,7 +18,7 @@ from watchfloor.storage.scratch import store
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, or not clearly in a language that ``lang`` teaches.
 
-    Null and empty texts go. If no document has a language, all do.
+    Null and empty texts go. If no document has a language, all with a letter stay.
     """
     return keep_identified(docs, LanguageModel.fit(docs))
 
@@ -41,7 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark. Null and empty texts stay."""
-    rows = docs.selectExpr("struct(*) AS row", "text")
+    rows = docs.selectExpr("struct(*) AS row", "doc_id", "text")
     flagged = flag_contamination(rows, read_table(spark, sf_dir, "benchmark"))
     return flagged.where("NOT contaminated").select("row.*")
 

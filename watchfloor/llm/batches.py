@@ -20,10 +20,10 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return equal_runs((np.cumsum(sizes) - sizes) // SLICE_BYTES)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut by :func:`text_slices` of their ``text``."""
+def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows, cut by :func:`text_slices` of the column ``by``."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
+        for rows in text_slices(batch[by]):
             yield batch[rows]
 
 

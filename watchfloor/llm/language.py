@@ -158,23 +158,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_features(batches: Iterator[pa.RecordBatch], max_order: int) -> Iterator[pa.RecordBatch]:
     """The counted words, and the counts that they give their n-grams."""
-    for batch in batches:
+    for batch in small_batches(batches, "word"):
         words = batch.rename_columns(["lang", "feature", "count"])
         yield words.append_column("n", pa.repeat(_WHOLE_WORD, len(words)))
         languages = batch["lang"].dictionary_encode()
-        language_of, counts = languages.indices.to_numpy(), batch["count"].to_numpy()
+        language_of = languages.indices.to_numpy().astype(np.int64)
         for order in range(1, max_order + 1):
             owners, ngrams = _ngrams(batch["word"], order)
             distinct = ngrams.dictionary_encode()
-            sums = np.zeros((len(languages.dictionary), len(distinct.dictionary)), np.int64)
-            cells = np.ravel_multi_index((language_of[owners], distinct.indices), sums.shape)
-            np.add.at(sums.reshape(-1), cells, counts[owners])
-            language, ngram = np.nonzero(sums)
+            pairs = (language_of[owners] << 32) + distinct.indices.to_numpy()
+            cells = pa.array(pairs).dictionary_encode()
+            sums = np.zeros(len(cells.dictionary), np.int64)
+            np.add.at(sums, cells.indices.to_numpy(), batch["count"].to_numpy()[owners])
+            language, ngram = np.divmod(cells.dictionary.to_numpy(), 2**32)
             yield pa.record_batch(
                 {
                     "lang": languages.dictionary.take(language),
                     "feature": distinct.dictionary.take(ngram).cast(pa.string()),
-                    "count": sums[language, ngram],
+                    "count": sums,
                     "n": np.full(len(ngram), order),
                 }
             )

@@ -55,13 +55,14 @@ def forward_alerts(
         return Forwarded()
     seen = outbox.marks().get(_SEEN, -1)
     # A version beyond the newest means that the alert table was rebuilt.
-    due = _due_ids(catalog, -1 if rescan or seen > version else seen, version, run.number - 1)
+    since = -1 if rescan or seen > version else seen
+    due, stored = _due_alerts(catalog, since, version, run.number - 1)
     if due.is_empty:
         if seen != version:
             outbox.set_marks({_SEEN: version})
         return Forwarded()
 
-    alerts = due.among(catalog["alerts"].read(version), ["alert_id"])
+    alerts = due.among(stored, ["alert_id"])
     stamps = named(
         run_number=literal(run.number), source_version=literal(version), forwarded_at=literal(now)
     )
@@ -85,8 +86,12 @@ def forward_alerts(
 def replay_gap(
     catalog: Catalog, start: datetime, end: datetime, now: datetime, receiver: Receiver = accept_all
 ) -> Forwarded:
-    """Forget the deliveries from ``start`` to ``end``, which never arrived, and forward again."""
+    """Forget the deliveries from ``start`` to ``end``, which never arrived, and forward again.
+
+    If the job stops in between, the next scheduled run sends them.
+    """
     _log_deliveries(catalog)
+    catalog["outbox"].set_marks({_SEEN: -1})
     in_gap = between("forwarded_at", start, end)
     catalog["forwarding_log"].rewrite(lambda log: log.where(f"{in_gap} IS NOT TRUE"))
     return forward_alerts(catalog, now, receiver, rescan=True)
@@ -99,22 +104,27 @@ def delivery_report(catalog: Catalog) -> DataFrame:
     return delivery_states(catalog["alerts"].read(), catalog["forwarding_log"].read(), tries)
 
 
-def _due_ids(catalog: Catalog, seen: int, version: int, last_run: int) -> Lookup:
-    """The undelivered among the alerts written after version ``seen``, and those still pending.
+def _due_alerts(
+    catalog: Catalog, seen: int, version: int, last_run: int
+) -> tuple[Lookup, DataFrame]:
+    """The ids that are due, and the part of the alert table that holds all their rows.
 
-    Every run tries all that is pending, so that is what the last run was refused.
+    Due are the undelivered among the alerts written after version ``seen``, and those pending.
+    Every run tries all that is due, so pending is what the last run was refused. Any other alert
+    with older rows was delivered, and so older files are opened only for pending ones.
     """
     alerts, key = catalog["alerts"], ["alert_id"]
     refused = catalog["outbox"].read_set_aside().where(f"run_number = {last_run}").select(*key)
-    candidates = alerts.read_written(seen, version).select(*key)
+    stored = alerts.read_written(seen, version)
+    candidates = stored.select(*key)
     if not refused.isEmpty():
-        stored = alerts.read(version).select(*key)
-        candidates = candidates.union(Lookup.of(refused).among(stored, key))
+        stored = alerts.read(version)
+        candidates = candidates.union(Lookup.of(refused).among(stored.select(*key), key))
     fresh = Lookup.of(candidates)
     if fresh.is_empty or catalog["forwarding_log"].version() < 1:
-        return fresh
+        return fresh, stored
     delivered = fresh.among(catalog["forwarding_log"].read().select(*key), key)
-    return Lookup.of(fresh.rows.join(delivered, key, "left_anti"))
+    return Lookup.of(fresh.rows.join(delivered, key, "left_anti")), stored
 
 
 def _log_deliveries(catalog: Catalog) -> int:

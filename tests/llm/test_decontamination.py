@@ -88,3 +88,14 @@ def test_odd_rows(spark):
     ]
     assert values(flag_contamination(docs, benchmark(spark, [])), "similarity") == [0] * 9
     assert flag_contamination(documents(spark, []), items).count() == 0
+
+
+def test_a_text_shorter_than_the_item_it_copies_is_found(spark):
+    item = ITEMS[3]
+    texts = [item[:-1], prose(59, 7), item[1:], [*item[:20], *item[21:]], item[:25]]
+    docs = documents(spark, [" ".join(words) for words in texts], partitions=1)
+    found = by_id(flag_contamination(docs, benchmark(spark)))
+    assert [found[n]["contaminated"] for n in range(5)] == [True, False, True, True, False]
+    [match] = found[2]["matches"]
+    assert (match["item_id"], match["start"], match["stop"]) == (3, 0, 59)
+    assert match["similarity"] == pytest.approx((55 / 56) ** 0.5)

@@ -58,9 +58,10 @@ def flag_contamination(
     """``docs`` with ``contaminated``, the best ``similarity`` and all ``matches``, best first.
 
     A match is an item's best window, as a range of words. Words are runs of letters and digits
-    without regard to case. A text that is null or shorter than every window, or an empty benchmark,
-    gives no match and similarity 0. Repeated items count once, and of equal windows the first is
-    reported. Rows are judged one by one, whatever their id, and no rows give no rows.
+    without regard to case. A text shorter than an item is compared with it as a whole. A text that
+    is null or shorter than a shingle, or an empty benchmark, gives no match and similarity 0.
+    Repeated items count once, and of equal windows the first is reported. Rows are judged one by
+    one, whatever their id, and no rows give no rows.
 
     Args:
         benchmark: ``item_id`` and ``text``.
@@ -177,7 +178,7 @@ class _ItemIndex:
     """The fingerprints of some items, in one Hamming index per window size."""
 
     def __init__(self, rows: list[dict], matching: Matching):
-        self._min_similarity = matching.min_similarity
+        self._min_similarity, self._shingle_words = matching.min_similarity, matching.shingle_words
         items = [_Item(row, matching.shingle_words) for row in rows]
         self._parts, fingerprints, size = defaultdict(list), defaultdict(list), 0
         for item in sorted(items, key=lambda item: len(item.words)):
@@ -196,7 +197,7 @@ class _ItemIndex:
         words = Words.of(texts, NOT_LETTERS_OR_DIGITS)
         hashes, offsets = words.hashes(), words.offsets.tolist()
         found = [[] for _ in range(len(texts))]
-        for (text, item), starts in self._candidates(hashes, words.text_numbers()).items():
+        for (text, item), starts in self._candidates(hashes, words).items():
             first, last = offsets[text : text + 2]
             windows = [(max(at, first), min(at + len(item.words), last)) for at in sorted(starts)]
             scores = [item.similarity(hashes[start:stop]) for start, stop in windows]
@@ -205,15 +206,31 @@ class _ItemIndex:
                 found[text].append((max(scores), item.item_id, start - first, stop - first))
         return [found]
 
-    def _candidates(self, hashes: np.ndarray, text_of: np.ndarray) -> dict[tuple, set[int]]:
+    def _candidates(self, hashes: np.ndarray, words: Words) -> dict[tuple, set[int]]:
         """By text and item, the words at which a near fingerprint says that the item starts."""
-        starts = defaultdict(set)
+        starts, text_of = defaultdict(set), words.text_numbers()
         for size, window, part in self._near_windows(hashes):
             if text_of[window] == text_of[window + size - 1]:
                 item, offset = self._parts[size][part]
                 starts[text_of[window], item].add(window - offset)
+        for text, item in self._near_short_texts(hashes, words):
+            starts[text, item].add(int(words.offsets[text]))
         return starts
 
+    def _near_short_texts(self, hashes: np.ndarray, words: Words) -> Iterator[tuple[int, _Item]]:
+        """A text is its own only window of each size that it cannot fill."""
+        counts, longest = words.counts, max(self._indexes, default=0)
+        short = np.flatnonzero((counts >= self._shingle_words) & (counts < longest))
+        wholes = np.zeros(len(counts), np.uint64)
+        for count in np.unique(counts[short]).tolist():
+            alike = short[counts[short] == count]
+            joined = hashes[words.offsets[alike, None] + np.arange(count)].ravel()
+            wholes[alike] = window_fingerprints(joined, [count])[count][::count]
+        for size, index in self._indexes.items():
+            texts = short[counts[short] < size]
+            for number, part in index.search(wholes[texts]).tolist():
+                yield texts[number], self._parts[size][part][0]
+
     def _near_windows(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         sizes = list(self._indexes)
         for first in range(0, len(hashes) if sizes else 0, _WINDOWS_AT_ONCE):

@@ -1,6 +1,9 @@
 """Benchmark decontamination: its fingerprints, its index and what it flags."""
 
+import math
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -20,6 +23,29 @@ def benchmark(spark, items=ITEMS, extra=()):
     return frame(spark, "item_id long, text string", [*rows, *extra])
 
 
+def best_cosines(texts: list[list[str]], items: list[list[str]]) -> dict[tuple[int, int], float]:
+    """By text and item, the best cosine over all offsets, by brute force."""
+
+    def shingles(words: list[str]) -> Counter:
+        return Counter(zip(*(words[offset:] for offset in range(5))))
+
+    wanted, best = [shingles(item) for item in items], {}
+    holders = Counter(shingle for own in wanted for shingle in own)
+
+    def cosine(window: Counter, own: Counter) -> float:
+        weight = {s: math.log1p(len(items) / (holders[s] if s in own else 1)) for s in window | own}
+        one, other = ([counts[s] * weight[s] for s in weight] for counts in (window, own))
+        return math.sumprod(one, other) / math.hypot(*one) / math.hypot(*other)
+
+    for number, text in enumerate(texts):
+        for item_id, (item, own) in enumerate(zip(items, wanted)):
+            if shingles(text) & own:
+                offsets = range(5 - len(item), len(text) - 4)
+                windows = (text[max(at, 0) : at + len(item)] for at in offsets)
+                best[number, item_id] = max(cosine(shingles(window), own) for window in windows)
+    return best
+
+
 def test_window_fingerprints_are_majorities():
     words = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64)
     words[1000:2000] = words[0]
@@ -50,8 +76,11 @@ def test_sample_corpus_flags_all_copies_and_nothing_unrelated(spark, samples):
     assert holders and values(flagged, "doc_id") == holders
 
 
+@pytest.mark.parametrize("radius", [None, 11])
 @pytest.mark.parametrize("slack, words_per_pass", [(0.1, 1000), (0, 150)])
-def test_copies_are_found_through_case_punctuation_and_small_edits(spark, slack, words_per_pass):
+def test_copies_are_found_through_case_punctuation_and_small_edits(
+    spark, slack, words_per_pass, radius
+):
     edited = [*ITEMS[3][:30], "changed", *ITEMS[3][31:]]
     texts = [
         " ".join([*prose(40_000, 1), *ITEMS[2], *prose(9, 2), *ITEMS[0]]),
@@ -61,7 +90,8 @@ def test_copies_are_found_through_case_punctuation_and_small_edits(spark, slack,
         " ".join([*prose(50, 4), *ITEMS[3][:30]]),
         " ".join([*ITEMS[3][30:], *reversed(ITEMS[3])]),
     ]
-    docs, matching = documents(spark, texts, partitions=1), Matching(size_slack=slack)
+    docs = documents(spark, texts, partitions=1)
+    matching = Matching(radius=radius, size_slack=slack)
     found = by_id(flag_contamination(docs, benchmark(spark), matching, words_per_pass))
     assert [found[n]["contaminated"] for n in range(6)] == [True] * 4 + [False] * 2
     assert [tuple(match.values()) for match in found[0]["matches"]] == [
@@ -99,3 +129,31 @@ def test_a_text_shorter_than_the_item_it_copies_is_found(spark):
     [match] = found[2]["matches"]
     assert (match["item_id"], match["start"], match["stop"]) == (3, 0, 59)
     assert match["similarity"] == pytest.approx((55 / 56) ** 0.5)
+
+
+@pytest.mark.parametrize("least", [0.8, 0.55])
+def test_every_copy_that_reaches_the_least_cosine_is_found(spark, least):
+    chance, texts = random.Random(0), []
+    items = [prose(size, seed=size) for size in range(15, 60, 2)]
+    items += [[*prose(20, 100), *prose(12, seed)] for seed in range(101, 105)]
+    items += [prose(7, 105) * 5, prose(40, 106, vocabulary=2)]
+    # Shortened and edited copies, made up for the test.
+    for seed, item in enumerate(items, 200):
+        size, at, other = len(item), chance.randrange(len(item)), prose(30, seed)
+        copies = [item[: round(size * kept)] for kept in (0.7, 0.8, 0.85)]
+        copies += [item[size // 4 :], [*item[:at], "new", *item[at + 1 :]], item[at:] + item[:at]]
+        for copy in copies:
+            texts += [copy, other + copy, copy + other, other + copy + other]
+    best = best_cosines(texts, items)
+    assert sum(0.8 < cosine < 0.9 for cosine in best.values()) > 200
+
+    docs = documents(spark, [" ".join(words) for words in texts])
+    flagged = flag_contamination(docs, benchmark(spark, items), Matching(min_similarity=least))
+    found = {
+        (number, match["item_id"]): match["similarity"]
+        for number, row in by_id(flagged).items()
+        for match in row["matches"]
+    }
+    assert {pair for pair, cosine in best.items() if cosine > least + 1e-12} <= set(found)
+    assert found == pytest.approx({pair: best[pair] for pair in found})
+    assert min(found.values()) >= least

@@ -1,22 +1,24 @@
-"""Documents that contain benchmark items, found by SimHash of item-sized windows.
+"""Documents that contain benchmark items, found by the cosine of item-sized windows.
 
-At every word of a document, windows as long as the items get a SimHash of their word pairs. A
-multi-index returns all items whose fingerprint is within a radius, and the exact cosine of weighted
-word shingles decides. The items travel to the documents, so windows are never shuffled.
+An item is laid over a document at every offset, and the exact cosine of weighted word shingles
+decides. An index of the items' shingles skips only windows that share too little to reach the least
+cosine. The items travel to the documents, so windows are never shuffled.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import measures, named
-from watchfloor.llm.batches import NOT_LETTERS_OR_DIGITS, Words, shingle_hashes
+from watchfloor.llm.batches import NOT_LETTERS_OR_DIGITS, Words, equal_runs, ranges, shingle_hashes
 from watchfloor.llm.frames import DOCUMENT_KEY, annotate, columns_except, with_totals
 from watchfloor.llm.hamming import HammingIndex
 from watchfloor.operators.rows import union_all
@@ -27,6 +29,7 @@ _RESULT = ("contaminated", "similarity", "matches")
 _WINDOWS_AT_ONCE = 2**15
 _WINDOWS_IN_CACHE = 2**12
 _MOST_VOTES_IN_A_BYTE = 255
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -36,16 +39,18 @@ class Matching:
     Attributes:
         shingle_words: The length of the shingles that are compared, at least 2. Shorter items
             identify nothing and are ignored.
-        min_similarity: The least cosine. A shingle weighs less the more items share it.
-        radius: In how many bits the fingerprints of a candidate may differ.
-        size_slack: Items share a window size that is at most this much shorter than they are, and
-            each of their parts of that size is indexed. So the passes over a text grow with the
-            logarithm of the items' lengths. At 0, every length has its own.
+        min_similarity: The least cosine, above 0. A shingle weighs less the more items share it.
+        radius: Without one, no window that reaches ``min_similarity`` is missed. With one, only
+            windows whose SimHash of word pairs is within so many bits of the item's are compared,
+            which loses some edited copies.
+        size_slack: With a radius, items share a window size that is at most this much shorter than
+            they are, and each of their parts of that size is indexed. So the passes over a text
+            grow with the logarithm of the items' lengths. At 0, every length has its own.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int | None = None
     size_slack: float = 0.1
 
 
@@ -58,8 +63,10 @@ def flag_contamination(
     """``docs`` with ``contaminated``, the best ``similarity`` and all ``matches``, best first.
 
     A match is an item's best window, as a range of words. Words are runs of letters and digits
-    without regard to case. A text shorter than an item is compared with it as a whole. A text that
-    is null or shorter than a shingle, or an empty benchmark, gives no match and similarity 0.
+    without regard to case. Windows are cut off at the ends of a text, so a text shorter than an
+    item is also compared with it as a whole.
+
+    A text that is null or shorter than a shingle, or no benchmark, gives no match and similarity 0.
     Repeated items count once, and of equal windows the first is reported. Rows are judged one by
     one, whatever their id, and no rows give no rows.
 
@@ -159,6 +166,8 @@ class _Item:
         self._weights, self._rare_weight = dict(row["weights"]), row["rare_weight"]
         self._shingle_words = shingle_words
         self._vector = self._unit_vector(self.words)
+        self.shingles = np.array(list(self._vector), np.int64).view(np.uint64)
+        self.shares = np.array(list(self._vector.values())) ** 2
 
     def similarity(self, window: np.ndarray) -> float:
         """The cosine to a window. Shingles that the item lacks weigh as much as its rarest can."""
@@ -175,39 +184,108 @@ class _Item:
 
 
 class _ItemIndex:
-    """The fingerprints of some items, in one Hamming index per window size."""
+    """Some items, with a search for the windows that are worth comparing with them."""
 
     def __init__(self, rows: list[dict], matching: Matching):
-        self._min_similarity, self._shingle_words = matching.min_similarity, matching.shingle_words
+        self._min_similarity = matching.min_similarity
         items = [_Item(row, matching.shingle_words) for row in rows]
-        self._parts, fingerprints, size = defaultdict(list), defaultdict(list), 0
-        for item in sorted(items, key=lambda item: len(item.words)):
-            if size < len(item.words) * (1 - matching.size_slack):
-                size = len(item.words)
-            own = window_fingerprints(item.words, [size])[size]
-            fingerprints[size].append(own)
-            self._parts[size] += [(item, offset) for offset in range(len(own))]
-        self._indexes = {
-            size: HammingIndex(np.concatenate(arrays), matching.radius)
-            for size, arrays in fingerprints.items()
-        }
+        search = _ShingleSearch if matching.radius is None else _FingerprintSearch
+        self._searches = [search(items, matching)] if items else []
 
     def matches(self, texts: pa.Array) -> list[list]:
         """For each text, the best verified window of every item in it."""
         words = Words.of(texts, NOT_LETTERS_OR_DIGITS)
         hashes, offsets = words.hashes(), words.offsets.tolist()
         found = [[] for _ in range(len(texts))]
-        for (text, item), starts in self._candidates(hashes, words).items():
+        candidates = (search.candidates(hashes, words) for search in self._searches)
+        for text, item, starts in chain.from_iterable(candidates):
             first, last = offsets[text : text + 2]
             windows = [(max(at, first), min(at + len(item.words), last)) for at in sorted(starts)]
             scores = [item.similarity(hashes[start:stop]) for start, stop in windows]
-            if max(scores) >= self._min_similarity:
+            if scores and max(scores) >= self._min_similarity:
                 start, stop = windows[scores.index(max(scores))]
                 found[text].append((max(scores), item.item_id, start - first, stop - first))
         return [found]
 
-    def _candidates(self, hashes: np.ndarray, words: Words) -> dict[tuple, set[int]]:
-        """By text and item, the words at which a near fingerprint says that the item starts."""
+
+class _ShingleSearch:
+    """Finds every window that can reach the least cosine.
+
+    A shingle's share of an item is its squared entry in the item's unit vector. By Cauchy-Schwarz,
+    a window's squared cosine is at most the sum of the shares that it holds.
+    """
+
+    def __init__(self, items: list[_Item], matching: Matching):
+        self._items, self._shingle_words = items, matching.shingle_words
+        self._least_share = matching.min_similarity**2 * (1 - _ROUNDING)
+        self._granted, entries = np.zeros(len(items)), []
+        for number, item in enumerate(items):
+            # The lightest shingles are those of many items, so every text is taken to hold them.
+            order = np.argsort(item.shares)
+            light = item.shares[order].cumsum() <= self._least_share / 2
+            self._granted[number], heavy = item.shares[order[light]].sum(), order[~light]
+            entries.append((item.shingles[heavy], item.shares[heavy], np.full(len(heavy), number)))
+        shingles, shares, owners = map(np.concatenate, zip(*entries))
+        order = np.argsort(shingles)
+        self._shingles, self._shares, self._owners = shingles[order], shares[order], owners[order]
+
+    def candidates(self, hashes: np.ndarray, words: Words) -> Iterator[tuple]:
+        """Text, item, and the words at which a window with enough of the item starts."""
+        shingles = shingle_hashes(hashes, self._shingle_words)
+        known = pc.indices_nonzero(pc.is_in(shingles, pa.array(self._shingles))).to_numpy()
+        text_of = words.text_numbers()
+        inside = known[text_of[known] == text_of[known + self._shingle_words - 1]]
+        for run in equal_runs(text_of[inside]):
+            text = text_of[inside[run.start]]
+            if items := self._items_among(np.unique(shingles[inside[run]])):
+                first, last = words.offsets[text : text + 2]
+                places = first + np.argsort(shingles[first : last - self._shingle_words + 1])
+                ordered = shingles[places]
+                yield from ((text, item, self._starts(item, ordered, places)) for item in items)
+
+    def _items_among(self, shingles: np.ndarray) -> list[_Item]:
+        """The items of which these distinct shingles may hold enough."""
+        _, entries = _occurrences(shingles, self._shingles)
+        numbers, owners = np.unique(self._owners[entries], return_inverse=True)
+        held = np.bincount(owners, self._shares[entries]) + self._granted[numbers]
+        return [self._items[number] for number in numbers[held >= self._least_share]]
+
+    def _starts(self, item: _Item, ordered: np.ndarray, places: np.ndarray) -> list[int]:
+        """Where windows hold enough of the item, from a text's sorted shingles and their places."""
+        which, entries = _occurrences(item.shingles, ordered)
+        order = np.argsort(places[entries])
+        hits, sums = places[entries][order], np.append(0, item.shares[which][order].cumsum())
+        span = len(item.words) - self._shingle_words + 1
+        gaps = np.diff(hits, prepend=hits[0] - span)
+        _, starts = ranges(hits + 1 - np.minimum(gaps, span), hits + 1)
+        held = sums[hits.searchsorted(starts + span)] - sums[hits.searchsorted(starts)]
+        return starts[held >= self._least_share].tolist()
+
+
+def _occurrences(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of equal values, as (place in ``wanted``, place in the sorted ``ordered``)."""
+    return ranges(ordered.searchsorted(wanted), ordered.searchsorted(wanted, "right"))
+
+
+class _FingerprintSearch:
+    """The fingerprints of some items, in one Hamming index per window size."""
+
+    def __init__(self, items: list[_Item], matching: Matching):
+        self._shingle_words = matching.shingle_words
+        self._parts, fingerprints, size = defaultdict(list), defaultdict(list), 0
+        for item in sorted(items, key=lambda item: len(item.words)):
+            if size < len(item.words) * (1 - matching.size_slack):
+                size = len(item.words)
+            own = window_fingerprints(item.words, [size])[size]
+            fingerprints[size].append(own)
+            self._parts[size] += [(item, offset) for offset in range(len(own))]
+        self._indexes = {
+            size: HammingIndex(np.concatenate(arrays), matching.radius)
+            for size, arrays in fingerprints.items()
+        }
+
+    def candidates(self, hashes: np.ndarray, words: Words) -> Iterator[tuple]:
+        """Text, item, and the words at which a near fingerprint says that the item starts."""
         starts, text_of = defaultdict(set), words.text_numbers()
         for size, window, part in self._near_windows(hashes):
             if text_of[window] == text_of[window + size - 1]:
@@ -215,7 +293,7 @@ class _ItemIndex:
                 starts[text_of[window], item].add(window - offset)
         for text, item in self._near_short_texts(hashes, words):
             starts[text, item].add(int(words.offsets[text]))
-        return starts
+        return ((text, item, near) for (text, item), near in starts.items())
 
     def _near_short_texts(self, hashes: np.ndarray, words: Words) -> Iterator[tuple[int, _Item]]:
         """A text is its own only window of each size that it cannot fill."""

@@ -114,7 +114,7 @@ def test_odd_rows(spark):
     docs = with_clashes(documents(spark, rows))
     items = benchmark(spark, extra=[(1, item), (None, item), (8, None), (9, ""), (10, "one")])
     assert values(flag_contamination(docs, items), "doc_id", "size(matches)") == [
-        (None, 2), *((number, 0) for number in range(6)), (7, 2), (7, 2)
+        (None, 2), (0, 0), (1, 0), (2, 0), (3, 1), (4, 0), (5, 0), (7, 2), (7, 2)
     ]
     assert values(flag_contamination(docs, benchmark(spark, [])), "similarity") == [0] * 9
     assert flag_contamination(documents(spark, []), items).count() == 0
@@ -157,3 +157,17 @@ def test_every_copy_that_reaches_the_least_cosine_is_found(spark, least):
     assert {pair for pair, cosine in best.items() if cosine > least + 1e-12} <= set(found)
     assert found == pytest.approx({pair: best[pair] for pair in found})
     assert min(found.values()) >= least
+
+
+@pytest.mark.parametrize("radius", [None, 11])
+def test_an_item_shorter_than_a_shingle_matches_by_all_its_words(spark, radius):
+    # Questions made up for the test.
+    clauses = "一辆火车每小时行驶六十公里，三小时后它走了多远？"
+    items = benchmark(spark, [["Who", "painted", "the", "moon?"], [clauses], ["Zyx"], ["?!"]])
+    texts = ["so: WHO painted the moon, then", f"问题：{clauses}答案", "zyx zyx", "who painted"]
+    texts += ["the moon", "who painted the red moon", "moon the painted who", "zyxw ?!"]
+    docs = documents(spark, texts, partitions=1)
+    found = by_id(flag_contamination(docs, items, Matching(radius=radius)))
+    assert [[tuple(match.values()) for match in found[n]["matches"]] for n in range(8)] == [
+        [(1.0, 0, 1, 5)], [(1.0, 1, 1, 3)], [(1.0, 2, 0, 1)], [], [], [], [], []
+    ]

@@ -37,8 +37,8 @@ class Matching:
     """When a window counts as an item.
 
     Attributes:
-        shingle_words: The length of the shingles that are compared, at least 2. Shorter items
-            identify nothing and are ignored.
+        shingle_words: The length of the shingles that are compared, at least 2. A shorter item is
+            one shingle, and so matches wherever all its words stand in a row.
         min_similarity: The least cosine, above 0. A shingle weighs less the more items share it.
         radius: Without one, no window that reaches ``min_similarity`` is missed. With one, only
             windows whose SimHash of word pairs is within so many bits of the item's are compared,
@@ -66,7 +66,7 @@ def flag_contamination(
     without regard to case. Windows are cut off at the ends of a text, so a text shorter than an
     item is also compared with it as a whole.
 
-    A text that is null or shorter than a shingle, or no benchmark, gives no match and similarity 0.
+    Texts and items without words match nothing, and a text without a match has similarity 0.
     Repeated items count once, and of equal windows the first is reported. Rows are judged one by
     one, whatever their id, and no rows give no rows.
 
@@ -137,13 +137,13 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     def hashed(texts: pa.Array) -> list[list]:
         words = Words.of(texts, NOT_LETTERS_OR_DIGITS)
         each = np.split(words.hashes(), words.offsets[1:-1])
-        shingles = [np.unique(shingle_hashes(item, shingle_words)) for item in each]
+        shingles = [np.unique(shingle_hashes(item, min(shingle_words, len(item)))) for item in each]
         return [[array.view(np.int64) for array in column] for column in (each, shingles)]
 
     texts = benchmark.select("item_id", "text").distinct()
     items, figures = materialize_and_measure(
         annotate(texts, hashed, "words array<long>, shingles array<long>", "text")
-        .where("size(shingles) > 0")
+        .where("size(words) > 0")
         .selectExpr("item_id", "words", "shingles", "xxhash64(item_id, text) AS item"),
         count="count(*)",
     )
@@ -164,7 +164,7 @@ class _Item:
     def __init__(self, row: dict, shingle_words: int):
         self.item_id, self.words = row["item_id"], np.array(row["words"]).view(np.uint64)
         self._weights, self._rare_weight = dict(row["weights"]), row["rare_weight"]
-        self._shingle_words = shingle_words
+        self.shingle_words = min(shingle_words, len(self.words))
         self._vector = self._unit_vector(self.words)
         self.shingles = np.array(list(self._vector), np.int64).view(np.uint64)
         self.shares = np.array(list(self._vector.values())) ** 2
@@ -177,7 +177,7 @@ class _Item:
         return min(1.0, sum(value * self._vector.get(shingle, 0) for shingle, value in entries))
 
     def _unit_vector(self, words: np.ndarray) -> dict[int, float]:
-        counts = Counter(shingle_hashes(words, self._shingle_words).view(np.int64).tolist())
+        counts = Counter(shingle_hashes(words, self.shingle_words).view(np.int64).tolist())
         vector = {key: n * self._weights.get(key, self._rare_weight) for key, n in counts.items()}
         length = math.hypot(*vector.values())
         return {key: value / length for key, value in vector.items()}
@@ -187,10 +187,13 @@ class _ItemIndex:
     """Some items, with a search for the windows that are worth comparing with them."""
 
     def __init__(self, rows: list[dict], matching: Matching):
-        self._min_similarity = matching.min_similarity
+        self._min_similarity, self._searches = matching.min_similarity, []
         items = [_Item(row, matching.shingle_words) for row in rows]
-        search = _ShingleSearch if matching.radius is None else _FingerprintSearch
-        self._searches = [search(items, matching)] if items else []
+        for size in {item.shingle_words for item in items}:
+            alike = [item for item in items if item.shingle_words == size]
+            exact = matching.radius is None or size < matching.shingle_words
+            search = _ShingleSearch if exact else _FingerprintSearch
+            self._searches.append(search(alike, matching))
 
     def matches(self, texts: pa.Array) -> list[list]:
         """For each text, the best verified window of every item in it."""
@@ -209,14 +212,14 @@ class _ItemIndex:
 
 
 class _ShingleSearch:
-    """Finds every window that can reach the least cosine.
+    """Finds every window that can reach the least cosine, for items of one shingle length.
 
     A shingle's share of an item is its squared entry in the item's unit vector. By Cauchy-Schwarz,
     a window's squared cosine is at most the sum of the shares that it holds.
     """
 
     def __init__(self, items: list[_Item], matching: Matching):
-        self._items, self._shingle_words = items, matching.shingle_words
+        self._items, self._shingle_words = items, items[0].shingle_words
         self._least_share = matching.min_similarity**2 * (1 - _ROUNDING)
         self._granted, entries = np.zeros(len(items)), []
         for number, item in enumerate(items):

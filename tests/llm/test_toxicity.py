@@ -100,3 +100,22 @@ def test_without_both_classes(spark, label, low, high):
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert ToxicityModel.fit(docs, frame(spark, LABELS, [])).score(docs).count() == 0
+
+
+def test_insults_that_few_examples_hold_still_count(spark):
+    # An insult made up for the test, in too few examples to be significant.
+    rare = [" ".join([*prose(60, seed, 900), "zwurgel"]) for seed in range(500, 504)]
+    examples = [*labelled_texts(120), *((text, 1) for text in rare[:3]), ("you flimbart", 1)]
+    docs = documents(spark, [text for text, _ in examples])
+    model = ToxicityModel.fit(docs, frame(spark, LABELS, enumerate(label for _, label in examples)))
+    texts = [*rare, "you flimbart", " ".join(prose(60, 503, 900))]
+    scored = by_id(model.score(documents(spark, texts)))
+    assert [scored[n]["score"] >= 0.5 for n in range(6)] == [True] * 5 + [False]
+    assert {near["example_id"] for near in scored[3]["evidence"][:3]} == {120, 121, 122}
+
+
+def test_every_significant_term_is_kept(spark):
+    rows = spark.range(40).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    words = "transform(sequence(1, 1500), n -> concat('w', toxic, 'x', n, ' ', doc_id))"
+    model = ToxicityModel.fit(rows.selectExpr("doc_id", f"concat_ws(' ', {words}) AS text"), rows)
+    assert len(model.vocabulary) == 3000

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from watchfloor.llm.batches import offsets_of, ranges
+from watchfloor.llm.batches import ranges
 
 _DIGITS = 9
 
@@ -11,7 +11,7 @@ class BlockMaxIndex:
     """Posting lists cut into blocks of neighbouring rows, each with its greatest weight.
 
     The maxima bound every score in a block. Blocks are opened from the highest bound down, until
-    none can reach the k-th score so far.
+    none can reach the k-th score so far. A term takes room only in the blocks that hold it.
     """
 
     def __init__(
@@ -27,14 +27,16 @@ class BlockMaxIndex:
         cells = terms.astype(np.int64) * self._blocks + rows // block_rows
         order = np.argsort(cells, kind="stable")
         self._places, self._weights = (rows % block_rows)[order], weights[order]
-        sizes = np.bincount(cells, minlength=term_count * self._blocks)
-        self._offsets = offsets_of(sizes).astype(np.int32)
-        self._maxima = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
+        self._cells = cells[order]
+        filled, firsts = np.unique(self._cells, return_index=True)
+        self._maxima = np.maximum.reduceat(self._weights, firsts)
+        self._block_of_maximum = filled % self._blocks
+        self._offsets = filled.searchsorted(np.arange(term_count + 1) * self._blocks)
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k rows with the highest positive scores, and those scores. Lower rows win ties."""
-        bounds = weights @ self._maxima[terms]
+        term_of, own = ranges(self._offsets[terms], self._offsets[terms + 1])
+        bounds = np.bincount(self._block_of_maximum[own], self._maxima[own] * weights[term_of])
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         rows, scores, wave = np.zeros(0, np.int64), np.zeros(0), 2
         while len(waiting):
@@ -49,8 +51,8 @@ class BlockMaxIndex:
     def _score(
         self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        cells = (terms[:, None] * self._blocks + blocks).ravel()
-        cell_of, postings = ranges(self._offsets[cells], self._offsets[cells + 1])
+        cells = (terms[:, None].astype(np.int64) * self._blocks + blocks).ravel()
+        cell_of, postings = ranges(*self._cells.searchsorted([cells, cells + 1]))
         term_of, block_of = np.divmod(cell_of, len(blocks))
         sums = np.bincount(
             block_of * self._block_rows + self._places[postings],

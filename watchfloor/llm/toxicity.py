@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
 Texts are TF-IDF vectors over the words that tell the labels apart; over all words, the topic would
-drown a few insults. A block-max index finds the exact nearest examples by cosine. Their votes,
+drown a few insults. Words too rare to prove that still count, at a lower weight, if only toxic
+examples hold them. A block-max index finds the exact nearest examples by cosine. Their votes,
 weighted by closeness, are calibrated on the examples themselves, each leaving itself out.
 """
 
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import measures
+from watchfloor.functions.sql import measures, named
 from watchfloor.llm.batches import (
     NOT_LETTERS_OR_DIGITS,
     Words,
@@ -31,6 +32,11 @@ from watchfloor.storage.scratch import materialize, materialize_and_measure, sto
 _SIGNIFICANT = 19.5
 # With enough examples, even a slight lean of common words is significant, and yet tells nothing.
 _MIN_FREQUENCY_RATIO = 2
+# Most rare terms stand in toxic examples by chance, so even the best weigh less than a telling one.
+_RARE_WEIGHT = 0.5
+# A rare term has only toxic holders. A refuted one has a single clean holder too, and serves only
+# the calibration, in which that example leaves itself out and so meets the term as a rare one.
+_TELLING, _RARE, _REFUTED = range(3)
 # Every vote starts with this much weight on clean, so that distant neighbours decide little.
 _PRIOR_WEIGHT = 0.25
 _EVIDENCE = "array<struct<example_id: bigint, toxic: int, cosine: double>>"
@@ -38,10 +44,14 @@ _EVIDENCE = "array<struct<example_id: bigint, toxic: int, cosine: double>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples. Its size is bounded by the limits given to :meth:`fit`."""
+    """Indexed examples. Its size is bounded by the words of the examples that :meth:`fit` takes.
+
+    Terms are numbered through ``vocabulary``, the significant ones, and then ``rare_terms``.
+    """
 
     vocabulary: pa.Array
-    idf: np.ndarray
+    rare_terms: pa.Array
+    term_weights: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     labels: np.ndarray
@@ -56,7 +66,6 @@ class ToxicityModel:
         labels: DataFrame,
         neighbours: int = 15,
         max_examples: int = 30_000,
-        max_terms: int = 2048,
     ) -> "ToxicityModel":
         """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
@@ -66,12 +75,14 @@ class ToxicityModel:
         Args:
             max_examples: The most labelled documents used, chosen by a hash of the id. Document
                 frequencies are always counted over all ``docs``.
-            max_terms: The most terms used, those most strongly associated with the label first.
         """
         examples, total, toxic = _examples(docs, labels, max_examples)
-        vocabulary = _telling_terms(examples, total, toxic, max_terms)
-        idf = _inverse_document_frequencies(docs, vocabulary)
-        vectors = partial(_vectors, vocabulary=vocabulary, idf=idf)
+        found = _terms(examples, total, toxic)
+        words = found["term"].combine_chunks()
+        roles, trust, left = (found[name].to_numpy() for name in ("role", "trust", "trust_left"))
+        telling, used = roles.searchsorted([_RARE, _REFUTED])
+        term_weights = trust * _inverse_document_frequencies(docs, words)
+        vectors = partial(_vectors, vocabulary=words, term_weights=term_weights)
         examples = materialize(
             annotate(examples, vectors, "terms array<int>, weights array<double>", "text")
             .drop("text")
@@ -79,11 +90,10 @@ class ToxicityModel:
         )
         # Examples with the same heaviest term share blocks, which keeps the block maxima tight.
         table = examples.orderBy("heaviest.terms", "heaviest.weights", "doc_id", "terms").toArrow()
-        terms, weights = (table[name].combine_chunks() for name in ("terms", "weights"))
-        entries = (pc.list_parent_indices(terms), terms.flatten(), weights.flatten())
-        index = BlockMaxIndex(*(array.to_numpy() for array in entries), len(vocabulary))
         known = (table[name].to_numpy() for name in ("doc_id", "toxic"))
-        return cls(vocabulary, idf, index, *known, neighbours)._calibrated(examples)
+        terms = (words[:telling], words[telling:used], term_weights[:used])
+        model = cls(*terms, _indexed(table, roles == _REFUTED), *known, neighbours)
+        return model._calibrated(examples, left / trust)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``score``, the chance of being toxic, and the neighbours as ``evidence``.
@@ -96,7 +106,9 @@ class ToxicityModel:
         return annotate(docs, self._scores, f"score double, evidence {_EVIDENCE}", "text")
 
     def _scores(self, texts: pa.Array) -> list:
-        nearest = list(self._nearest(*_vectors(texts, self.vocabulary, self.idf), self.neighbours))
+        words = pa.concat_arrays([self.vocabulary, self.rare_terms])
+        vectors = _each_vector(*_vectors(texts, words, self.term_weights))
+        nearest = [self.index.top(*vector, self.neighbours) for vector in vectors]
         votes = np.array([self._vote(rows, cosines) for rows, cosines in nearest])
         rows, cosines = (np.concatenate(arrays) for arrays in zip(*nearest))
         evidence = pa.StructArray.from_arrays(
@@ -106,26 +118,28 @@ class ToxicityModel:
         scores = _logistic(self.intercept + self.slope * votes)
         return [scores, pa.ListArray.from_arrays(offsets, evidence)]
 
-    def _nearest(self, terms: pa.Array, weights: pa.Array, k: int) -> Iterator[tuple]:
-        cuts = np.cumsum(terms.value_lengths().to_numpy())[:-1]
-        each = (np.split(lists.flatten().to_numpy(), cuts) for lists in (terms, weights))
-        return (self.index.top(*vector, k) for vector in zip(*each))
-
     def _vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the weight, where a neighbour weighs its squared cosine."""
         weights = cosines**2
         return weights @ self.labels[rows] / (weights.sum() + _PRIOR_WEIGHT)
 
-    def _calibrated(self, examples: DataFrame) -> "ToxicityModel":
-        def votes_of_others(terms: pa.Array, weights: pa.Array, ids: pa.Array) -> list:
-            votes = []
-            nearest = self._nearest(terms, weights, self.neighbours + 1)
-            for own, (rows, cosines) in zip(ids.to_numpy(), nearest):
+    def _calibrated(self, examples: DataFrame, left: np.ndarray) -> "ToxicityModel":
+        """``left`` is the part of each term's weight that stays without one toxic holder."""
+
+        def votes_of_others(
+            terms: pa.Array, weights: pa.Array, ids: pa.Array, labels: pa.Array
+        ) -> list:
+            votes, vectors = [], _each_vector(terms, weights)
+            for own, toxic, (held, vector) in zip(ids.to_numpy(), labels.to_numpy(), vectors):
+                vector = vector * left[held] if toxic else vector
+                vector = vector / (np.linalg.norm(vector) or 1)
+                rows, cosines = self.index.top(held, vector, self.neighbours + 1)
                 others = np.flatnonzero(self.example_ids[rows] != own)[: self.neighbours]
                 votes.append(round(self._vote(rows[others], cosines[others]), 3))
             return [votes]
 
-        voted = annotate(examples, votes_of_others, "vote double", "terms", "weights", "doc_id")
+        inputs = ("terms", "weights", "doc_id", "toxic")
+        voted = annotate(examples, votes_of_others, "vote double", *inputs)
         bins = voted.groupBy("vote", "toxic").count().collect()
         intercept, slope = _platt_scaling(*np.array(sorted(bins), float).reshape(-1, 3).T)
         return replace(self, intercept=intercept, slope=slope)
@@ -169,8 +183,12 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple:
     return vocabulary, cells >> 32, cells & (2**32 - 1), counts
 
 
-def _telling_terms(examples: DataFrame, total: int, toxic: int, limit: int) -> pa.Array:
-    """The terms that are much more frequent under one label, and pass the G-test for that."""
+def _terms(examples: DataFrame, total: int, toxic: int) -> pa.Table:
+    """Each ``term`` with a ``role``, ordered by it, and the factor ``trust`` on its weight.
+
+    Telling terms are much more frequent under one label, and pass the G-test for that. Trust in the
+    others grows as their toxic holders near that test; ``trust_left`` is with one holder less.
+    """
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -179,23 +197,35 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, limit: int) -> p
             good, bad = np.bincount(cells, minlength=2 * len(vocabulary)).reshape(2, -1)
             yield pa.record_batch({"term": vocabulary, "bad": bad, "good": good})
 
-    cells = [
-        (count, f"({margin}) * {size}D / {max(total, 1)}")
-        for name, size in (("bad", toxic), ("good", total - toxic))
-        for count, margin in ((name, "bad + good"), (f"({size} - {name})", f"{total} - bad - good"))
-    ]
-    terms = " + ".join(f"if({n} > 0, {n} * ln({n} / ({expected})), 0)" for n, expected in cells)
+    def strength(bad: str, good: str) -> str:
+        holders = f"({bad} + {good})"
+        cells = [
+            (count, f"({margin}) * {size}D / {max(total, 1)}")
+            for name, size in ((bad, toxic), (good, total - toxic))
+            for count, margin in ((name, holders), (f"({size} - {name})", f"{total} - {holders}"))
+        ]
+        terms = " + ".join(f"if({n} > 0, {n} * ln({n} / ({mean})), 0)" for n, mean in cells)
+        return f"2 * ({terms})"
+
+    def trust(bad: str) -> str:
+        nearness = f"least(1, {strength(bad, '0')} / {_SIGNIFICANT})"
+        return f"if(role = {_TELLING}, 1, {_RARE_WEIGHT} * pow({nearness}, 2))"
+
     rates = f"bad * {total - toxic}L, good * {toxic}L"
-    ranked = (
+    role = f"""CASE
+        WHEN greatest({rates}) >= {_MIN_FREQUENCY_RATIO} * least({rates})
+            AND {strength("bad", "good")} >= {_SIGNIFICANT} THEN {_TELLING}
+        WHEN bad > 0 AND good = 0 THEN {_RARE}
+        WHEN bad > 0 AND good = 1 THEN {_REFUTED} END"""
+    found = (
         examples.mapInArrow(tallies, "term string, bad long, good long")
         .groupBy("term")
         .agg(*measures(bad="sum(bad)", good="sum(good)"))
-        .where(f"greatest({rates}) >= {_MIN_FREQUENCY_RATIO} * least({rates})")
-        .selectExpr("term", f"2 * ({terms}) AS strength")
-        .where(f"strength >= {_SIGNIFICANT}")
-        .orderBy(F.desc("strength"), "term")
+        .selectExpr("*", f"{role} AS role")
+        .selectExpr("term", "role", *named(trust=trust("bad"), trust_left=trust("(bad - 1)")))
+        .where("role IS NOT NULL AND trust > 0")
     )
-    return pa.array([row.term for row in ranked.limit(limit).collect()], pa.string())
+    return found.toArrow().sort_by([("role", "ascending"), ("term", "ascending")])
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -210,20 +240,34 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.n
 
     partial_counts = docs.select("text").mapInArrow(tallies, "term long, holders long")
     holders = np.zeros(len(vocabulary) + 1)
-    for term, count in partial_counts.groupBy("term").sum("holders").collect():
-        holders[term] = count
+    terms, counts = partial_counts.groupBy("term").sum("holders").toArrow().columns
+    holders[terms.to_numpy()] = counts.to_numpy()
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _vectors(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> list[pa.Array]:
-    """The terms of each text and their weights, (1 + ln count) x idf scaled to length 1."""
+def _vectors(texts: pa.Array, vocabulary: pa.Array, term_weights: np.ndarray) -> list[pa.Array]:
+    """The terms of each text and their weights, (1 + ln count) x term weight, at length 1."""
     _, owners, terms, counts = _term_counts(texts, vocabulary)
-    weights = (1 + np.log(counts)) * idf[terms]
+    weights = (1 + np.log(counts)) * term_weights[terms]
     weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
     return [pa.ListArray.from_arrays(offsets, flat) for flat in (terms.astype(np.int32), weights)]
 
 
+def _each_vector(terms: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    cuts = np.cumsum(terms.value_lengths().to_numpy())[:-1]
+    return zip(*(np.split(lists.flatten().to_numpy(), cuts) for lists in (terms, weights)))
+
+
+def _indexed(examples: pa.Table, refuted: np.ndarray) -> BlockMaxIndex:
+    """The vectors at length 1 without refuted terms. Each of those weighs as if it alone joined."""
+    lists = [examples[name].combine_chunks() for name in ("terms", "weights")]
+    rows = pc.list_parent_indices(lists[0]).to_numpy()
+    terms, weights = (values.flatten().to_numpy() for values in lists)
+    squares = np.bincount(rows, weights**2 * ~refuted[terms])[rows] + weights**2 * refuted[terms]
+    return BlockMaxIndex(rows, terms, weights / np.sqrt(squares), len(refuted))
+
+
 def _platt_scaling(votes: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of the logistic curve from vote to label, by damped Newton steps.
 

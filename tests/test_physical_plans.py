@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import NOW, ago, deliver
-from tests.telemetry import flow_line, indicators, login, silver
+from tests.support import NOW, ago, deliver, frame, values
+from tests.telemetry import flow_line, flows, indicators, login, silver
+from watchfloor.detection.alerts import expire_orphans
 from watchfloor.detection.matching import indicator_index, match_flows, recent_flows
 from watchfloor.functions.sql import between
 from watchfloor.investigation.timeline import host_timeline
@@ -44,6 +45,35 @@ def test_matching_neither_moves_flows_nor_reads_their_raw_text(
         assert absent not in plan
 
 
+def test_of_many_indicators_only_hashes_are_broadcast(spark, plan_of):
+    many = [f"240.1.{n // 256}.{n % 256}" for n in range(6_000)]
+    listed = indicators(spark, *many, "240.1.2.0/25", "2.0.0.0/7", "2001:db8::/32")
+    met = ["240.1.2.3", "240.1.2.200", "240.2.0.1", "3.0.0.1", "2001:DB8::1", "240.1.2", "", None]
+    traffic = flows(spark, *({"dst_ip": address} for address in met))
+
+    matches = match_flows(traffic, indicator_index(listed, NOW))
+
+    plan = plan_of(matches)
+    [broadcast_join] = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert "[_hash#" in broadcast_join and "LeftSemi" in broadcast_join
+    assert values(matches, "dst_ip", "ioc_value") == [
+        ("2001:DB8::1", "2001:db8::/32"),
+        ("240.1.2.200", "240.1.2.200"),
+        ("240.1.2.3", "240.1.2.0/25"),
+        ("240.1.2.3", "240.1.2.3"),
+        ("3.0.0.1", "2.0.0.0/7"),
+    ]
+
+
+def test_expiry_does_not_broadcast_indicator_ids(spark, catalog, plan_of):
+    catalog["indicators"].append(indicators(spark, "203.0.113.9"))
+    schema = "alert_type string, status string, observable_id string"
+    alerts = frame(spark, schema, [("ti_network", "Active", "gone")])
+    expired = expire_orphans(alerts, catalog["indicators"].read())
+    assert "Broadcast" not in plan_of(expired)
+    assert values(expired, "status") == ["Expired"]
+
+
 def test_a_time_filter_on_the_timeline_reaches_the_scan(spark, catalog, plan_of):
     catalog["host_authentications"].append(silver(spark, login("ann", "203.0.113.9")))
     last_day = between("event_time", ago(days=1), NOW)

@@ -137,6 +137,35 @@ def test_interval_join(spark, either_join, points, intervals):
     assert values(result, "point", "span") == _holding(points, intervals)
 
 
+def _shuffled_rows(node) -> int:
+    """How many rows the exchanges of an executed plan have written."""
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(_shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+@pytest.mark.parametrize("either_join", ["shuffled"], indirect=True)
+def test_interval_join_shuffles_few_rows_per_interval(spark, either_join, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    keys = spark.range(200).selectExpr("id AS k")
+    points = keys.selectExpr("k", "timestamp_seconds(k) AS at")
+    ends = ("timestamp_seconds(0) AS opens", "timestamp_seconds(30000) AS closes")
+    result = interval_join(points, keys.selectExpr("k", *ends), ["k"], "at", "opens", "closes")
+    assert len(result.collect()) == 200
+    assert 0 < _shuffled_rows(result._jdf.queryExecution().executedPlan()) <= 200 * (1 + 5)
+
+
+@pytest.mark.parametrize("either_join", ["shuffled"], indirect=True)
+def test_interval_join_spreads_a_bin_with_many_intervals(spark, either_join):
+    at_once = "timestamp_seconds(5)"
+    points = spark.range(0, 32, numPartitions=16).selectExpr("0 AS k", "id", f"{at_once} AS at")
+    spans = spark.range(1_000).selectExpr("0 AS k", "id AS span", f"{at_once} AS moment")
+    result = interval_join(points, spans, ["k"], "at", "moment", "moment")
+    found = values(result, "id", "span", "spark_partition_id()")
+    assert [row[:2] for row in found] == [(n, span) for n in range(32) for span in range(1_000)]
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 2
+
+
 def test_coverage_counts_the_intervals_over_each_point(spark, points, intervals):
     spans = frame(spark, "k string, span int, opens timestamp, closes timestamp", intervals)
     pieces = values(coverage(spans, ["k"], "opens", "closes"), "k", "depth", "opens", "closes")

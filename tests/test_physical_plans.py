@@ -1,5 +1,8 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 
 from tests.support import NOW, ago, deliver, frame, values
@@ -65,6 +68,25 @@ def test_of_many_indicators_only_hashes_are_broadcast(spark, plan_of):
     ]
 
 
+def test_matching_cuts_each_stem_once(spark, plan_of):
+    index = indicator_index(indicators(spark, "203.0.113.9", "2.0.0.0/7"), NOW)
+    matches = match_flows(flows(spark, {}, {"dst_ip": None}), index)
+    assert len(re.findall(r"substring_index\(matched_ip#\d+, \., _bytes", plan_of(matches))) == 1
+    assert values(matches, "ioc_value") == ["203.0.113.9"]
+
+
+def test_ingest_does_not_rebuild_events_that_have_the_stored_types(
+    spark, catalog, checkpoint, tmp_path
+):
+    deliver(tmp_path / "flows/1.log", flow_line())
+    frames = type(spark.range(0))
+    with patch.object(frames, "to", autospec=True, side_effect=frames.to) as conform:
+        ingest_cloud_log(AWS_FLOWS, [str(tmp_path / "flows")], checkpoint, catalog["aws_flows"])
+    conform.assert_not_called()
+    stored = catalog["aws_flows"].read()
+    assert values(stored, "dst_endpoint.ip", "unmapped.version") == [("203.0.113.9", "5")]
+
+
 def test_expiry_does_not_broadcast_indicator_ids(spark, catalog, plan_of):
     catalog["indicators"].append(indicators(spark, "203.0.113.9"))
     schema = "alert_type string, status string, observable_id string"

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import datetime
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from watchfloor.jobs.investigation import investigate_alerts, store_timeline
 from watchfloor.normalize.silver import AUTHENTICATIONS, SILVER_TABLES
 from watchfloor.plans.inputs import NOW, Landed, scratch_catalog
 from watchfloor.storage.scratch import materialize
+from watchfloor.streaming.runner import side_by_side
 
 TRIGGER_IPS = ("203.0.113.66", "198.51.100.23")
 
@@ -106,11 +108,19 @@ def alert_to_investigation(
     """The scored timelines of all hosts on which an address behind an alert authenticated."""
     landed = Landed(spark, data_dir)
     catalog, checkpoint = scratch_catalog(spark)
-    catalog["indicators"].append(landed.indicators(now))
-    ingest_flows(landed.flow_sources(until=now), checkpoint, catalog)
-    recent = materialize(cases.in_window(landed.silver_rows(), now, window_hours))
-    for table in SILVER_TABLES:
-        catalog[table.name].append(recent.where(f"silver_table = {literal(table.name)}"))
+
+    def load_flows() -> None:
+        ingest_flows(landed.flow_sources(until=now), checkpoint, catalog)
+
+    def load_indicators() -> None:
+        catalog["indicators"].append(landed.indicators(now))
+
+    def load_host_events() -> None:
+        recent = materialize(cases.in_window(landed.silver_rows(), now, window_hours))
+        for table in SILVER_TABLES:
+            catalog[table.name].append(recent.where(f"silver_table = {literal(table.name)}"))
+
+    side_by_side(spark, call, [load_flows, load_indicators, load_host_events])
     return investigate_alerts(checkpoint, catalog, now, window_hours).select(
         "investigation_id", "event_id", "trigger_ip", "hostname", "trigger_time", "trigger_user",
         "alert_count", "confidence_score", "event_time", "user_name", "event_category", "action",
